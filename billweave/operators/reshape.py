@@ -1,7 +1,7 @@
 """Small changes of shape: stacking, repeating, totalling and filling gaps."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -19,6 +19,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str | date, DataFrame]) -> DataFrame:
+    """``stack``, with each frame's name in a first column called ``label``."""
+    return stack(rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items())
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, which is at least 1 and is dropped."""
     return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS _copy").drop("_copy", times)

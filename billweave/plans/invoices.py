@@ -46,6 +46,7 @@ STAGED_INVOICE_COLUMNS = (
 )
 
 IS_SOUND = "defect IS NULL"
+_MATCHES = "coalesce(usable_rows + rejected_rows, 1)"
 
 
 def type_invoices(raw: DataFrame, eur_rates: Mapping[str, Decimal], *, strict: bool = True) -> DataFrame:
@@ -72,7 +73,7 @@ def match_subscriptions(typed: DataFrame, classified_subscriptions: DataFrame) -
 
 def classify_invoices(matched: DataFrame) -> DataFrame:
     """Each invoice with its ``reject_reason``, once per row of its subscription or once without one."""
-    per_match = matched.selectExpr("*", "explode(sequence(1L, coalesce(usable_rows + rejected_rows, 1))) AS match_no")
+    per_match = matched.selectExpr("*", f"explode(sequence(1L, {_MATCHES})) AS match_no")
     return per_match.selectExpr(
         *INVOICE_COLUMNS,
         "fx_rate_to_eur",
@@ -90,3 +91,14 @@ def stage_invoices(classified: DataFrame) -> DataFrame:
 def quarantine(classified: DataFrame) -> DataFrame:
     """The classified invoices or subscriptions that are unusable, each with its reason."""
     return classified.where("reject_reason IS NOT NULL")
+
+
+def rows_per_layer(matched: DataFrame, cutoff: date) -> DataFrame:
+    """For each matched invoice, how many raw, staged, rejected and paid rows it amounts to."""
+    staged = f"if({IS_SOUND}, coalesce(usable_rows, 0), 0)"
+    return matched.selectExpr(
+        "1 AS raw_i",
+        f"{staged} AS stg_i",
+        f"{_MATCHES} - {staged} AS rej_i",
+        f"if({is_revenue(cutoff)}, usable_rows * usable_rows, 0) AS paid",
+    )

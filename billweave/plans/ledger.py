@@ -1,11 +1,14 @@
 """How the relations of the billing model derive from one another."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
+from billweave.operators.reshape import grand_totals
 from billweave.plans import customers, invoices, revenue, subscriptions
 from billweave.session import concurrently
 from billweave.sources.scratch import materialize
@@ -61,6 +64,10 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def at(self, cutoff: date) -> "Ledger":
+        """The ledger of the same exports at another cutoff."""
+        return Ledger(self._read_raw, replace(self.config, cutoff=cutoff))
+
     def using(self, stored: Mapping[str, DataFrame]) -> "Ledger":
         """This ledger with more relations already computed."""
         return Ledger(self._read_raw, self.config, {**self._stored, **stored})
@@ -71,6 +78,10 @@ class Ledger:
         spark = pending[names[0]].sparkSession
         return self.using(concurrently(spark, lambda _, rows: materialize(rows), pending))
 
+    def classified_once(self) -> "Ledger":
+        """This ledger with the parsing and matching of subscriptions and invoices done once for all."""
+        return self.computing_once("base_subscriptions").computing_once("matched_invoices")
+
     def revenue_by(self, periods: Sequence[str], attributes: Sequence[str]) -> DataFrame:
         """``int_paid_invoices`` summed to ``paid_eur`` and ``paid_invoices``, without building its rows.
 
@@ -155,3 +166,17 @@ class Ledger:
     @cached_property
     def fct_churn_monthly(self) -> DataFrame:
         return revenue.churn_monthly(self.stg_subscriptions, self.int_month_spine, self.config.cutoff)
+
+    @cached_property
+    def layer_counts(self) -> DataFrame:
+        """One row of row counts: raw, staged and rejected customers, subscriptions and invoices."""
+        return grand_totals(
+            self.raw_customers.selectExpr("1 AS raw_c"),
+            self.raw_subscriptions.selectExpr("1 AS raw_s"),
+            self.stg_customers.selectExpr("1 AS stg_c"),
+            self.stg_subscriptions.selectExpr(
+                "1 AS stg_s", "int(subscription_state = 'pending_cancellation') AS scheduled"
+            ),
+            self.rej_subscriptions.selectExpr("1 AS rej_s"),
+            invoices.rows_per_layer(self.matched_invoices, self.config.cutoff),
+        ).selectExpr("raw_c", "raw_s", "raw_i", "stg_c", "stg_s", "stg_i", "rej_s", "rej_i", "paid", "scheduled")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.functions.expressions import literal
-from billweave.operators.reshape import stack
+from billweave.operators.reshape import stack, stack_labelled
 from billweave.schemas import RAW_COLUMNS, SCHEMAS, SNAPSHOT_TABLES
 
 
@@ -43,6 +43,4 @@ def snapshot_on(snapshots: DataFrame, day: date) -> DataFrame:
 
 def stack_raw_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the three exports in one frame, labelled by ``source_table``."""
-    return stack(
-        tables[name].selectExpr(f"{literal(name)} AS source_table", *columns) for name, columns in RAW_COLUMNS.items()
-    )
+    return stack_labelled("source_table", {name: tables[name].selectExpr(*RAW_COLUMNS[name]) for name in RAW_COLUMNS})
