@@ -47,6 +47,17 @@ class BillingConfig:
             if not rate.is_finite() or rate <= 0 or rate != round(rate, 8):
                 raise ValueError(f"the rate of {currency} must be positive, with at most 8 decimals")
 
+    def to_json(self) -> dict:
+        """Plain values from which ``from_json`` restores these settings exactly."""
+        rates = {currency: str(rate) for currency, rate in self.eur_rates.items()}
+        return {"cutoff": self.cutoff.isoformat(), "eur_rates": rates}
+
+    @classmethod
+    def from_json(cls, settings: Mapping) -> "BillingConfig":
+        """Inverse of ``to_json``."""
+        rates = {currency: Decimal(rate) for currency, rate in settings["eur_rates"].items()}
+        return cls(date.fromisoformat(settings["cutoff"]), rates)
+
     @property
     def cutoff_month(self) -> date:
         """First day of the last reporting month, which may be incomplete."""

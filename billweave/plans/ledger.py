@@ -91,6 +91,10 @@ class Ledger:
         totals = revenue.subscription_totals(self.typed_invoices, self.config.cutoff, periods)
         return revenue.attribute(totals, revenue.revenue_weights(self.stg_subscriptions, attributes))
 
+    def revenue_rows(self, *attributes: str) -> DataFrame:
+        """Like ``revenue_by`` with a row per invoice, which saves a shuffle if ids are summed away anyway."""
+        return revenue.revenue_per_invoice(self.typed_invoices, self.stg_subscriptions, self.config.cutoff, attributes)
+
     @cached_property
     def raw_customers(self) -> DataFrame:
         return self._read_raw("raw_customers")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.dates import month_of, month_offsets
-from billweave.functions.expressions import literal, named
+from billweave.functions.expressions import assigned, literal, named
 from billweave.functions.money import money, money_or_zero, money_sum
 from billweave.operators.reshape import fill_months, repeat_rows, stack
 from billweave.operators.skew import salted_join, splittable_join
@@ -42,13 +42,25 @@ def paid_invoices(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) -
     )
 
 
+def revenue_per_invoice(
+    invoices: DataFrame, subscriptions: DataFrame, cutoff: date, attributes: Sequence[str]
+) -> DataFrame:
+    """Usable invoices with subscription ``attributes`` and what they add to the revenue base.
+
+    ``paid_eur`` and ``paid_invoices`` are 0 for those that are not revenue, and ready to be summed.
+    """
+    paid = _paid_by(cutoff)
+    usable = weighted_invoices(invoices, subscriptions, attributes).where(IS_SOUND)
+    return _weigh(usable.select("*", *named(paid_eur=f"if({paid}, amount_eur, 0)", paid_invoices=f"int({paid})")))
+
+
 def subscription_totals(invoices: DataFrame, cutoff: date, periods: Sequence[str]) -> DataFrame:
     """``paid_eur`` and ``paid_invoices`` per subscription id and period with a sound invoice.
 
     Both are 0 where nothing was paid by the cutoff. Since each task sums its own rows first, an
     outsized subscription shrinks to one row per period before it is shuffled or joined.
     """
-    paid = f"status = 'paid' AND invoice_date <= {literal(cutoff)}"
+    paid = _paid_by(cutoff)
     return (
         invoices.where(IS_SOUND)
         .groupBy("subscription_id", *periods)
@@ -58,13 +70,7 @@ def subscription_totals(invoices: DataFrame, cutoff: date, periods: Sequence[str
 
 def attribute(totals: DataFrame, weights: DataFrame) -> DataFrame:
     """Book ``subscription_totals`` under the attributes of ``revenue_weights``."""
-    joined = splittable_join(totals, weights, ["subscription_id"])
-    kept = [column for column in joined.columns if column not in ("paid_eur", "paid_invoices", "weight")]
-    return joined.selectExpr(
-        *kept,
-        f"if(weight = 1, paid_eur, {money('paid_eur * weight')}) AS paid_eur",
-        "paid_invoices * weight AS paid_invoices",
-    )
+    return _weigh(splittable_join(totals, weights, ["subscription_id"]))
 
 
 def first_starts(subscriptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -139,3 +145,12 @@ def churn_monthly(subscriptions: DataFrame, spine: DataFrame, cutoff: date) -> D
             churned_mrr_eur=money_or_zero("churned_mrr_eur"),
         ),
     )
+
+
+def _paid_by(cutoff: date) -> str:
+    return f"status = 'paid' AND invoice_date <= {literal(cutoff)}"
+
+
+def _weigh(rows: DataFrame) -> DataFrame:
+    weighted_eur = f"if(weight = 1, paid_eur, {money('paid_eur * weight')})"
+    return rows.withColumns(assigned(paid_eur=weighted_eur, paid_invoices="paid_invoices * weight")).drop("weight")

@@ -34,10 +34,10 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which cuts lineage and outlives executors."""
     location = scratch_folder(rows.sparkSession).location
-    rows.write.mode("append").parquet(location)
+    rows.write.parquet(location, mode="append", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -9,13 +9,14 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from billweave.functions.expressions import named
+from billweave.operators.reshape import small_table
 from billweave.session import concurrently
 from billweave.sources.files import Folder
 from billweave.sources.scratch import output_folder
@@ -38,6 +39,13 @@ class Written:
 Tables = Mapping[str, DataFrame | Written]
 
 
+class Update(NamedTuple):
+    """Tables to replace and to append to in one publication: ``store.publish(*update)``."""
+
+    replacing: Tables | None = None
+    appending: Tables | None = None
+
+
 class Store:
     """The tables under one folder, as of the latest manifest when it was opened or published to.
 
@@ -68,6 +76,10 @@ class Store:
             raise LookupError(f"no table {name} has been published in {self.folder.location}")
         return self.scan(self.tables[name])
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """A published table, or no rows of the given DDL schema before its first publication."""
+        return self.read(name) if name in self.tables else small_table(self.spark, schema, []).limit(0)
+
     def scan(self, written: Written) -> DataFrame:
         """Written rows, published or not."""
         reader = self.spark.read.format(written.file_format).schema(StructType.fromJson(written.schema))

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -91,7 +89,7 @@ class Warehouse:
         """In one step, make the build the latest and, if it passed and ``publish``, the published one."""
         roles = [_LATEST, _PUBLISHED] if publish and build.passed else [_LATEST]
         tables = {f"{role}.{name}": written for role in roles for name, written in build.tables.items()}
-        settings = _describe(build.ledger.config)
+        settings = build.ledger.config.to_json()
         self.store.publish({**tables, **(along_with or {})}, **{role: settings for role in roles})
 
     def latest(self) -> Ledger | None:
@@ -125,14 +123,4 @@ class Warehouse:
         if role not in self.store.notes:
             return None
         stored = {name: self.store.read(f"{role}.{name}") for step in BUILD_STEPS for name in step}
-        return Ledger(self.store.read, _restore(self.store.notes[role]), stored)
-
-
-def _describe(config: BillingConfig) -> dict:
-    rates = {currency: str(rate) for currency, rate in config.eur_rates.items()}
-    return {"cutoff": config.cutoff.isoformat(), "eur_rates": rates}
-
-
-def _restore(settings: dict) -> BillingConfig:
-    rates = {currency: Decimal(rate) for currency, rate in settings["eur_rates"].items()}
-    return BillingConfig(date.fromisoformat(settings["cutoff"]), rates)
+        return Ledger(self.store.read, BillingConfig.from_json(self.store.notes[role]), stored)
