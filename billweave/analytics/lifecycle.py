@@ -167,8 +167,8 @@ def _state_changes(subscriptions: DataFrame, cutoff: date) -> DataFrame:
     """A ``step`` of 1 or -1 for each month in which a subscription enters or leaves a ``state``.
 
     A cancelled one is pending cancellation from its start until a trusted end, and else cancelled.
-    Any other is pending until its start, and then in its status. The weaker state need not be left,
-    as the stronger one outranks it, except that nothing outranks it once the stronger is left.
+    Any other is pending until its start, and then in its status. The state at the outset is the
+    weaker one in both cases, so it is simply outranked and never has to be left.
     """
     cancelled = "status = 'cancelled'"
     changes = [

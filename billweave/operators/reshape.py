@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from billweave.functions.dates import month_offsets
 from billweave.functions.expressions import literal, named, over
@@ -29,16 +29,20 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS _copy").drop("_copy", times)
 
 
-def grand_totals(*frames: DataFrame) -> DataFrame:
-    """One row with the sum of every column of the frames, which hold money or counts; 0 over nothing."""
+def add_up(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Per key, the sum of every other column of the frames, which hold money or counts; 0 over nothing."""
     rows = stack(frames)
     sums = {
-        field.name: money_sum(field.name)
-        if isinstance(field.dataType, DecimalType)
-        else f"coalesce(sum({field.name}), 0)"
-        for field in rows.schema
+        name: money_sum(name) if data_type.startswith("decimal") else f"coalesce(sum({name}), 0)"
+        for name, data_type in rows.dtypes
+        if name not in keys
     }
-    return rows.agg(*named(**sums))
+    return rows.groupBy(*keys).agg(*named(**sums))
+
+
+def grand_totals(*frames: DataFrame) -> DataFrame:
+    """``add_up`` without keys, which always gives one row. It sets totals side by side without a join."""
+    return add_up((), *frames)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def classify_subscriptions(raw: DataFrame) -> DataFrame:
     Only exact repeats collapse. Rows that share an id but differ, if only in padding, all stay for
     the checks to report.
     """
-    return _classify(cast_strict(dedup_exact(raw, SUBSCRIPTION_COLUMNS), RAW_TYPES["raw_subscriptions"]))
+    return _classify(dedup_exact(raw, SUBSCRIPTION_COLUMNS), strict=True)
 
 
 def stage_subscriptions(classified: DataFrame, cutoff: date) -> DataFrame:
@@ -48,11 +48,17 @@ def stage_subscriptions(classified: DataFrame, cutoff: date) -> DataFrame:
     return subscription_state(usable, cutoff).selectExpr(*STAGED_SUBSCRIPTION_COLUMNS)
 
 
+def usable_subscription_rows(raw: DataFrame, *, strict: bool = True) -> DataFrame:
+    """The usable rows with their trusted end, judged one by one: repeats and further columns stay.
+
+    Unless ``strict``, malformed values are read as null.
+    """
+    return trust_end_date(_classify(raw, strict=strict).where("reject_reason IS NULL")).drop("reject_reason")
+
+
 def stage_subscription_snapshots(snapshots: DataFrame) -> DataFrame:
     """The usable subscriptions of every ``snapshot_date``, reading malformed values as null."""
-    distinct = dedup_exact(snapshots, (*SUBSCRIPTION_COLUMNS, "snapshot_date"))
-    classified = _classify(cast_lenient(distinct, RAW_TYPES["raw_subscriptions"]))
-    return trust_end_date(classified.where("reject_reason IS NULL")).drop("reject_reason")
+    return usable_subscription_rows(dedup_exact(snapshots, (*SUBSCRIPTION_COLUMNS, "snapshot_date")), strict=False)
 
 
 def trust_end_date(subscriptions: DataFrame) -> DataFrame:
@@ -95,7 +101,8 @@ def unambiguous(subscriptions: DataFrame) -> DataFrame:
     return splittable_join(identified, conflicting_ids(identified), ["subscription_id"], "left_anti")
 
 
-def _classify(typed: DataFrame) -> DataFrame:
+def _classify(raw: DataFrame, *, strict: bool) -> DataFrame:
+    typed = (cast_strict if strict else cast_lenient)(raw, RAW_TYPES["raw_subscriptions"])
     cleaned = normalize_text(typed, subscription_id=trimmed, customer_id=trimmed, plan_name=lowered, status=lowered)
     return cleaned.withColumnRenamed("end_date", "end_date_raw").withColumns(
         assigned(reject_reason=first_unmet(SUBSCRIPTION_REQUIREMENTS))
