@@ -8,6 +8,7 @@ from billweave.config import REPORTING_CURRENCY
 from billweave.functions.dates import month_of
 from billweave.functions.expressions import literal, named, over
 from billweave.functions.money import money, money_sum
+from billweave.operators.reshape import each_day
 from billweave.operators.skew import splittable_join
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import weighted_invoices
@@ -24,11 +25,8 @@ def daily_rates(fx_rates: DataFrame, last_day: date) -> DataFrame:
         .agg(*named(eur_rate="max(struct(published_at, eur_rate)).eur_rate"))
     )
     next_quote = f"lead(rate_date) {over(['currency'], ['rate_date'])}"
-    return (
-        quotes.selectExpr("*", f"coalesce(date_sub({next_quote}, 1), {literal(last_day)}) AS valid_through")
-        .selectExpr("*", "explode(sequence(0, datediff(valid_through, rate_date))) AS offset")
-        .selectExpr("currency", "date_add(rate_date, offset) AS day", "eur_rate")
-    )
+    terms = quotes.selectExpr("*", f"coalesce(date_sub({next_quote}, 1), {literal(last_day)}) AS valid_through")
+    return each_day(terms, "rate_date", "valid_through", "day").select("currency", "day", "eur_rate")
 
 
 def mrr_at_dated_rates(ledger: Ledger, fx_rates: DataFrame) -> DataFrame:

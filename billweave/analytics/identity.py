@@ -21,17 +21,16 @@ def contact_links(customers: DataFrame) -> DataFrame:
     """
     by_email = "'email:' || email"
     by_name = "length(customer_name) || ':' || nullif(customer_name, '') || country"
-    contacts = customers.selectExpr("customer_id", f"explode(array({by_email}, {by_name})) AS detail").dropna()
-    contacts = contacts.selectExpr("customer_id", f"translate(detail, '{ascii_uppercase}', '{ascii_lowercase}') AS detail")
+    details = (f"translate({detail}, '{ascii_uppercase}', '{ascii_lowercase}')" for detail in (by_email, by_name))
+    contacts = customers.selectExpr("customer_id", f"explode(array({', '.join(details)})) AS detail").dropna()
     shared = contacts.groupBy("detail").agg(*named(other="min(customer_id)", records="count(*)")).where("records > 1")
     return salted_join(contacts, shared, ["detail"]).selectExpr("customer_id AS node", "other")
 
 
 def identity_groups(ledger: Ledger) -> DataFrame:
     """Each customer id with the smallest id, the size and the paid revenue of its group of linked ids."""
-    customers = materialize(
-        ledger.stg_customers.where("customer_id IS NOT NULL").selectExpr("customer_id", "customer_name", "email", "country")
-    )
+    identified = ledger.stg_customers.where("customer_id IS NOT NULL")
+    customers = materialize(identified.select("customer_id", "customer_name", "email", "country"))
     roots = connected_components(contact_links(customers)).toDF("customer_id", "root")
     revenue = ledger.revenue_by([], ["customer_id"]).selectExpr("customer_id", "paid_eur")
     members = materialize(
@@ -43,4 +42,4 @@ def identity_groups(ledger: Ledger) -> DataFrame:
         .selectExpr("customer_id", "coalesce(root, customer_id) AS group_id", "paid_eur")
     )
     groups = members.groupBy("group_id").agg(*named(group_size="count(*)", group_paid_eur=money_sum("paid_eur")))
-    return salted_join(members, groups, ["group_id"]).selectExpr("customer_id", "group_id", "group_size", "group_paid_eur")
+    return salted_join(members, groups, ["group_id"]).select("customer_id", "group_id", "group_size", "group_paid_eur")

@@ -171,15 +171,12 @@ def _state_changes(subscriptions: DataFrame, cutoff: date) -> DataFrame:
     weaker one in both cases, so it is simply outranked and never has to be left.
     """
     cancelled = "status = 'cancelled'"
+    ends = f"({cancelled} AND end_date IS NOT NULL)"
+    running_state = f"if({cancelled}, 'pending_cancellation', status)"
     changes = [
         record(day="date(NULL)", state=f"if({cancelled}, status, 'pending')", step="1", happens="true"),
-        record(
-            day="start_date",
-            state=f"if({cancelled}, 'pending_cancellation', status)",
-            step="1",
-            happens=f"NOT {cancelled} OR end_date IS NOT NULL",
-        ),
-        record(day="end_date", state="'pending_cancellation'", step="-1", happens=f"{cancelled} AND end_date IS NOT NULL"),
+        record(day="start_date", state=running_state, step="1", happens=f"{ends} OR NOT {cancelled}"),
+        record(day="end_date", state=running_state, step="-1", happens=ends),
     ]
     return (
         subscriptions.selectExpr("customer_id", f"inline(array({', '.join(changes)}))")

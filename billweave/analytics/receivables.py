@@ -33,7 +33,7 @@ def unbilled_months(ledger: Ledger) -> DataFrame:
         .where(f"{due_date} <= {last_day}")
         .selectExpr("subscription_id", f"{month_of(due_date)} AS due_month", "monthly_price")
     )
-    invoiced = ledger.typed_invoices.selectExpr("subscription_id", "invoice_month AS due_month", f"{IS_SOUND} AS usable")
+    invoiced = ledger.typed_invoices.select("subscription_id", *named(due_month="invoice_month", usable=IS_SOUND))
     months = (
         stack([due, invoiced])
         .where("subscription_id IS NOT NULL")
@@ -77,9 +77,11 @@ def failed_payment_streaks(ledger: Ledger) -> DataFrame:
     A run and the payment that ends it have the same number of payments before them. Payments of
     subscriptions without two failures are left out early, since they cannot matter.
     """
-    settled = ledger.typed_invoices.where(
-        f"{IS_SOUND} AND status <> 'open' AND invoice_id IS NOT NULL AND invoice_date <= {literal(ledger.config.cutoff)}"
-    ).selectExpr("subscription_id", "invoice_date", "invoice_id", "int(status = 'paid') AS paid")
+    settled = (
+        ledger.typed_invoices.where(f"{IS_SOUND} AND status <> 'open' AND invoice_id IS NOT NULL")
+        .where(f"invoice_date <= {literal(ledger.config.cutoff)}")
+        .selectExpr("subscription_id", "invoice_date", "invoice_id", "int(status = 'paid') AS paid")
+    )
     failing = (
         stack([settled.where("paid = 0"), ledger.stg_subscriptions.selectExpr("subscription_id", "true AS usable")])
         .groupBy("subscription_id")

@@ -152,14 +152,12 @@ def approx_paying_customers(ledger: Ledger) -> DataFrame:
 
     One sketch per month and plan is merged into all of these, so customer ids are never shuffled.
     """
-    rows = stack([ledger.revenue_rows("customer_id", "plan_name"), first_starts(ledger.stg_subscriptions, ["plan_name"])])
-    per_plan = rows.groupBy("invoice_month", "plan_name").agg(
-        *named(payers=distinct_sketch("customer_id", "paid_invoices > 0"))
-    )
+    starts = first_starts(ledger.stg_subscriptions, ["plan_name"])
     sketches = (
-        per_plan.selectExpr(
-            "invoice_month AS revenue_month", f"explode(array(plan_name, {literal(TOTAL_LABEL)})) AS plan_name", "payers"
-        )
+        stack([ledger.revenue_rows("customer_id", "plan_name"), starts])
+        .groupBy(*named(revenue_month="invoice_month"), "plan_name")
+        .agg(*named(payers=distinct_sketch("customer_id", "paid_invoices > 0")))
+        .selectExpr("revenue_month", f"explode(array(plan_name, {literal(TOTAL_LABEL)})) AS plan_name", "payers")
         .groupBy("revenue_month", "plan_name")
         .agg(*named(payers="hll_union_agg(payers)"))
     )

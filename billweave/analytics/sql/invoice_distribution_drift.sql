@@ -9,8 +9,10 @@ WITH months AS (
         - count(*) FILTER (p.invoice_month = before.invoice_month) OVER at_or_below / before.n
     ) AS gap
     FROM months now
-    JOIN months before ON before.plan_name = now.plan_name AND before.invoice_month + INTERVAL 1 MONTH = now.invoice_month
-    JOIN int_paid_invoices p ON p.plan_name = now.plan_name AND p.invoice_month IN (now.invoice_month, before.invoice_month)
+    JOIN months before
+        ON before.plan_name = now.plan_name AND before.invoice_month + INTERVAL 1 MONTH = now.invoice_month
+    JOIN int_paid_invoices p
+        ON p.plan_name = now.plan_name AND p.invoice_month IN (now.invoice_month, before.invoice_month)
     WINDOW at_or_below AS (PARTITION BY now.invoice_month, now.plan_name ORDER BY amount_eur)
 )
 SELECT

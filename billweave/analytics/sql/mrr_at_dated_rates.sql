@@ -1,6 +1,8 @@
 -- uses: typed_invoices, stg_subscriptions
 WITH rates AS (
-    SELECT DISTINCT ON (currency, rate_date) * FROM fx_rates WHERE eur_rate > 0 ORDER BY published_at DESC, eur_rate DESC
+    SELECT DISTINCT ON (currency, rate_date) * FROM fx_rates
+    WHERE eur_rate > 0
+    ORDER BY published_at DESC, eur_rate DESC
 ), converted AS (
     SELECT invoice_date, owner.plan_name, round(amount::DECIMAL(20, 2) * if(i.currency = 'EUR', 1, eur_rate), 2) AS eur
     FROM typed_invoices i

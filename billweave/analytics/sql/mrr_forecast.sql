@@ -1,6 +1,8 @@
 -- uses: paid_invoices_by_country
 WITH recent AS (
-    SELECT *, date_diff('month', DATE '2025-06-01', invoice_month) AS t FROM paid_invoices_by_country WHERE t BETWEEN 1 AND 12
+    SELECT *, date_diff('month', DATE '2025-06-01', invoice_month) AS t
+    FROM paid_invoices_by_country
+    WHERE t BETWEEN 1 AND 12
 ), points AS (
     SELECT country, plan_name, t, ifnull(sum(amount_eur), 0) AS eur
     FROM (SELECT DISTINCT country, plan_name, unnest(range(1, 13)) AS t FROM recent)

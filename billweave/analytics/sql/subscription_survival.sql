@@ -1,5 +1,7 @@
 -- uses: subscription_terms
-WITH tenures AS (SELECT plan_name, has_churned, (covered_through - start_date)::INT AS tenure_days FROM subscription_terms)
+WITH tenures AS (
+    SELECT plan_name, has_churned, (covered_through - start_date)::INT AS tenure_days FROM subscription_terms
+)
 SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY plan_name ORDER BY tenure_days) AS survival
 FROM (
     SELECT

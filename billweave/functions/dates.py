@@ -26,12 +26,12 @@ def month_offsets(first_month: str, last_month: str) -> str:
 
 def to_micros(timestamp: str) -> str:
     """Microseconds since 1970 of a UTC time that is stored without a zone."""
-    return f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})"
+    return f"(({timestamp} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND)"
 
 
 def from_micros(micros: str) -> str:
-    """Inverse of ``to_micros``."""
-    return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
+    """Inverse of ``to_micros``. ``timestampadd`` would skip the hour that the session's zone skips."""
+    return f"({_EPOCH} + ({micros}) * INTERVAL 1 MICROSECOND)"
 
 
 def shift_months(day: date, months: int) -> date:

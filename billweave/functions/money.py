@@ -18,8 +18,13 @@ def money_or_zero(expression: str) -> str:
 
 
 def money_sum(expression: str, where: str | None = None) -> str:
-    """Aggregate that sums money over the rows that meet ``where``; 0 over no rows."""
-    return money_or_zero(f"sum(if({where}, {expression}, NULL))" if where else f"sum({expression})")
+    """Aggregate that sums money over the rows that meet ``where``; 0 over no rows.
+
+    It adds whole cents. Spark would widen a decimal sum beyond 64 bits, which makes aggregating
+    and shuffling it much slower.
+    """
+    cents = f"bigint(({expression}) * 100)"
+    return money(f"coalesce(sum({f'if({where}, {cents}, 0)' if where else cents}), 0) * 0.01")
 
 
 def ratio(numerator: str, denominator: str) -> str:

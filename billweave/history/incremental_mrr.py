@@ -126,9 +126,8 @@ class IncrementalMrr:
 
 def _postings(typed_invoices: DataFrame, config: BillingConfig) -> DataFrame:
     paid = is_revenue(config.cutoff)
-    return typed_invoices.where(IS_SOUND).select(
-        "invoice_id", *_CELL, *named(invoices="1L", paid_invoices=f"bigint({paid})", paid_eur=f"if({paid}, amount_eur, 0)")
-    )
+    amounts = named(invoices="1L", paid_invoices=f"bigint({paid})", paid_eur=f"if({paid}, amount_eur, 0)")
+    return typed_invoices.where(IS_SOUND).select("invoice_id", *_CELL, *amounts)
 
 
 def _net(postings: DataFrame, keys: list[str], **more: str) -> DataFrame:

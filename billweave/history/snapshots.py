@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from billweave.config import BillingConfig
 from billweave.functions.dates import month_of
-from billweave.functions.expressions import assigned, literal, named
+from billweave.functions.expressions import assigned, first_true, literal, named
 from billweave.functions.money import money, money_sum
-from billweave.operators.reshape import small_table
 from billweave.history.subscription_versions import present_subscriptions
+from billweave.operators.reshape import each_day, small_table
 from billweave.plans.invoices import type_invoices
 from billweave.plans.revenue import attribute, revenue_weights, subscription_totals
 from billweave.plans.subscriptions import stage_subscription_snapshots
@@ -48,11 +48,11 @@ def invoice_differences(snapshots: DataFrame) -> DataFrame:
         .groupBy("page", "invoice_id")
         .agg(*named(present="bit_or(copies)", differs_next="bit_or(copies ^ shiftrightunsigned(copies, 1))"))
     )
-    kind = "CASE 0 WHEN getbit(present, bit) THEN 'added' WHEN getbit(present, bit + 1) THEN 'removed' ELSE 'changed' END"
+    kind = first_true({"added": "getbit(present, bit) = 0", "removed": "getbit(present, bit + 1) = 0"})
     return (
         invoices.join(F.broadcast(pairs), "page")
         .where("getbit(differs_next, bit) = 1")
-        .selectExpr("snapshot_date", "previous_date", "invoice_id", f"{kind} AS change_kind")
+        .selectExpr("snapshot_date", "previous_date", "invoice_id", f"coalesce({kind}, 'changed') AS change_kind")
     )
 
 
@@ -98,10 +98,7 @@ def revenue_by_historic_plan(
     cutoff = max(snapshot_dates(invoice_snapshots), default=config.cutoff)
     copies = [day for day in snapshot_dates(subscription_snapshots) if day <= cutoff]
     terms = small_table(invoice_snapshots.sparkSession, "snapshot_date date, next_date date", pairwise([*copies, None]))
-    days_in_force = f"sequence(0, coalesce(datediff(next_date, snapshot_date) - 1, datediff({literal(cutoff)}, snapshot_date)))"
-    calendar = terms.selectExpr("snapshot_date", f"explode({days_in_force}) AS offset").selectExpr(
-        "snapshot_date", "date_add(snapshot_date, offset) AS invoice_date"
-    )
+    calendar = each_day(terms, "snapshot_date", f"coalesce(date_sub(next_date, 1), {literal(cutoff)})", "invoice_date")
 
     invoices = type_invoices(snapshot_on(invoice_snapshots, cutoff), config.eur_rates, strict=False)
     subscriptions = snapshot_on(stage_subscription_snapshots(subscription_snapshots), cutoff)

@@ -51,9 +51,12 @@ def invoice_traits(ledger: Ledger) -> DataFrame:
 def learn_habits(traits: DataFrame, store: Store) -> None:
     """Publish how often each trait value occurs: counted per subscription, and as a share overall."""
     keys = ", ".join(f"{trait}_key" for trait in TRAITS)
-    counts = traits.selectExpr("subscription_id", f"explode(array({keys})) AS key").groupBy("subscription_id", "key").count()
-    per_subscription = counts.groupBy("subscription_id").agg(
-        *named(habits="map_from_entries(collect_list(struct(key, count)))", invoices=f"sum(count) DIV {len(TRAITS)}")
+    per_subscription = (
+        traits.selectExpr("subscription_id", f"explode(array({keys})) AS key")
+        .groupBy("subscription_id", "key")
+        .agg(*named(seen="count(*)"))
+        .groupBy("subscription_id")
+        .agg(*named(habits="map_from_entries(collect_list((key, seen)))", invoices=f"sum(seen) DIV {len(TRAITS)}"))
     )
     habits = store.write("subscription_habits", per_subscription)
     overall = store.scan(habits).selectExpr("explode(habits)").groupBy("key").agg(*named(count="sum(value)"))

@@ -76,7 +76,7 @@ def backtest_churn_risk(ledger: Ledger, store: Store) -> DataFrame:
     scores = described.where(f"as_of = {scoring_day}").selectExpr(
         "subscription_id", "churned", f"{model.probability} AS churn_risk"
     )
-    return publish_backtest(store, model, scores, lambda stored: classification_quality(stored, "churned", "churn_risk"))
+    return publish_backtest(store, model, scores, lambda rows: classification_quality(rows, "churned", "churn_risk"))
 
 
 def _invoice_counts(day: date) -> str:

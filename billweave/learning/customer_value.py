@@ -39,9 +39,9 @@ def describe_customers(ledger: Ledger, days: Sequence[date], horizon: timedelta)
             payments.where("paid_invoices > 0").selectExpr("customer_id", "churned_on", "invoice_date", "paid_eur"),
             subscriptions.selectExpr("customer_id", "churned_on", "start_date", "monthly_price"),
         ]
-    )
+    ).where("customer_id IS NOT NULL")
     standings = ", ".join(_standing(day, horizon) for day in days)
-    per_customer = events.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*named(days=f"array({standings})"))
+    per_customer = events.groupBy("customer_id").agg(*named(days=f"array({standings})"))
     return per_customer.selectExpr("customer_id", "inline(days)").where("has_paid").drop("has_paid")
 
 

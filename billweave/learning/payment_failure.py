@@ -77,15 +77,15 @@ def backtest_payment_failures(ledger: Ledger, store: Store) -> DataFrame:
     scores = _with_risk(held_out, days.where(f"invoice_date >= {literal(held_out_from)}"), model).selectExpr(
         "invoice_id", "status = 'failed' AS failed", "failure_risk"
     )
-    return publish_backtest(store, model, scores, lambda stored: classification_quality(stored, "failed", "failure_risk"))
+    return publish_backtest(store, model, scores, lambda rows: classification_quality(rows, "failed", "failure_risk"))
 
 
 def _identifiable_settled(invoices: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The period's paid and failed invoices whose id is on no other staged row of any date."""
     identified = invoices.where("invoice_id IS NOT NULL")
     repeated = identified.groupBy("invoice_id").agg(*named(id_rows="sum(staged_rows)")).where("id_rows > 1")
-    settled = identified.where(f"status <> 'open' AND invoice_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
-    return salted_join(settled, repeated, ["invoice_id"], "left_anti")
+    in_period = identified.where(f"invoice_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
+    return salted_join(in_period.where("status <> 'open'"), repeated, ["invoice_id"], "left_anti")
 
 
 def _with_risk(invoices: DataFrame, payer_days: DataFrame, model: LinearModel) -> DataFrame:

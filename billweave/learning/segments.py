@@ -54,8 +54,8 @@ class Segmentation:
         one_segment = cls(summary.means, summary.scales, [[0.0] * len(MEASURES)])
         if summary.customers < 2:
             return one_segment
-        point = F.expr(f"array({', '.join(one_segment._coordinates())})")
-        fitted = KMeans(k=segments, maxIter=100, tol=5e-3, seed=1).fit(profiles.select(array_to_vector(point).alias("features")))
+        point = array_to_vector(F.expr(one_segment._point)).alias("features")
+        fitted = KMeans(k=segments, maxIter=100, tol=1e-2, seed=1).fit(profiles.select(point))
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[-1])
         return cls(summary.means, summary.scales, centres)
 
@@ -76,10 +76,12 @@ class Segmentation:
             for centre in self.centres
         )
         return (
-            profiles.selectExpr("*", f"array({', '.join(self._coordinates())}) AS point")
+            profiles.selectExpr("*", f"{self._point} AS point")
             .selectExpr("*", f"array({', '.join(distances)}) AS distances")
             .selectExpr(*profiles.columns, "int(array_position(distances, array_min(distances)) - 1) AS segment")
         )
 
-    def _coordinates(self) -> list[str]:
-        return [f"({log} - {mean!r}D) * {scale!r}D" for log, mean, scale in zip(_LOGS, self.means, self.scales)]
+    @property
+    def _point(self) -> str:
+        axes = (f"({log} - {mean!r}D) * {scale!r}D" for log, mean, scale in zip(_LOGS, self.means, self.scales))
+        return f"array({', '.join(axes)})"

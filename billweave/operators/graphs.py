@@ -27,7 +27,8 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
     Each pass lets a node take over its ancestor's ancestor, doubling the distance covered.
     """
-    jumps, unfinished = materialize_counting(parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done"))
+    first_steps = parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done")
+    jumps, unfinished = materialize_counting(first_steps)
     longest_path, distance = unfinished, 1
     while unfinished:
         if distance > longest_path:
@@ -63,5 +64,5 @@ def _merge_parents(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has just that one link."""
-    ends = stack([links.selectExpr("node", "true AS is_child"), links.selectExpr("parent AS node", "false AS is_child")])
+    ends = stack([links.selectExpr("node", "true AS is_child"), links.selectExpr("parent AS node")])
     return ends.groupBy("node").agg(*named(tangled="bool_or(is_child) AND count(*) > 1")).where("tangled").isEmpty()

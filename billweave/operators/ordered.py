@@ -24,7 +24,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-def running_totals(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
+def running_totals(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], /, **totals: str
+) -> DataFrame:
     """Add, for each ``name="expression"``, its sum over the group up to and including each row.
 
     The expressions are never null. The order is ascending with nulls first, and rows that tie

@@ -29,6 +29,12 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS _copy").drop("_copy", times)
 
 
+def each_day(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Each row once for every day from ``first`` through ``last``, which is no earlier, as column ``name``."""
+    offsets = rows.selectExpr("*", f"explode(sequence(0, datediff({last}, {first}))) AS _offset")
+    return offsets.selectExpr(*rows.columns, f"date_add({first}, _offset) AS {name}")
+
+
 def add_up(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """Per key, the sum of every other column of the frames, which hold money or counts; 0 over nothing."""
     rows = stack(frames)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from billweave.functions.expressions import named, one_of
 
 SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 1000
 
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -32,11 +31,13 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     hot_hashes = _hot_values(left, key_hash, min_share=0.5 / lanes)
     if not hot_hashes:
         return splittable_join(left, right, keys, how)
-    is_hot = one_of(key_hash, hot_hashes)
+    is_hot, own_lane = one_of(key_hash, hot_hashes), f"int(pmod({key_hash}, {lanes}))"
     # Unlike a random number, the partition id is the same when a lost task is run again. Unlike a
     # hash of the row, it also separates identical rows.
-    dealt = left.select("*", *named(_lane=f"if({is_hot}, pmod(spark_partition_id(), {lanes}), 0)"))
-    copied = right.select("*", *named(_lane=f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0)))"))
+    dealt_lane = f"pmod({own_lane} + if({is_hot}, spark_partition_id(), 0), {lanes})"
+    copied_lanes = f"explode(if({is_hot}, sequence(0, {lanes - 1}), array({own_lane})))"
+    dealt = left.select("*", *named(_lane=dealt_lane)).repartitionById(lanes, "_lane")
+    copied = right.select("*", *named(_lane=copied_lanes)).repartitionById(lanes, "_lane")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -52,9 +53,9 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _hot_values(rows: DataFrame, expression: str, min_share: float) -> list[int]:
-    """The values on at least ``min_share`` of a sample; any beyond the limit are left to Spark."""
+    """The values on at least ``min_share`` of a sample, of which there can be only so many."""
     sample = rows.select(*named(value=expression)).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("value").count().orderBy("count", ascending=False).take(MAX_SALTED_KEYS + 1)
+    largest = sample.rollup("value").count().orderBy("count", ascending=False).take(round(1 / min_share) + 1)
     total = largest[0]["count"] if largest else 0
     return [value for value, count in largest if value is not None and count >= min_share * total]
 

@@ -5,83 +5,83 @@ Audits of raw tables match ids exactly and return text as exported. Where a resu
 """
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from billweave.functions.expressions import literal, named
 from billweave.functions.money import money, money_sum
 from billweave.functions.text import parse_or_fail
-from billweave.operators.reshape import stack
+from billweave.operators.reshape import stack_labelled
 from billweave.operators.skew import salted_join, splittable_join
 from billweave.plans.invoices import IS_SOUND
+from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import weighted_invoices
 from billweave.plans.subscriptions import rows_per_id
-from billweave.schemas import DATE
+from billweave.schemas import DATE, RAW_COLUMNS
 
 _SUBSCRIPTION_DATES = ("subscription_id", "start_date", "end_date", "status")
 _LATE_INVOICE = ("invoice_id", "subscription_id", "invoice_date", "end_date")
 
 
-def created_after_cutoff(raw_customers: DataFrame, cutoff: date) -> DataFrame:
-    """Customer rows that were created in the future."""
-    dated = _with_dates(raw_customers, created="created_at")
-    return dated.where(f"created > {literal(cutoff)}").selectExpr("customer_id", "created_at")
+def created_after_cutoff(ledger: Ledger) -> DataFrame:
+    """Exported customers that were created in the future."""
+    dated = _with_dates(ledger.raw_customers, created="created_at")
+    return dated.where(f"created > {literal(ledger.config.cutoff)}").selectExpr("customer_id", "created_at")
 
 
-def created_after_first_subscription(raw_customers: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
-    """Distinct ids and creation dates that some subscription of the id precedes, usable or not."""
+def created_after_first_subscription(ledger: Ledger) -> DataFrame:
+    """Distinct exported ids and creation dates that some subscription of the id precedes, usable or not."""
     starts = (
-        _with_dates(raw_subscriptions, starts="start_date")
+        _with_dates(ledger.raw_subscriptions, starts="start_date")
         .groupBy("customer_id")
         .agg(*named(first_start="min(starts)", first_subscription_start="min(start_date)"))
     )
     return (
-        splittable_join(_with_dates(raw_customers, created="created_at"), starts, ["customer_id"])
+        splittable_join(_with_dates(ledger.raw_customers, created="created_at"), starts, ["customer_id"])
         .where("first_start < created")
         .selectExpr("customer_id", "created_at", "first_subscription_start")
         .distinct()
     )
 
 
-def dates_after_cutoff(raw_subscriptions: DataFrame, cutoff: date) -> DataFrame:
-    """Subscription rows whose start or end has not happened yet."""
-    dated = _with_dates(raw_subscriptions, starts="start_date", ends="end_date")
-    return dated.where(f"greatest(starts, ends) > {literal(cutoff)}").selectExpr(*_SUBSCRIPTION_DATES)
+def dates_after_cutoff(ledger: Ledger) -> DataFrame:
+    """Exported subscriptions whose start or end has not happened yet."""
+    dated = _with_dates(ledger.raw_subscriptions, starts="start_date", ends="end_date")
+    return dated.where(f"greatest(starts, ends) > {literal(ledger.config.cutoff)}").selectExpr(*_SUBSCRIPTION_DATES)
 
 
-def end_before_start(raw_subscriptions: DataFrame) -> DataFrame:
-    """Subscription rows that end before they start."""
-    dated = _with_dates(raw_subscriptions, starts="start_date", ends="end_date")
+def end_before_start(ledger: Ledger) -> DataFrame:
+    """Exported subscriptions that end before they start."""
+    dated = _with_dates(ledger.raw_subscriptions, starts="start_date", ends="end_date")
     return dated.where("ends < starts").selectExpr(*_SUBSCRIPTION_DATES)
 
 
-def raw_invoices_after_end(raw_invoices: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+def raw_invoices_after_end(ledger: Ledger) -> DataFrame:
     """Exported invoices dated after an exported end of their subscription, trusted or not."""
     ends = (
-        _with_dates(raw_subscriptions, ends="end_date")
+        _with_dates(ledger.raw_subscriptions, ends="end_date")
         .where("ends IS NOT NULL")
         .groupBy("subscription_id", "end_date", "ends")
         .agg(*named(occurrences="count(*)"))
     )
-    matched = salted_join(_with_dates(raw_invoices, billed="invoice_date"), ends, ["subscription_id"])
+    matched = salted_join(_with_dates(ledger.raw_invoices, billed="invoice_date"), ends, ["subscription_id"])
     return matched.where("billed > ends").selectExpr(*_LATE_INVOICE, "occurrences")
 
 
-def invoices_after_trusted_end(typed_invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Usable invoices dated after their staged subscription's trusted end."""
-    matched = weighted_invoices(typed_invoices, subscriptions, ["end_date"])
+def invoices_after_trusted_end(ledger: Ledger) -> DataFrame:
+    """Usable invoices dated after their subscription's trusted end."""
+    matched = weighted_invoices(ledger.typed_invoices, ledger.stg_subscriptions, ["end_date"])
     return matched.where(f"{IS_SOUND} AND invoice_date > end_date").selectExpr(*_LATE_INVOICE, "weight AS occurrences")
 
 
-def double_billing(typed_invoices: DataFrame, classified_subscriptions: DataFrame) -> DataFrame:
+def double_billing(ledger: Ledger) -> DataFrame:
     """Subscriptions and months with several staged invoices; one distinct id means a repeated record."""
     months = (
-        typed_invoices.where(IS_SOUND)
+        ledger.typed_invoices.where(IS_SOUND)
         .groupBy("subscription_id", "invoice_month")
         .agg(*named(exported="count(*)", distinct_invoices="count(DISTINCT invoice_id)", eur=money_sum("amount_eur")))
     )
-    staged = months.join(rows_per_id(classified_subscriptions), "subscription_id").selectExpr(
+    staged = months.join(rows_per_id(ledger.base_subscriptions), "subscription_id").selectExpr(
         "subscription_id",
         "invoice_month",
         "exported * usable_rows AS invoices",
@@ -91,15 +91,15 @@ def double_billing(typed_invoices: DataFrame, classified_subscriptions: DataFram
     return staged.where("invoices > 1")
 
 
-def empty_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``source_table`` names of the tables without a row."""
-    sizes = stack(rows.agg(*named(source_table=literal(name), row_count="count(*)")) for name, rows in tables.items())
-    return sizes.where("row_count = 0").select("source_table")
+def empty_sources(ledger: Ledger) -> DataFrame:
+    """The ``source_table`` names of the exports without a row."""
+    sizes = stack_labelled("source_table", {name: ledger[name].groupBy().count() for name in RAW_COLUMNS})
+    return sizes.where("count = 0").select("source_table")
 
 
 def snapshot_sizes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of each table on every ``snapshot_date`` that any of them has, flagging empty deliveries."""
-    labelled = stack(rows.selectExpr("snapshot_date", f"{literal(name)} AS origin") for name, rows in snapshots.items())
+    labelled = stack_labelled("origin", {name: rows.select("snapshot_date") for name, rows in snapshots.items()})
     counts = {name: f"count_if(origin = {literal(name)})" for name in snapshots}
     per_date = labelled.groupBy("snapshot_date").agg(*named(**counts))
     per_table = per_date.unpivot("snapshot_date", list(snapshots), "source_table", "row_count")

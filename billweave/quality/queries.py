@@ -18,18 +18,17 @@ WATCHED_KEYS = {"raw_invoices": "subscription_id", "raw_subscriptions": "custome
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about missing, repeated, unlisted and orphaned values in the export as it stands."""
-    return suites.run_suite(Ledger.open(spark, data_dir), suites.SOURCE_SUITE, suites.WARN)
+    return suites.run_column_checks(Ledger.open(spark, data_dir), "source")
 
 
 def staging_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Check keys, required values, domains and monthly billing in staging, at error level."""
-    return suites.run_suite(Ledger.open(spark, data_dir, config), suites.staging_suite(config), suites.ERROR)
+    return suites.run_column_checks(Ledger.open(spark, data_dir, config), "staging")
 
 
 def mart_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Check keys, required values, domains and ranges downstream of staging, at error level."""
-    ledger = Ledger.open(spark, data_dir, config).classified_once()
-    return suites.run_suite(ledger, suites.MART_SUITE, suites.ERROR)
+    return suites.run_column_checks(Ledger.open(spark, data_dir, config).classified_once(), "mart")
 
 
 def business_rule_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -73,48 +72,43 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_billed_months(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Months in which a subscription has more than one usable invoice row."""
-    ledger = Ledger.open(spark, data_dir, config)
-    return audits.double_billing(ledger.typed_invoices, ledger.base_subscriptions)
+    return audits.double_billing(Ledger.open(spark, data_dir, config))
 
 
 def audit_customer_dates(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customers created after the cutoff or after their own first subscription."""
-    customers = read_table(spark, data_dir, "raw_customers")
-    subscriptions = read_table(spark, data_dir, "raw_subscriptions")
+    ledger = Ledger.open(spark, data_dir, config)
     return stack_labelled(
         "problem",
         {
-            "created_after_cutoff": audits.created_after_cutoff(customers, config.cutoff),
-            "created_after_first_subscription": audits.created_after_first_subscription(customers, subscriptions),
+            "created_after_cutoff": audits.created_after_cutoff(ledger),
+            "created_after_first_subscription": audits.created_after_first_subscription(ledger),
         },
     )
 
 
 def audit_subscription_dates(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exported subscriptions that end before they start, or have a date after the cutoff."""
-    subscriptions = read_table(spark, data_dir, "raw_subscriptions")
+    ledger = Ledger.open(spark, data_dir, config)
     return stack_labelled(
         "problem",
         {
-            "dates_after_cutoff": audits.dates_after_cutoff(subscriptions, config.cutoff),
-            "end_before_start": audits.end_before_start(subscriptions),
+            "dates_after_cutoff": audits.dates_after_cutoff(ledger),
+            "end_before_start": audits.end_before_start(ledger),
         },
     )
 
 
 def audit_raw_invoice_after_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported invoices, once for each row of their subscription that ended before their date."""
-    ledger = Ledger.open(spark, data_dir)
-    return repeat_rows(audits.raw_invoices_after_end(ledger.raw_invoices, ledger.raw_subscriptions), "occurrences")
+    return repeat_rows(audits.raw_invoices_after_end(Ledger.open(spark, data_dir)), "occurrences")
 
 
 def audit_invoice_after_trusted_end(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Usable invoices, once for each usable row of their subscription with an earlier trusted end."""
-    ledger = Ledger.open(spark, data_dir, config)
-    late = audits.invoices_after_trusted_end(ledger.typed_invoices, ledger.stg_subscriptions)
-    return repeat_rows(late, "occurrences")
+    return repeat_rows(audits.invoices_after_trusted_end(Ledger.open(spark, data_dir, config)), "occurrences")
 
 
 def audit_empty_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +137,7 @@ def audit_ltv_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         return normalize_text(dedup_exact(copy, CUSTOMER_COLUMNS), customer_id=trimmed)
 
     earliest, latest = (snapshots.agg(end("snapshot_date")) for end in (F.min, F.max))
-    return reconciliation.ltv_coverage(customers_on(latest), mart=customers_on(earliest))
+    return reconciliation.key_differences("customer_id", expected=customers_on(latest), actual=customers_on(earliest))
 
 
 def reconcile_paid_revenue(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:

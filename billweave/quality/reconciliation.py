@@ -101,9 +101,9 @@ def churn(ledger: Ledger) -> DataFrame:
     )
 
 
-def ltv_coverage(customers: DataFrame, mart: DataFrame) -> DataFrame:
+def ltv_coverage(ledger: Ledger) -> DataFrame:
     """Customer ids that the mart holds less often (``missing``) or more often (``extra``) than it should."""
-    return key_differences("customer_id", expected=customers, actual=mart)
+    return key_differences("customer_id", expected=ledger.stg_customers, actual=ledger.dim_customer_ltv)
 
 
 def spine_coverage(ledger: Ledger) -> DataFrame:

@@ -41,7 +41,9 @@ FROM (
         ('mrr_eur', 'not_null', count(*) - count(mrr_eur)),
         ('paid_invoices', 'not_null', count(*) - count(paid_invoices)),
         ('paying_subscriptions', 'not_null', count(*) - count(paying_subscriptions)),
-        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN ('starter', 'growth', 'scale'))),
+        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN (
+            'starter', 'growth', 'scale'
+        ))),
         ('mrr_eur', 'non_negative', count(*) FILTER (mrr_eur < 0))
     ]::STRUCT(column_name VARCHAR, rule_name VARCHAR, failures BIGINT)[])
     FROM fct_mrr_monthly_by_plan

@@ -21,7 +21,9 @@ FROM (
             (customer_id IN (SELECT customer_id FROM raw_customers)) IS NOT TRUE
         )),
         ('monthly_price', 'positive', count(*) FILTER (try_cast(monthly_price AS DOUBLE) <= 0)),
-        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN ('starter', 'growth', 'scale'))),
+        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN (
+            'starter', 'growth', 'scale'
+        ))),
         ('status', 'accepted_values', count(DISTINCT status) FILTER (status NOT IN ('active', 'paused', 'cancelled')))
     ]::STRUCT(column_name VARCHAR, rule_name VARCHAR, failures BIGINT)[])
     FROM raw_subscriptions

@@ -22,7 +22,9 @@ FROM (
         ('subscription_state', 'not_null', count(*) - count(subscription_state)),
         ('subscription_id', 'unique', len([n FOR n IN map_values(histogram(subscription_id)) IF n > 1])),
         ('monthly_price', 'positive', count(*) FILTER (monthly_price <= 0)),
-        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN ('starter', 'growth', 'scale'))),
+        ('plan_name', 'accepted_values', count(DISTINCT plan_name) FILTER (plan_name NOT IN (
+            'starter', 'growth', 'scale'
+        ))),
         ('status', 'accepted_values', count(DISTINCT status) FILTER (status NOT IN ('active', 'paused', 'cancelled'))),
         ('subscription_state', 'accepted_values', count(DISTINCT subscription_state) FILTER (subscription_state NOT IN (
             'active', 'pending_cancellation', 'paused', 'pending', 'cancelled'

@@ -1,6 +1,7 @@
 """The checks that run with every build. Warnings describe the export; errors block publication."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,9 @@ from billweave.config import (
     TOTAL_LABEL,
     BillingConfig,
 )
-from billweave.functions.expressions import assigned, first_true, literal, named, one_of
+from billweave.functions.expressions import assigned, literal, named
 from billweave.functions.text import matches
-from billweave.operators.reshape import small_table, stack
+from billweave.operators.reshape import add_up, small_table, stack
 from billweave.plans.invoices import INVOICE_REJECT_REASONS, STAGED_INVOICE_COLUMNS
 from billweave.plans.ledger import Ledger
 from billweave.plans.subscriptions import STAGED_SUBSCRIPTION_COLUMNS, SUBSCRIPTION_REQUIREMENTS
@@ -35,10 +36,11 @@ from billweave.quality.checks import (
     unique_combination,
     valid_email,
 )
-from billweave.schemas import AMOUNT, PRICE, RAW_COLUMNS
+from billweave.schemas import AMOUNT, PRICE
 
 WARN = "warn"
 ERROR = "error"
+COLUMN_SEVERITY = {"source": WARN, "staging": ERROR, "mart": ERROR}
 
 SOURCE_SUITE: Suite = {
     "raw_customers": [
@@ -124,78 +126,66 @@ def staging_suite(config: BillingConfig) -> Suite:
     }
 
 
-def run_suite(ledger: Ledger, suite: Suite, severity: str) -> DataFrame:
-    """The failures of each column check, with ``status`` pass or else the severity."""
-    return count_failures(ledger, suite).withColumns(assigned(status=_status(literal(severity))))
+@dataclass(frozen=True)
+class BusinessRule:
+    """A rule that spans columns or relations, and can run once ``layer`` is built."""
+
+    name: str
+    severity: str
+    layer: str
+    violations: Callable[[Ledger], DataFrame]
+
+
+BUSINESS_RULES = (
+    BusinessRule("created_after_first_subscription", WARN, "source", audits.created_after_first_subscription),
+    BusinessRule("created_after_cutoff", WARN, "source", audits.created_after_cutoff),
+    BusinessRule("dates_after_cutoff", WARN, "source", audits.dates_after_cutoff),
+    BusinessRule("end_before_start", WARN, "source", audits.end_before_start),
+    BusinessRule("raw_invoice_after_end", WARN, "source", audits.raw_invoices_after_end),
+    BusinessRule("empty_sources", ERROR, "source", audits.empty_sources),
+    BusinessRule("invoice_disposition", ERROR, "staging", reconciliation.invoice_disposition),
+    BusinessRule("subscription_disposition", ERROR, "staging", reconciliation.subscription_disposition),
+    BusinessRule("invoice_after_trusted_end", ERROR, "staging", audits.invoices_after_trusted_end),
+    BusinessRule("reconcile_paid_revenue", ERROR, "mart", lambda ledger: _off(reconciliation.paid_revenue(ledger))),
+    BusinessRule("reconcile_ltv_to_mrr", ERROR, "mart", lambda ledger: _off(reconciliation.ltv_to_mrr(ledger))),
+    BusinessRule("reconcile_churn", ERROR, "mart", lambda ledger: _off(reconciliation.churn(ledger))),
+    BusinessRule("ltv_coverage", ERROR, "mart", reconciliation.ltv_coverage),
+    BusinessRule("spine_coverage", ERROR, "mart", reconciliation.spine_coverage),
+)
 
 
-def business_rules(ledger: Ledger) -> dict[str, Mapping[str, DataFrame]]:
-    """By severity and name, the violations of each rule that spans columns or relations."""
-    cutoff = ledger.config.cutoff
-    return {
-        WARN: {
-            "created_after_first_subscription": audits.created_after_first_subscription(
-                ledger.raw_customers, ledger.raw_subscriptions
-            ),
-            "created_after_cutoff": audits.created_after_cutoff(ledger.raw_customers, cutoff),
-            "dates_after_cutoff": audits.dates_after_cutoff(ledger.raw_subscriptions, cutoff),
-            "end_before_start": audits.end_before_start(ledger.raw_subscriptions),
-            "raw_invoice_after_end": audits.raw_invoices_after_end(ledger.raw_invoices, ledger.raw_subscriptions),
-        },
-        ERROR: {
-            "empty_sources": audits.empty_sources({name: ledger[name] for name in RAW_COLUMNS}),
-            "invoice_disposition": reconciliation.invoice_disposition(ledger),
-            "subscription_disposition": reconciliation.subscription_disposition(ledger),
-            "invoice_after_trusted_end": audits.invoices_after_trusted_end(
-                ledger.typed_invoices, ledger.stg_subscriptions
-            ),
-            "reconcile_paid_revenue": reconciliation.paid_revenue(ledger).where("NOT balanced"),
-            "reconcile_ltv_to_mrr": reconciliation.ltv_to_mrr(ledger).where("NOT balanced"),
-            "reconcile_churn": reconciliation.churn(ledger).where("NOT balanced"),
-            "ltv_coverage": reconciliation.ltv_coverage(ledger.stg_customers, ledger.dim_customer_ltv),
-            "spine_coverage": reconciliation.spine_coverage(ledger),
-        },
-    }
+def run_column_checks(ledger: Ledger, layer: str) -> DataFrame:
+    """The failures of each column check of a layer, with ``status`` pass or else the layer's severity."""
+    suite = {"source": SOURCE_SUITE, "staging": staging_suite(ledger.config), "mart": MART_SUITE}[layer]
+    return count_failures(ledger, suite).withColumns(assigned(status=_status(literal(COLUMN_SEVERITY[layer]))))
 
 
-def run_business_rules(ledger: Ledger) -> DataFrame:
-    """One row per business rule with its severity, failures and status."""
-    rules = [(name, severity, found) for severity, of in business_rules(ledger).items() for name, found in of.items()]
-    nothing_found = small_table(
-        ledger.raw_invoices.sparkSession,
-        "check_name string, severity string, failures bigint",
-        [(name, severity, 0) for name, severity, _ in rules],
-    )
-    failures = (
-        found.select(
-            *named(
-                check_name=literal(name),
-                severity=literal(severity),
-                failures="occurrences" if "occurrences" in found.columns else "1L",
-            )
-        )
-        for name, severity, found in rules
-    )
-    totals = stack([nothing_found, *failures]).groupBy("check_name", "severity").agg(*named(failures="sum(failures)"))
-    return totals.withColumns(assigned(status=_status("severity")))
-
-
-def quality_report(ledger: Ledger) -> DataFrame:
-    """One row for every check of all four suites. Each check runs whatever the others find."""
-    suites = {"source_checks": SOURCE_SUITE, "staging_checks": staging_suite(ledger.config), "mart_checks": MART_SUITE}
-    severity = f"if({one_of('relation_name', SOURCE_SUITE)}, {literal(WARN)}, {literal(ERROR)})"
-    counted = count_failures(ledger, {name: checks for suite in suites.values() for name, checks in suite.items()})
-    column_results = counted.select(
-        *named(
-            suite=first_true({name: one_of("relation_name", suite) for name, suite in suites.items()}),
-            check_name="concat_ws('.', relation_name, column_name, rule_name)",
-            severity=severity,
-            rows_checked="rows_checked",
-            failures="failures",
-            status=_status(severity),
-        )
+def run_business_rules(ledger: Ledger, rules: Sequence[BusinessRule] = BUSINESS_RULES) -> DataFrame:
+    """One row per rule with its severity, failures and status."""
+
+    def failures(rule: BusinessRule) -> DataFrame:
+        found = rule.violations(ledger)
+        weight = "occurrences" if "occurrences" in found.columns else "1L"
+        return found.select(*named(check_name=literal(rule.name), severity=literal(rule.severity), failures=weight))
+
+    found = stack(map(failures, rules))
+    schema = "check_name string, severity string, failures bigint"
+    every_rule = small_table(found.sparkSession, schema, [(rule.name, rule.severity, 0) for rule in rules])
+    return add_up(["check_name", "severity"], every_rule, found).withColumns(assigned(status=_status("severity")))
+
+
+def layer_report(ledger: Ledger, layer: str) -> DataFrame:
+    """One row for each column check and business rule of a layer. Each runs whatever the others find."""
+    columns = run_column_checks(ledger, layer).selectExpr(
+        f"'{layer}_checks' AS suite",
+        "concat_ws('.', relation_name, column_name, rule_name) AS check_name",
+        f"{literal(COLUMN_SEVERITY[layer])} AS severity",
+        "rows_checked",
+        "failures",
+        "status",
     )
-    return stack([column_results, run_business_rules(ledger).selectExpr("'business_rule_checks' AS suite", "*")])
+    rules = run_business_rules(ledger, [rule for rule in BUSINESS_RULES if rule.layer == layer])
+    return stack([columns, rules.selectExpr("'business_rule_checks' AS suite", "*")])
 
 
 def quality_totals(report: DataFrame) -> DataFrame:
@@ -216,5 +206,9 @@ def quality_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def _off(reconciled: DataFrame) -> DataFrame:
+    return reconciled.where("NOT balanced")
+
+
 def _status(severity: str) -> str:
     return f"if(failures = 0, 'pass', {severity})"

@@ -35,6 +35,10 @@ class Written:
     rows: int
     file_format: str = "parquet"
 
+    def extended_by(self, more: "Written") -> "Written":
+        """These rows and ``more`` of the same layout as one table."""
+        return replace(self, folders=self.folders + more.folders, rows=self.rows + more.rows) if more.rows else self
+
 
 Tables = Mapping[str, DataFrame | Written]
 
@@ -105,7 +109,7 @@ class Store:
         appending = appending or {}
         tables = dict(self.tables)
         for name, written in self.write_all({**(replacing or {}), **appending}).items():
-            tables[name] = _extended(tables[name], written) if name in appending and name in tables else written
+            tables[name] = tables[name].extended_by(written) if name in appending and name in tables else written
         notes = {**self.notes, **notes}
         manifest = {"tables": {name: asdict(written) for name, written in tables.items()}, "notes": notes}
         draft = f"_manifests/draft-{uuid4().hex}"
@@ -133,9 +137,3 @@ class Store:
 
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:08d}.json"
-
-
-def _extended(table: Written, addition: Written) -> Written:
-    if not addition.rows:
-        return table
-    return replace(table, folders=[*table.folders, *addition.folders], rows=table.rows + addition.rows)

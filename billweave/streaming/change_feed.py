@@ -102,7 +102,6 @@ class DunningSessions(StreamJob):
 
     _SCHEMA = "subscription_id string, first_at bigint, last_at bigint, failures bigint, clock bigint"
     _GAP = EPISODE_GAP_HOURS * MICROS_PER_HOUR
-    _MERGED = {"first_at": "min(first_at)", "last_at": "max(last_at)", "failures": "sum(failures)", "clock": "max(clock)"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_failure = f"op = 'update' AND {_STATUS} = 'failed' AND trim(subscription_id) <> ''"
@@ -135,15 +134,16 @@ class DunningSessions(StreamJob):
         Those that begin in the same gap-long period belong together for sure and are merged by an
         aggregate, which leaves the window one row per period however many failures there are.
         """
+        merged = named(first_at="min(first_at)", last_at="max(last_at)", failures="sum(failures)", clock="max(clock)")
         period = f"first_at - pmod(first_at, {self._GAP})"
-        periods = spans.groupBy("subscription_id", *named(period=period)).agg(*named(**self._MERGED))
+        periods = spans.groupBy("subscription_id", *named(period=period)).agg(*merged)
         in_order = over(["subscription_id"], ["period"])
         return (
             periods.selectExpr("*", f"max(last_at) {in_order} AS reach")
             .selectExpr("*", f"first_at - lag(reach) {in_order} > {self._GAP} AS after_gap")
             .selectExpr("*", f"count_if(after_gap) {in_order} AS episode")
             .groupBy("subscription_id", "episode")
-            .agg(*named(**self._MERGED))
+            .agg(*merged)
             .drop("episode")
         )
 
@@ -179,14 +179,14 @@ class PaymentDelays(StreamJob):
 
     def _pair(self, issued: DataFrame, paid: DataFrame) -> DataFrame:
         issues = issued.where("is_issue").selectExpr("invoice_id", "change_id AS issue_change_id", "at AS issued_at")
-        payments = paid.where("NOT is_issue").selectExpr("invoice_id", "change_id AS payment_change_id", "at AS paid_at")
+        payments = paid.where("NOT is_issue").selectExpr("invoice_id", "change_id AS payment_change_id", "at")
         return (
             salted_join(payments, issues, ["invoice_id"])
-            .where(f"paid_at - issued_at BETWEEN 0 AND {self._TERM}")
+            .where(f"at - issued_at BETWEEN 0 AND {self._TERM}")
             .selectExpr(
                 "invoice_id",
                 "issue_change_id",
                 "payment_change_id",
-                f"(paid_at - issued_at) DIV {MICROS_PER_SECOND} AS delay_seconds",
+                f"(at - issued_at) DIV {MICROS_PER_SECOND} AS delay_seconds",
             )
         )

@@ -2,23 +2,26 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from billweave.config import BillingConfig
 from billweave.functions.expressions import literal, record
 from billweave.plans.ledger import LAYERS, MARTS, QUARANTINE, STAGING, Ledger
-from billweave.quality.suites import ERROR, quality_report
+from billweave.quality.suites import ERROR, layer_report
+from billweave.session import concurrently
 from billweave.sources.store import Store, Tables, Written
 
 CHECK_RESULTS = "check_results"
 
-# What a build stores. Each step reads the steps before it, and its own tables are written side by
-# side. The first two parse every date and number; the other relations are views over these.
+# Per step of a build, the relations that it stores and the finished layers that it checks, all side
+# by side. The first two steps parse every date and number. All other relations are views.
 BUILD_STEPS = (
-    ("base_subscriptions",),
-    ("matched_invoices", "stg_customers"),
-    ("int_month_spine", "layer_counts", *MARTS),
+    (["base_subscriptions"], []),
+    (["matched_invoices", "stg_customers"], ["source"]),
+    (["int_month_spine", "layer_counts", *MARTS], ["staging"]),
+    ([], ["mart"]),
 )
 
 _LATEST = "latest"
@@ -78,10 +81,13 @@ class Warehouse:
     def prepare(self, ledger: Ledger) -> Build:
         """Write a build and its check results. A malformed date or number raises an error."""
         tables: dict[str, Written] = {}
-        for step in BUILD_STEPS:
-            tables |= self.store.write_all({name: ledger[name] for name in step})
-            ledger = ledger.using({name: self.store.scan(tables[name]) for name in step})
-        tables[CHECK_RESULTS] = self.store.write(CHECK_RESULTS, quality_report(ledger))
+        reports: list[Written] = []
+        for relations, layers in BUILD_STEPS:
+            written = self._run_step(ledger, relations, layers)
+            reports += [written.pop(layer) for layer in layers]
+            tables |= written
+            ledger = ledger.using({name: self.store.scan(rows) for name, rows in written.items()})
+        tables[CHECK_RESULTS] = reduce(Written.extended_by, reports)
         results = self.store.scan(tables[CHECK_RESULTS])
         return Build(ledger, tables, results, results.where(f"status = {literal(ERROR)}").count())
 
@@ -119,8 +125,15 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _run_step(self, ledger: Ledger, relations: list[str], layers: list[str]) -> dict[str, Written]:
+        def write(name: str, table: str) -> Written:
+            return self.store.write(table, layer_report(ledger, name) if table == CHECK_RESULTS else ledger[name])
+
+        targets = {name: name for name in relations} | dict.fromkeys(layers, CHECK_RESULTS)
+        return concurrently(self.store.spark, write, targets)
+
     def _ledger(self, role: str) -> Ledger | None:
         if role not in self.store.notes:
             return None
-        stored = {name: self.store.read(f"{role}.{name}") for step in BUILD_STEPS for name in step}
+        stored = {name: self.store.read(f"{role}.{name}") for relations, _ in BUILD_STEPS for name in relations}
         return Ledger(self.store.read, BillingConfig.from_json(self.store.notes[role]), stored)

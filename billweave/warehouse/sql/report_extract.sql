@@ -24,7 +24,8 @@ SELECT
         || (to_json({inv: paid_invoices, excl: has_excluded_records, first: first_subscription_date})::VARCHAR)[2:]
 FROM top_customers
 UNION ALL
-SELECT 'status', 1, concat('{', string_agg('"' || current_status || '":' || customers, ',' ORDER BY current_status), '}')
+SELECT
+    'status', 1, concat('{', string_agg('"' || current_status || '":' || customers, ',' ORDER BY current_status), '}')
 FROM status_distribution
 UNION ALL
 SELECT 'country', position, concat('{"c":', to_json(country), ',"n":', customers, ',"eur":', revenue_eur, '}')
