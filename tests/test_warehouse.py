@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from billweave import cli
-from billweave.schemas import RAW_COLUMNS
+from billweave import cli, plain_sql
+from billweave.schemas import RAW_COLUMNS, SNAPSHOT_TABLES
 from billweave.sources.store import Store
 from billweave.warehouse import queries
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.raw_layer import sync_raw_layer
-from tests.rows import customer, exports, invoice, ledger_of, subscription, texts, write_tables
+from tests.compare import run_sql
+from tests.rows import customer, exports, invoice, ledger_of, read_rows, subscription, texts, write_tables
 from tests.stops import stopped_at_publication
 
 
@@ -80,6 +81,35 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(sp
         ]
 
 
+@pytest.mark.exhaustive
+def test_each_scheduled_run_agrees_with_plain_sql_on_its_snapshot(spark, data_root, tmp_path):
+    source = str(data_root / "sf0.01")
+    unreadable = run_sql(plain_sql.statement("malformed_values"), source)["snapshot_date"].to_pylist()
+    published = (None,) * 4
+    for logged in sorted(queries.scheduled_refresh(spark, source).collect()):
+        day = logged.snapshot_date
+        tables = {
+            name: [row for row in read_rows(source, copies) if row["snapshot_date"] == day]
+            for name, copies in SNAPSHOT_TABLES.items()
+        }
+        folder = write_tables(tmp_path / str(day), **tables)
+        if not all(tables.values()):
+            outcome = "empty_source"
+        elif day in unreadable:
+            outcome = "malformed_value"
+        elif not first_row_at(day, "build_warehouse", folder)["published"]:
+            outcome = "failed_checks"
+        else:
+            outcome, figures = "succeeded", first_row_at(day, "report_headline_figures", folder)
+            published = (day, figures["revenue_eur"], figures["churned_subscriptions"], figures["customers"])
+        assert logged == (day, sum(map(len, tables.values())), outcome, *published)
+
+
+def first_row_at(cutoff: date, name: str, folder: str) -> dict:
+    sql = plain_sql.statement(name).replace("2026-07-28", str(cutoff)).replace("2026-07-01", f"{cutoff:%Y-%m}-01")
+    return run_sql(sql, folder).to_pylist()[0]
+
+
 def write_csv_exports(folder: Path, invoices: list[dict]) -> str:
     folder.mkdir()
     tables = {"raw_customers": [customer()], "raw_subscriptions": [subscription()], "raw_invoices": invoices}
