@@ -32,7 +32,7 @@ def identity_groups(ledger: Ledger) -> DataFrame:
     identified = ledger.stg_customers.where("customer_id IS NOT NULL")
     customers = materialize(identified.select("customer_id", "customer_name", "email", "country"))
     roots = connected_components(contact_links(customers)).toDF("customer_id", "root")
-    revenue = ledger.revenue_by([], ["customer_id"]).selectExpr("customer_id", "paid_eur")
+    revenue = ledger.owner_totals.selectExpr("customer_id", "lifetime_paid_eur AS paid_eur")
     members = materialize(
         stack([customers.selectExpr("customer_id", "true AS on_record"), revenue])
         .groupBy("customer_id")

@@ -6,7 +6,7 @@ from billweave.functions.dates import month_of, month_offsets
 from billweave.functions.expressions import literal, named
 from billweave.functions.money import money, money_sum
 from billweave.operators.ordered import running_totals
-from billweave.operators.reshape import stack
+from billweave.operators.reshape import add_up, stack
 from billweave.operators.skew import salted_join
 from billweave.plans.invoices import IS_SOUND
 from billweave.plans.ledger import Ledger
@@ -77,18 +77,18 @@ def failed_payment_streaks(ledger: Ledger) -> DataFrame:
     A run and the payment that ends it have the same number of payments before them. Payments of
     subscriptions without two failures are left out early, since they cannot matter.
     """
-    settled = (
-        ledger.typed_invoices.where(f"{IS_SOUND} AND status <> 'open' AND invoice_id IS NOT NULL")
-        .where(f"invoice_date <= {literal(ledger.config.cutoff)}")
-        .selectExpr("subscription_id", "invoice_date", "invoice_id", "int(status = 'paid') AS paid")
+    invoices = ledger.typed_invoices.selectExpr("*", "int(status = 'paid') AS paid")
+    settled = f"status <> 'open' AND invoice_date <= {literal(ledger.config.cutoff)}"
+    is_entry = f"{IS_SOUND} AND invoice_id IS NOT NULL AND {settled}"
+    failures = invoices.where(f"{is_entry} AND paid = 0").selectExpr("subscription_id", "1 AS failures")
+    usable = ledger.stg_subscriptions.selectExpr("subscription_id", "1 AS usable_rows")
+    failing = add_up(["subscription_id"], failures, usable).where("failures > 1 AND usable_rows > 0")
+    entries = (
+        salted_join(invoices, failing, ["subscription_id"], "left_semi")
+        .where(is_entry)
+        .select("subscription_id", "invoice_date", "invoice_id", "paid")
+        .distinct()
     )
-    failing = (
-        stack([settled.where("paid = 0"), ledger.stg_subscriptions.selectExpr("subscription_id", "true AS usable")])
-        .groupBy("subscription_id")
-        .agg(*named(matters="count(paid) > 1 AND bool_or(usable)"))
-        .where("matters")
-    )
-    entries = salted_join(settled, failing, ["subscription_id"], "left_semi").distinct()
     counted = running_totals(entries, ["subscription_id"], ["invoice_date", "invoice_id", "paid"], payments="paid")
     runs = counted.groupBy("subscription_id", *named(payments_before="payments - paid")).agg(
         *named(

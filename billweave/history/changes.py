@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from billweave.functions.dates import month_of, shift_months
+from billweave.functions.dates import month_of
 from billweave.functions.expressions import named, one_of
 from billweave.operators.reshape import stack
 from billweave.operators.skew import salted_join
@@ -43,7 +43,8 @@ def pending_months(changes: DataFrame, store: Store) -> Iterator[tuple[DataFrame
     for month, size in sorted(months.collect()):
         applied = store.notes.get("applied_months", {})
         if applied.get(month.isoformat()) != size:
-            within = f"received_at >= TIMESTAMP_NTZ'{month}' AND received_at < TIMESTAMP_NTZ'{shift_months(month, 1)}'"
+            start = f"TIMESTAMP_NTZ'{month}'"
+            within = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
             yield changes.where(within), {"applied_months": {**applied, month.isoformat(): size}}
 
 

@@ -90,7 +90,8 @@ class IncrementalMrr:
 
     def _not_yet_overtaken(self, latest: DataFrame) -> DataFrame:
         applied = self.store.read_or_empty("applied_changes", LATEST_CHANGE_SCHEMA)
-        newest = applied.groupBy("invoice_key").agg(*named(applied_id="max(change_id)"))
+        of_same_invoices = applied.join(latest, "invoice_key", "left_semi")
+        newest = of_same_invoices.groupBy("invoice_key").agg(*named(applied_id="max(change_id)"))
         compared = latest.join(newest, "invoice_key", "left")
         return compared.where("applied_id IS NULL OR change_id > applied_id").drop("applied_id")
 

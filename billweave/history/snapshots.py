@@ -1,6 +1,7 @@
 """What changed between full copies of a source that tracks no changes.
 
 All copies are compared in one pass. Malformed values count as null, as an old copy cannot be repaired.
+What is broadcast here has a row or two per day at most, so the calendar bounds it.
 """
 
 from datetime import date

@@ -53,7 +53,7 @@ def customer_segments(
 def invoice_anomaly_scores(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:
-    """Every usable invoice with how unusual its amount, timing and currency are, for review."""
+    """Every usable invoice with how unusual its amount, timing and currency are, to be looked into."""
     store = Store.for_job(spark, "invoice_anomalies", target)
     traits = materialize(anomalies.invoice_traits(Ledger.open(spark, data_dir, config)))
     anomalies.learn_habits(traits, store)

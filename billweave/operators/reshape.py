@@ -13,6 +13,8 @@ from billweave.functions.dates import month_offsets
 from billweave.functions.expressions import literal, named, over
 from billweave.functions.money import money_sum
 
+_COPIES_PER_BLOCK = 100_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -25,8 +27,14 @@ def stack_labelled(label: str, frames: Mapping[str | date, DataFrame]) -> DataFr
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, which is at least 1 and is dropped."""
-    return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS _copy").drop("_copy", times)
+    """Each row as often as its column ``times`` says, which is at least 1 and is dropped.
+
+    Copies are made in blocks, so that no count needs an array of its own size.
+    """
+    blocks = f"if({times} <= {_COPIES_PER_BLOCK}, array(0L), sequence(0L, {times} - 1, {_COPIES_PER_BLOCK}L))"
+    copies = f"array_repeat(true, int(least({times} - _made, {_COPIES_PER_BLOCK})))"
+    repeated = rows.selectExpr("*", f"explode({blocks}) AS _made").selectExpr("*", f"explode({copies}) AS _copy")
+    return repeated.drop("_made", "_copy", times)
 
 
 def each_day(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

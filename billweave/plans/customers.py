@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from billweave.config import NO_SUBSCRIPTION, PLANS, SUBSCRIPTION_STATES
 from billweave.functions.expressions import assigned, first_true, literal, named, one_of
-from billweave.functions.money import money, money_or_zero, money_sum
+from billweave.functions.money import money_or_zero, money_sum
 from billweave.functions.text import non_blank, trimmed
 from billweave.operators.cleaning import cast_strict, clean_email, dedup_exact, normalize_text
 from billweave.operators.skew import splittable_join
-from billweave.plans.invoices import is_revenue
-from billweave.plans.subscriptions import rows_per_id, subscription_state, trust_end_date
+from billweave.plans.subscriptions import subscription_state, trust_end_date
 from billweave.schemas import CUSTOMER_COLUMNS, RAW_TYPES
 
 _USABLE = "reject_reason IS NULL"
@@ -41,15 +40,14 @@ def trust_created_at(customers: DataFrame, classified_subscriptions: DataFrame,
     )
 
 
-def owner_totals(classified_subscriptions: DataFrame, invoices: DataFrame, cutoff: date) -> DataFrame:
+def owner_totals(classified_subscriptions: DataFrame, billing: DataFrame, cutoff: date) -> DataFrame:
     """Plan mix, status, paid revenue and quarantine flag of every subscription owner, known or not.
 
-    The typed invoices are read once and summed per subscription. All aggregates are of fixed
-    width, so a reseller's rows are combined before each shuffle, and Spark skips the invoices
-    altogether for a caller that selects no column derived from them.
+    ``billing`` is the ``billing_per_subscription``. All aggregates are of fixed width, so a
+    reseller's rows are combined before the shuffle, and Spark skips the invoices altogether for a
+    caller that selects no column derived from them.
     """
     subscriptions = subscription_state(trust_end_date(classified_subscriptions), cutoff)
-    billing = _billing_per_subscription(invoices, classified_subscriptions, cutoff)
     holds_state = {
         state: f"bool_or({_USABLE} AND subscription_state = {literal(state)})" for state in SUBSCRIPTION_STATES
     }
@@ -64,9 +62,9 @@ def owner_totals(classified_subscriptions: DataFrame, invoices: DataFrame, cutof
                 plans_ever=_plan_list(_USABLE),
                 current_plans=_plan_list(f"{_USABLE} AND {_RUNNING}"),
                 current_status=first_true(holds_state),
-                lifetime_paid_eur=money_sum("paid_eur", _USABLE),
-                paid_invoices=f"coalesce(sum(if({_USABLE}, paid_invoices, NULL)), 0)",
-                has_excluded_records="bool_or(reject_reason IS NOT NULL OR has_rejected_invoice IS TRUE)",
+                lifetime_paid_eur=money_sum("staged_paid_eur", _USABLE),
+                paid_invoices=f"coalesce(sum(if({_USABLE}, staged_paid, NULL)), 0)",
+                has_excluded_records="bool_or(reject_reason IS NOT NULL OR (rejected > 0) IS TRUE)",
             )
         )
     )
@@ -88,22 +86,6 @@ def customer_ltv(customers: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def _billing_per_subscription(invoices: DataFrame, classified_subscriptions: DataFrame, cutoff: date) -> DataFrame:
-    """Per known subscription id, its staged revenue and whether any of its invoices is quarantined."""
-    paid = is_revenue(cutoff)
-    totals = invoices.groupBy("subscription_id").agg(
-        *named(paid_eur=money_sum("amount_eur", paid), paid_invoices=f"count_if({paid})", defects="count(defect)")
-    )
-    return totals.join(rows_per_id(classified_subscriptions), "subscription_id").select(
-        "subscription_id",
-        *named(
-            paid_eur=money("paid_eur * usable_rows"),
-            paid_invoices="paid_invoices * usable_rows",
-            has_rejected_invoice="defects > 0 OR rejected_rows > 0",
-        ),
-    )
-
-
 def _plan_list(condition: str) -> str:
     """Aggregate naming, alphabetically, the plans on the rows that meet the condition; null if none."""
     held = (f"if(bool_or({condition} AND plan_name = {plan}), {plan}, NULL)" for plan in map(literal, sorted(PLANS)))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from billweave.config import INVOICE_STATUSES
 from billweave.functions.dates import month_of
-from billweave.functions.expressions import assigned, first_unmet, literal, one_of
+from billweave.functions.expressions import assigned, first_unmet, literal, named, one_of
+from billweave.functions.money import money, money_sum
 from billweave.functions.text import lowered, trimmed, uppered
 from billweave.operators.cleaning import cast_lenient, cast_strict, convert_currency, normalize_text
 from billweave.operators.skew import salted_join
-from billweave.plans.subscriptions import rows_per_id
 from billweave.schemas import INVOICE_COLUMNS, RAW_TYPES
 
 # What a usable invoice needs, under the reject reason for lacking it, in order of precedence:
@@ -66,9 +66,9 @@ def is_revenue(cutoff: date) -> str:
     return f"({IS_SOUND} AND status = 'paid' AND invoice_date <= {literal(cutoff)})"
 
 
-def match_subscriptions(typed: DataFrame, classified_subscriptions: DataFrame) -> DataFrame:
-    """Add to each typed invoice how many usable and rejected rows its subscription has, if any."""
-    return salted_join(typed, rows_per_id(classified_subscriptions), ["subscription_id"], "left")
+def match_subscriptions(typed: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Add to each typed invoice its subscription's entry in ``known_ids``, the ``rows_per_id``, if any."""
+    return salted_join(typed, known_ids, ["subscription_id"], "left")
 
 
 def classify_invoices(matched: DataFrame) -> DataFrame:
@@ -93,12 +93,30 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where("reject_reason IS NOT NULL")
 
 
-def rows_per_layer(matched: DataFrame, cutoff: date) -> DataFrame:
-    """For each matched invoice, how many raw, staged, rejected and paid rows it amounts to."""
-    staged = f"if({IS_SOUND}, coalesce(usable_rows, 0), 0)"
-    return matched.selectExpr(
-        "1 AS raw_i",
-        f"{staged} AS stg_i",
-        f"{_MATCHES} - {staged} AS rej_i",
-        f"if({is_revenue(cutoff)}, usable_rows * usable_rows, 0) AS paid",
+def billing_per_subscription(typed: DataFrame, known_ids: DataFrame, cutoff: date) -> DataFrame:
+    """What classification makes of each billed subscription id's invoices, without classifying each.
+
+    Counts its ``exported``, ``staged``, ``rejected`` and ``staged_paid`` invoices, the last also as
+    ``staged_paid_eur``, beside its ``usable_rows``. Invoices are summed before they are shuffled.
+    """
+    paid = is_revenue(cutoff)
+    totals = typed.groupBy("subscription_id").agg(
+        *named(
+            exported="count(*)",
+            sound=f"count_if({IS_SOUND})",
+            paid=f"count_if({paid})",
+            paid_eur=money_sum("amount_eur", paid),
+        )
+    )
+    usable_rows = "coalesce(usable_rows, 0)"
+    return totals.join(known_ids, "subscription_id", "left").select(
+        "subscription_id",
+        "exported",
+        *named(
+            staged=f"sound * {usable_rows}",
+            rejected=f"exported * {_MATCHES} - sound * {usable_rows}",
+            staged_paid=f"paid * {usable_rows}",
+            staged_paid_eur=money(f"paid_eur * {usable_rows}"),
+            usable_rows=usable_rows,
+        ),
     )

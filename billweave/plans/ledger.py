@@ -1,6 +1,6 @@
 """How the relations of the billing model derive from one another."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial
@@ -78,21 +78,15 @@ class Ledger:
         spark = pending[names[0]].sparkSession
         return self.using(concurrently(spark, lambda _, rows: materialize(rows), pending))
 
-    def classified_once(self) -> "Ledger":
-        """This ledger with the parsing and matching of subscriptions and invoices done once for all."""
-        return self.computing_once("base_subscriptions").computing_once("matched_invoices")
-
-    def revenue_by(self, periods: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-        """``int_paid_invoices`` summed to ``paid_eur`` and ``paid_invoices``, without building its rows.
-
-        There is one row per subscription id, invoice ``periods`` and subscription ``attributes``
-        with a usable invoice; the sums are 0 where none of them is revenue.
-        """
-        totals = revenue.subscription_totals(self.typed_invoices, self.config.cutoff, periods)
-        return revenue.attribute(totals, revenue.revenue_weights(self.stg_subscriptions, attributes))
+    def summed_once(self) -> "Ledger":
+        """This ledger with all that the marts and layer counts need from the invoices computed once."""
+        summaries = ("subscription_billing", "fct_mrr_monthly_by_plan", "int_month_spine")
+        return self.computing_once("base_subscriptions").computing_once(*summaries)
 
     def revenue_rows(self, *attributes: str) -> DataFrame:
-        """Like ``revenue_by`` with a row per invoice, which saves a shuffle if ids are summed away anyway."""
+        """Usable invoices with subscription ``attributes``, whose ``paid_eur`` and ``paid_invoices`` sum
+        like the rows of ``int_paid_invoices`` without being repeated like them.
+        """
         return revenue.revenue_per_invoice(self.typed_invoices, self.stg_subscriptions, self.config.cutoff, attributes)
 
     @cached_property
@@ -119,6 +113,10 @@ class Ledger:
     def rej_subscriptions(self) -> DataFrame:
         return invoices.quarantine(self.base_subscriptions)
 
+    @cached_property
+    def subscription_ids(self) -> DataFrame:
+        return subscriptions.rows_per_id(self.base_subscriptions)
+
     @cached_property
     def typed_invoices(self) -> DataFrame:
         """Stored matched invoices hold the same rows already parsed, so they serve here too."""
@@ -128,7 +126,7 @@ class Ledger:
 
     @cached_property
     def matched_invoices(self) -> DataFrame:
-        return invoices.match_subscriptions(self.typed_invoices, self.base_subscriptions)
+        return invoices.match_subscriptions(self.typed_invoices, self.subscription_ids)
 
     @cached_property
     def base_invoices(self) -> DataFrame:
@@ -154,14 +152,17 @@ class Ledger:
     def int_month_spine(self) -> DataFrame:
         return revenue.month_spine(self.stg_subscriptions, self.typed_invoices, self.config.cutoff)
 
+    @cached_property
+    def subscription_billing(self) -> DataFrame:
+        return invoices.billing_per_subscription(self.typed_invoices, self.subscription_ids, self.config.cutoff)
+
     @cached_property
     def owner_totals(self) -> DataFrame:
-        return customers.owner_totals(self.base_subscriptions, self.typed_invoices, self.config.cutoff)
+        return customers.owner_totals(self.base_subscriptions, self.subscription_billing, self.config.cutoff)
 
     @cached_property
     def fct_mrr_monthly_by_plan(self) -> DataFrame:
-        monthly = self.revenue_by(["invoice_month"], ["plan_name"])
-        return revenue.mrr_by_plan(monthly, self.stg_subscriptions, self.config.cutoff)
+        return revenue.mrr_by_plan(self.typed_invoices, self.stg_subscriptions, self.config.cutoff)
 
     @cached_property
     def dim_customer_ltv(self) -> DataFrame:
@@ -182,5 +183,7 @@ class Ledger:
                 "1 AS stg_s", "int(subscription_state = 'pending_cancellation') AS scheduled"
             ),
             self.rej_subscriptions.selectExpr("1 AS rej_s"),
-            invoices.rows_per_layer(self.matched_invoices, self.config.cutoff),
+            self.subscription_billing.selectExpr(
+                "exported AS raw_i", "staged AS stg_i", "rejected AS rej_i", "staged_paid * usable_rows AS paid"
+            ),
         ).selectExpr("raw_c", "raw_s", "raw_i", "stg_c", "stg_s", "stg_i", "rej_s", "rej_i", "paid", "scheduled")

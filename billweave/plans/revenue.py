@@ -100,11 +100,18 @@ def month_plan_grid(spine: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def mrr_totals(monthly_revenue: DataFrame) -> DataFrame:
-    """Revenue per month and plan, from one row for each subscription id, month and plan."""
-    return (
-        monthly_revenue.withColumnRenamed("invoice_month", "revenue_month")
-        .groupBy("revenue_month", "plan_name")
+def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
+    """Billed revenue for every reporting month and plan in use, with zeros instead of gaps.
+
+    With one row per subscription, month and plan, counting rows counts distinct subscriptions.
+    Months with nothing but unpaid invoices are among them, so the same pass over the invoices also
+    yields the first reporting month.
+    """
+    monthly = subscription_totals(invoices, cutoff, ["invoice_month"])
+    booked = attribute(monthly, revenue_weights(subscriptions, ["plan_name"]))
+    totals = (
+        stack([booked, first_starts(subscriptions, ["plan_name"])])
+        .groupBy(*named(revenue_month="invoice_month"), "plan_name")
         .agg(
             *named(
                 mrr_eur=money_sum("paid_eur"),
@@ -113,15 +120,6 @@ def mrr_totals(monthly_revenue: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def mrr_by_plan(monthly_revenue: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
-    """Billed revenue for every reporting month and plan in use, with zeros instead of gaps.
-
-    ``monthly_revenue`` also holds the months with nothing but unpaid invoices, so a single pass
-    over the invoices yields both the figures and the first reporting month.
-    """
-    totals = mrr_totals(stack([monthly_revenue, first_starts(subscriptions, ["plan_name"])]))
     return fill_months(totals, "revenue_month", cutoff.replace(day=1), by=["plan_name"])
 
 

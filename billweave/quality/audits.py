@@ -16,7 +16,6 @@ from billweave.operators.skew import salted_join, splittable_join
 from billweave.plans.invoices import IS_SOUND
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import weighted_invoices
-from billweave.plans.subscriptions import rows_per_id
 from billweave.schemas import DATE, RAW_COLUMNS
 
 _SUBSCRIPTION_DATES = ("subscription_id", "start_date", "end_date", "status")
@@ -81,7 +80,7 @@ def double_billing(ledger: Ledger) -> DataFrame:
         .groupBy("subscription_id", "invoice_month")
         .agg(*named(exported="count(*)", distinct_invoices="count(DISTINCT invoice_id)", eur=money_sum("amount_eur")))
     )
-    staged = months.join(rows_per_id(ledger.base_subscriptions), "subscription_id").selectExpr(
+    staged = months.join(ledger.subscription_ids, "subscription_id").selectExpr(
         "subscription_id",
         "invoice_month",
         "exported * usable_rows AS invoices",

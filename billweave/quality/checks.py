@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from billweave.functions.expressions import listed, literal, named, one_of, record
+from billweave.functions.expressions import listed, literal, named, one_of
 from billweave.functions.text import is_email, matches, parse_or_fail
 from billweave.operators.reshape import stack
 from billweave.operators.skew import salted_join
@@ -202,18 +202,14 @@ def count_failures(relations: Mapping[str, DataFrame], suite: Suite) -> DataFram
         .agg(*named(failures=f"sum(CASE {formulas} END)"))
         .agg(*named(found="map_from_entries(collect_list(struct(check_no, failures)))"))
     )
-    results = (
-        record(
-            relation_name=literal(name),
-            column_name=literal(check.column_name),
-            rule_name=literal(check.rule),
-            rows_checked=f"coalesce(found[{checks.index((name, _EVERY_ROW))}], 0)",
-            failures=f"coalesce(found[{number}], 0)",
-        )
+    catalog = (
+        f"({listed([name, check.column_name, check.rule, checks.index((name, _EVERY_ROW)), number])})"
         for number, (name, check) in enumerate(checks)
         if check is not _EVERY_ROW
     )
-    return found.selectExpr(f"inline(array({', '.join(results)}))")
+    labels = ("relation_name", "column_name", "rule_name")
+    rows = found.selectExpr("*", f"inline(array({', '.join(catalog)})) AS ({', '.join(labels)}, size_no, check_no)")
+    return rows.select(*labels, *named(rows_checked="nvl(found[size_no], 0)", failures="nvl(found[check_no], 0)"))
 
 
 def _tally_rows(rows: DataFrame, tallies: Sequence[tuple[int, str, int]]) -> DataFrame:

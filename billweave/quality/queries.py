@@ -28,13 +28,12 @@ def staging_checks(spark: SparkSession, data_dir: str, config: BillingConfig = D
 
 def mart_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Check keys, required values, domains and ranges downstream of staging, at error level."""
-    return suites.run_column_checks(Ledger.open(spark, data_dir, config).classified_once(), "mart")
+    return suites.run_column_checks(Ledger.open(spark, data_dir, config).summed_once(), "mart")
 
 
 def business_rule_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Grade the date audits, billing rules and reconciliations."""
-    ledger = Ledger.open(spark, data_dir, config).classified_once()
-    return suites.run_business_rules(ledger.computing_once("int_month_spine", "fct_mrr_monthly_by_plan"))
+    return suites.run_business_rules(Ledger.open(spark, data_dir, config).summed_once())
 
 
 def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,8 @@ def reconcile_paid_revenue(spark: SparkSession, data_dir: str, config: BillingCo
 
 def reconcile_ltv_to_mrr(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Check that lifetime revenue plus revenue without a customer equals billed revenue."""
-    return reconciliation.ltv_to_mrr(Ledger.open(spark, data_dir, config))
+    ledger = Ledger.open(spark, data_dir, config).computing_once("owner_totals", "fct_mrr_monthly_by_plan")
+    return reconciliation.ltv_to_mrr(ledger)
 
 
 def reconcile_churn(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -70,7 +70,7 @@ def paid_revenue(ledger: Ledger) -> DataFrame:
 
 def ltv_to_mrr(ledger: Ledger) -> DataFrame:
     """One row that is ``balanced`` if customers' revenue and that of no customer add up to all billed."""
-    paid = ledger.revenue_by([], ["customer_id"]).selectExpr("customer_id", "paid_eur")
+    paid = ledger.owner_totals.selectExpr("customer_id", "lifetime_paid_eur AS paid_eur")
     on_record = ledger.stg_customers.selectExpr("customer_id", "customer_id AS known_id")
     unattributed = (
         stack([paid, on_record])

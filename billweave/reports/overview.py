@@ -35,20 +35,18 @@ def quarantine_ledger(rejected_subscriptions: DataFrame, rejected_invoices: Data
 def headline_figures(ledger: Ledger) -> DataFrame:
     """One row with revenue, latest and peak MRR, customers, concentration, churn and quarantine."""
     counts = grand_totals(
-        ledger.fct_mrr_monthly_by_plan.select("paid_invoices"),
+        ledger.layer_counts.select("paid", "rej_s", "rej_i"),
         ledger.dim_customer_ltv.selectExpr("1 AS customers", "int(current_status = 'active') AS active_customers"),
-        ledger.rej_subscriptions.selectExpr("1 AS quarantined_subscriptions"),
-        ledger.rej_invoices.selectExpr("1 AS quarantined_invoices"),
     )
     revenue = mrr_peak_and_latest(ledger.fct_mrr_monthly_by_plan)
     churn = churn_summary(ledger.fct_churn_monthly)
     return side_by_side(revenue, counts, top_customer_revenue(ledger.dim_customer_ltv, 10), churn).selectExpr(
         *revenue.columns,
-        "paid_invoices",
+        "paid AS paid_invoices",
         "customers",
         "active_customers",
         f"{ratio('top_eur', 'revenue_eur')} AS top10_share",
         *churn.columns,
-        "quarantined_subscriptions",
-        "quarantined_invoices",
+        "rej_s AS quarantined_subscriptions",
+        "rej_i AS quarantined_invoices",
     )

@@ -12,8 +12,7 @@ from billweave.reports import customers, overview, revenue
 
 def report_headline_figures(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The report's headline numbers in one row."""
-    ledger = Ledger.open(spark, data_dir, config).classified_once().computing_once("fct_mrr_monthly_by_plan")
-    return overview.headline_figures(ledger)
+    return overview.headline_figures(Ledger.open(spark, data_dir, config).summed_once())
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -23,10 +23,10 @@ class InvoiceClassification(StreamJob):
     def __init__(self, store: Store, ledger: Ledger) -> None:
         super().__init__(store)
         self._eur_rates = ledger.config.eur_rates
-        self._subscriptions = materialize(ledger.base_subscriptions.select("subscription_id", "reject_reason"))
+        self._known_ids = materialize(ledger.subscription_ids)
 
     def update(self, batch: DataFrame) -> Update:
-        classified = classify_invoices(match_subscriptions(type_invoices(batch, self._eur_rates), self._subscriptions))
+        classified = classify_invoices(match_subscriptions(type_invoices(batch, self._eur_rates), self._known_ids))
         classified.persist()
         try:
             outputs = {"stg_invoices": stage_invoices(classified), "rej_invoices": quarantine(classified)}
@@ -70,12 +70,13 @@ class MrrByPlan(StreamJob):
 
         months = [row.invoice_month for row in payments.select("invoice_month").distinct().collect()]
         earlier = self.store.read_or_empty("payments", self._PAYMENTS_SCHEMA).where(one_of("invoice_month", months))
-        new_payers = payments.join(earlier, self._PAYER, "left_anti")
+        counted_before = earlier.join(payments, self._PAYER, "left_semi").select(*self._PAYER).distinct()
+        keys = ("invoice_month AS revenue_month", "plan_name")
         revised = add_up(
             ["revenue_month", "plan_name"],
             self.result(),
-            payments.selectExpr("invoice_month AS revenue_month", "plan_name", "paid_eur AS mrr_eur", "paid_invoices"),
-            new_payers.selectExpr("invoice_month AS revenue_month", "plan_name", "1 AS paying_subscriptions"),
+            payments.selectExpr(*keys, "paid_eur AS mrr_eur", "paid_invoices", "1 AS paying_subscriptions"),
+            counted_before.selectExpr(*keys, "-1 AS paying_subscriptions"),
         )
         return Update(replacing={"mrr_by_plan": revised}, appending={"payments": written})
 

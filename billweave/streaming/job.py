@@ -11,6 +11,8 @@ from billweave.functions.expressions import named
 from billweave.session import is_local
 from billweave.sources.store import Store, Update
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A streaming query whose every batch updates the tables of one store.
@@ -49,7 +51,9 @@ class StreamJob(ABC):
         # Results never wait for a watermark, so a batch without data would have nothing to add.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if is_local(spark):
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            # Each state partition writes files in every batch, so more of them than cores only cost time.
+            partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+            settings[_PARTITIONS] = str(partitions)
         with _settings_for_start(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

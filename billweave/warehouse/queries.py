@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
 from billweave.operators.reshape import stack_labelled
-from billweave.plans.ledger import MARTS, Ledger
+from billweave.plans.ledger import Ledger
 from billweave.quality.suites import quality_totals
 from billweave.reports.extract import read_extract, write_extract
 from billweave.sources.store import Store
@@ -66,6 +66,6 @@ def report_extract(
 ) -> DataFrame:
     """Store staging and marts unchecked, write the report's data from them as JSON, and read it back."""
     store = Store.for_job(spark, "warehouse", target)
-    ledger = Ledger.open(spark, data_dir, config).classified_once().computing_once("layer_counts", *MARTS)
+    ledger = Ledger.open(spark, data_dir, config).summed_once().computing_once("dim_customer_ltv", "rej_invoices")
     write_extract(ledger, store)
     return read_extract(store)

@@ -7,7 +7,7 @@ import pytest
 
 from billweave.operators.graphs import connected_components, follow_to_roots
 from billweave.operators.ordered import number_rows, running_totals
-from billweave.operators.reshape import fill_months, small_table
+from billweave.operators.reshape import fill_months, repeat_rows, small_table
 from billweave.operators.skew import salted_join, splittable_join
 from tests.rows import AS_IF_LARGE, texts
 
@@ -92,6 +92,12 @@ def test_following_a_cycle_fails_instead_of_going_on_for_ever(spark):
         follow_to_roots(small_table(spark, "node int, parent int", [(1, 2), (2, 3), (3, 1)]))
 
 
+def test_rows_are_repeated_across_blocks(spark):
+    counts = [(1, 1), (2, 100_000), (3, 100_001), (4, 250_000)]
+    repeated = repeat_rows(small_table(spark, "key int, times bigint", counts), "times")
+    assert texts(repeated.groupBy("key").count()) == counts
+
+
 def test_months_are_filled_from_the_earliest_of_any_group(spark):
     totals = [("2025-12-01", "a", 5), ("2026-02-01", "a", 6), ("2026-09-01", "a", 7), ("2026-04-01", "b", 8)]
     rows = small_table(spark, "month date, kind string, n int", totals)

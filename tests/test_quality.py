@@ -22,7 +22,7 @@ def sound(spark):
         subscriptions=[subscription(), subscription("S2", status="cancelled", end_date="2026-06-15")],
         invoices=[invoice(), invoice("I2", subscription_id="S2"), invoice("I3", invoice_date="2026-08-01")],
     )
-    return ledger.classified_once().computing_once("stg_customers", "int_month_spine", *MARTS)
+    return ledger.summed_once().computing_once("matched_invoices", "stg_customers", *MARTS)
 
 
 def test_counted_failures_agree_with_listed_violations(spark):
