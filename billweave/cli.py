@@ -1,14 +1,16 @@
-"""The command line: ``python -m billweave <command> ...``. Exit status 1 means that nothing was fit to publish."""
+"""The command line: ``python -m billweave <command> ...``. It exits with 1 if the job or a check failed."""
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
+from billweave.errors import BillweaveError, MissingTableError
 from billweave.plans.ledger import Ledger
 from billweave.quality.suites import quality_totals
 from billweave.reports.extract import EXTRACT_TABLE, write_extract
@@ -21,7 +23,7 @@ from billweave.sources.tables import read_raw_tables
 from billweave.warehouse.bootstrap import bootstrap
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.raw_layer import sync_raw_layer
-from billweave.warehouse.refresh import SUCCEEDED, refresh
+from billweave.warehouse.refresh import RUN_TIMEOUT, SUCCEEDED, refresh
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -31,7 +33,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("billweave").setLevel(logging.INFO)
     store = Store(SparkSession.getActiveSession() or build_session(), arguments.warehouse)
-    return 0 if arguments.command(arguments, store, config) else 1
+    try:
+        return 0 if arguments.command(arguments, store, config) else 1
+    except BillweaveError as error:
+        print(f"billweave: {error}", file=sys.stderr)
+        return 1
 
 
 def _bootstrap(arguments: argparse.Namespace, store: Store, config: BillingConfig) -> bool:
@@ -62,20 +68,20 @@ def _check(arguments: argparse.Namespace, store: Store, config: BillingConfig) -
 
 def _refresh(arguments: argparse.Namespace, store: Store, config: BillingConfig) -> bool:
     """Sync and build in one logged run; this is the command to schedule."""
-    outcome = refresh(Warehouse(store), _sources(arguments, store.spark), config)
+    outcome = refresh(Warehouse(store), _sources(arguments, store.spark), config, arguments.timeout)
     _print_fields({"outcome": outcome})
     return outcome == SUCCEEDED
 
 
 def _report(_: argparse.Namespace, store: Store, __: BillingConfig) -> bool:
     """Write the report's data from the published build and print its headline figures."""
-    published = Warehouse(store).published()
+    warehouse = Warehouse(store)
+    published, reports = warehouse.published(), warehouse.report_store()
     if published is None:
-        print("Nothing has been published yet.")
-        return False
-    write_extract(published, store)
-    (folder,) = store.tables[EXTRACT_TABLE].folders
-    _print_fields({**headline_figures(published).first().asDict(), "extract": store.folder.path(folder)})
+        raise MissingTableError(f"no build has been published in {store.folder.location}")
+    write_extract(published, reports)
+    (folder,) = reports.tables[EXTRACT_TABLE].folders
+    _print_fields({**headline_figures(published).first().asDict(), "extract": reports.folder.path(folder)})
     return True
 
 
@@ -94,6 +100,14 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--csv", metavar="FOLDER", help="folder of CSV exports")
             source.add_argument("--parquet", metavar="FOLDER", help="folder of raw_*.parquet tables")
             source.add_argument("--database", action="store_true", help=f"the database at {SETTINGS_PREFIX}url")
+        if command is _refresh:
+            options.add_argument(
+                "--timeout",
+                type=lambda minutes: timedelta(minutes=float(minutes)),
+                default=RUN_TIMEOUT,
+                metavar="MINUTES",
+                help="age from which an unfinished run counts as crashed",
+            )
         if command not in (_sync, _report):
             options.add_argument(
                 "--cutoff", type=date.fromisoformat, default=DEFAULT_CONFIG.cutoff, help="last day that counts"

@@ -26,7 +26,7 @@ TOTAL_LABEL = "all"
 
 @dataclass(frozen=True)
 class BillingConfig:
-    """What a run depends on besides its data. No job reads the clock, so reruns agree.
+    """What a run depends on besides its data. No result depends on the clock, so reruns agree.
 
     Attributes:
         cutoff: Last day that counts, inclusive.

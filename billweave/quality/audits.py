@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from billweave.functions.expressions import literal, named
 from billweave.functions.money import money, money_sum
 from billweave.functions.text import parse_or_fail
+from billweave.operators.cleaning import dedup_exact
 from billweave.operators.reshape import stack_labelled
 from billweave.operators.skew import salted_join, splittable_join
 from billweave.plans.invoices import IS_SOUND
@@ -35,12 +36,9 @@ def created_after_first_subscription(ledger: Ledger) -> DataFrame:
         .groupBy("customer_id")
         .agg(*named(first_start="min(starts)", first_subscription_start="min(start_date)"))
     )
-    return (
-        splittable_join(_with_dates(ledger.raw_customers, created="created_at"), starts, ["customer_id"])
-        .where("first_start < created")
-        .selectExpr("customer_id", "created_at", "first_subscription_start")
-        .distinct()
-    )
+    creations = _with_dates(dedup_exact(ledger.raw_customers, ["customer_id", "created_at"]), created="created_at")
+    too_late = splittable_join(creations, starts, ["customer_id"]).where("first_start < created")
+    return too_late.select("customer_id", "created_at", "first_subscription_start")
 
 
 def dates_after_cutoff(ledger: Ledger) -> DataFrame:

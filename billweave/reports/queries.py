@@ -6,7 +6,7 @@ With a built warehouse, pass the marts of ``Warehouse.published()`` to the same
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
-from billweave.plans.ledger import Ledger
+from billweave.plans.ledger import QUARANTINE, Ledger
 from billweave.reports import customers, overview, revenue
 
 
@@ -22,7 +22,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, config: BillingConfig =
 
 def quarantine_ledger(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One numbered list of all quarantined subscriptions and invoices, with reasons."""
-    ledger = Ledger.open(spark, data_dir, config)
+    ledger = Ledger.open(spark, data_dir, config).computing_once(*QUARANTINE)
     return overview.quarantine_ledger(ledger.rej_subscriptions, ledger.rej_invoices)
 
 

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billweave.errors import ExportError
 from billweave.functions.expressions import EARLIER_ROWS, literal, named, over
 from billweave.functions.text import matches
 from billweave.operators.reshape import stack
@@ -26,10 +27,6 @@ _QUOTE_AT_CELL_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
 _CSV_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": ""}
 
 
-class ExportError(ValueError):
-    """A delivered file cannot be loaded."""
-
-
 def load_exports(folder: str, store: Store) -> dict[str, int]:
     """Replace the store's three raw tables with the folder's exports; return the rows per table.
 

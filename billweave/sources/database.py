@@ -7,6 +7,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from billweave.errors import ConcurrentRunError, SetupError
 from billweave.schemas import RAW_COLUMNS
 from billweave.session import concurrently, is_local
 
@@ -34,11 +35,11 @@ class Database:
     rows_per_connection: int = 100_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, *, or_in_memory: bool = False) -> "Database":
         """The database named by ``spark.billweave.jdbc.url``; other settings there become options.
 
-        A local session without one gets an in-memory Derby database. Only its own process sees
-        that, so it serves for trying the round trip and for nothing more.
+        With ``or_in_memory``, a local session that names none gets an embedded Derby database. Only
+        its own process sees that, so it serves for trying the round trip and for nothing more.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -48,9 +49,9 @@ class Database:
         if "url" in options:
             url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
             return cls(url, options, connections)
-        if not is_local(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        return cls("jdbc:derby:memory:billweave;create=true")
+        if or_in_memory and is_local(spark):
+            return cls("jdbc:derby:memory:billweave;create=true")
+        raise SetupError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     def replace_table(self, table: str, rows: DataFrame, *, truncate: bool = False) -> int:
         """Replace a table by dropping it or, with ``truncate``, by emptying it, which keeps views on it.
@@ -64,7 +65,7 @@ class Database:
             writer.save(url=self.url, dbtable=table, truncate=truncate, numPartitions=self.connections)
             if self._count(rows.sparkSession, table) == expected:
                 return expected
-        raise RuntimeError(f"{table} does not hold the {expected} rows written to it; is another job writing?")
+        raise ConcurrentRunError(f"{table} does not hold the {expected} rows written to it; is another job writing?")
 
     def read_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """All rows of a table, read in parallel over ranges of the text column ``key``."""

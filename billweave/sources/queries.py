@@ -13,7 +13,7 @@ def sync_database_tables(spark: SparkSession, data_dir: str, database: Database
 
     Without ``database``, the session's settings name it; see ``Database.from_session``.
     """
-    database = database or Database.from_session(spark)
+    database = database or Database.from_session(spark, or_in_memory=True)
 
     def create_and_refill(table: str, rows: DataFrame) -> None:
         database.replace_table(table, rows)

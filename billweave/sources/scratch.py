@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from billweave.errors import SetupError
 from billweave.functions.expressions import named
 from billweave.session import is_local
 from billweave.sources.files import Folder
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        raise SetupError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="billweave-"))
     return context.getCheckpointDir()
 

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from billweave.errors import ConcurrentRunError, MissingTableError
 from billweave.functions.expressions import named
 from billweave.operators.reshape import small_table
 from billweave.session import concurrently
@@ -22,10 +23,6 @@ from billweave.sources.files import Folder
 from billweave.sources.scratch import output_folder
 
 
-class ConcurrentRunError(RuntimeError):
-    """Another run has published to the store since this one opened it."""
-
-
 @dataclass(frozen=True)
 class Written:
     """Rows that Spark has written, in folders named relative to the store."""
@@ -77,7 +74,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A published table. The frame keeps showing the same rows after later publications."""
         if name not in self.tables:
-            raise LookupError(f"no table {name} has been published in {self.folder.location}")
+            raise MissingTableError(f"no table {name} has been published in {self.folder.location}")
         return self.scan(self.tables[name])
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:

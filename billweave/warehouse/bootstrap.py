@@ -40,10 +40,11 @@ def bootstrap(export_folder: str, store: Store, config: BillingConfig = DEFAULT_
     """
     row_counts = sync_raw_layer(read_exports(store.spark, export_folder), store)
     logger.info("Loaded %s", row_counts)
-    build = Warehouse(store).build(Ledger(store.read, config))
+    warehouse = Warehouse(store)
+    build = warehouse.build(Ledger(store.read, config))
     figures = headline_figures(build.ledger).selectExpr(*SUMMARY_FIGURES)
     if build.passed:
-        write_extract(build.ledger, store)
+        write_extract(warehouse.published(), warehouse.report_store())
     else:
         figures = figures.where("false")
     verdict = quality_totals(build.check_results).where(f"suite = {literal(TOTAL_LABEL)}")

@@ -66,7 +66,10 @@ class Build:
 
 
 class Warehouse:
-    """Two builds in one store: the latest, for inspection, and the last sound one, for readers."""
+    """Two builds in one store: the latest, for inspection, and the last sound one, for readers.
+
+    The raw tables of both builds' ledgers are those of the store's most recent sync.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -110,6 +113,10 @@ class Warehouse:
         """One row per check of the most recent build."""
         return self.store.read(f"{_LATEST}.{CHECK_RESULTS}")
 
+    def report_store(self) -> Store:
+        """Where the report's data goes. It is a store of its own, so writing there disturbs no build."""
+        return Store(self.store.spark, self.store.folder.path("report"))
+
     def expose(self) -> None:
         """Create the session's views: staging, quarantine and check results of the latest build, and
         the published marts. The latest marts, sound or not, are ``candidate_<mart>``.

@@ -3,6 +3,8 @@
 ``target`` is the warehouse's folder. Without one, a new folder under ``spark.checkpoint.dir`` is used.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
@@ -14,7 +16,7 @@ from billweave.sources.store import Store
 from billweave.sources.tables import read_raw_tables, read_snapshots
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.raw_layer import describe_copy, read_raw_layer, sync_raw_layer
-from billweave.warehouse.refresh import catch_up, run_log
+from billweave.warehouse.refresh import RUN_TIMEOUT, catch_up, run_log
 
 
 def sync_raw_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None, syncs: int = 2) -> DataFrame:
@@ -53,19 +55,30 @@ def warehouse_check_totals(
 
 
 def scheduled_refresh(
-    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: BillingConfig = DEFAULT_CONFIG,
+    target: str | None = None,
+    timeout: timedelta = RUN_TIMEOUT,
 ) -> DataFrame:
-    """Sync and rebuild for every snapshot of the source not yet handled, and return the log of runs."""
+    """Sync and rebuild for every snapshot of the source not yet handled, and return the log of runs.
+
+    A run that was killed outright holds the target for ``timeout``; pass zero to take over at once.
+    """
     warehouse = Warehouse(Store.for_job(spark, "warehouse", target))
-    catch_up(warehouse, read_snapshots(spark, data_dir), config)
+    catch_up(warehouse, read_snapshots(spark, data_dir), config, timeout)
+    warehouse.expose()
     return run_log(warehouse)
 
 
 def report_extract(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:
-    """Store staging and marts unchecked, write the report's data from them as JSON, and read it back."""
-    store = Store.for_job(spark, "warehouse", target)
-    ledger = Ledger.open(spark, data_dir, config).summed_once().computing_once("dim_customer_ltv", "rej_invoices")
-    write_extract(ledger, store)
-    return read_extract(store)
+    """Write the report's data as JSON, replacing the earlier extract, and read it back.
+
+    It is taken from the marts and quarantine of these exports, which are stored first but not checked.
+    """
+    reports = Warehouse(Store.for_job(spark, "warehouse", target)).report_store()
+    ledger = Ledger.open(spark, data_dir, config).summed_once()
+    write_extract(ledger.computing_once("dim_customer_ltv", "fct_churn_monthly", "rej_invoices"), reports)
+    return read_extract(reports)

@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from billweave.errors import ExportError
 from billweave.schemas import CUSTOMER_COLUMNS, INVOICE_COLUMNS
-from billweave.sources.csv_exports import ExportError, load_exports, read_exports
+from billweave.sources.csv_exports import load_exports, read_exports
 from tests.rows import frame, texts
 
 HEADER = ",".join(CUSTOMER_COLUMNS)

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 import pytest
 
+from billweave.errors import SetupError
 from billweave.sources.database import Database
 from tests.rows import customer, frame, texts
 
@@ -64,5 +65,5 @@ def test_settings_come_from_the_session_and_are_not_shown(spark, configure):
 
 def test_a_cluster_must_name_its_database():
     cluster = SimpleNamespace(conf=SimpleNamespace(getAll={}), sparkContext=SimpleNamespace(master="yarn"))
-    with pytest.raises(RuntimeError, match="jdbc.url"):
-        Database.from_session(cluster)
+    with pytest.raises(SetupError, match="jdbc.url"):
+        Database.from_session(cluster, or_in_memory=True)

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from billweave.errors import ConcurrentRunError, MissingTableError, SetupError
 from billweave.operators.reshape import small_table
 from billweave.sources.keyed_table import KeyedTable
 from billweave.sources.scratch import materialize, shared_folder
-from billweave.sources.store import ConcurrentRunError, Store
+from billweave.sources.store import Store
 from tests.rows import texts
 
 
@@ -26,7 +27,7 @@ def test_tables_and_notes_appear_together_and_earlier_readers_are_undisturbed(sp
 def test_a_failed_write_publishes_nothing(spark, store):
     with pytest.raises(PySparkException, match="broken"):
         store.publish({"fine": spark.range(1), "bad": spark.range(1).selectExpr("int(raise_error('broken')) AS id")})
-    with pytest.raises(LookupError):
+    with pytest.raises(MissingTableError):
         Store(spark, store.folder.location).read("fine")
 
 
@@ -59,7 +60,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"

@@ -1,18 +1,21 @@
 """Syncing, building, publishing and refreshing."""
 
 import json
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from billweave import cli, plain_sql
+from billweave.config import DEFAULT_CONFIG
+from billweave.errors import ConcurrentRunError
 from billweave.schemas import RAW_COLUMNS, SNAPSHOT_TABLES
 from billweave.sources.store import Store
 from billweave.warehouse import queries
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.raw_layer import sync_raw_layer
+from billweave.warehouse.refresh import refresh
 from tests.compare import run_sql
 from tests.rows import customer, exports, invoice, ledger_of, read_rows, subscription, texts, write_tables
 from tests.stops import stopped_at_publication
@@ -69,7 +72,7 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(sp
         invoice_snapshots=[row | day for day, rows in copies for row in rows],
     )
     target = str(tmp_path / "warehouse")
-    with stopped_at_publication(6):
+    with stopped_at_publication(11):
         queries.scheduled_refresh(spark, source, target=target)
     for _ in range(2):
         assert texts(queries.scheduled_refresh(spark, source, target=target)) == [
@@ -81,6 +84,14 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(sp
         ]
 
 
+def test_a_refresh_gives_way_to_a_running_one_until_that_times_out(spark, store):
+    store.publish(running_since=(datetime.now(timezone.utc) - timedelta(minutes=10)).isoformat())
+    with pytest.raises(ConcurrentRunError):
+        refresh(Warehouse(store), exports(spark), DEFAULT_CONFIG)
+    assert not store.tables
+    assert refresh(Warehouse(store), exports(spark), DEFAULT_CONFIG, timeout=timedelta(minutes=5)) == "empty_source"
+
+
 @pytest.mark.exhaustive
 def test_each_scheduled_run_agrees_with_plain_sql_on_its_snapshot(spark, data_root, tmp_path):
     source = str(data_root / "sf0.01")
@@ -144,3 +155,16 @@ def test_bootstrap_of_an_empty_export_publishes_nothing(spark, tmp_path, capsys)
     status, summary = run(capsys, "bootstrap", warehouse, "--csv", folder)
     assert (status, summary["failed"], summary["revenue_eur"], summary["customers"]) == (1, "1", "None", "None")
     assert cli.main(["report", warehouse]) == 1
+
+
+def test_checking_a_sound_source_publishes_nothing(spark, store, tmp_path):
+    tables = {"raw_customers": [customer()], "raw_subscriptions": [subscription()], "raw_invoices": [invoice()]}
+    assert cli.main(["sync", store.folder.location, "--parquet", write_tables(tmp_path / "in", **tables)]) == 0
+    assert cli.main(["check", store.folder.location]) == 0
+    warehouse = Warehouse(Store(spark, store.folder.location))
+    assert (warehouse.check_results().count(), warehouse.published()) == (101, None)
+
+
+def test_a_missing_setting_is_reported_in_one_line(store, capsys):
+    assert cli.main(["refresh", store.folder.location, "--database"]) == 1
+    assert "billweave: set spark.billweave.jdbc.url" in capsys.readouterr().err
