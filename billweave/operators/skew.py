@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side's rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 
@@ -8,36 +10,44 @@ from billweave.functions.expressions import named, one_of
 
 SAMPLE_FRACTION = 0.01
 
+# In units of an average partition: from what size a key is hot, and how much of it one partition gets.
+HOT_KEY_SIZE = 0.5
+PORTION_SIZE = 0.125
+
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for foreign keys, where hot values are to be expected.
 
-    If ``right`` is read from less than Spark's broadcast threshold, nothing needs to be done.
-    Otherwise a sample of the key columns finds the hot keys, null included. Their left rows are
-    dealt out over all shuffle partitions and their right rows are copied to each. The sample only
-    decides where rows meet, never which rows come out.
+    If ``right`` is read from less than the broadcast threshold, Spark will broadcast it. Otherwise
+    a sample of the key columns finds the hot keys, null included. Each one's left rows are dealt
+    out over as many partitions as its size calls for, and its right rows are copied to those. The
+    sample only decides where rows meet, never which rows come out.
 
     Filter after this join rather than before it: Spark still filters ahead of the shuffle, and the
     sample then reads nothing but the keys.
     """
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a salted join must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
-    if _within_broadcast_threshold(right):
-        return left.join(right, list(keys), how)
     lanes = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _hot_values(left, key_hash, min_share=0.5 / lanes)
-    if not hot_hashes:
+    key_hash = _key_hash(left, right, keys)
+    hot = {} if _within_broadcast_threshold(right) else _hot_hashes_by_salts(left, key_hash, lanes)
+    if not hot:
         return splittable_join(left, right, keys, how)
-    is_hot, own_lane = one_of(key_hash, hot_hashes), f"int(pmod({key_hash}, {lanes}))"
+
+    cases = " ".join(f"WHEN {one_of(key_hash, hashes)} THEN {count}" for count, hashes in hot.items())
+    salts = f"CASE {cases} ELSE 1 END"
+
+    def placed(rows: DataFrame, salt: str) -> DataFrame:
+        salted = rows.select("*", *named(_salt=salt))
+        lane = f"int((pmod({key_hash}, {lanes}) + _salt) % {lanes})"
+        return salted.select("*", *named(_lane=lane)).drop("_salt").repartitionById(lanes, "_lane")
+
     # Unlike a random number, the partition id is the same when a lost task is run again. Unlike a
     # hash of the row, it also separates identical rows.
-    dealt_lane = f"pmod({own_lane} + if({is_hot}, spark_partition_id(), 0), {lanes})"
-    copied_lanes = f"explode(if({is_hot}, sequence(0, {lanes - 1}), array({own_lane})))"
-    dealt = left.select("*", *named(_lane=dealt_lane)).repartitionById(lanes, "_lane")
-    copied = right.select("*", *named(_lane=copied_lanes)).repartitionById(lanes, "_lane")
+    dealt = placed(left, f"pmod(spark_partition_id(), {salts})")
+    copied = placed(right, f"explode(sequence(0, {salts} - 1))")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -48,16 +58,27 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     join alone. It does not when a side was just grouped by the same keys, or when the next step
     relies on the join's partitioning. Joining on a derived column as well rules out both cases.
     """
-    lane = f"hash({', '.join(keys)}) AS _lane"
+    lane = f"{_key_hash(left, right, keys)} AS _lane"
     return left.selectExpr("*", lane).join(right.selectExpr("*", lane), [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_values(rows: DataFrame, expression: str, min_share: float) -> list[int]:
-    """The values on at least ``min_share`` of a sample, of which there can be only so many."""
-    sample = rows.select(*named(value=expression)).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("value").count().orderBy("count", ascending=False).take(round(1 / min_share) + 1)
-    total = largest[0]["count"] if largest else 0
-    return [value for value, count in largest if value is not None and count >= min_share * total]
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
+    """Equal values hash alike only if their types agree, so a mismatch would lose rows in silence."""
+    if mismatched := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+        raise TypeError(f"the join keys {mismatched} must have the same type on both sides")
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_hashes_by_salts(rows: DataFrame, key_hash: str, lanes: int) -> dict[int, list[int]]:
+    """The hashes of the hot keys, of which only so many fit into the table, by the salts that each needs."""
+    sample = rows.select(*named(value=key_hash)).sample(SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("value").count().orderBy("count", ascending=False).take(ceil(lanes / HOT_KEY_SIZE) + 1)
+    hot = defaultdict(list)
+    for value, count in largest:
+        size = lanes * count / largest[0]["count"]
+        if value is not None and size >= HOT_KEY_SIZE:
+            hot[min(2 ** ceil(log2(size / PORTION_SIZE)), lanes)].append(value)
+    return hot
 
 
 def _within_broadcast_threshold(rows: DataFrame) -> bool:

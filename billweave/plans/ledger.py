@@ -84,8 +84,9 @@ class Ledger:
         return self.computing_once("base_subscriptions").computing_once(*summaries)
 
     def revenue_rows(self, *attributes: str) -> DataFrame:
-        """Usable invoices with subscription ``attributes``, whose ``paid_eur`` and ``paid_invoices`` sum
-        like the rows of ``int_paid_invoices`` without being repeated like them.
+        """The revenue base for aggregating: usable invoices with their subscription's ``attributes``.
+
+        Summing ``paid_eur`` and ``paid_invoices`` gives the totals of ``int_paid_invoices``.
         """
         return revenue.revenue_per_invoice(self.typed_invoices, self.stg_subscriptions, self.config.cutoff, attributes)
 

@@ -118,8 +118,10 @@ class Warehouse:
         return Store(self.store.spark, self.store.folder.path("report"))
 
     def expose(self) -> None:
-        """Create the session's views: staging, quarantine and check results of the latest build, and
-        the published marts. The latest marts, sound or not, are ``candidate_<mart>``.
+        """Make the relations readable by name in this session.
+
+        The marts are the published ones. Staging, quarantine and ``check_results`` are those of the
+        latest build, whose own marts, sound or not, are ``candidate_<mart>``.
         """
         latest, published = self.latest(), self.published()
         views = {}

@@ -35,6 +35,18 @@ def test_salted_join_spreads_hot_and_null_keys_evenly(spark, configure, facts):
     assert max(loads)[0] < 1.1 * 24_000 / 8
 
 
+def test_salted_join_with_keys_of_many_sizes(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "23"})
+    halving = spark.range(1, 2**16, numPartitions=11).selectExpr("bigint(log2(id)) AS k")
+    joined = salted_join(halving, spark.range(16).toDF("k"), ["k"])
+    assert texts(joined.groupBy("k").count()) == [(power, 2**power) for power in range(16)]
+
+
+def test_keys_of_different_types_are_refused(spark, facts):
+    with pytest.raises(TypeError, match="same type"):
+        splittable_join(facts, small_table(spark, "k int", [[0]]), ["k"])
+
+
 def test_spark_can_split_the_hot_partition_of_a_splittable_join(configure, facts, capsys):
     configure(
         {
