@@ -1,16 +1,17 @@
 """Entry points that learn a model from a folder of Parquet exports and return its scores.
 
-The model is stored at ``target``, or in a new folder under ``spark.checkpoint.dir``. The three
-backtests also store their ``scores`` there, and a one-row table ``quality`` for the held-out period.
+Each model is stored at a ``target`` of its own, or in a new folder under ``spark.checkpoint.dir``. The
+three backtests also store their ``scores`` there, and a one-row table ``quality`` for the held-out period.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
 from billweave.learning import anomalies
-from billweave.learning.churn_risk import backtest_churn_risk
+from billweave.learning.churn_risk import backtest_churn_risk, score_churn_risk
 from billweave.learning.customer_value import backtest_customer_value
-from billweave.learning.payment_failure import backtest_payment_failures
+from billweave.learning.linear import MODEL_TABLE, LinearModel
+from billweave.learning.payment_failure import backtest_payment_failures, score_open_invoices
 from billweave.learning.segments import Segmentation, payment_profiles
 from billweave.plans.ledger import Ledger
 from billweave.sources.scratch import materialize
@@ -24,6 +25,16 @@ def churn_risk_scores(
     return backtest_churn_risk(Ledger.open(spark, data_dir, config), Store.for_job(spark, "churn_risk", target))
 
 
+def current_churn_risk(
+    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
+) -> DataFrame:
+    """The churn risk of each subscription running at the cutoff, from the stored model or else a new one."""
+    ledger, store = Ledger.open(spark, data_dir, config), Store.for_job(spark, "churn_risk", target)
+    if MODEL_TABLE not in store:
+        backtest_churn_risk(ledger, store)
+    return score_churn_risk(ledger, LinearModel.load(store))
+
+
 def payment_failure_scores(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:
@@ -32,6 +43,16 @@ def payment_failure_scores(
     return backtest_payment_failures(Ledger.open(spark, data_dir, config), store)
 
 
+def open_invoice_risk(
+    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
+) -> DataFrame:
+    """The failure risk of each usable invoice that is still open, from the stored model or else a new one."""
+    ledger, store = Ledger.open(spark, data_dir, config), Store.for_job(spark, "payment_failure", target)
+    if MODEL_TABLE not in store:
+        backtest_payment_failures(ledger, store)
+    return score_open_invoices(ledger, LinearModel.load(store))
+
+
 def predicted_customer_value(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from billweave.learning import anomalies, queries
 from billweave.learning.churn_risk import score_churn_risk
 from billweave.learning.customer_value import predict_customer_value
 from billweave.learning.linear import LinearModel
-from billweave.learning.payment_failure import score_open_invoices
 from billweave.learning.segments import Segmentation
 from billweave.plans.ledger import Ledger
 from billweave.sources.store import Store
@@ -79,6 +78,20 @@ def test_scores_ignore_the_future_and_the_stored_model_repeats_them(spark, data_
     assert by_key(score(back_then, LinearModel.load(Store(spark, target)))) == pytest.approx(scores)
 
 
+def test_current_risk_covers_the_running_subscriptions_and_reflects_past_churn(spark, tmp_path):
+    def since_2025(key: str | None, plan: str, **values) -> dict:
+        return subscription(key, plan_name=plan, start_date="2025-01-01", **values)
+
+    gone = [since_2025(f"gone {n}", "starter", status="cancelled", end_date=f"2025-0{n}-15") for n in range(5, 10)]
+    running = [since_2025("cheap", "starter"), since_2025("dear", "scale", status="cancelled", end_date="2026-07-29")]
+    ambiguous = [since_2025(None, "scale"), since_2025("twice", "scale"), since_2025("twice", "growth")]
+    rows = [*gone, *running, *ambiguous, subscription("not yet", start_date="2026-07-29")]
+    source = write_tables(tmp_path, raw_subscriptions=rows, raw_invoices=[])
+    risks = dict(queries.current_churn_risk(spark, source).collect())
+    assert set(risks) == {"cheap", "dear"}
+    assert 1 > risks["cheap"] > risks["dear"] > 0
+
+
 def test_an_invoice_is_judged_by_earlier_days_only(spark, tmp_path):
     past = [
         invoice(f"{key}-{month}", subscription_id=key, invoice_date=f"2026-0{month}-01", status=status)
@@ -98,7 +111,7 @@ def test_an_invoice_is_judged_by_earlier_days_only(spark, tmp_path):
     risks = dict(texts(queries.payment_failure_scores(spark, source, target=target), "invoice_id", "failure_risk"))
     assert set(risks) == {"pays", "fails as usual", "fails for once"}
     assert risks["fails as usual"] > risks["fails for once"] == risks["pays"]
-    still_open = score_open_invoices(Ledger.open(spark, source), LinearModel.load(Store(spark, target)))
+    still_open = queries.open_invoice_risk(spark, source, target=target)
     assert texts(still_open, "invoice_id", "failure_risk") == [("open", risks["pays"])]
 
 
