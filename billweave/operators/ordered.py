@@ -16,7 +16,7 @@ from billweave.sources.scratch import materialize
 
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Prepend ``position``, counting from 1 by the ascending expressions; ties follow each other."""
-    sliced = _slice(rows, (), order_by, {"_place": f"row_number() {over(['_slice'], ['_order'])}"})
+    sliced = _slice(rows, (), order_by, {"_place": f"row_number() {over(['_slice'], order_by)}"})
     sizes = sliced.groupBy("_slice").count()
     carries = sizes.select("_slice", *named(_before=f"sum(count) {over((), ['_slice'], EARLIER_ROWS)}"))
     return sliced.join(F.broadcast(carries), "_slice").selectExpr(
@@ -32,7 +32,7 @@ def running_totals(
     The expressions are never null. The order is ascending with nulls first, and rows that tie
     include each other.
     """
-    within_slice = over(["_slice", "_group"], ["_order"])
+    within_slice = over(["_slice", *partition_by], order_by)
     sliced = _slice(
         rows, partition_by, order_by, {name: f"sum({value}) {within_slice}" for name, value in totals.items()}
     )
@@ -54,16 +54,13 @@ def _slice(
     Range bounds come from a sample, so the result is stored: every reader must see the same slices.
     The source partition is the last sort key, which lets even identical rows span several slices.
     """
-    keyed = rows.select(
-        "*",
-        *named(
-            _group=f"struct({', '.join(partition_by) or 0})",
-            _order=f"struct({', '.join(order_by)})",
-            _origin="spark_partition_id()",
-        ),
+    ranged = (
+        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange(*map(F.expr, [*partition_by, *order_by, "_origin"]))
+        .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
     )
-    ranged = keyed.repartitionByRange("_group", "_order", "_origin").selectExpr("*", "spark_partition_id() AS _slice")
-    return materialize(ranged.drop("_origin").select("*", *named(**within_slice)))
+    keys = named(_group=f"struct({', '.join(partition_by) or 0})", _order=f"struct({', '.join(order_by)})")
+    return materialize(ranged.select("*", *named(**within_slice))).select("*", *keys)
 
 
 def _carries(sliced: DataFrame, totals: dict[str, str]) -> DataFrame:

@@ -74,9 +74,8 @@ class Ledger:
 
     def computing_once(self, *names: str) -> "Ledger":
         """This ledger with the named relations written to scratch, for jobs that read them often."""
-        pending = {name: self[name] for name in names}
-        spark = pending[names[0]].sparkSession
-        return self.using(concurrently(spark, lambda _, rows: materialize(rows), pending))
+        pending = {name: self[name] for name in names if name not in self._stored}
+        return self.using(concurrently(self[names[0]].sparkSession, lambda _, rows: materialize(rows), pending))
 
     def summed_once(self) -> "Ledger":
         """This ledger with all that the marts and layer counts need from the invoices computed once."""

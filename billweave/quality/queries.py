@@ -33,7 +33,8 @@ def mart_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFA
 
 def business_rule_checks(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Grade the date audits, billing rules and reconciliations."""
-    return suites.run_business_rules(Ledger.open(spark, data_dir, config).summed_once())
+    ledger = Ledger.open(spark, data_dir, config).computing_once("base_subscriptions", "matched_invoices")
+    return suites.run_business_rules(ledger.summed_once())
 
 
 def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:

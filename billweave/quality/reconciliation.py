@@ -59,12 +59,14 @@ def paid_revenue(ledger: Ledger) -> DataFrame:
     """One row that is ``balanced`` if every paid euro is in the mart, in quarantine or after the cutoff."""
     exported = cast_strict(ledger.raw_invoices, RAW_TYPES["raw_invoices"])
     exported_eur = in_euros("amount", uppered("currency"), ledger.config.eur_rates)
-    not_yet_due = ledger.stg_invoices.where(f"invoice_date > {literal(ledger.config.cutoff)}")
+    held_back = named(
+        quarantined_eur="if(reject_reason IS NOT NULL, amount_eur, 0)",
+        after_cutoff_eur=f"if(reject_reason IS NULL AND invoice_date > {literal(ledger.config.cutoff)}, amount_eur, 0)",
+    )
     return grand_totals(
         exported.where(f"{lowered('status')} = 'paid'").selectExpr(f"{exported_eur} AS source_eur"),
         ledger.fct_mrr_monthly_by_plan.selectExpr("mrr_eur AS mart_eur"),
-        ledger.rej_invoices.where("status = 'paid'").selectExpr("amount_eur AS quarantined_eur"),
-        not_yet_due.where("status = 'paid'").selectExpr("amount_eur AS after_cutoff_eur"),
+        ledger.base_invoices.where("status = 'paid'").select(*held_back),
     ).selectExpr("*", "source_eur = mart_eur + quarantined_eur + after_cutoff_eur AS balanced")
 
 

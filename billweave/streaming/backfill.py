@@ -27,7 +27,7 @@ def backfill(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -
     """
     spark, folder = job.store.spark, job.store.folder
     table, location = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if not folder.has(_COPY) and len(table.inputFiles()) < batches:
+    if not folder.has(_COPY) and len(table.inputFiles()) < max(batches, 2):
         _write_copy(table.write.option("maxRecordsPerFile", ceil(table.count() / batches)), folder)
     if folder.has(_COPY):
         location = folder.path(_COPY)
@@ -38,7 +38,7 @@ def backfill(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -
 
 
 def backfill_in_order(job: StreamJob, table: DataFrame, arrival_time: str, batches: int = BATCHES) -> DataFrame:
-    """Like ``backfill``, with batches that are equal stretches of ``arrival_time``, earliest first.
+    """Like ``backfill``, with batches that are about equally large stretches of ``arrival_time``, in order.
 
     Each stretch lands only when the one before is done. That keeps the order on any file system,
     whereas Spark alone would go by the files' modification times.
@@ -46,14 +46,16 @@ def backfill_in_order(job: StreamJob, table: DataFrame, arrival_time: str, batch
     spark, folder = job.store.spark, job.store.folder
     if not folder.has(_COPY):
         arrival = to_micros(arrival_time)
-        first, last = table.agg(*named(first=f"nvl(min({arrival}), 0)", last=f"nvl(max({arrival}), 0)")).first()
-        stretches = table.selectExpr("*", f"({arrival} - {first}) DIV {(last - first) // batches + 1} AS stretch")
+        fractions = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
+        (ends,) = table.agg(*named(ends=f"percentile_approx({arrival}, array({fractions}), 100)")).first()
+        stretch = " + ".join(["0", *(f"int({arrival} > {end})" for end in (ends or [])[:-1])])
+        stretches = table.selectExpr("*", f"{stretch} AS stretch")
         _write_copy(stretches.write.partitionBy("stretch"), folder)
     folder.create_folder(_LANDED)
     stream = spark.readStream.schema(table.schema).parquet(folder.path(_LANDED), recursiveFileLookup=True)
-    for stretch in range(batches):
-        if folder.has(f"{_COPY}/stretch={stretch}"):
-            folder.rename(f"{_COPY}/stretch={stretch}", f"{_LANDED}/{stretch}")
+    for number in range(batches):
+        if folder.has(f"{_COPY}/stretch={number}"):
+            folder.rename(f"{_COPY}/stretch={number}", f"{_LANDED}/{number}")
         job.drain(stream)
     return job.result()
 

@@ -30,6 +30,9 @@ WINDOW_SLIDE_HOURS = 6
 EPISODE_GAP_HOURS = 72
 PAYMENT_TERM_HOURS = 720
 
+# A watermark starts at 1970 and drops all that is older, so event times are moved 2,000 years ahead.
+_WATERMARK_SHIFT = 2000 * 365 * 24 * MICROS_PER_HOUR
+
 _STATUS = lowered("status")
 
 
@@ -41,11 +44,10 @@ def timely_changes(feed: DataFrame, condition: str, **columns: str) -> DataFrame
     watermark ahead. Both are microseconds.
     """
     at, received = to_micros("changed_at"), to_micros("received_at")
-    events = feed.where(f"({condition}) AND {received} - {at} <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}").select(
-        "change_id", *named(at=at, event_time=f"timestamp_micros(least({at}, {received}))", **columns)
-    )
-    once = first_arrivals(events.withWatermark("event_time", f"{WATERMARK_HOURS} hours"))
-    return once.selectExpr("change_id", "at", "unix_micros(event_time) AS clock", *columns)
+    timely = feed.where(f"({condition}) AND {received} - {at} <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}")
+    events = timely.select("change_id", *named(at=at, clock=f"least({at}, {received})", **columns))
+    timed = events.selectExpr("*", f"timestamp_micros(clock + {_WATERMARK_SHIFT}) AS event_time")
+    return first_arrivals(timed.withWatermark("event_time", f"{WATERMARK_HOURS} hours")).drop("event_time")
 
 
 class InvoiceUpsert(StreamJob):

@@ -52,6 +52,13 @@ def test_stops_on_either_side_of_a_publication_lose_and_double_nothing(spark, aw
     assert_matches_sql(query(spark, awkward_dir, target=str(tmp_path)), plain_sql.statement(name), awkward_dir)
 
 
+def test_changes_from_before_1970_count_like_any_other(spark, tmp_path):
+    hours = [-600_000, -599_999.5, -500_000, 0]
+    source = write_tables(tmp_path, invoice_changes=[change(number, hour=hour) for number, hour in enumerate(hours)])
+    name = "stream_failure_windows"
+    assert_matches_sql(queries.stream_failure_windows(spark, source), plain_sql.statement(name), source)
+
+
 def test_a_malformed_invoice_stops_the_classification(spark, tmp_path):
     source = write_tables(tmp_path, raw_subscriptions=[subscription()], raw_invoices=[invoice(amount="a lot")])
     with pytest.raises(StreamingQueryException, match="Malformed amount"):
