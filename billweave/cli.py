@@ -1,23 +1,25 @@
-"""The command line: ``python -m billweave <command> ...``. It exits with 1 if the job or a check failed."""
+"""The command line: ``python -m billweave <command> ...``. It exits with 1 if a job or a build failed."""
 
-import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billweave.catalog import jobs
 from billweave.config import DEFAULT_CONFIG, BillingConfig
-from billweave.errors import BillweaveError, MissingTableError
+from billweave.errors import BillweaveError, MissingTableError, SetupError
 from billweave.plans.ledger import Ledger
 from billweave.quality.suites import quality_totals
 from billweave.reports.extract import EXTRACT_TABLE, write_extract
 from billweave.reports.overview import headline_figures
 from billweave.session import build_session
 from billweave.sources.csv_exports import read_exports
-from billweave.sources.database import SETTINGS_PREFIX, Database
+from billweave.sources.database import SOURCE_SETTINGS, Database
 from billweave.sources.store import Store
 from billweave.sources.tables import read_raw_tables
 from billweave.warehouse.bootstrap import bootstrap
@@ -29,92 +31,127 @@ from billweave.warehouse.refresh import RUN_TIMEOUT, SUCCEEDED, refresh
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
-    config = BillingConfig(arguments.cutoff, {**DEFAULT_CONFIG.eur_rates, **dict(arguments.rate)})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("billweave").setLevel(logging.INFO)
-    store = Store(SparkSession.getActiveSession() or build_session(), arguments.warehouse)
     try:
-        return 0 if arguments.command(arguments, store, config) else 1
+        return 0 if arguments.command(arguments) else 1
     except BillweaveError as error:
         print(f"billweave: {error}", file=sys.stderr)
         return 1
 
 
-def _bootstrap(arguments: argparse.Namespace, store: Store, config: BillingConfig) -> bool:
+def _bootstrap(arguments: Namespace) -> bool:
     """Load CSV exports, build, check, publish, and write the report's data."""
-    summary = bootstrap(arguments.csv, store, config).first().asDict()
+    summary = bootstrap(arguments.csv, _warehouse(arguments).store, _config(arguments)).first().asDict()
     _print_fields(summary)
     return summary["published"]
 
 
-def _sync(arguments: argparse.Namespace, store: Store, _: BillingConfig) -> bool:
+def _sync(arguments: Namespace) -> bool:
     """Replace the raw layer with a full copy of the source."""
-    _print_fields(sync_raw_layer(_sources(arguments, store.spark), store))
+    _print_fields(sync_raw_layer(_sources(arguments), _warehouse(arguments).store))
     return True
 
 
-def _build(_: argparse.Namespace, store: Store, config: BillingConfig, publish: bool = True) -> bool:
+def _build(arguments: Namespace, publish: bool = True) -> bool:
     """Build and check from the raw layer, and publish unless an error-level check fails."""
-    build = Warehouse(store).build(Ledger(store.read, config), publish=publish)
+    warehouse = _warehouse(arguments)
+    build = warehouse.build(Ledger(warehouse.store.read, _config(arguments)), publish=publish)
     build.check_results.where("status <> 'pass'").orderBy("status", "check_name").show(1000, truncate=False)
     quality_totals(build.check_results).orderBy("checks").show()
     return build.passed
 
 
-def _check(arguments: argparse.Namespace, store: Store, config: BillingConfig) -> bool:
+def _check(arguments: Namespace) -> bool:
     """Build and check from the raw layer without publishing."""
-    return _build(arguments, store, config, publish=False)
+    return _build(arguments, publish=False)
 
 
-def _refresh(arguments: argparse.Namespace, store: Store, config: BillingConfig) -> bool:
+def _refresh(arguments: Namespace) -> bool:
     """Sync and build in one logged run; this is the command to schedule."""
-    outcome = refresh(Warehouse(store), _sources(arguments, store.spark), config, arguments.timeout)
+    outcome = refresh(_warehouse(arguments), _sources(arguments), _config(arguments), arguments.timeout)
     _print_fields({"outcome": outcome})
     return outcome == SUCCEEDED
 
 
-def _report(_: argparse.Namespace, store: Store, __: BillingConfig) -> bool:
+def _report(arguments: Namespace) -> bool:
     """Write the report's data from the published build and print its headline figures."""
-    warehouse = Warehouse(store)
+    warehouse = _warehouse(arguments)
     published, reports = warehouse.published(), warehouse.report_store()
     if published is None:
-        raise MissingTableError(f"no build has been published in {store.folder.location}")
+        raise MissingTableError(f"no build has been published in {arguments.warehouse}")
     write_extract(published, reports)
     (folder,) = reports.tables[EXTRACT_TABLE].folders
     _print_fields({**headline_figures(published).first().asDict(), "extract": reports.folder.path(folder)})
     return True
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="billweave", description="Subscription-billing analytics on Spark.")
-    parser.set_defaults(cutoff=DEFAULT_CONFIG.cutoff, rate=[])
+def _jobs(_: Namespace) -> bool:
+    """List the ready-made jobs and what each does."""
+    _print_fields({name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()})
+    return True
+
+
+def _run(arguments: Namespace) -> bool:
+    """Run one ready-made job, and write its result or show the first rows."""
+    job = jobs().get(arguments.job)
+    if job is None:
+        raise SetupError(f"there is no job {arguments.job}; the command jobs lists them")
+    parameters, options = inspect.signature(job).parameters, {}
+    if arguments.cutoff or arguments.rate:
+        if "config" not in parameters:
+            raise SetupError(f"{arguments.job} depends on neither cutoff nor rates")
+        options["config"] = _config(arguments, parameters["config"].default)
+    if arguments.target:
+        if "target" not in parameters:
+            raise SetupError(f"{arguments.job} keeps no tables; use --output for its result")
+        options["target"] = arguments.target
+    result = job(_session(), arguments.parquet, **options)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+    return True
+
+
+def _parser() -> ArgumentParser:
+    warehouse = ArgumentParser(add_help=False)
+    warehouse.add_argument("warehouse", help="folder of the warehouse")
+
+    settings = ArgumentParser(add_help=False)
+    settings.add_argument("--cutoff", type=date.fromisoformat, help="last day that counts")
+    settings.add_argument("--rate", type=_rate, action="append", metavar="CODE=EUR", help="add or change a rate")
+
+    source = ArgumentParser(add_help=False)
+    kinds = source.add_mutually_exclusive_group(required=True)
+    kinds.add_argument("--csv", metavar="FOLDER", help="folder of CSV exports")
+    kinds.add_argument("--parquet", metavar="FOLDER", help="folder of Parquet tables")
+    kinds.add_argument("--database", action="store_true", help=f"the database at {SOURCE_SETTINGS}url")
+
+    parser = ArgumentParser(prog="billweave", description="Subscription-billing analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (_bootstrap, _sync, _build, _check, _refresh, _report):
-        options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+
+    def add(name: str, command: Callable[[Namespace], bool], *shared: ArgumentParser) -> ArgumentParser:
+        options = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("warehouse", help="folder of the warehouse")
-        if command is _bootstrap:
-            options.add_argument("--csv", metavar="FOLDER", required=True, help="folder of CSV exports")
-        if command in (_sync, _refresh):
-            source = options.add_mutually_exclusive_group(required=True)
-            source.add_argument("--csv", metavar="FOLDER", help="folder of CSV exports")
-            source.add_argument("--parquet", metavar="FOLDER", help="folder of raw_*.parquet tables")
-            source.add_argument("--database", action="store_true", help=f"the database at {SETTINGS_PREFIX}url")
-        if command is _refresh:
-            options.add_argument(
-                "--timeout",
-                type=lambda minutes: timedelta(minutes=float(minutes)),
-                default=RUN_TIMEOUT,
-                metavar="MINUTES",
-                help="age from which an unfinished run counts as crashed",
-            )
-        if command not in (_sync, _report):
-            options.add_argument(
-                "--cutoff", type=date.fromisoformat, default=DEFAULT_CONFIG.cutoff, help="last day that counts"
-            )
-            options.add_argument(
-                "--rate", type=_rate, action="append", default=[], metavar="CODE=EUR", help="add or change a rate"
-            )
+        return options
+
+    add("bootstrap", _bootstrap, warehouse, settings).add_argument(
+        "--csv", metavar="FOLDER", required=True, help="folder of CSV exports"
+    )
+    add("sync", _sync, warehouse, source)
+    add("build", _build, warehouse, settings)
+    add("check", _check, warehouse, settings)
+    add("refresh", _refresh, warehouse, source, settings).add_argument(
+        "--timeout", type=_minutes, default=RUN_TIMEOUT, help="minutes after which an unfinished run counts as crashed"
+    )
+    add("report", _report, warehouse)
+    add("jobs", _jobs)
+    run = add("run", _run, settings)
+    run.add_argument("job", help="name of the job")
+    run.add_argument("--parquet", metavar="FOLDER", required=True, help="folder of Parquet tables")
+    run.add_argument("--target", metavar="FOLDER", help="where the job keeps its tables and progress")
+    run.add_argument("--output", metavar="FOLDER", help="new folder for the result, as Parquet")
     return parser
 
 
@@ -123,15 +160,33 @@ def _rate(text: str) -> tuple[str, Decimal]:
     try:
         return currency.upper(), Decimal(rate)
     except InvalidOperation:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NOK=0.085") from None
+        raise ArgumentTypeError(f"{text!r} is not of the form NOK=0.085") from None
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(Store(_session(), arguments.warehouse))
+
+
+def _config(arguments: Namespace, default: BillingConfig = DEFAULT_CONFIG) -> BillingConfig:
+    return BillingConfig(arguments.cutoff or default.cutoff, {**default.eur_rates, **dict(arguments.rate or [])})
 
 
-def _sources(arguments: argparse.Namespace, spark: SparkSession) -> dict[str, DataFrame]:
+def _sources(arguments: Namespace) -> dict[str, DataFrame]:
+    spark = _session()
     if arguments.database:
-        return Database.from_session(spark).read_raw_tables(spark)
+        return Database.from_session(spark, SOURCE_SETTINGS).read_raw_tables(spark)
     return read_exports(spark, arguments.csv) if arguments.csv else read_raw_tables(spark, arguments.parquet)
 
 
 def _print_fields(fields: dict) -> None:
+    width = max(map(len, fields))
     for name, value in fields.items():
-        print(f"{name:<28}{value}")
+        print(f"{name:<{width}}  {value}")

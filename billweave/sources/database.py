@@ -11,7 +11,9 @@ from billweave.errors import ConcurrentRunError, SetupError
 from billweave.schemas import RAW_COLUMNS
 from billweave.session import concurrently, is_local
 
-SETTINGS_PREFIX = "spark.billweave.jdbc."
+# The database to read from and the one to write to are named apart, so no job overwrites the source.
+SOURCE_SETTINGS = "spark.billweave.source."
+DESTINATION_SETTINGS = "spark.billweave.destination."
 
 _KEY_SAMPLES_PER_RANGE = 32
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9_-]+")
@@ -35,23 +37,23 @@ class Database:
     rows_per_connection: int = 100_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession, *, or_in_memory: bool = False) -> "Database":
-        """The database named by ``spark.billweave.jdbc.url``; other settings there become options.
+    def from_session(cls, spark: SparkSession, prefix: str, *, or_in_memory: bool = False) -> "Database":
+        """The database named by the setting ``<prefix>url``; others with that prefix become options.
 
         With ``or_in_memory``, a local session that names none gets an embedded Derby database. Only
         its own process sees that, so it serves for trying the round trip and for nothing more.
         """
         options = {
-            name.removeprefix(SETTINGS_PREFIX): value
+            name.removeprefix(prefix): value
             for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
+            if name.startswith(prefix)
         }
         if "url" in options:
             url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
             return cls(url, options, connections)
         if or_in_memory and is_local(spark):
             return cls("jdbc:derby:memory:billweave;create=true")
-        raise SetupError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        raise SetupError(f"set {prefix}url to a database that every executor can reach")
 
     def replace_table(self, table: str, rows: DataFrame, *, truncate: bool = False) -> int:
         """Replace a table by dropping it or, with ``truncate``, by emptying it, which keeps views on it.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.session import concurrently
-from billweave.sources.database import Database
+from billweave.sources.database import DESTINATION_SETTINGS, Database
 from billweave.sources.scratch import materialize
 from billweave.sources.tables import read_raw_tables, stack_raw_tables
 
@@ -11,9 +11,9 @@ from billweave.sources.tables import read_raw_tables, stack_raw_tables
 def sync_database_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Create the three raw tables in a database, refill them in place, and extract them again in full.
 
-    Without ``database``, the session's settings name it; see ``Database.from_session``.
+    Without ``database``, ``spark.billweave.destination.url`` names it; see ``Database.from_session``.
     """
-    database = database or Database.from_session(spark, or_in_memory=True)
+    database = database or Database.from_session(spark, DESTINATION_SETTINGS, or_in_memory=True)
 
     def create_and_refill(table: str, rows: DataFrame) -> None:
         database.replace_table(table, rows)

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from billweave.errors import SetupError
-from billweave.sources.database import Database
+from billweave.sources.database import DESTINATION_SETTINGS, SOURCE_SETTINGS, Database
 from tests.rows import customer, frame, texts
 
 
@@ -57,13 +57,14 @@ def test_a_write_whose_task_committed_twice_is_done_again(spark, database, monke
 def test_settings_come_from_the_session_and_are_not_shown(spark, configure):
     # The address and the credentials are made up for the test.
     url, options = "jdbc:postgresql://db.example/billing", {"user": "reader", "password": "made-up"}
-    configure({f"spark.billweave.jdbc.{name}": v for name, v in {**options, "url": url, "connections": "3"}.items()})
-    database = Database.from_session(spark)
+    configure({SOURCE_SETTINGS + name: value for name, value in {**options, "url": url, "connections": "3"}.items()})
+    database = Database.from_session(spark, SOURCE_SETTINGS)
     assert database == Database(url, options, connections=3)
     assert "made-up" not in repr(database)
+    assert Database.from_session(spark, DESTINATION_SETTINGS, or_in_memory=True).url != url
 
 
 def test_a_cluster_must_name_its_database():
     cluster = SimpleNamespace(conf=SimpleNamespace(getAll={}), sparkContext=SimpleNamespace(master="yarn"))
-    with pytest.raises(SetupError, match="jdbc.url"):
-        Database.from_session(cluster, or_in_memory=True)
+    with pytest.raises(SetupError, match="destination.url"):
+        Database.from_session(cluster, DESTINATION_SETTINGS, or_in_memory=True)

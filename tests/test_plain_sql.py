@@ -1,24 +1,13 @@
 """Every query that has a plain SQL statement returns what DuckDB makes of that statement."""
 
-import importlib
-import inspect
-from pathlib import Path
-
 import pytest
 
-import billweave
-from billweave import plain_sql
+from billweave import catalog, plain_sql
 from tests.awkward import write_awkward_tables
 from tests.compare import assert_matches_sql
 from tests.rows import AS_IF_LARGE
 
-MODULES = [f"billweave.{path.parent.name}.queries" for path in sorted(Path(*billweave.__path__).glob("*/queries.py"))]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-    if function.__module__ == module and not name.startswith("_")
-}
+QUERIES = catalog.jobs()
 STATED = [name for name in QUERIES if name in plain_sql.statement_files()]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")

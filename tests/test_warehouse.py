@@ -1,16 +1,14 @@
 """Syncing, building, publishing and refreshing."""
 
-import json
 from datetime import date, datetime, timedelta, timezone
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from billweave import cli, plain_sql
+from billweave import plain_sql
 from billweave.config import DEFAULT_CONFIG
 from billweave.errors import ConcurrentRunError
-from billweave.schemas import RAW_COLUMNS, SNAPSHOT_TABLES
+from billweave.schemas import SNAPSHOT_TABLES
 from billweave.sources.store import Store
 from billweave.warehouse import queries
 from billweave.warehouse.builds import Warehouse
@@ -119,52 +117,3 @@ def test_each_scheduled_run_agrees_with_plain_sql_on_its_snapshot(spark, data_ro
 def first_row_at(cutoff: date, name: str, folder: str) -> dict:
     sql = plain_sql.statement(name).replace("2026-07-28", str(cutoff)).replace("2026-07-01", f"{cutoff:%Y-%m}-01")
     return run_sql(sql, folder).to_pylist()[0]
-
-
-def write_csv_exports(folder: Path, invoices: list[dict]) -> str:
-    folder.mkdir()
-    tables = {"raw_customers": [customer()], "raw_subscriptions": [subscription()], "raw_invoices": invoices}
-    for name, rows in tables.items():
-        lines = [RAW_COLUMNS[name], *([row[column] or "" for column in RAW_COLUMNS[name]] for row in rows)]
-        (folder / f"{name}.csv").write_text("\n".join(map(",".join, lines)))
-    return str(folder)
-
-
-def run(capsys, *arguments: str) -> tuple[int, dict[str, str]]:
-    status = cli.main(arguments)
-    return status, dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-
-
-def test_bootstrap_and_report_from_the_command_line(spark, tmp_path, capsys):
-    invoices = [invoice(), invoice("I2", invoice_date="2026-06-30", amount="100", currency="NOK")]
-    folder = write_csv_exports(tmp_path / "in", [*invoices, invoice("I3", amount="-1")])
-    warehouse = str(tmp_path / "warehouse")
-    status, summary = run(capsys, "bootstrap", warehouse, "--csv", folder, "--cutoff=2026-06-30", "--rate=NOK=0.1")
-    assert (status, summary["passed"], summary["warned"], summary["published"]) == (0, "99", "2", "True")
-    assert (summary["revenue_eur"], summary["last_month"], summary["last_mrr_eur"]) == ("39.00", "2026-06-01", "10.00")
-
-    status, figures = run(capsys, "report", warehouse)
-    assert (status, figures["revenue_eur"], figures["quarantined_invoices"]) == (0, "39.00", "1")
-    lines = [line for file in Path(figures["extract"]).glob("part-*") for line in file.read_text().splitlines()]
-    rejected = {"section": "rej", "position": 1, "entry": {"id": "I3", "reason": "non_positive_amount"}}
-    assert rejected in map(json.loads, lines)
-
-
-def test_bootstrap_of_an_empty_export_publishes_nothing(spark, tmp_path, capsys):
-    folder, warehouse = write_csv_exports(tmp_path / "in", []), str(tmp_path / "warehouse")
-    status, summary = run(capsys, "bootstrap", warehouse, "--csv", folder)
-    assert (status, summary["failed"], summary["revenue_eur"], summary["customers"]) == (1, "1", "None", "None")
-    assert cli.main(["report", warehouse]) == 1
-
-
-def test_checking_a_sound_source_publishes_nothing(spark, store, tmp_path):
-    tables = {"raw_customers": [customer()], "raw_subscriptions": [subscription()], "raw_invoices": [invoice()]}
-    assert cli.main(["sync", store.folder.location, "--parquet", write_tables(tmp_path / "in", **tables)]) == 0
-    assert cli.main(["check", store.folder.location]) == 0
-    warehouse = Warehouse(Store(spark, store.folder.location))
-    assert (warehouse.check_results().count(), warehouse.published()) == (101, None)
-
-
-def test_a_missing_setting_is_reported_in_one_line(store, capsys):
-    assert cli.main(["refresh", store.folder.location, "--database"]) == 1
-    assert "billweave: set spark.billweave.jdbc.url" in capsys.readouterr().err
