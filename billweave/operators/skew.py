@@ -64,7 +64,8 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
     """Equal values hash alike only if their types agree, so a mismatch would lose rows in silence."""
-    if mismatched := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if mismatched := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"the join keys {mismatched} must have the same type on both sides")
     return f"xxhash64({', '.join(keys)})"
 

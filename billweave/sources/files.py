@@ -12,6 +12,11 @@ class Folder:
         self._root = self._hadoop_path(self.location)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers other than Spark."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         """Full path of an entry."""
         return f"{self.location}/{name}"
