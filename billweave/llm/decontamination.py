@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.expressions import literal, named
-from billweave.llm.tables import BROADCAST_ROWS, document_key, packed, stored_counting, stored_lookup
+from billweave.llm.tables import BROADCAST_ROWS, document_key, packed, stored, stored_counting, stored_lookup
 from billweave.operators.reshape import stack
 from billweave.operators.skew import splittable_join
 
@@ -67,16 +67,18 @@ def find_overlaps(
     The corpus is never shuffled. It is scanned against at most about ``seeds_per_pass`` broadcast
     hashes at a time, in as many passes as the benchmark needs, and only the hits go on.
     """
-    item_seeds = _seeds(benchmark, F.col("item_id"), scheme, padding=0).select(
-        "seed",
-        "item_id",
-        *named(item_context="context", needed=f"least(n_words, {scheme.window - scheme.substitutions})"),
+    context = f"slice(words, position + 1, {2 * scheme.window})"
+    needed = f"least(size(words) - {2 * scheme.window}, {scheme.window - scheme.substitutions})"
+    item_seeds = _seeds(benchmark, F.col("item_id"), scheme, padding=0)
+    item_seeds, count = stored_counting(
+        item_seeds.select("seed", "item_id", *named(item_context=context, needed=needed)).distinct()
     )
-    item_seeds, count = stored_counting(item_seeds.distinct())
     passes = max(ceil(count / seeds_per_pass), 1)
     corpus_seeds = _seeds(docs, document_key(), scheme, padding=1)
     portions = (item_seeds.select("seed").where(f"pmod(seed, {passes}) = {number}") for number in range(passes))
-    hits = stack(corpus_seeds.join(F.broadcast(portion), "seed", "left_semi") for portion in portions)
+    hits = stack(corpus_seeds.join(F.broadcast(portion.distinct()), "seed", "left_semi") for portion in portions)
+    # Fused with the verification, the loop over all words would grow too large for the JVM to compile.
+    hits = stored(hits.select("seed", "key", "position", *named(context=context)))
     compared = hits.join(F.broadcast(item_seeds) if count <= BROADCAST_ROWS else item_seeds, "seed")
     agreement = " | ".join(
         f"if(context[{place}] = item_context[{place}], {1 << place}L, 0L)" for place in range(2 * scheme.window)
@@ -113,7 +115,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DE
 
 
 def _seeds(texts: DataFrame, identity: Column, scheme: SeedScheme, padding: int) -> DataFrame:
-    """A ``seed`` per ``position`` and mask, with the ``context`` of one window before and one from there on.
+    """A ``seed`` per ``position`` and mask, with the text's hashed ``words`` between margins of one window.
 
     The two sides use different ``padding``, so that nothing agrees beyond the end of a text.
     """
@@ -126,8 +128,6 @@ def _seeds(texts: DataFrame, identity: Column, scheme: SeedScheme, padding: int)
         f"xxhash64({number}, {', '.join(f'words[position + {scheme.window + offset}]' for offset in _offsets(mask))})"
         for number, mask in enumerate(scheme.masks)
     )
-    seeded = hashed.selectExpr("*", f"explode({starts}) AS position").selectExpr(
+    return hashed.selectExpr("*", f"explode({starts}) AS position").selectExpr(
         "*", f"explode(array({', '.join(masked)})) AS seed"
     )
-    context = f"slice(words, position + 1, {2 * scheme.window})"
-    return seeded.select("*", *named(n_words=n_words, context=context)).drop("words")
