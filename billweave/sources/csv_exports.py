@@ -1,30 +1,33 @@
 """Loading the billing system's CSV exports as all-text tables.
 
 Spark reads a CSV file that has line breaks inside cells with a single task, and lets an unclosed
-quote swallow the rest of it in silence. So the files are read as lines, which splits them at any
-size, and counting quotes tells which lines belong together. Spark's CSV parser then reads each
-whole record with the table's all-text schema.
+quote swallow the rest of it in silence. So the files are read as lines, which splits them at any size.
+
+Whether a line ends inside a quoted cell depends on whether it starts in one. Taken both ways, a line
+either keeps that state, flips it, or sets it whatever it was. The state after a line is thus what
+the last setting line made it, flipped once per flipping line since, and the same holds for whole splits.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billweave.errors import ExportError
 from billweave.functions.expressions import EARLIER_ROWS, literal, named, over
 from billweave.functions.text import matches
 from billweave.operators.reshape import stack
-from billweave.schemas import RAW_COLUMNS, text_schema
+from billweave.schemas import RAW_COLUMNS
 from billweave.sources.scratch import materialize, materialize_counting
 from billweave.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-# A quoted cell, in which quotes are doubled; or a plain cell; or an empty one.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n][^,\n]*+|)'
-_QUOTE_AT_CELL_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
-_CSV_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": ""}
+# A quote opens a cell only at the cell's start. Within a quoted cell, quotes are doubled.
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPEN_CELL}"|[^",\n][^,\n]*+|)'
+_ENDS_IN_OPEN_CELL = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+
+_SPLIT = ["file", "split"]
 
 
 def load_exports(folder: str, store: Store) -> dict[str, int]:
@@ -41,11 +44,12 @@ def load_exports(folder: str, store: Store) -> dict[str, int]:
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three raw tables, each from the files ``<table>.csv`` and ``<table>.*.csv`` of the folder.
 
-    Empty lines are skipped, and empty or missing cells are null. All other text stays as it is. A
-    wrong header, a surplus cell or an unclosed quote is an error that names the file.
+    Empty lines are skipped, and empty or missing cells are null. All other text stays as it is. A wrong
+    header, a surplus cell, an unclosed quote or text after a closing one is an error that names the file.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"{{{','.join(RAW_COLUMNS)}}}{{.csv,.*.csv}}")
-    # Stored, because both passes below must see the files cut into the same splits.
+    has_quote, in_cell = """contains(value, '"')""", """('"' || value)"""
+    # Stored, because all passes below must see the files cut into the same splits.
     lines = materialize(
         text.select(
             *named(
@@ -54,51 +58,70 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
                 split="_metadata.file_block_start",
                 place="monotonically_increasing_id()",
                 text="value",
-                toggles=_toggles_quoting("value"),
+                opens=f"{has_quote} AND {matches('value', _ENDS_IN_OPEN_CELL)}",
+                stays_open=f"NOT {has_quote} OR {matches(in_cell, _ENDS_IN_OPEN_CELL)}",
             )
         )
-    )
+    ).select("*", *named(sets="if(opens = stays_open, opens, NULL)", flips="opens AND NOT stays_open"))
     splits, files_with_lines = materialize_counting(_split_summaries(lines), "split = 0")
     if files_with_lines != len(text.inputFiles()):
         raise ExportError(f"an export in {folder} is empty and so lacks its header")
-    records = _whole_records(lines.join(splits, ["file", "split"]))
+    records = _whole_records(lines.join(splits, _SPLIT))
     return {
         table: _parse(records.where(f"source_table = {literal(table)}"), columns)
         for table, columns in RAW_COLUMNS.items()
     }
 
 
-def _toggles_quoting(line: str) -> str:
-    """Whether the line opens a quoted cell without closing it, or closes one from an earlier line."""
-    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"'))"""
-    return f"({_is_odd(quotes)} AND {matches(line, _QUOTE_AT_CELL_EDGE)})"
-
-
-def _is_odd(count: str) -> str:
-    return f"(({count}) & 1) = 1"
+def _with_states(steps: DataFrame, window: str, initially: str) -> DataFrame:
+    """Add ``open_before`` and ``open_after`` to steps that each ``sets`` the state or else maybe ``flips`` it."""
+    last_set = f"coalesce(last(sets <> flipped, true) {window}, {initially})"
+    return (
+        steps.select("*", *named(flipped=f"count_if(flips) {window} % 2 = 1"))
+        .select("*", *named(open_after=f"{last_set} <> flipped"))
+        .select("*", *named(open_before=f"coalesce(lag(open_after) {window}, {initially})"))
+    )
 
 
 def _split_summaries(lines: DataFrame) -> DataFrame:
-    """Per split of a file: its first line's place, and the toggling lines in it and before it."""
-    splits = lines.groupBy("file", "split").agg(*named(first_place="min(place)", toggles_within="count_if(toggles)"))
-    unclosed = _is_odd(f"sum(toggles_within) {over(['file'])}")
-    before = f"coalesce(sum(toggles_within) {over(['file'], ['split'], EARLIER_ROWS)}, 0)"
-    return splits.select(
-        "*", *named(toggles_before=f"if({unclosed}, raise_error('Unclosed quote in ' || file), {before})")
+    """Per split of a file: its first line's place, whether it ``starts_open``, and whether records span lines."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        *named(
+            first_place="min(place)",
+            opens="bool_or(opens)",
+            last_set="coalesce(max(if(sets IS NULL, NULL, place)), -1)",
+            last_set_open="max(if(sets, place, NULL))",
+        )
+    )
+    flipping = lines.where("flips").select(*_SPLIT, "place")
+    counted = splits.join(flipping, _SPLIT, "left").groupBy(*splits.columns)
+    effects = counted.agg(*named(odd="count_if(place > last_set) % 2 = 1")).select(
+        "*", *named(sets="if(last_set < 0, NULL, (last_set_open <=> last_set) <> odd)", flips="last_set < 0 AND odd")
+    )
+    in_order = over(["file"], ["split"])
+    unclosed = f"open_after AND lead(split) {in_order} IS NULL"
+    return _with_states(effects, in_order, "false").select(
+        *_SPLIT,
+        "first_place",
+        *named(
+            starts_open=f"if({unclosed}, raise_error('Unclosed quote in ' || file), open_before)",
+            tangled="open_before OR opens",
+        ),
     )
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each multi-line record. Splits without any are passed on unshuffled."""
     lines = lines.selectExpr("*", "split = 0 AND place = first_place AS is_header")
-    tangled = f"toggles_within > 0 OR {_is_odd('toggles_before')}"
-    so_far = f"toggles_before + count_if(toggles) {over(['source_table', 'file', 'split'], ['place'])}"
-    counted = lines.where(tangled).select("*", *named(toggles_so_far=so_far))
-    # A file's k-th multi-line record runs from its toggling line 2k - 1 through its toggling line 2k.
-    is_fragment = f"toggles OR {_is_odd('toggles_so_far')}"
+    in_order, is_fragment = over(["source_table", *_SPLIT], ["place"]), "open_before OR open_after"
+    traced = _with_states(lines.where("tangled"), in_order, "starts_open")
+    fragments = materialize(
+        traced.where(is_fragment).select("*", *named(begun=f"count_if(NOT open_before) {in_order}"))
+    )
+    earlier = f"coalesce(sum(max(begun)) {over(['file'], ['split'], EARLIER_ROWS)}, 0)"
     joined = (
-        counted.where(is_fragment)
-        .groupBy("source_table", "file", *named(record_no="(toggles_so_far + 1) DIV 2"))
+        fragments.join(fragments.groupBy(*_SPLIT).agg(*named(begun_earlier=earlier)), _SPLIT)
+        .groupBy("source_table", "file", *named(record_no="begun_earlier + begun"))
         .agg(
             *named(
                 is_header="bool_or(is_header)",
@@ -106,7 +129,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
             )
         )
     )
-    parts = [lines.where(f"NOT ({tangled})"), counted.where(f"NOT ({is_fragment})"), joined]
+    parts = [lines.where("NOT tangled"), traced.where(f"NOT ({is_fragment})"), joined]
     without_line_end = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     return stack(part.selectExpr("source_table", "file", "is_header", f"{without_line_end} AS text") for part in parts)
 
@@ -120,5 +143,10 @@ def _parse(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
             WHEN {fitting} THEN text <> ''
             ELSE raise_error('Surplus cells or a misplaced quote in ' || file || ': ' || text)
         END"""
-    cells = F.from_csv("text", text_schema(columns), _CSV_OPTIONS)
-    return records.where(is_data).select(cells.alias("cells")).select("cells.*")
+
+    def content(cell: str) -> str:
+        unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+        return f"""nullif(if(startswith({cell}, '"'), {unquoted}, {cell}), '')"""
+
+    cells = records.where(is_data).select(*named(cells=f"regexp_extract_all(text || ',', {literal(f'({_CELL}),')})"))
+    return cells.select(*named(**{column: content(f"get(cells, {place})") for place, column in enumerate(columns)}))

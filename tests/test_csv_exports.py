@@ -38,7 +38,7 @@ def test_cells_stay_the_text_they_were(spark, tmp_path):
 def test_random_cells_make_the_round_trip_through_many_splits(spark, tmp_path, configure, quoting, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
     random = Random(0)
-    alphabet = ['"', '"', ",", "\n", "\r\n", " ", "\\", "#", "\t", "'", "a", "é", "😀"]
+    alphabet = ['"', '"', ",", "\n", "\r\n", " ", "\\", "#", "\t", "'", "a", "é", "😀", "\uffff", "\0", "\r"]
     records = [["".join(random.choices(alphabet, k=random.randrange(6))) for _ in range(5)] for _ in range(800)]
     records.insert(400, ["longer than a split", "line\n" * 1000, "", "", ""])
     with open(tmp_path / "raw_customers.00001.csv", "w", newline="", encoding="utf-8") as file:
@@ -47,6 +47,32 @@ def test_random_cells_make_the_round_trip_through_many_splits(spark, tmp_path, c
     assert texts(read_exports(spark, str(tmp_path))["raw_customers"]) == texts(frame(spark, "raw_customers", expected))
 
 
+def test_odd_characters_and_stray_quotes_cost_no_record(spark, tmp_path):
+    lines = [HEADER, "C1,a\uffffb,a@b.c,DE,2024-01-01", "C2,Bo", 'C3,Screens 27",a@b.c', 'C4,5" disk,"a@b.c"']
+    assert texts(read_exports(spark, deliver(tmp_path / "in", {"raw_customers.csv": "\n".join(lines)}))["raw_customers"]) == [
+        ("C1", "a\uffffb", "a@b.c", "DE", "2024-01-01"),
+        ("C2", "Bo", None, None, None),
+        ("C3", 'Screens 27"', "a@b.c", None, None),
+        ("C4", '5" disk', "a@b.c", None, None),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [150, 100_000])
+def test_quotes_in_unquoted_cells_make_the_round_trip(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    random, alphabet = Random(1), [*'""""aaa,\n\n\r\0\uffff']
+
+    def written(cell: str) -> str:
+        needs_quotes = cell.startswith('"') or cell.endswith("\r") or "," in cell or "\n" in cell
+        return '"{}"'.format(cell.replace('"', '""')) if needs_quotes else cell
+
+    records = [["".join(random.choices(alphabet, k=random.randrange(5))) for _ in range(5)] for _ in range(400)]
+    content = "\n".join([HEADER, *(",".join(map(written, record)) for record in records)])
+    loaded = read_exports(spark, deliver(tmp_path / "in", {"raw_customers.csv": content}))["raw_customers"]
+    expected = [{column: cell or None for column, cell in zip(CUSTOMER_COLUMNS, record)} for record in records]
+    assert texts(loaded) == texts(frame(spark, "raw_customers", expected))
+
+
 def test_loading_takes_only_exports_and_replaces_the_earlier_load(tmp_path, store):
     files = {
         "raw_customers.1.csv": f"{HEADER}\r\nC1\r\nC1",
