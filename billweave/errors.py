@@ -17,5 +17,9 @@ class ConcurrentRunError(BillweaveError):
     """Another run is working on the same tables."""
 
 
+class LateSnapshotError(BillweaveError):
+    """A snapshot has landed after later ones, which are no longer there to be taken again."""
+
+
 class ExportError(BillweaveError):
     """A delivered file cannot be loaded."""

@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = str(location).rstrip("/")
+        self.own_names: set[str] = set()
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.location)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -21,6 +24,10 @@ class Folder:
         """Full path of an entry."""
         return f"{self.location}/{name}"
 
+    def absolute_path(self, name: str) -> str:
+        """Full path of an entry that holds from any working directory."""
+        return self._fs.makeQualified(self._entry(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
@@ -33,9 +40,22 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file that must not exist yet."""
-        stream = self._fs.create(self._entry(name), False)
+    def matching(self, pattern: str) -> list[str]:
+        """The entries that fit a glob pattern, which may span several levels."""
+        found, levels = self._fs.globStatus(self._entry(pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
+
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
+    def modified_at(self, name: str) -> int | None:
+        """When an entry was last written, in milliseconds; None if it does not exist."""
+        return self._fs.getFileStatus(self._entry(name)).getModificationTime() if self.has(name) else None
+
+    def create_text(self, name: str, text: str, *, overwrite: bool = False) -> None:
+        """Write a small UTF-8 file, which must not exist yet unless ``overwrite``."""
+        stream = self._fs.create(self._entry(name), overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -50,6 +70,17 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(self.path(new_name))
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for an entry. Only entries named here can be discarded."""
+        name = f"{prefix}{uuid4().hex[:12]}"
+        self.own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this object named. Any other name raises ``KeyError``."""
+        self.own_names.remove(name)
+        self._fs.delete(self._entry(name), True)
+
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._root):

@@ -2,12 +2,13 @@
 
 Spark writes each result into a new folder. A numbered manifest then says which folders make up
 which table, along with the job's progress. Until that one file appears, readers see the earlier
-tables, so a job may stop anywhere and be run again. Nothing is overwritten or deleted.
+tables, so a job may stop anywhere and be run again. Nothing is overwritten, and folders that
+have gone out of use are removed only on request and only by the run that wrote them.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -22,19 +23,31 @@ from billweave.session import concurrently
 from billweave.sources.files import Folder
 from billweave.sources.scratch import output_folder
 
+# Beyond so many folders, an append merges a table's newest and smallest.
+MAX_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Written:
     """Rows that Spark has written, in folders named relative to the store."""
 
-    folders: list[str]
+    folder_rows: dict[str, int]
     schema: dict
-    rows: int
     file_format: str = "parquet"
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders, oldest first."""
+        return list(self.folder_rows)
+
+    @property
+    def rows(self) -> int:
+        """The rows in all folders."""
+        return sum(self.folder_rows.values())
+
     def extended_by(self, more: "Written") -> "Written":
         """These rows and ``more`` of the same layout as one table."""
-        return replace(self, folders=self.folders + more.folders, rows=self.rows + more.rows) if more.rows else self
+        return replace(self, folder_rows=self.folder_rows | more.folder_rows) if more.rows else self
 
 
 Tables = Mapping[str, DataFrame | Written]
@@ -60,7 +73,7 @@ class Store:
         self.folder = Folder(spark, location)
         self.version = self._latest_version()
         manifest = json.loads(self.folder.read_text(_manifest_name(self.version))) if self.version else {}
-        self.tables = {name: Written(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self.tables = {name: _from_manifest(entry) for name, entry in manifest.get("tables", {}).items()}
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
     @classmethod
@@ -88,25 +101,33 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused folder for a version of ``name``, relative to the store."""
-        return f"{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+        return self.folder.new_name(f"{name}/{self.version + 1:08d}-")
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Written:
         """Write and count rows without publishing them."""
         folder, tally = self.new_folder(name), Observation()
         rows.observe(tally, *named(rows="count(*)")).write.format(file_format).save(self.folder.path(folder))
-        return Written([folder], rows.schema.jsonValue(), tally.get["rows"], file_format)
+        return Written({folder: tally.get["rows"]}, rows.schema.jsonValue(), file_format)
 
     def write_all(self, tables: Tables) -> dict[str, Written]:
         """Write several tables side by side; those already written pass through."""
         pending = {name: rows for name, rows in tables.items() if not isinstance(rows, Written)}
         return {**tables, **concurrently(self.spark, self.write, pending)}
 
-    def publish(self, replacing: Tables | None = None, appending: Tables | None = None, **notes: Any) -> None:
-        """Replace some tables, append to others and update the notes: all of it, or nothing."""
+    def publish(
+        self,
+        replacing: Tables | None = None,
+        appending: Tables | None = None,
+        dropping: Collection[str] = (),
+        **notes: Any,
+    ) -> None:
+        """Drop, replace and append to tables, in that order, and update the notes: all of it, or nothing."""
         appending = appending or {}
-        tables = dict(self.tables)
+        tables = {name: written for name, written in self.tables.items() if name not in dropping}
         for name, written in self.write_all({**(replacing or {}), **appending}).items():
             tables[name] = tables[name].extended_by(written) if name in appending and name in tables else written
+        scattered = {name: tables[name] for name in appending if len(tables[name].folders) > MAX_FOLDERS}
+        tables |= concurrently(self.spark, self._compacted, scattered)
         notes = {**self.notes, **notes}
         manifest = {"tables": {name: asdict(written) for name, written in tables.items()}, "notes": notes}
         draft = f"_manifests/draft-{uuid4().hex}"
@@ -124,6 +145,29 @@ class Store:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def free_unused(self) -> None:
+        """Remove the folders that this object wrote and that no table uses. Frames that read them stop working."""
+        in_use = Store(self.spark, self.folder.location)._folders_in_use()
+        for folder in self.folder.own_names - in_use:
+            self.folder.discard(folder)
+
+    def unused_folders(self) -> list[str]:
+        """The paths that no table uses or will use: replaced versions, and what stopped runs left behind."""
+        unused = set(self.folder.matching(f"[^_]*/{'[0-9]' * 8}-*")) - self._folders_in_use()
+        return [self.folder.path(folder) for folder in sorted(unused) if int(folder.split("/")[1][:8]) <= self.version]
+
+    def _folders_in_use(self) -> set[str]:
+        return {"/".join(folder.split("/")[:2]) for written in self.tables.values() for folder in written.folders}
+
+    def _compacted(self, name: str, table: Written) -> Written:
+        """Merge the newest folders, back to one that is over twice their size, so a row is rewritten only rarely."""
+        kept = dict(table.folder_rows)
+        merging = dict([kept.popitem(), kept.popitem()])
+        while kept and next(reversed(kept.values())) <= 2 * sum(merging.values()):
+            merging.update([kept.popitem()])
+        rows = self.scan(replace(table, folder_rows=merging)).hint("rebalance")
+        return replace(table, folder_rows=kept).extended_by(self.write(name, rows, table.file_format))
+
     def _latest_version(self) -> int:
         """Manifests are numbered from 1 without gaps, so bisection finds the last without a listing."""
         missing = 1
@@ -132,5 +176,11 @@ class Store:
         return bisect_left(range(1, missing), True, key=lambda version: not self.folder.has(_manifest_name(version)))
 
 
+def _from_manifest(entry: dict) -> Written:
+    """Manifests of version 0.1 give only a table's total, which is then booked on its first folder."""
+    folder_rows = entry.get("folder_rows") or dict.fromkeys(entry["folders"], 0) | {entry["folders"][0]: entry["rows"]}
+    return Written(folder_rows, entry["schema"], entry["file_format"])
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:08d}.json"

@@ -1,10 +1,11 @@
 """The billing system's tables as Parquet, one ``<name>.parquet`` file or folder for each."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billweave.errors import LateSnapshotError
 from billweave.functions.expressions import literal
 from billweave.operators.reshape import stack, stack_labelled
 from billweave.schemas import RAW_COLUMNS, SCHEMAS, SNAPSHOT_TABLES
@@ -36,6 +37,14 @@ def snapshot_dates(*snapshots: DataFrame) -> list[date]:
     return sorted(row.snapshot_date for row in days.collect())
 
 
+def outstanding_dates(available: Sequence[date], finished: Collection[date]) -> list[date]:
+    """The ordered snapshot dates from the first unfinished one on, so one that lands late has the later ones redone."""
+    first = next((day for day in available if day not in finished), date.max)
+    if gone := sorted(day for day in finished if day > first and day not in available):
+        raise LateSnapshotError(f"the snapshot of {first} is late, and that of {gone[0]} cannot be taken again")
+    return [day for day in available if day >= first]
+
+
 def snapshot_on(snapshots: DataFrame, day: date) -> DataFrame:
     """The export as it was copied on one day."""
     return snapshots.where(f"snapshot_date = {literal(day)}").drop("snapshot_date")

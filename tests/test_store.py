@@ -10,7 +10,7 @@ from billweave.errors import ConcurrentRunError, MissingTableError, SetupError
 from billweave.operators.reshape import small_table
 from billweave.sources.keyed_table import KeyedTable
 from billweave.sources.scratch import materialize, shared_folder
-from billweave.sources.store import Store
+from billweave.sources.store import MAX_FOLDERS, Store
 from tests.rows import texts
 
 
@@ -53,6 +53,28 @@ def test_upserts_keep_the_highest_version_across_folds(spark, store):
     assert store.tables["rows"].rows == 3
 
 
+def test_appending_keeps_a_table_in_few_folders_without_rewriting_its_bulk(spark, store):
+    store.publish(appending={"log": spark.range(-1000, 0)})
+    (bulk,) = store.tables["log"].folders
+    for number in range(40):
+        store.publish(appending={"log": spark.range(number, number + 1, numPartitions=1)})
+        assert len(store.tables["log"].folders) <= MAX_FOLDERS
+    assert bulk in store.tables["log"].folders
+    assert texts(store.read("log")) == [(number,) for number in range(-1000, 40)]
+
+
+def test_a_run_frees_only_what_it_wrote_and_lists_the_rest(spark, store):
+    store.publish({"state": spark.range(1)})
+    of_an_earlier_run = store.folder.path(store.tables["state"].folders[0])
+    store.folder.create_text("state/notes.txt", "not the store's")
+    later = Store(spark, store.folder.location)
+    for size in (2, 3):
+        later.publish({"state": spark.range(size)})
+    later.free_unused()
+    assert later.unused_folders() == [of_an_earlier_run]
+    assert (len(later.folder.matching("state/*")), later.read("state").count()) == (3, 3)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
