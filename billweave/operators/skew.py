@@ -17,13 +17,16 @@ PORTION_SIZE = 0.125
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """``left.join(right, keys, how)`` for foreign keys, where hot values are to be expected.
 
     If ``right`` is read from less than the broadcast threshold, Spark will broadcast it. Otherwise
     a sample of the key columns finds the hot keys, null included. Each one's left rows are dealt
     out over as many partitions as its size calls for, and its right rows are copied to those. The
-    sample only decides where rows meet, never which rows come out.
+    sample only decides where rows meet, never which rows come out. Rows are dealt by their partition
+    and their columns ``spread_by``, which default to the first that is no key, usually a record's id.
 
     Filter after this join rather than before it: Spark still filters ahead of the shuffle, and the
     sample then reads nothing but the keys.
@@ -44,9 +47,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         lane = f"int((pmod({key_hash}, {lanes}) + _salt) % {lanes})"
         return salted.select("*", *named(_lane=lane)).drop("_salt").repartitionById(lanes, "_lane")
 
-    # Unlike a random number, the partition id is the same when a lost task is run again. Unlike a
-    # hash of the row, it also separates identical rows.
-    dealt = placed(left, f"pmod(spark_partition_id(), {salts})")
+    # Unlike a random number, both terms are the same when a lost task is run again. The hash spreads
+    # the rows of one partition, and the partition id separates identical rows.
+    spread_by = spread_by or [*(column for column in left.columns if column not in keys), *keys][:1]
+    dealt = placed(left, f"pmod(spark_partition_id() + bigint(hash({', '.join(spread_by)})), {salts})")
     copied = placed(right, f"explode(sequence(0, {salts} - 1))")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 

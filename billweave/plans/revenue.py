@@ -19,6 +19,16 @@ from billweave.operators.skew import salted_join, splittable_join
 from billweave.plans.invoices import IS_SOUND, is_revenue
 from billweave.plans.subscriptions import churn_date, conflicting_ids
 
+PAID_INVOICE_COLUMNS = (
+    "invoice_id",
+    "subscription_id",
+    "customer_id",
+    "plan_name",
+    "invoice_date",
+    "invoice_month",
+    "amount_eur",
+)
+
 
 def revenue_weights(subscriptions: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per subscription id and distinct ``attributes``, how often one invoice counts under them."""
@@ -31,15 +41,14 @@ def revenue_weights(subscriptions: DataFrame, attributes: Sequence[str]) -> Data
 
 def weighted_invoices(invoices: DataFrame, subscriptions: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The invoices that have a usable subscription, with its ``attributes`` and their ``weight``."""
-    return salted_join(invoices, revenue_weights(subscriptions, attributes), ["subscription_id"])
+    weights = revenue_weights(subscriptions, attributes)
+    return salted_join(invoices, weights, ["subscription_id"], spread_by=["invoice_date", "amount"])
 
 
 def paid_invoices(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
     """The revenue base row by row: usable paid invoices up to the cutoff, with plan and customer."""
     paid = weighted_invoices(invoices, subscriptions, ["customer_id", "plan_name"]).where(is_revenue(cutoff))
-    return repeat_rows(paid, "weight").selectExpr(
-        "invoice_id", "subscription_id", "customer_id", "plan_name", "invoice_date", "invoice_month", "amount_eur"
-    )
+    return repeat_rows(paid, "weight").selectExpr(*PAID_INVOICE_COLUMNS)
 
 
 def revenue_per_invoice(

@@ -8,6 +8,7 @@ import pytest
 from billweave.operators.graphs import connected_components, follow_to_roots
 from billweave.operators.ordered import number_rows, running_totals
 from billweave.operators.reshape import fill_months, repeat_rows, small_table
+from billweave.operators.sieve import certain_misses, possible_matches
 from billweave.operators.skew import salted_join, splittable_join
 from tests.rows import AS_IF_LARGE, texts
 
@@ -35,6 +36,24 @@ def test_salted_join_spreads_hot_and_null_keys_evenly(spark, configure, facts):
     assert max(loads)[0] < 1.1 * 24_000 / 8
 
 
+def test_salted_join_spreads_a_hot_key_that_comes_from_one_partition(spark, configure):
+    configure(AS_IF_LARGE)
+    one_split = spark.range(24_000, numPartitions=1).selectExpr("0L AS k", "id")
+    joined = salted_join(one_split, spark.range(10).toDF("k"), ["k"])
+    loads = texts(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(loads)[0] < 1.1 * 24_000 / 8
+
+
+def test_a_sieve_finds_a_batchs_rows_without_shuffling_the_table(spark, configure, facts, capsys):
+    configure(AS_IF_LARGE)
+    batch = small_table(spark, "k bigint", [[2], [None], [-1]])
+    found = possible_matches(facts, batch, ["k"])
+    assert texts(found.groupBy("k").count()) == [(None, 4000), (2, 1)]
+    assert certain_misses(facts, batch, ["k"]).count() == 24_000 - 4001
+    found.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_salted_join_with_keys_of_many_sizes(spark, configure):
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "23"})
     halving = spark.range(1, 2**16, numPartitions=11).selectExpr("bigint(log2(id)) AS k")
