@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from billweave.functions.dates import month_of
 from billweave.functions.expressions import named, one_of
 from billweave.operators.reshape import stack
+from billweave.operators.sieve import certain_misses, possible_matches
 from billweave.operators.skew import salted_join
 from billweave.schemas import INVOICE_COLUMNS, SCHEMAS, text_schema
 from billweave.sources.keyed_table import KeyedTable, newest_per_key
@@ -37,15 +38,16 @@ def latest_change_table(store: Store) -> KeyedTable:
 def pending_months(changes: DataFrame, store: Store) -> Iterator[tuple[DataFrame, dict]]:
     """The feed by month of arrival, in order, each with the notes to publish once it is applied.
 
-    A month is skipped if it was applied before and has not grown since.
+    A month is skipped if its rows, by their number and the sum of their hashes, are those last applied.
     """
-    months = changes.groupBy(*named(month=month_of("date(received_at)"))).count()
-    for month, size in sorted(months.collect()):
+    fingerprint = f"count(*) || ' ' || sum(CAST(xxhash64({', '.join(changes.columns)}) AS decimal(28, 0)))"
+    months = changes.groupBy(*named(month=month_of("date(received_at)"))).agg(*named(fingerprint=fingerprint))
+    for month, delivered in sorted(months.collect()):
         applied = store.notes.get("applied_months", {})
-        if applied.get(month.isoformat()) != size:
+        if applied.get(month.isoformat()) != delivered:
             start = f"TIMESTAMP_NTZ'{month}'"
             within = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-            yield changes.where(within), {"applied_months": {**applied, month.isoformat(): size}}
+            yield changes.where(within), {"applied_months": {**applied, month.isoformat(): delivered}}
 
 
 class InvoiceTable:
@@ -53,6 +55,7 @@ class InvoiceTable:
 
     Changes touch invoices all over the table, so rewriting the affected files would rewrite all of
     them. The initial load therefore stays as it is, and reading lays the latest changes over it.
+    Only the rows that a change may concern are shuffled for that.
     """
 
     def __init__(self, store: Store) -> None:
@@ -77,10 +80,10 @@ class InvoiceTable:
 
     def rows(self) -> DataFrame:
         """The current table; ``last_change_id`` is null on rows that no change has touched."""
-        changed = self._changes.read()
+        changed, key = self._changes.read(), ["invoice_key"]
         initial = self.store.read("initial_invoices").selectExpr("*", "trim(invoice_id) AS invoice_key")
-        untouched = salted_join(initial, changed.select("invoice_key"), ["invoice_key"], "left_anti")
-        current = stack([untouched, changed.where("NOT deleted")])
+        near_misses = salted_join(possible_matches(initial, changed, key), changed.select(key), key, "left_anti")
+        current = stack([certain_misses(initial, changed, key), near_misses, changed.where("NOT deleted")])
         return current.selectExpr(*INVOICE_COLUMNS, "change_id AS last_change_id")
 
     def quarantined_changes(self) -> DataFrame:

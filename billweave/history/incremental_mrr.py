@@ -2,8 +2,8 @@
 
 It works like bookkeeping. Every sound invoice is a posting. A change reverses whatever its invoice
 has posted so far and posts the new state, and only the months and plans of these postings are
-written again. Earlier postings are filtered down to the batch's invoices and subscriptions before
-anything is summed, and are never rewritten.
+written again. Earlier postings are sifted down to the batch's invoices and subscriptions before
+anything is shuffled, and are never rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from billweave.functions.expressions import named
 from billweave.functions.money import money, money_sum
 from billweave.history.changes import LATEST_CHANGE_SCHEMA, latest_changes, pending_months
 from billweave.operators.reshape import fill_months, stack
-from billweave.operators.skew import salted_join
+from billweave.operators.sieve import possible_matches
+from billweave.operators.skew import splittable_join
 from billweave.plans.invoices import IS_SOUND, is_revenue, type_invoices
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import attribute, first_starts, revenue_weights
@@ -90,7 +91,7 @@ class IncrementalMrr:
 
     def _not_yet_overtaken(self, latest: DataFrame) -> DataFrame:
         applied = self.store.read_or_empty("applied_changes", LATEST_CHANGE_SCHEMA)
-        of_same_invoices = applied.join(latest, "invoice_key", "left_semi")
+        of_same_invoices = possible_matches(applied, latest, ["invoice_key"])
         newest = of_same_invoices.groupBy("invoice_key").agg(*named(applied_id="max(change_id)"))
         compared = latest.join(newest, "invoice_key", "left")
         return compared.where("applied_id IS NULL OR change_id > applied_id").drop("applied_id")
@@ -98,7 +99,8 @@ class IncrementalMrr:
     def _corrections(self, fresh: DataFrame) -> DataFrame:
         """The postings that take the changed invoices from their booked state to their new one."""
         changed_ids = fresh.selectExpr("invoice_key AS invoice_id")
-        reversals = salted_join(self.store.read("postings"), changed_ids, ["invoice_id"], "left_semi").selectExpr(
+        booked = _net(possible_matches(self.store.read("postings"), changed_ids, ["invoice_id"]), ["invoice_id", *_CELL])
+        reversals = splittable_join(booked, changed_ids, ["invoice_id"], "left_semi").selectExpr(
             "invoice_id", *_CELL, "-invoices AS invoices", "-paid_invoices AS paid_invoices", "-paid_eur AS paid_eur"
         )
         new_states = _postings(type_invoices(fresh.where("NOT deleted"), self.config.eur_rates), self.config)
@@ -108,7 +110,8 @@ class IncrementalMrr:
     def _cell_changes(self, corrections: DataFrame) -> DataFrame:
         """Corrections per subscription and month; ``payers`` is 1 or -1 where paying begins or ends."""
         touched = corrections.select(*_CELL).distinct()
-        booked = salted_join(self.store.read("postings"), touched, _CELL, "left_semi")
+        nearby = possible_matches(self.store.read("postings"), touched, _CELL)
+        booked = _net(nearby, _CELL).join(touched, _CELL, "left_semi")
         cells = _net(
             stack([corrections, booked.selectExpr(*_CELL, "paid_invoices AS paid_before")]),
             _CELL,

@@ -49,10 +49,11 @@ def invoice_differences(snapshots: DataFrame) -> DataFrame:
         .groupBy("page", "invoice_id")
         .agg(*named(present="bit_or(copies)", differs_next="bit_or(copies ^ shiftrightunsigned(copies, 1))"))
     )
+    all_bits = f"sequence(0, {max((bit for _, bit, *_ in comparisons), default=0)})"
     kind = first_true({"added": "getbit(present, bit) = 0", "removed": "getbit(present, bit + 1) = 0"})
     return (
-        invoices.join(F.broadcast(pairs), "page")
-        .where("getbit(differs_next, bit) = 1")
+        invoices.selectExpr("*", f"explode(filter({all_bits}, bit -> getbit(differs_next, bit) = 1)) AS bit")
+        .join(F.broadcast(pairs), ["page", "bit"])
         .selectExpr("snapshot_date", "previous_date", "invoice_id", f"coalesce({kind}, 'changed') AS change_kind")
     )
 

@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from billweave.functions.expressions import literal, named, over
+from billweave.functions.expressions import assigned, literal, named, over
 from billweave.operators.reshape import stack
 from billweave.plans.subscriptions import stage_subscription_snapshots
 from billweave.schemas import PRICE
 from billweave.sources.scratch import materialize
-from billweave.sources.store import Store
-from billweave.sources.tables import snapshot_dates, snapshot_on
+from billweave.sources.store import Store, Tables, Update
+from billweave.sources.tables import outstanding_dates, snapshot_dates, snapshot_on
 
 TRACKED_COLUMNS = ("plan_name", "monthly_price", "status", "end_date")
 
-_TABLE = "subscription_history"
+_LATEST = "latest_versions"
+_SUPERSEDED = "superseded_versions"
 _SCHEMA = (
     f"subscription_id string, version_no int, plan_name string, monthly_price {PRICE}, status string, "
     "end_date date, valid_from date, valid_to date"
@@ -31,48 +32,71 @@ def present_subscriptions(snapshots: DataFrame) -> DataFrame:
 
 
 class SubscriptionHistory:
-    """The stored versions. One is valid from ``valid_from`` until, but not on, ``valid_to``."""
+    """The stored versions. One is valid from ``valid_from`` until, but not on, ``valid_to``.
+
+    A snapshot is merged with each subscription's latest version only. Superseded ones are appended
+    to a table of their own and not touched again.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
 
     def catch_up(self, snapshots: DataFrame) -> None:
-        """Merge, one by one in date order, the snapshots that are newer than the last one merged."""
-        if merged_through := self.store.notes.get("merged_through"):
-            snapshots = snapshots.where(f"snapshot_date > {literal(date.fromisoformat(merged_through))}")
-        days = snapshot_dates(snapshots)
+        """Merge the outstanding snapshots one by one in date order. A late one rewinds the history to its date."""
+        merged = [date.fromisoformat(day) for day in self.store.notes.get("merged_dates", [])]
+        days = outstanding_dates(snapshot_dates(snapshots), merged)
         if not days:
             return
-        present = materialize(present_subscriptions(snapshots), partition_by="snapshot_date")
+        if merged and merged[-1] > days[0]:
+            merged = [day for day in merged if day < days[0]]
+            self.store.publish(self._as_before(days[0]), merged_dates=list(map(date.isoformat, merged)))
+        outstanding = snapshots.where(f"snapshot_date >= {literal(days[0])}")
+        present = materialize(present_subscriptions(outstanding), partition_by="snapshot_date")
         for day in days:
-            merged = _merge_snapshot(self.versions(), snapshot_on(present, day), day)
-            self.store.publish({_TABLE: merged}, merged_through=day.isoformat())
+            merged.append(day)
+            update = _merge_snapshot(self._read(_LATEST), snapshot_on(present, day), day)
+            self.store.publish(*update, merged_dates=list(map(date.isoformat, merged)))
 
     def versions(self) -> DataFrame:
         """All versions so far; current ones have no ``valid_to``."""
-        return self.store.read_or_empty(_TABLE, _SCHEMA)
+        return stack(map(self._read, (_SUPERSEDED, _LATEST)))
 
+    def _read(self, table: str) -> DataFrame:
+        return self.store.read_or_empty(table, _SCHEMA)
 
-def _merge_snapshot(history: DataFrame, present: DataFrame, day: date) -> DataFrame:
-    """Line each snapshot row up behind its subscription's versions, which number one per snapshot at most.
+    def _as_before(self, day: date) -> Tables:
+        earlier = self.versions().where(f"valid_from < {literal(day)}")
+        ranked = earlier.withColumns(
+            assigned(
+                valid_to=f"if(valid_to < {literal(day)}, valid_to, NULL)",
+                is_latest=f"version_no = max(version_no) {over(['subscription_id'])}",
+            )
+        )
+        parts = {_LATEST: "is_latest", _SUPERSEDED: "NOT is_latest"}
+        return {table: ranked.where(condition).drop("is_latest") for table, condition in parts.items()}
 
-    If it repeats the open version, it is dropped. Otherwise the open version is closed, as it is
-    when the subscription has vanished.
-    """
-    in_order = over(["subscription_id"], ["valid_from"])
-    content = f"struct({', '.join(TRACKED_COLUMNS)}, valid_to)"
-    lined_up = stack([history, present.selectExpr("*", f"{literal(day)} AS valid_from")]).select(
+
+def _merge_snapshot(latest: DataFrame, present: DataFrame, day: date) -> Update:
+    """A snapshot row that repeats the open version confirms it. Otherwise that version is closed, as on vanishing."""
+    tracked, today = f"struct({', '.join(TRACKED_COLUMNS)})", literal(day)
+    seen = present.selectExpr("subscription_id", f"{tracked} AS seen")
+    met = latest.selectExpr("*", f"{tracked} AS held").join(seen, "subscription_id", "full")
+    confirmed = "valid_to IS NULL AND held <=> seen"
+    met = met.select(
         "*",
         *named(
-            place=f"row_number() {in_order}",
-            repeats_open_version=f"lag({content}) {in_order} <=> {content}",
-            is_confirmed=f"lead({content}) {in_order} <=> {content}",
+            begins=f"seen IS NOT NULL AND NOT ({confirmed})",
+            held_until=f"if({confirmed}, NULL, coalesce(valid_to, {today}))",
         ),
     )
-    return lined_up.where("NOT repeats_open_version").selectExpr(
+    now_latest = met.select(
         "subscription_id",
-        "place AS version_no",
-        *TRACKED_COLUMNS,
-        "valid_from",
-        f"if(is_confirmed OR version_no IS NULL, NULL, coalesce(valid_to, {literal(day)})) AS valid_to",
+        *named(
+            version_no="coalesce(version_no, 0) + int(begins)",
+            **{column: f"if(begins, seen.{column}, {column})" for column in TRACKED_COLUMNS},
+            valid_from=f"if(begins, {today}, valid_from)",
+            valid_to="if(begins, NULL, held_until)",
+        ),
     )
+    superseded = met.where("begins AND held IS NOT NULL").withColumns(assigned(valid_to="held_until"))
+    return Update(replacing={_LATEST: now_latest}, appending={_SUPERSEDED: superseded.select(latest.columns)})

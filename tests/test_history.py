@@ -2,6 +2,9 @@
 
 from datetime import date, timedelta
 
+import pytest
+
+from billweave.errors import LateSnapshotError
 from billweave.history import queries, snapshots
 from billweave.history.changes import InvoiceTable
 from billweave.history.incremental_mrr import IncrementalMrr
@@ -40,6 +43,12 @@ def test_merging_resumes_and_picks_up_a_month_that_has_grown(spark, tmp_path):
     assert Store(spark, target).version == 4
 
 
+def test_two_equally_large_deliveries_in_one_month_both_apply(spark, tmp_path):
+    for number, amount in enumerate(("10", "20")):
+        source = write_tables(tmp_path / amount, raw_invoices=[invoice()], invoice_changes=[change(number, amount=amount)])
+        assert texts(queries.merge_invoice_changes(spark, source, str(tmp_path / "target")), "amount") == [(amount,)]
+
+
 def test_incremental_mart_equals_a_rebuild_from_the_merged_invoices(spark, awkward_dir, tmp_path):
     with stopped_at_publication(3):
         queries.incremental_mrr_update(spark, awkward_dir, target=str(tmp_path))
@@ -91,6 +100,29 @@ def test_history_closes_and_reopens_versions_and_ignores_snapshots_it_has_seen(s
     ]
 
 
+def test_a_late_snapshot_is_merged_in_its_place_or_reported(spark, store):
+    plans = {1: "starter", 2: "growth", 3: "growth", 4: "starter", 5: "scale", 6: "starter"}
+
+    def catch_up(*days: int) -> None:
+        copies = [subscription(plan_name=plans[day]) | {"snapshot_date": date(2026, 1, day)} for day in days]
+        SubscriptionHistory(store).catch_up(frame(spark, "subscription_snapshots", copies))
+
+    catch_up(1, 2)
+    superseded = store.tables["superseded_versions"].folders
+    catch_up(4, 6)
+    assert store.tables["superseded_versions"].folders[: len(superseded)] == superseded
+    with pytest.raises(LateSnapshotError, match="2026-01-03"):
+        catch_up(3, 6)
+    catch_up(5, 6)
+    assert texts(SubscriptionHistory(store).versions(), "version_no", "plan_name", "valid_from", "valid_to") == [
+        (1, "starter", "2026-01-01", "2026-01-02"),
+        (2, "growth", "2026-01-02", "2026-01-04"),
+        (3, "starter", "2026-01-04", "2026-01-05"),
+        (4, "scale", "2026-01-05", "2026-01-06"),
+        (5, "starter", "2026-01-06", None),
+    ]
+
+
 def test_differences_across_more_snapshots_than_fit_in_one_bit_set(spark):
     days = [date(2026, 1, 1) + timedelta(days=number) for number in range(130)]
     rows = [invoice("steady") | {"snapshot_date": day} for day in days]
