@@ -1,67 +1,93 @@
 """Feeding a stored table to a streaming job, which backfills it with the code that keeps it current.
 
-Any copy that this takes lies in the job's own folder, so a stopped backfill resumes where it was.
+Each run copies the rows that the job has not had yet into a delivery in the job's own folder. A
+delivery is noted together with the source files that it accounts for, and only then shown to the
+stream. So a stopped run resumes where it was, and a later run takes exactly what was added.
 """
 
+from collections.abc import Sequence
 from math import ceil
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from billweave.functions.dates import to_micros
 from billweave.functions.expressions import named
-from billweave.sources.files import Folder
-from billweave.sources.tables import read_table, table_path
+from billweave.sources.store import Store
 from billweave.streaming.job import StreamJob
 
-BATCHES = 3
+BATCH_BYTES_SETTING = "spark.billweave.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 1 << 30
+MIN_BATCHES = 3
 
-_COPY = "_backfill"
 _LANDED = "_landed"
+_FILES = "source_files"
+_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
 
 
-def backfill(job: StreamJob, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Stream a whole table through the job in about so many batches, and return the job's result.
+def backfill(job: StreamJob, table: DataFrame, arrival_time: str | None = None) -> DataFrame:
+    """Stream what is new in a table of files through the job, and return the job's result.
 
-    A batch is made of whole files, so only a table with too few of them is copied into more.
+    The table may have gained files, or its files may have been rewritten with more rows. A batch has about
+    ``spark.billweave.stream.batchBytes`` at most. With ``arrival_time``, batches follow that column.
     """
-    spark, folder = job.store.spark, job.store.folder
-    table, location = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if not folder.has(_COPY) and len(table.inputFiles()) < max(batches, 2):
-        _write_copy(table.write.option("maxRecordsPerFile", ceil(table.count() / batches)), folder)
-    if folder.has(_COPY):
-        location = folder.path(_COPY)
-    files = len(spark.read.schema(table.schema).parquet(location).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files // batches, 1))
-    job.drain(reader.parquet(location))
+    intake = Store(job.store.spark, job.store.folder.path("_intake"))
+    intake.folder.create_folder(_LANDED)
+    _stream_delivery(job, intake, table.schema)
+    _take_delivery(intake, table, arrival_time)
+    _stream_delivery(job, intake, table.schema)
     return job.result()
 
 
-def backfill_in_order(job: StreamJob, table: DataFrame, arrival_time: str, batches: int = BATCHES) -> DataFrame:
-    """Like ``backfill``, with batches that are about equally large stretches of ``arrival_time``, in order.
+def _take_delivery(intake: Store, table: DataFrame, arrival_time: str | None) -> None:
+    spark, by_file = intake.spark, table.select("*", *named(file=_FILE, file_bytes="_metadata.file_size"))
+    listing = intake.write(_FILES, by_file.groupBy("file", "file_bytes").count())
+    files, known = intake.scan(listing), intake.read_or_empty(_FILES, "file string")
+    if known.join(files, "file", "left_anti").isEmpty():
+        fresh = by_file.join(known, "file", "left_anti").select(table.columns)
+    else:
+        landed = spark.read.schema(table.schema).parquet(intake.folder.path(_LANDED), recursiveFileLookup=True)
+        fresh = table.exceptAll(landed)
+    delivery = None
+    if rows := fresh.count():
+        limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        (row_bytes,) = files.agg(*named(row_bytes="sum(file_bytes) / sum(count)")).first()
+        batches, folder = max(ceil(rows * row_bytes / limit), MIN_BATCHES), intake.new_folder("deliveries")
+        stretch = _stretch_of(fresh, arrival_time, batches) if arrival_time else "0"
+        writer = fresh.select("*", *named(stretch=stretch)).write.option("maxRecordsPerFile", ceil(rows / batches))
+        writer.parquet(intake.folder.path(folder), partitionBy="stretch")
+        if not arrival_time:
+            limit = min(limit, ceil(intake.folder.size(folder) / (MIN_BATCHES - 0.5)))
+        delivery = {"folder": folder, "batch_bytes": limit}
+    intake.publish({_FILES: listing}, delivery=delivery)
 
-    Each stretch lands only when the one before is done. That keeps the order on any file system,
-    whereas Spark alone would go by the files' modification times.
-    """
-    spark, folder = job.store.spark, job.store.folder
-    if not folder.has(_COPY):
-        arrival = to_micros(arrival_time)
-        fractions = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
-        (ends,) = table.agg(*named(ends=f"percentile_approx({arrival}, array({fractions}), 100)")).first()
-        stretch = " + ".join(["0", *(f"int({arrival} > {end})" for end in (ends or [])[:-1])])
-        stretches = table.selectExpr("*", f"{stretch} AS stretch")
-        _write_copy(stretches.write.partitionBy("stretch"), folder)
-    folder.create_folder(_LANDED)
-    stream = spark.readStream.schema(table.schema).parquet(folder.path(_LANDED), recursiveFileLookup=True)
-    for number in range(batches):
-        if folder.has(f"{_COPY}/stretch={number}"):
-            folder.rename(f"{_COPY}/stretch={number}", f"{_LANDED}/{number}")
+
+def _stream_delivery(job: StreamJob, intake: Store, schema: StructType) -> None:
+    """A stretch lands only when the one before is done; Spark alone would go by modification times."""
+    if not (delivery := intake.notes.get("delivery")):
+        return
+    reader = intake.spark.readStream.schema(schema).option("maxBytesPerTrigger", delivery["batch_bytes"])
+    stream = reader.parquet(intake.folder.path(_LANDED), recursiveFileLookup=True)
+    landed_as = f"{_LANDED}/{intake.version}-"
+    if intake.folder.matching(f"{landed_as}*"):
         job.drain(stream)
-    return job.result()
+    waiting = {int(name.rpartition("=")[2]): name for name in intake.folder.matching(f"{delivery['folder']}/stretch=*")}
+    for number in sorted(waiting):
+        intake.folder.rename(waiting[number], f"{landed_as}{number}")
+        job.drain(stream)
+    intake.publish(delivery=None)
+
+
+def _stretch_of(rows: DataFrame, arrival_time: str, count: int) -> str:
+    """Expression that numbers about equally large stretches of ``arrival_time``."""
+    arrival, fractions = to_micros(arrival_time), ", ".join(f"{number / count}D" for number in range(1, count))
+    (ends,) = rows.agg(*named(ends=f"percentile_approx({arrival}, array({fractions}), {30 * count})")).first()
 
+    def bisect(cuts: Sequence[int], first: int) -> str:
+        if not cuts:
+            return str(first)
+        middle = len(cuts) // 2
+        later, earlier = bisect(cuts[middle + 1 :], first + middle + 1), bisect(cuts[:middle], first)
+        return f"if({arrival} > {cuts[middle]}, {later}, {earlier})"
 
-def _write_copy(writer: DataFrameWriter, folder: Folder) -> None:
-    """Write under another name first, so that a half-written copy is never taken for the whole."""
-    draft = f"{_COPY}-{uuid4().hex}"
-    writer.parquet(folder.path(draft))
-    folder.rename(draft, _COPY)
+    return bisect(ends or [], 0)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
 from billweave.functions.dates import month_of
-from billweave.functions.expressions import named, one_of
+from billweave.functions.expressions import named
 from billweave.functions.money import money_sum
 from billweave.operators.reshape import add_up, stack
+from billweave.operators.sieve import possible_matches
 from billweave.plans.invoices import classify_invoices, match_subscriptions, quarantine, stage_invoices, type_invoices
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import attribute, churn_totals, revenue_weights, subscription_totals
 from billweave.plans.subscriptions import churn_date, usable_subscription_rows
 from billweave.schemas import MONEY, SUBSCRIPTION_COLUMNS
+from billweave.sources.period_log import PeriodLog
 from billweave.sources.scratch import materialize
 from billweave.sources.store import Store, Update
 from billweave.streaming.job import StreamJob, first_arrivals
@@ -47,12 +49,13 @@ class MrrByPlan(StreamJob):
     """Keeps billed revenue by month and plan current from arriving raw invoices.
 
     Counting subscriptions exactly means remembering who paid in which month, for ever. That is about
-    a row per invoice, so it is kept in Parquet instead of streaming state, and a batch reads back
-    only the months that it touches.
+    a row per invoice, so it is stored by quarter, and a batch reads back only the quarters that it touches.
     """
 
     _PAYER = ["subscription_id", "invoice_month", "plan_name"]
-    _PAYMENTS_SCHEMA = "subscription_id string, invoice_month date, plan_name string"
+    _PAYMENTS_SCHEMA = (
+        f"subscription_id string, invoice_month date, plan_name string, paid_eur {MONEY}, paid_invoices bigint"
+    )
     _RESULT_SCHEMA = (
         f"revenue_month date, plan_name string, mrr_eur {MONEY}, paid_invoices bigint, paying_subscriptions bigint"
     )
@@ -61,16 +64,16 @@ class MrrByPlan(StreamJob):
         super().__init__(store)
         self._config = ledger.config
         self._weights = materialize(revenue_weights(ledger.stg_subscriptions, ["plan_name"]))
+        self._payments = PeriodLog(store, "payments", self._PAYMENTS_SCHEMA, _quarter("invoice_month"))
 
     def update(self, batch: DataFrame) -> Update:
         typed = type_invoices(batch, self._config.eur_rates)
         totals = subscription_totals(typed, self._config.cutoff, ["invoice_month"]).where("paid_invoices > 0")
-        written = self.store.write("payments", attribute(totals, self._weights))
-        payments = self.store.scan(written)
+        written = self._payments.write(attribute(totals, self._weights).hint("rebalance", "invoice_month"))
+        payments = self._payments.scan(written.values())
 
-        months = [row.invoice_month for row in payments.select("invoice_month").distinct().collect()]
-        earlier = self.store.read_or_empty("payments", self._PAYMENTS_SCHEMA).where(one_of("invoice_month", months))
-        counted_before = earlier.join(payments, self._PAYER, "left_semi").select(*self._PAYER).distinct()
+        earlier = possible_matches(self._payments.read(written), payments, self._PAYER)
+        counted_before = earlier.select(*self._PAYER).distinct().join(payments, self._PAYER, "left_semi")
         keys = ("invoice_month AS revenue_month", "plan_name")
         revised = add_up(
             ["revenue_month", "plan_name"],
@@ -78,7 +81,7 @@ class MrrByPlan(StreamJob):
             payments.selectExpr(*keys, "paid_eur AS mrr_eur", "paid_invoices", "1 AS paying_subscriptions"),
             counted_before.selectExpr(*keys, "-1 AS paying_subscriptions"),
         )
-        return Update(replacing={"mrr_by_plan": revised}, appending={"payments": written})
+        return Update(replacing={"mrr_by_plan": revised}, appending=self._payments.appending(written))
 
     def result(self) -> DataFrame:
         """One row per month and plan with revenue."""
@@ -88,26 +91,29 @@ class MrrByPlan(StreamJob):
 class ChurnByPlan(StreamJob):
     """Keeps churn by month and plan current from arriving raw subscriptions, counting repeats once.
 
-    Only churned rows enter the streaming state, since a repeat of any other row changes nothing.
+    Only churned rows are remembered, since a repeat of any other row changes nothing.
     """
 
-    output_mode = "update"
-
     _RESULT_SCHEMA = f"churn_month date, plan_name string, churned_subscriptions bigint, churned_mrr_eur {MONEY}"
 
     def __init__(self, store: Store, config: BillingConfig = DEFAULT_CONFIG) -> None:
         super().__init__(store)
         self._cutoff = config.cutoff
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        exported = stream.selectExpr(*SUBSCRIPTION_COLUMNS, f"struct({', '.join(SUBSCRIPTION_COLUMNS)}) AS exported")
-        churned = usable_subscription_rows(exported).where(f"{churn_date(self._cutoff)} IS NOT NULL")
-        return first_arrivals(churned.selectExpr("exported", "plan_name", "monthly_price", "status", "end_date"))
-
     def update(self, batch: DataFrame) -> Update:
-        added = churn_totals(batch, self._cutoff, ["plan_name"])
-        return Update(replacing={"churn_by_plan": add_up(["churn_month", "plan_name"], added, self.result())})
+        exported = batch.selectExpr(*SUBSCRIPTION_COLUMNS, f"struct({', '.join(SUBSCRIPTION_COLUMNS)}) AS exported")
+        usable = usable_subscription_rows(exported).select("exported", "plan_name", "monthly_price", "status", "end_date")
+        churned = usable.where(f"{churn_date(self._cutoff)} IS NOT NULL")
+        seen = PeriodLog(self.store, "churned", churned.schema.toDDL(), _quarter("end_date"))
+        new = first_arrivals(churned, seen)
+        added = churn_totals(seen.scan(new.values()), self._cutoff, ["plan_name"])
+        revised = add_up(["churn_month", "plan_name"], added, self.result())
+        return Update(replacing={"churn_by_plan": revised}, appending=seen.appending(new))
 
     def result(self) -> DataFrame:
         """One row per month and plan with churn."""
         return self.store.read_or_empty("churn_by_plan", self._RESULT_SCHEMA)
+
+
+def _quarter(day: str) -> str:
+    return f"10 * year({day}) + quarter({day})"

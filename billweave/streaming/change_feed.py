@@ -1,9 +1,9 @@
 """Streaming jobs on the invoice change feed.
 
-The three that look at time expect the feed in order of arrival. They count each change once and set
-aside those that took over a week to arrive. Spark's session windows and stream-stream joins would
-put an outsized subscription's state in one task, so only the de-duplication uses streaming state;
-the rest is summed per batch and merged into stored tables.
+The three that look at time count each change once and set aside those that took over a week to arrive.
+Any order of arrival gives the same result; in order, a batch reads only recent weeks. Spark's session
+windows and stream-stream joins would put an outsized subscription's state in one task, so changes
+are summed per batch and merged into stored tables instead.
 """
 
 from pyspark.sql import DataFrame
@@ -16,38 +16,34 @@ from billweave.functions.money import ratio
 from billweave.functions.text import lowered, non_blank
 from billweave.history.changes import latest_change_table, latest_changes
 from billweave.operators.reshape import add_up, stack
+from billweave.operators.sieve import possible_matches
 from billweave.operators.skew import salted_join
 from billweave.schemas import INVOICE_COLUMNS
-from billweave.sources.store import Update
+from billweave.sources.period_log import PeriodLog
+from billweave.sources.store import Store, Update, Written
 from billweave.streaming.job import StreamJob, first_arrivals
 
 ALLOWED_DELAY_HOURS = 168
-# The watermark trails by a day more, which is how far the feed may stray from its order of arrival.
-WATERMARK_HOURS = ALLOWED_DELAY_HOURS + 24
 
 WINDOW_HOURS = 24
 WINDOW_SLIDE_HOURS = 6
 EPISODE_GAP_HOURS = 72
 PAYMENT_TERM_HOURS = 720
 
-# A watermark starts at 1970 and drops all that is older, so event times are moved 2,000 years ahead.
-_WATERMARK_SHIFT = 2000 * 365 * 24 * MICROS_PER_HOUR
-
+_WEEK = 7 * 24 * MICROS_PER_HOUR
 _STATUS = lowered("status")
 
 
-def timely_changes(feed: DataFrame, condition: str, **columns: str) -> DataFrame:
-    """Once each, the changes that meet ``condition`` and arrived in time; needs output mode ``update``.
+def timely_changes(store: Store, batch: DataFrame, condition: str, **columns: str) -> tuple[PeriodLog, dict[int, Written]]:
+    """A job's log of changes by week, and what the batch adds: those that meet ``condition`` and arrived in time.
 
-    Besides ``columns`` they have ``change_id``, ``at`` for when they happened, and ``clock``, which
-    is the same but never after their arrival, so a source with a fast clock cannot push the
-    watermark ahead. Both are microseconds.
+    Besides ``columns`` they have ``change_id``, and ``at`` for the microsecond in which they happened.
     """
     at, received = to_micros("changed_at"), to_micros("received_at")
-    timely = feed.where(f"({condition}) AND {received} - {at} <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}")
-    events = timely.select("change_id", *named(at=at, clock=f"least({at}, {received})", **columns))
-    timed = events.selectExpr("*", f"timestamp_micros(clock + {_WATERMARK_SHIFT}) AS event_time")
-    return first_arrivals(timed.withWatermark("event_time", f"{WATERMARK_HOURS} hours")).drop("event_time")
+    timely = batch.where(f"({condition}) AND {received} - {at} <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}")
+    events = timely.select("change_id", *named(at=at, **columns))
+    log = PeriodLog(store, "changes", events.schema.toDDL(), f"(at - pmod(at, {_WEEK})) DIV {_WEEK}")
+    return log, first_arrivals(events, log)
 
 
 class InvoiceUpsert(StreamJob):
@@ -66,24 +62,22 @@ class InvoiceUpsert(StreamJob):
 class FailureWindows(StreamJob):
     """Keeps the share of failed payment attempts per currency over sliding windows."""
 
-    output_mode = "update"
-
     _SCHEMA = "window_start timestamp_ntz, currency string, attempts bigint, failures bigint"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return timely_changes(
-            stream,
+    def update(self, batch: DataFrame) -> Update:
+        log, new = timely_changes(
+            self.store,
+            batch,
             f"op = 'update' AND {_STATUS} IN ('paid', 'failed')",
             currency=f"coalesce(upper({non_blank('currency')}), {literal(UNKNOWN_LABEL)})",
             failures=f"int({_STATUS} = 'failed')",
         )
-
-    def update(self, batch: DataFrame) -> Update:
         window = F.window(F.expr(from_micros("at")), f"{WINDOW_HOURS} hours", f"{WINDOW_SLIDE_HOURS} hours")
-        attempts = batch.select(window, "currency", "failures").selectExpr(
+        attempts = log.scan(new.values()).select(window, "currency", "failures").selectExpr(
             "window.start AS window_start", "currency", "1 AS attempts", "failures"
         )
-        return Update(replacing={"failure_windows": add_up(["window_start", "currency"], attempts, self._windows())})
+        revised = add_up(["window_start", "currency"], attempts, self._windows())
+        return Update(replacing={"failure_windows": revised}, appending=log.appending(new))
 
     def result(self) -> DataFrame:
         """One row per window and currency with attempts, open windows included."""
@@ -96,28 +90,28 @@ class FailureWindows(StreamJob):
 class DunningSessions(StreamJob):
     """Groups each subscription's failed payment attempts into collection episodes.
 
-    Episodes that a late failure could still extend or join are rewritten with each batch. Once the
-    watermark has passed one, it moves to a table that is only appended to.
+    Episodes that a late failure could still extend or join are rewritten with each batch. Older ones
+    move to a table that is only appended to, unless a feed that is out of order reaches back to them.
     """
 
-    output_mode = "update"
-
-    _SCHEMA = "subscription_id string, first_at bigint, last_at bigint, failures bigint, clock bigint"
+    _SCHEMA = "subscription_id string, first_at bigint, last_at bigint, failures bigint"
     _GAP = EPISODE_GAP_HOURS * MICROS_PER_HOUR
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        is_failure = f"op = 'update' AND {_STATUS} = 'failed' AND trim(subscription_id) <> ''"
-        return timely_changes(stream, is_failure, subscription_id="trim(subscription_id)")
-
     def update(self, batch: DataFrame) -> Update:
-        recent = self._episodes("open_episodes")
-        watermark = recent.agg(F.max("clock")).scalar() - WATERMARK_HOURS * MICROS_PER_HOUR
-        is_final = F.col("last_at") + self._GAP < watermark
-        failures = batch.selectExpr("subscription_id", "at AS first_at", "at AS last_at", "1L AS failures", "clock")
-        return Update(
-            replacing={"open_episodes": self._merge(stack([failures, recent.where(~is_final)]))},
-            appending={"closed_episodes": recent.where(is_final)},
-        )
+        is_failure = f"op = 'update' AND {_STATUS} = 'failed' AND trim(subscription_id) <> ''"
+        log, new = timely_changes(self.store, batch, is_failure, subscription_id="trim(subscription_id)")
+        if not new:
+            return Update()
+        failures = log.scan(new.values()).selectExpr("subscription_id", "at AS first_at", "at AS last_at", "1L AS failures")
+        reach = failures.agg(F.min("first_at")).first()[0] - self._GAP
+        is_final = F.col("last_at") < reach - ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
+        recent, closed = self._episodes("open_episodes"), self._episodes("closed_episodes")
+        reopens = not closed.where(F.col("last_at") >= reach).isEmpty()
+        known = stack([closed, recent]) if reopens else recent
+        replacing = {"open_episodes": self._merge(stack([failures, known.where(~is_final)]))}
+        appending = log.appending(new)
+        (replacing if reopens else appending)["closed_episodes"] = known.where(is_final)
+        return Update(replacing, appending)
 
     def result(self) -> DataFrame:
         """One row per episode, open ones included."""
@@ -136,7 +130,7 @@ class DunningSessions(StreamJob):
         Those that begin in the same gap-long period belong together for sure and are merged by an
         aggregate, which leaves the window one row per period however many failures there are.
         """
-        merged = named(first_at="min(first_at)", last_at="max(last_at)", failures="sum(failures)", clock="max(clock)")
+        merged = named(first_at="min(first_at)", last_at="max(last_at)", failures="sum(failures)")
         period = f"first_at - pmod(first_at, {self._GAP})"
         periods = spans.groupBy("subscription_id", *named(period=period)).agg(*merged)
         in_order = over(["subscription_id"], ["period"])
@@ -153,27 +147,22 @@ class DunningSessions(StreamJob):
 class PaymentDelays(StreamJob):
     """Pairs each issued invoice with its payments within the term, whichever arrives first.
 
-    A pair is appended in the batch that brings its later half. Earlier events are looked up only as
-    far back as a term before the batch's oldest one, so Parquet statistics skip the rest.
+    A pair is appended in the batch that brings its later half. Earlier events are looked up only in the
+    weeks within a term of the batch's own.
     """
 
-    output_mode = "update"
-
-    _EVENT_SCHEMA = "change_id bigint, at bigint, invoice_id string, is_issue boolean"
     _PAIR_SCHEMA = "invoice_id string, issue_change_id bigint, payment_change_id bigint, delay_seconds bigint"
     _TERM = PAYMENT_TERM_HOURS * MICROS_PER_HOUR
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        relevant = f"(op = 'insert' OR op = 'update' AND {_STATUS} = 'paid') AND trim(invoice_id) <> ''"
-        return timely_changes(stream, relevant, invoice_id="trim(invoice_id)", is_issue="op = 'insert'").drop("clock")
-
     def update(self, batch: DataFrame) -> Update:
-        written = self.store.write("events", batch)
-        new = self.store.scan(written)
-        in_reach = F.col("at") >= new.agg(F.min("at") - self._TERM).scalar()
-        earlier = self.store.read_or_empty("events", self._EVENT_SCHEMA).where(in_reach)
+        relevant = f"(op = 'insert' OR op = 'update' AND {_STATUS} = 'paid') AND trim(invoice_id) <> ''"
+        columns = {"invoice_id": "trim(invoice_id)", "is_issue": "op = 'insert'"}
+        log, written = timely_changes(self.store, batch, relevant, **columns)
+        new, reach = log.scan(written.values()), self._TERM // _WEEK + 1
+        nearby = log.read({week + step for week in written for step in range(-reach, reach + 1)})
+        earlier = possible_matches(nearby, new, ["invoice_id"])
         pairs = stack([self._pair(issued=stack([new, earlier]), paid=new), self._pair(issued=new, paid=earlier)])
-        return Update(appending={"events": written, "payment_delays": pairs})
+        return Update(appending={**log.appending(written), "payment_delays": pairs})
 
     def result(self) -> DataFrame:
         """One row per pair of an issue and a payment."""

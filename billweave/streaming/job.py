@@ -1,17 +1,15 @@
 """What all streaming jobs share: exactly-once updates of stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billweave.functions.expressions import named
-from billweave.session import is_local
-from billweave.sources.store import Store, Update
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from billweave.operators.reshape import stack
+from billweave.operators.sieve import possible_matches
+from billweave.sources.period_log import PeriodLog
+from billweave.sources.store import Store, Update, Written
 
 
 class StreamJob(ABC):
@@ -19,21 +17,16 @@ class StreamJob(ABC):
 
     The batch's number is published in the same step as its tables. After a stop, Spark replays the
     last batch from the checkpoint, which lies in the store too, and that number tells whether it
-    still has to be applied.
+    still has to be applied. All that a job remembers is in those tables, so executors hold no state
+    and no watermark can drop a row.
     """
 
-    output_mode = "append"
-
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators."""
-        return stream
-
     @abstractmethod
     def update(self, batch: DataFrame) -> Update:
-        """What one batch of the prepared stream does to the stored tables."""
+        """What one batch does to the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,21 +34,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        spark = self.store.spark
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.folder.path("_checkpoint"))
-            .foreachBatch(self._apply_once)
-        )
-        # Results never wait for a watermark, so a batch without data would have nothing to add.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if is_local(spark):
-            # Each state partition writes files in every batch, so more of them than cores only cost time.
-            partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-            settings[_PARTITIONS] = str(partitions)
-        with _settings_for_start(spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.option("checkpointLocation", self.store.folder.path("_checkpoint"))
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._apply_once).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -64,30 +44,10 @@ class StreamJob(ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.store.notes.get("batch_id", -1):
             self.store.publish(*self.update(batch), batch_id=batch_id)
-        else:
-            # Stateful operators save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs output mode ``update``.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
-    before the shuffle, and a row is new as long as it has seen only one batch's timestamp.
-    """
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    return seen.where("is_new").drop("is_new")
 
 
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def first_arrivals(rows: DataFrame, seen: PeriodLog) -> dict[int, Written]:
+    """Write, for appending to the log, each distinct row that is not yet in it. Copies combine before the shuffle."""
+    earlier = possible_matches(seen.read(seen.periods_of(rows)), rows, rows.columns)
+    sightings = stack([rows, earlier.selectExpr("*", "true AS is_known")]).groupBy(*rows.columns)
+    return seen.write(sightings.agg(*named(known="count(is_known)")).where("known = 0").drop("known"))

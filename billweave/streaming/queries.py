@@ -1,7 +1,7 @@
 """Entry points that stream a stored table through a job in several batches and return its final result.
 
-Given the ``target`` of a stopped run, a job resumes there. To follow a live source instead, create
-the job yourself and ``start`` it.
+Given the ``target`` of an earlier or stopped run, a job resumes there and takes only the rows that it
+has not had. To follow a live source instead, create the job yourself and ``start`` it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from billweave.config import DEFAULT_CONFIG, BillingConfig
 from billweave.plans.ledger import Ledger
 from billweave.sources.store import Store
 from billweave.sources.tables import read_table
-from billweave.streaming.backfill import backfill, backfill_in_order
+from billweave.streaming.backfill import backfill
 from billweave.streaming.billing import ChurnByPlan, InvoiceClassification, MrrByPlan
 from billweave.streaming.change_feed import DunningSessions, FailureWindows, InvoiceUpsert, PaymentDelays
 from billweave.streaming.job import StreamJob
@@ -21,7 +21,8 @@ def stream_invoice_classification(
 ) -> DataFrame:
     """Stage or quarantine invoices as they arrive; return what was stored, by disposition and month."""
     store = Store.for_job(spark, "invoice_classification", target)
-    return backfill(InvoiceClassification(store, Ledger.open(spark, data_dir, config)), data_dir, "raw_invoices")
+    job = InvoiceClassification(store, Ledger.open(spark, data_dir, config))
+    return backfill(job, read_table(spark, data_dir, "raw_invoices"))
 
 
 def stream_mrr_by_plan(
@@ -29,19 +30,22 @@ def stream_mrr_by_plan(
 ) -> DataFrame:
     """Keep billed revenue by month and plan current while invoices arrive, late ones included."""
     store = Store.for_job(spark, "mrr_by_plan", target)
-    return backfill(MrrByPlan(store, Ledger.open(spark, data_dir, config)), data_dir, "raw_invoices")
+    job = MrrByPlan(store, Ledger.open(spark, data_dir, config))
+    return backfill(job, read_table(spark, data_dir, "raw_invoices"))
 
 
 def stream_churn_monthly(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:
     """Keep churn by month and plan current while subscriptions arrive, counting redelivered rows once."""
-    return backfill(ChurnByPlan(Store.for_job(spark, "churn_by_plan", target), config), data_dir, "raw_subscriptions")
+    job = ChurnByPlan(Store.for_job(spark, "churn_by_plan", target), config)
+    return backfill(job, read_table(spark, data_dir, "raw_subscriptions"))
 
 
 def stream_invoice_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the latest state of every changed invoice from the out-of-order change feed."""
-    return backfill(InvoiceUpsert(Store.for_job(spark, "invoice_upsert", target)), data_dir, "invoice_changes")
+    job = InvoiceUpsert(Store.for_job(spark, "invoice_upsert", target))
+    return backfill(job, read_table(spark, data_dir, "invoice_changes"))
 
 
 def stream_payment_delays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -60,4 +64,4 @@ def stream_dunning_sessions(spark: SparkSession, data_dir: str, target: str | No
 
 
 def _follow_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return backfill_in_order(job, read_table(job.store.spark, data_dir, "invoice_changes"), "received_at")
+    return backfill(job, read_table(job.store.spark, data_dir, "invoice_changes"), "received_at")

@@ -1,5 +1,6 @@
 """Streaming results must not depend on batch boundaries, redeliveries or restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from billweave import plain_sql
 from billweave.schemas import SCHEMAS
+from billweave.sources.store import Store
 from billweave.streaming import queries
+from billweave.streaming.backfill import BATCH_BYTES_SETTING
 from billweave.streaming.billing import ChurnByPlan
 from billweave.streaming.change_feed import DunningSessions, PaymentDelays
 from billweave.streaming.job import StreamJob
 from tests.compare import assert_matches_sql
-from tests.rows import arrow_table, change, invoice, subscription, texts, write_tables
+from tests.rows import arrow_table, change, invoice, read_rows, subscription, texts, write_tables
 from tests.stops import stopped_at_publication
 
 
@@ -32,24 +35,50 @@ def follow(job: StreamJob, folder: Path, table: str, *batches: list[dict]) -> No
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "table", "files"),
     [
-        "stream_invoice_classification",
-        "stream_churn_monthly",
-        "stream_payment_delays",
-        *(
-            pytest.param(f"stream_{job}", marks=pytest.mark.exhaustive)
-            for job in ("mrr_by_plan", "invoice_upsert", "failure_windows", "dunning_sessions")
-        ),
+        ("stream_invoice_classification", "raw_invoices", 1),
+        ("stream_mrr_by_plan", "raw_invoices", 5),
+        ("stream_churn_monthly", "raw_subscriptions", 1),
+        ("stream_invoice_upsert", "invoice_changes", 2),
+        ("stream_payment_delays", "invoice_changes", 5),
+        ("stream_failure_windows", "invoice_changes", 1),
+        ("stream_dunning_sessions", "invoice_changes", 5),
     ],
 )
-def test_stops_on_either_side_of_a_publication_lose_and_double_nothing(spark, awkward_dir, tmp_path, name):
-    query = getattr(queries, name)
-    with stopped_at_publication(1, just_after=True):
-        query(spark, awkward_dir, target=str(tmp_path))
+def test_stops_and_rows_added_between_runs_lose_and_double_nothing(spark, awkward_dir, tmp_path, name, table, files):
+    """A table of one file is rewritten with more rows; the others gain a file. The new rows are of any age."""
+    source, rows = tmp_path / "source", read_rows(awkward_dir, table)
+    write_tables(source, raw_subscriptions=read_rows(awkward_dir, "raw_subscriptions"))
+    location, run = source / f"{table}.parquet", partial(getattr(queries, name), spark, str(source), target=str(tmp_path / "job"))
+    early, late = rows[::2], rows[1::2]
+    if files == 1:
+        pq.write_table(arrow_table(table, early), location)
+    else:
+        location.mkdir()
+        for number in range(files):
+            pq.write_table(arrow_table(table, early[number::files]), location / f"{number}.parquet")
+    with stopped_at_publication(2, just_after=True):
+        run()
     with stopped_at_publication(1):
-        query(spark, awkward_dir, target=str(tmp_path))
-    assert_matches_sql(query(spark, awkward_dir, target=str(tmp_path)), plain_sql.statement(name), awkward_dir)
+        run()
+    pq.write_table(arrow_table(table, rows if files == 1 else late), location if files == 1 else location / "late.parquet")
+    assert_matches_sql(run(), plain_sql.statement(name), awkward_dir)
+    assert_matches_sql(run(), plain_sql.statement(name), awkward_dir)
+
+
+def test_batches_are_bounded_by_bytes_and_read_a_bounded_number_of_folders(spark, tmp_path, configure, monkeypatch):
+    configure({BATCH_BYTES_SETTING: "1"})
+    monkeypatch.setattr("billweave.sources.store.MAX_FOLDERS", 3)
+    scan, opened = Store.scan, []
+    monkeypatch.setattr(Store, "scan", lambda store, written: opened.append(len(written.folders)) or scan(store, written))
+    invoices = [invoice(f"I{number}") for number in range(10)]
+    source = write_tables(tmp_path / "in", raw_subscriptions=[subscription()], raw_invoices=invoices)
+    result = queries.stream_mrr_by_plan(spark, source, target=str(tmp_path / "job"))
+    assert texts(result) == [("2026-05-01", "starter", "290.00", 10, 1)]
+    assert Store(spark, str(tmp_path / "job")).notes["batch_id"] == 9
+    # The most is read when the batch's own folder goes over the limit and is merged with the others.
+    assert max(opened) == 3 + 1
 
 
 def test_changes_from_before_1970_count_like_any_other(spark, tmp_path):
