@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from decimal import Decimal, InvalidOperation
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,11 @@ from billweave.sources.store import Store
 from billweave.sources.tables import read_raw_tables
 from billweave.warehouse.bootstrap import bootstrap
 from billweave.warehouse.builds import Warehouse
+from billweave.warehouse.lease import LEASE
+from billweave.warehouse.names import DEFAULT_PREFIX, prefixed_schemas
 from billweave.warehouse.raw_layer import sync_raw_layer
-from billweave.warehouse.refresh import RUN_TIMEOUT, SUCCEEDED, refresh
+from billweave.warehouse.refresh import SUCCEEDED, refresh
+from billweave.warehouse.retention import keep_newest_copies
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,14 +46,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _bootstrap(arguments: Namespace) -> bool:
     """Load CSV exports, build, check, publish, and write the report's data."""
-    summary = bootstrap(arguments.csv, _warehouse(arguments).store, _config(arguments)).first().asDict()
+    warehouse = _warehouse(arguments)
+    summary = bootstrap(arguments.csv, warehouse.store, _config(arguments), warehouse.schemas).first().asDict()
     _print_fields(summary)
     return summary["published"]
 
 
 def _sync(arguments: Namespace) -> bool:
     """Replace the raw layer with a full copy of the source."""
-    _print_fields(sync_raw_layer(_sources(arguments), _warehouse(arguments).store))
+    warehouse = _warehouse(arguments)
+    _print_fields(sync_raw_layer(_sources(arguments), warehouse.store, warehouse.schemas))
     return True
 
 
@@ -69,7 +75,8 @@ def _check(arguments: Namespace) -> bool:
 
 def _refresh(arguments: Namespace) -> bool:
     """Sync and build in one logged run; this is the command to schedule."""
-    outcome = refresh(_warehouse(arguments), _sources(arguments), _config(arguments), arguments.timeout)
+    retain = None if arguments.keep is None else partial(keep_newest_copies, keep=arguments.keep)
+    outcome = refresh(_warehouse(arguments), _sources(arguments), _config(arguments), arguments.lease, retain)
     _print_fields({"outcome": outcome})
     return outcome == SUCCEEDED
 
@@ -86,6 +93,13 @@ def _report(arguments: Namespace) -> bool:
     return True
 
 
+def _unused(arguments: Namespace) -> bool:
+    """List the warehouse's folders that nothing uses any more, which are safe to remove."""
+    for path in _warehouse(arguments).store.unused_folders():
+        print(path)
+    return True
+
+
 def _jobs(_: Namespace) -> bool:
     """List the ready-made jobs and what each does."""
     _print_fields({name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()})
@@ -117,6 +131,7 @@ def _run(arguments: Namespace) -> bool:
 def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="folder of the warehouse")
+    warehouse.add_argument("--schema-prefix", default=DEFAULT_PREFIX, help="what the catalog schemas' names begin with")
 
     settings = ArgumentParser(add_help=False)
     settings.add_argument("--cutoff", type=date.fromisoformat, help="last day that counts")
@@ -142,10 +157,11 @@ def _parser() -> ArgumentParser:
     add("sync", _sync, warehouse, source)
     add("build", _build, warehouse, settings)
     add("check", _check, warehouse, settings)
-    add("refresh", _refresh, warehouse, source, settings).add_argument(
-        "--timeout", type=_minutes, default=RUN_TIMEOUT, help="minutes after which an unfinished run counts as crashed"
-    )
+    recurring = add("refresh", _refresh, warehouse, source, settings)
+    recurring.add_argument("--lease", type=_seconds, default=LEASE, help="seconds of silence that mark a run as dead")
+    recurring.add_argument("--keep", type=int, help="how many raw, published and rejected copies stay in use")
     add("report", _report, warehouse)
+    add("unused", _unused, warehouse)
     add("jobs", _jobs)
     run = add("run", _run, settings)
     run.add_argument("job", help="name of the job")
@@ -163,8 +179,8 @@ def _rate(text: str) -> tuple[str, Decimal]:
         raise ArgumentTypeError(f"{text!r} is not of the form NOK=0.085") from None
 
 
-def _minutes(text: str) -> timedelta:
-    return timedelta(minutes=float(text))
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _session() -> SparkSession:

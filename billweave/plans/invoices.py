@@ -48,6 +48,14 @@ STAGED_INVOICE_COLUMNS = (
 IS_SOUND = "defect IS NULL"
 _MATCHES = "coalesce(usable_rows + rejected_rows, 1)"
 
+MATCH_NUMBERS = f"explode(sequence(1L, {_MATCHES})) AS match_no"
+CLASSIFIED_COLUMNS = (
+    *INVOICE_COLUMNS,
+    "fx_rate_to_eur",
+    f"coalesce(defect, {first_unmet(MATCH_REQUIREMENTS)}) AS reject_reason",
+    "amount_eur",
+)
+
 
 def type_invoices(raw: DataFrame, eur_rates: Mapping[str, Decimal], *, strict: bool = True) -> DataFrame:
     """Each exported row cleaned, typed and converted, with its ``invoice_month`` and own ``defect``.
@@ -73,13 +81,7 @@ def match_subscriptions(typed: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 def classify_invoices(matched: DataFrame) -> DataFrame:
     """Each invoice with its ``reject_reason``, once per row of its subscription or once without one."""
-    per_match = matched.selectExpr("*", f"explode(sequence(1L, {_MATCHES})) AS match_no")
-    return per_match.selectExpr(
-        *INVOICE_COLUMNS,
-        "fx_rate_to_eur",
-        f"coalesce(defect, {first_unmet(MATCH_REQUIREMENTS)}) AS reject_reason",
-        "amount_eur",
-    )
+    return matched.selectExpr("*", MATCH_NUMBERS).selectExpr(*CLASSIFIED_COLUMNS)
 
 
 def stage_invoices(classified: DataFrame) -> DataFrame:

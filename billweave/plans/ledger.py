@@ -1,6 +1,6 @@
 """How the relations of the billing model derive from one another."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial
@@ -68,6 +68,10 @@ class Ledger:
         """The ledger of the same exports at another cutoff."""
         return Ledger(self._read_raw, replace(self.config, cutoff=cutoff))
 
+    def under(self, config: BillingConfig, outdated: Collection[str]) -> "Ledger":
+        """The ledger of the same exports with other settings. It keeps the stored relations but the ``outdated``."""
+        return Ledger(self._read_raw, config, {name: self[name] for name in self._stored if name not in outdated})
+
     def using(self, stored: Mapping[str, DataFrame]) -> "Ledger":
         """This ledger with more relations already computed."""
         return Ledger(self._read_raw, self.config, {**self._stored, **stored})

@@ -32,6 +32,8 @@ STAGED_SUBSCRIPTION_COLUMNS = (
     "subscription_state",
 )
 
+TRUSTED_END = "if(start_date <= end_date_raw, end_date_raw, NULL)"
+
 
 def classify_subscriptions(raw: DataFrame) -> DataFrame:
     """Each distinct exported row, cleaned and typed, with its ``reject_reason`` if it is unusable.
@@ -63,17 +65,19 @@ def stage_subscription_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def trust_end_date(subscriptions: DataFrame) -> DataFrame:
     """Add ``end_date``: the exported end, unless that lies before the start."""
-    return subscriptions.withColumns(assigned(end_date="if(start_date <= end_date_raw, end_date_raw, NULL)"))
+    return subscriptions.withColumns(assigned(end_date=TRUSTED_END))
 
 
 def subscription_state(subscriptions: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``subscription_state``: the status, unless its start or its cancellation is still to come."""
+    """Add ``subscription_state``, the state at the cutoff."""
+    return subscriptions.withColumns(assigned(subscription_state=state_at(cutoff)))
+
+
+def state_at(cutoff: date) -> str:
+    """Expression for a subscription's state: its status, unless its start or its cancellation is still to come."""
     day = literal(cutoff)
     if_cancelled = f"if(start_date <= {day} AND {day} < end_date, 'pending_cancellation', status)"
-    otherwise = f"if({day} < start_date, 'pending', status)"
-    return subscriptions.withColumns(
-        assigned(subscription_state=f"if(status = 'cancelled', {if_cancelled}, {otherwise})")
-    )
+    return f"if(status = 'cancelled', {if_cancelled}, if({day} < start_date, 'pending', status))"
 
 
 def churn_date(cutoff: date) -> str:

@@ -1,6 +1,6 @@
 """The checks that run with every build. Warnings describe the export; errors block publication."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ from billweave.quality.checks import (
     unique_combination,
     valid_email,
 )
-from billweave.schemas import AMOUNT, PRICE
+from billweave.schemas import AMOUNT, PRICE, RAW_COLUMNS
 
 WARN = "warn"
 ERROR = "error"
@@ -128,14 +128,25 @@ def staging_suite(config: BillingConfig) -> Suite:
 
 @dataclass(frozen=True)
 class BusinessRule:
-    """A rule that spans columns or relations, and can run once ``layer`` is built."""
+    """A rule that spans columns or relations. It ``reads`` those named, and can run once ``layer`` is built."""
 
     name: str
     severity: str
     layer: str
     violations: Callable[[Ledger], DataFrame]
+    reads: tuple[str, ...] = tuple(RAW_COLUMNS)
 
 
+def _invariant(name: str, layer: str, violations: Callable[[Ledger], DataFrame], reads: str) -> BusinessRule:
+    return BusinessRule(name, ERROR, layer, violations, tuple(reads.split()))
+
+
+def _balance(name: str, reconcile: Callable[[Ledger], DataFrame], reads: str) -> BusinessRule:
+    return _invariant(name, "mart", lambda ledger: reconcile(ledger).where("NOT balanced"), reads)
+
+
+_MRR = "fct_mrr_monthly_by_plan"
+
 BUSINESS_RULES = (
     BusinessRule("created_after_first_subscription", WARN, "source", audits.created_after_first_subscription),
     BusinessRule("created_after_cutoff", WARN, "source", audits.created_after_cutoff),
@@ -143,21 +154,28 @@ BUSINESS_RULES = (
     BusinessRule("end_before_start", WARN, "source", audits.end_before_start),
     BusinessRule("raw_invoice_after_end", WARN, "source", audits.raw_invoices_after_end),
     BusinessRule("empty_sources", ERROR, "source", audits.empty_sources),
-    BusinessRule("invoice_disposition", ERROR, "staging", reconciliation.invoice_disposition),
-    BusinessRule("subscription_disposition", ERROR, "staging", reconciliation.subscription_disposition),
-    BusinessRule("invoice_after_trusted_end", ERROR, "staging", audits.invoices_after_trusted_end),
-    BusinessRule("reconcile_paid_revenue", ERROR, "mart", lambda ledger: _off(reconciliation.paid_revenue(ledger))),
-    BusinessRule("reconcile_ltv_to_mrr", ERROR, "mart", lambda ledger: _off(reconciliation.ltv_to_mrr(ledger))),
-    BusinessRule("reconcile_churn", ERROR, "mart", lambda ledger: _off(reconciliation.churn(ledger))),
-    BusinessRule("ltv_coverage", ERROR, "mart", reconciliation.ltv_coverage),
-    BusinessRule("spine_coverage", ERROR, "mart", reconciliation.spine_coverage),
+    _invariant("invoice_disposition", "staging", reconciliation.invoice_disposition, "stg_invoices rej_invoices"),
+    _invariant(
+        "subscription_disposition",
+        "staging",
+        reconciliation.subscription_disposition,
+        "stg_subscriptions rej_subscriptions",
+    ),
+    _invariant(
+        "invoice_after_trusted_end", "staging", audits.invoices_after_trusted_end, "stg_invoices stg_subscriptions"
+    ),
+    _balance("reconcile_paid_revenue", reconciliation.paid_revenue, f"base_invoices {_MRR}"),
+    _balance("reconcile_ltv_to_mrr", reconciliation.ltv_to_mrr, f"stg_customers dim_customer_ltv {_MRR}"),
+    _balance("reconcile_churn", reconciliation.churn, "fct_churn_monthly"),
+    _invariant("ltv_coverage", "mart", reconciliation.ltv_coverage, "stg_customers dim_customer_ltv"),
+    _invariant("spine_coverage", "mart", reconciliation.spine_coverage, f"int_month_spine fct_churn_monthly {_MRR}"),
 )
 
 
-def run_column_checks(ledger: Ledger, layer: str) -> DataFrame:
-    """The failures of each column check of a layer, with ``status`` pass or else the layer's severity."""
-    suite = {"source": SOURCE_SUITE, "staging": staging_suite(ledger.config), "mart": MART_SUITE}[layer]
-    return count_failures(ledger, suite).withColumns(assigned(status=_status(literal(COLUMN_SEVERITY[layer]))))
+def run_column_checks(ledger: Ledger, layer: str, suite: Suite | None = None) -> DataFrame:
+    """The failures of a layer's column checks, all by default, with ``status`` pass or else the layer's severity."""
+    counted = count_failures(ledger, suite or _layer_suite(ledger.config, layer))
+    return counted.withColumns(assigned(status=_status(literal(COLUMN_SEVERITY[layer]))))
 
 
 def run_business_rules(ledger: Ledger, rules: Sequence[BusinessRule] = BUSINESS_RULES) -> DataFrame:
@@ -174,9 +192,23 @@ def run_business_rules(ledger: Ledger, rules: Sequence[BusinessRule] = BUSINESS_
     return add_up(["check_name", "severity"], every_rule, found).withColumns(assigned(status=_status("severity")))
 
 
-def layer_report(ledger: Ledger, layer: str) -> DataFrame:
-    """One row for each column check and business rule of a layer. Each runs whatever the others find."""
-    columns = run_column_checks(ledger, layer).selectExpr(
+def layer_report(ledger: Ledger, layer: str, reading: Collection[str] | None = None) -> DataFrame | None:
+    """One row for each column check and business rule of a layer. Each runs whatever the others find.
+
+    With ``reading``, only those run that read one of these relations; None if the layer has no such relation.
+    """
+
+    def is_wanted(*relations: str) -> bool:
+        return reading is None or any(relation in reading for relation in relations)
+
+    suite = {
+        name: wanted
+        for name, checks in _layer_suite(ledger.config, layer).items()
+        if (wanted := [check for check in checks if is_wanted(name, getattr(check, "parent", name))])
+    }
+    if not suite:
+        return None
+    columns = run_column_checks(ledger, layer, suite).selectExpr(
         f"'{layer}_checks' AS suite",
         "concat_ws('.', relation_name, column_name, rule_name) AS check_name",
         f"{literal(COLUMN_SEVERITY[layer])} AS severity",
@@ -184,8 +216,10 @@ def layer_report(ledger: Ledger, layer: str) -> DataFrame:
         "failures",
         "status",
     )
-    rules = run_business_rules(ledger, [rule for rule in BUSINESS_RULES if rule.layer == layer])
-    return stack([columns, rules.selectExpr("'business_rule_checks' AS suite", "*")])
+    rules = [rule for rule in BUSINESS_RULES if rule.layer == layer and is_wanted(*rule.reads)]
+    if not rules:
+        return columns
+    return stack([columns, run_business_rules(ledger, rules).selectExpr("'business_rule_checks' AS suite", "*")])
 
 
 def quality_totals(report: DataFrame) -> DataFrame:
@@ -206,8 +240,8 @@ def quality_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def _off(reconciled: DataFrame) -> DataFrame:
-    return reconciled.where("NOT balanced")
+def _layer_suite(config: BillingConfig, layer: str) -> Suite:
+    return {"source": SOURCE_SUITE, "staging": staging_suite(config), "mart": MART_SUITE}[layer]
 
 
 def _status(severity: str) -> str:

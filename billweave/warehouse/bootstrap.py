@@ -14,6 +14,7 @@ from billweave.reports.overview import headline_figures
 from billweave.sources.csv_exports import read_exports
 from billweave.sources.store import Store
 from billweave.warehouse.builds import Warehouse
+from billweave.warehouse.names import DEFAULT_SCHEMAS, Schemas
 from billweave.warehouse.raw_layer import sync_raw_layer
 
 logger = logging.getLogger(__name__)
@@ -33,14 +34,16 @@ SUMMARY_FIGURES = (
 )
 
 
-def bootstrap(export_folder: str, store: Store, config: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+def bootstrap(
+    export_folder: str, store: Store, config: BillingConfig = DEFAULT_CONFIG, schemas: Schemas = DEFAULT_SCHEMAS
+) -> DataFrame:
     """Load, build, check, publish and export the report's data; return one summary row.
 
     If an error-level check fails, nothing is published or exported and the figures are null.
     """
-    row_counts = sync_raw_layer(read_exports(store.spark, export_folder), store)
+    row_counts = sync_raw_layer(read_exports(store.spark, export_folder), store, schemas)
     logger.info("Loaded %s", row_counts)
-    warehouse = Warehouse(store)
+    warehouse = Warehouse(store, schemas)
     build = warehouse.build(Ledger(store.read, config))
     figures = headline_figures(build.ledger).selectExpr(*SUMMARY_FIGURES)
     if build.passed:

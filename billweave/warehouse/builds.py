@@ -10,8 +10,11 @@ from billweave.config import BillingConfig
 from billweave.functions.expressions import literal, record
 from billweave.plans.ledger import LAYERS, MARTS, QUARANTINE, STAGING, Ledger
 from billweave.quality.suites import ERROR, layer_report
+from billweave.schemas import RAW_COLUMNS
 from billweave.session import concurrently
 from billweave.sources.store import Store, Tables, Written
+from billweave.warehouse import names
+from billweave.warehouse.raw_layer import expose_raw_layer
 
 CHECK_RESULTS = "check_results"
 
@@ -24,6 +27,9 @@ BUILD_STEPS = (
     ([], ["mart"]),
 )
 
+_STORED_STAGING = ("base_subscriptions", "matched_invoices", "stg_customers", "int_month_spine")
+
+_STAGED = "staged"
 _LATEST = "latest"
 _PUBLISHED = "published"
 
@@ -68,11 +74,13 @@ class Build:
 class Warehouse:
     """Two builds in one store: the latest, for inspection, and the last sound one, for readers.
 
-    The raw tables of both builds' ledgers are those of the store's most recent sync.
+    The raw tables of both builds' ledgers are those of the store's most recent sync. ``schemas`` names,
+    for raw, staging, quarantine and marts, the catalog schema that holds the layer's lasting names.
     """
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, schemas: names.Schemas = names.DEFAULT_SCHEMAS) -> None:
         self.store = store
+        self.schemas = schemas
 
     def build(self, ledger: Ledger, *, publish: bool = True) -> Build:
         """Build and check a ledger, publish it if asked to and no error-level check fails, and expose it."""
@@ -94,12 +102,23 @@ class Warehouse:
         results = self.store.scan(tables[CHECK_RESULTS])
         return Build(ledger, tables, results, results.where(f"status = {literal(ERROR)}").count())
 
-    def record(self, build: Build, *, publish: bool = True, along_with: Tables | None = None) -> None:
+    def record(self, build: Build, *, publish: bool = True, along_with: Tables | None = None, **notes) -> None:
         """In one step, make the build the latest and, if it passed and ``publish``, the published one."""
-        roles = [_LATEST, _PUBLISHED] if publish and build.passed else [_LATEST]
+        roles = [_STAGED, _LATEST, _PUBLISHED] if publish and build.passed else [_STAGED, _LATEST]
         tables = {f"{role}.{name}": written for role in roles for name, written in build.tables.items()}
         settings = build.ledger.config.to_json()
-        self.store.publish({**tables, **(along_with or {})}, **{role: settings for role in roles})
+        self.store.publish({**tables, **(along_with or {})}, **dict.fromkeys(roles, settings), **notes)
+
+    def record_without_marts(self, ledger: Ledger | None, *, along_with: Tables, **notes) -> None:
+        """Let staging follow a sync that cannot give sound marts. None stands for one with malformed values."""
+        tables = {}
+        for relations, _ in BUILD_STEPS if ledger else ():
+            written = self._run_step(ledger, [name for name in relations if name in _STORED_STAGING], [])
+            ledger = ledger.using({name: self.store.scan(rows) for name, rows in written.items()})
+            tables |= {f"{_STAGED}.{name}": rows for name, rows in written.items()}
+        outdated = [name for name in self.store.tables if name.startswith(f"{_STAGED}.")]
+        notes[_STAGED] = ledger and ledger.config.to_json()
+        self.store.publish({**tables, **along_with}, dropping=outdated, **notes)
 
     def latest(self) -> Ledger | None:
         """The most recent build, whatever its checks found."""
@@ -113,16 +132,31 @@ class Warehouse:
         """One row per check of the most recent build."""
         return self.store.read(f"{_LATEST}.{CHECK_RESULTS}")
 
+    def latest_marts(self) -> list[Written]:
+        """Where the marts of the most recent build lie."""
+        return [self.store.tables[f"{_LATEST}.{name}"] for name in MARTS]
+
     def report_store(self) -> Store:
-        """Where the report's data goes. It is a store of its own, so writing there disturbs no build."""
-        return Store(self.store.spark, self.store.folder.path("report"))
+        """Where the data of the published marts' report goes."""
+        return self.side_store("report")
+
+    def side_store(self, name: str) -> Store:
+        """A store of its own within the warehouse's folder, so that writing there disturbs no build."""
+        return Store(self.store.spark, self.store.folder.path(name))
+
+    def readable_relations(self) -> list[str]:
+        """The relations whose lasting names have rows to show."""
+        raw = [name for name in RAW_COLUMNS if name in self.store]
+        staged = (*STAGING, *QUARANTINE) if self.store.notes.get(_STAGED) else ()
+        return [*raw, *staged, *(MARTS if _PUBLISHED in self.store.notes else ())]
 
     def expose(self) -> None:
-        """Make the relations readable by name in this session.
+        """Bring the lasting names up to date, and make the relations readable by bare name in this session.
 
-        The marts are the published ones. Staging, quarantine and ``check_results`` are those of the
-        latest build, whose own marts, sound or not, are ``candidate_<mart>``.
+        The marts are the published ones. This session's staging, quarantine and ``check_results`` are those
+        of the latest build, whose own marts, sound or not, are ``candidate_<mart>``.
         """
+        self._update_lasting_names()
         latest, published = self.latest(), self.published()
         views = {}
         if latest:
@@ -134,6 +168,25 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _update_lasting_names(self) -> None:
+        store = self.store
+
+        def stored(role: str, relations: tuple[str, ...]) -> dict[str, str]:
+            return {name: names.stored_rows(store, store.tables[f"{role}.{name}"]) for name in relations}
+
+        if all(name in store for name in RAW_COLUMNS):
+            expose_raw_layer(store, self.schemas)
+        if settings := store.notes.get(_STAGED):
+            cutoff = BillingConfig.from_json(settings).cutoff
+            statements = names.staging_statements(stored(_STAGED, _STORED_STAGING), cutoff)
+            names.create_views(store, self.schemas, statements, cutoff)
+        elif _STAGED in store.notes:
+            layouts, reason = Ledger(lambda name: store.read(name).limit(0)), "The raw layer holds a malformed value"
+            statements = {name: names.failing_statement(layouts[name], reason) for name in (*STAGING, *QUARANTINE)}
+            names.create_views(store, self.schemas, statements)
+        if settings := store.notes.get(_PUBLISHED):
+            names.create_views(store, self.schemas, stored(_PUBLISHED, MARTS), BillingConfig.from_json(settings).cutoff)
+
     def _run_step(self, ledger: Ledger, relations: list[str], layers: list[str]) -> dict[str, Written]:
         def write(name: str, table: str) -> Written:
             return self.store.write(table, layer_report(ledger, name) if table == CHECK_RESULTS else ledger[name])

@@ -4,6 +4,8 @@
 """
 
 from datetime import timedelta
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +17,16 @@ from billweave.reports.extract import read_extract, write_extract
 from billweave.sources.store import Store
 from billweave.sources.tables import read_raw_tables, read_snapshots
 from billweave.warehouse.builds import Warehouse
+from billweave.warehouse.lease import LEASE
+from billweave.warehouse.names import DEFAULT_SCHEMAS, Schemas
+from billweave.warehouse.preview import preview_change
 from billweave.warehouse.raw_layer import describe_copy, read_raw_layer, sync_raw_layer
-from billweave.warehouse.refresh import RUN_TIMEOUT, catch_up, run_log
+from billweave.warehouse.readings import readings, take_readings
+from billweave.warehouse.refresh import catch_up, run_log
+from billweave.warehouse.retention import copy_log, keep_newest_copies
+
+# The change that is previewed by default: a dearer krona, and Norwegian invoices accepted.
+PROPOSED_CONFIG = BillingConfig(eur_rates={"EUR": Decimal("1"), "SEK": Decimal("0.09"), "NOK": Decimal("0.085")})
 
 
 def sync_raw_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None, syncs: int = 2) -> DataFrame:
@@ -59,26 +69,64 @@ def scheduled_refresh(
     data_dir: str,
     config: BillingConfig = DEFAULT_CONFIG,
     target: str | None = None,
-    timeout: timedelta = RUN_TIMEOUT,
+    lease: timedelta = LEASE,
 ) -> DataFrame:
     """Sync and rebuild for every snapshot of the source not yet handled, and return the log of runs.
 
-    A run that was killed outright holds the target for ``timeout``; pass zero to take over at once.
+    After a run that was killed outright, the next waits for one ``lease`` and then takes over.
     """
     warehouse = Warehouse(Store.for_job(spark, "warehouse", target))
-    catch_up(warehouse, read_snapshots(spark, data_dir), config, timeout)
-    warehouse.expose()
+    catch_up(warehouse, read_snapshots(spark, data_dir), config, lease)
     return run_log(warehouse)
 
 
+def publish_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    config: BillingConfig = DEFAULT_CONFIG,
+    target: str | None = None,
+    schemas: Schemas = DEFAULT_SCHEMAS,
+) -> DataFrame:
+    """Refresh for every snapshot, and return what another session read under each lasting name after each run."""
+    warehouse = Warehouse(Store.for_job(spark, "warehouse", target), schemas)
+    catch_up(warehouse, read_snapshots(spark, data_dir), config, afterwards=take_readings)
+    return readings(warehouse)
+
+
+def free_replaced_copies(
+    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None, keep: int = 1
+) -> DataFrame:
+    """Refresh for every snapshot while keeping only the newest copies, and list each copy and when it was freed."""
+    warehouse = Warehouse(Store.for_job(spark, "warehouse", target))
+    catch_up(warehouse, read_snapshots(spark, data_dir), config, afterwards=partial(keep_newest_copies, keep=keep))
+    return copy_log(warehouse)
+
+
+def preview_change_impact(
+    spark: SparkSession, data_dir: str, config: BillingConfig = PROPOSED_CONFIG, target: str | None = None
+) -> DataFrame:
+    """How each relation of the latest build would differ under ``config``; nothing is published.
+
+    A warehouse without a build first gets an unpublished one with the default settings.
+    """
+    warehouse = Warehouse(Store.for_job(spark, "warehouse", target))
+    if warehouse.latest() is None:
+        warehouse.record(warehouse.prepare(Ledger.open(spark, data_dir)), publish=False)
+    unsynced = {name: rows for name, rows in read_raw_tables(spark, data_dir).items() if name not in warehouse.store}
+    return preview_change(warehouse.latest().using(unsynced), config, warehouse.side_store("preview"))
+
+
 def report_extract(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULT_CONFIG, target: str | None = None
 ) -> DataFrame:
-    """Write the report's data as JSON, replacing the earlier extract, and read it back.
+    """Write the report's data as JSON from the published build, replacing the earlier extract, and read it back.
 
-    It is taken from the marts and quarantine of these exports, which are stored first but not checked.
+    Until a build is published, the marts of these exports are stored and reported unchecked, in a place apart.
     """
-    reports = Warehouse(Store.for_job(spark, "warehouse", target)).report_store()
-    ledger = Ledger.open(spark, data_dir, config).summed_once()
-    write_extract(ledger.computing_once("dim_customer_ltv", "fct_churn_monthly", "rej_invoices"), reports)
+    warehouse = Warehouse(Store.for_job(spark, "warehouse", target))
+    ledger, reports = warehouse.published(), warehouse.report_store()
+    if ledger is None:
+        summed, reports = Ledger.open(spark, data_dir, config).summed_once(), warehouse.side_store("unchecked_report")
+        ledger = summed.computing_once("dim_customer_ltv", "fct_churn_monthly", "rej_invoices")
+    write_extract(ledger, reports)
     return read_extract(reports)

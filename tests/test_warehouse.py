@@ -1,20 +1,29 @@
 """Syncing, building, publishing and refreshing."""
 
-from datetime import date, datetime, timedelta, timezone
+import time
+from collections import Counter
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from billweave import plain_sql
-from billweave.config import DEFAULT_CONFIG
+from billweave.config import DEFAULT_CONFIG, BillingConfig
 from billweave.errors import ConcurrentRunError
+from billweave.plans.ledger import LAYERS, Ledger
 from billweave.schemas import SNAPSHOT_TABLES
 from billweave.sources.store import Store
+from billweave.sources.tables import read_snapshots
 from billweave.warehouse import queries
 from billweave.warehouse.builds import Warehouse
+from billweave.warehouse.lease import as_only_run
+from billweave.warehouse.names import prefixed_schemas
 from billweave.warehouse.raw_layer import sync_raw_layer
-from billweave.warehouse.refresh import refresh
-from tests.compare import run_sql
+from billweave.warehouse.readings import take_readings
+from billweave.warehouse.refresh import catch_up, refresh
+from billweave.warehouse.retention import keep_newest_copies
+from tests.compare import assert_same_table, run_sql
 from tests.rows import customer, exports, invoice, ledger_of, read_rows, subscription, texts, write_tables
 from tests.stops import stopped_at_publication
 
@@ -22,12 +31,15 @@ from tests.stops import stopped_at_publication
 def test_a_sync_replaces_the_raw_layer_under_existing_views(spark, store):
     sync_raw_layer(exports(spark, invoices=[invoice("old")]), store)
     spark.sql("CREATE OR REPLACE TEMP VIEW synced AS SELECT invoice_id, _row_id FROM raw_invoices")
+    reader = spark.newSession()
+    reader.sql("CREATE OR REPLACE VIEW lasting AS SELECT invoice_id FROM billweave_raw.raw_invoices")
     source = exports(spark, invoices=[invoice(" new "), invoice(" new ")])
     with stopped_at_publication(1):
         sync_raw_layer(source, store)
     assert texts(spark.table("synced"), "invoice_id") == [("old",)]
     assert sync_raw_layer(source, store)["raw_invoices"] == 2
     assert texts(spark.table("synced").distinct(), "invoice_id") == [(" new ",), (" new ",)]
+    assert texts(reader.table("lasting")) == [(" new ",), (" new ",)]
 
 
 def test_readers_keep_the_sound_marts_while_a_failed_build_can_be_inspected(spark, store):
@@ -50,9 +62,18 @@ def test_readers_keep_the_sound_marts_while_a_failed_build_can_be_inspected(spar
         build(invoice(invoice_date="yesterday"))
     published = Warehouse(Store(spark, store.folder.location)).published()
     assert texts(published.dim_customer_ltv, "lifetime_paid_eur") == [("29.00",)]
+    assert revenue("billweave_marts.fct_mrr_monthly_by_plan") == "29.00"
+    extract = queries.report_extract(spark, "exports that are not read", target=store.folder.location)
+    assert texts(extract.where("section = 'country'"), "entry") == [('{"c":"DE","n":1,"eur":29.00}',)]
 
 
-def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(spark, tmp_path):
+@pytest.fixture
+def snapshots(tmp_path) -> str:
+    """Five states of a source: empty, sound, malformed, failing a check, and sound again."""
+    return write_snapshots(tmp_path / "source", [1, 2, 3, 4, 5])
+
+
+def write_snapshots(folder: Path, months: list[int]) -> str:
     january = invoice(invoice_date="2026-01-05")
     invoices_by_month = {
         1: [],
@@ -62,18 +83,22 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(sp
         5: [january, invoice("I2", invoice_date="2026-03-01")],
     }
     cancelled = subscription(start_date="2026-01-01", end_date="2026-04-30", status="cancelled")
-    copies = [({"snapshot_date": date(2026, month, 28)}, rows) for month, rows in invoices_by_month.items()]
-    source = write_tables(
-        tmp_path / "source",
+    copies = [({"snapshot_date": date(2026, month, 28)}, invoices_by_month[month]) for month in months]
+    return write_tables(
+        folder,
         customer_snapshots=[customer() | day for day, _ in copies],
         subscription_snapshots=[cancelled | day for day, _ in copies],
         invoice_snapshots=[row | day for day, rows in copies for row in rows],
     )
+
+
+def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_kill(spark, snapshots, tmp_path):
     target = str(tmp_path / "warehouse")
-    with stopped_at_publication(11):
-        queries.scheduled_refresh(spark, source, target=target)
+    with stopped_at_publication(7):
+        queries.scheduled_refresh(spark, snapshots, target=target)
+    Store(spark, target).publish(held_by="run-that-was-killed")
     for _ in range(2):
-        assert texts(queries.scheduled_refresh(spark, source, target=target)) == [
+        assert texts(queries.scheduled_refresh(spark, snapshots, target=target)) == [
             ("2026-01-28", 2, "empty_source", None, None, None, None),
             ("2026-02-28", 4, "succeeded", "2026-02-28", "29.00", 0, 1),
             ("2026-03-28", 4, "malformed_value", "2026-02-28", "29.00", 0, 1),
@@ -82,12 +107,89 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_stop(sp
         ]
 
 
-def test_a_refresh_gives_way_to_a_running_one_until_that_times_out(spark, store):
-    store.publish(running_since=(datetime.now(timezone.utc) - timedelta(minutes=10)).isoformat())
-    with pytest.raises(ConcurrentRunError):
-        refresh(Warehouse(store), exports(spark), DEFAULT_CONFIG)
-    assert not store.tables
-    assert refresh(Warehouse(store), exports(spark), DEFAULT_CONFIG, timeout=timedelta(minutes=5)) == "empty_source"
+def test_a_snapshot_that_lands_late_is_run_and_the_newest_stands(spark, tmp_path):
+    for months in ([3], [1, 3]):
+        log = queries.scheduled_refresh(spark, write_snapshots(tmp_path / "in", months), target=str(tmp_path / "warehouse"))
+    assert texts(log, "snapshot_date", "outcome") == [("2026-01-28", "empty_source"), ("2026-03-28", "malformed_value")]
+    assert spark.table("billweave_raw.raw_invoices").count() == 2
+    with pytest.raises(PySparkException, match="malformed value"):
+        spark.table("billweave_staging.stg_invoices").count()
+
+
+def test_a_live_run_is_not_overtaken_however_long_it_takes(spark, store):
+    lease = timedelta(seconds=1)
+    with as_only_run(store, lease):
+        time.sleep(2 * lease.total_seconds())
+        with pytest.raises(ConcurrentRunError):
+            refresh(Warehouse(Store(spark, store.folder.location)), exports(spark), DEFAULT_CONFIG, lease)
+    assert not Store(spark, store.folder.location).tables
+
+
+def test_lasting_names_show_another_session_the_rows_of_the_model(spark, awkward_dir, built_dir):
+    Warehouse(Store(spark, built_dir), prefixed_schemas("awkward_")).expose()
+    reader, ledger = spark.newSession(), Ledger.open(spark, awkward_dir)
+    for layer in ("staging", "quarantine"):
+        for name in LAYERS[layer]:
+            assert_same_table(reader.table(f"awkward_{layer}.{name}").toArrow(), ledger[name].toArrow())
+    assert not reader.catalog.databaseExists("awkward_marts")
+
+
+def test_names_follow_each_run_while_replaced_copies_are_freed(spark, snapshots, store):
+    warehouse = Warehouse(store, prefixed_schemas("followed_"))
+
+    def free_then_read(_: Warehouse) -> None:
+        keep_newest_copies(warehouse, keep=1)
+        take_readings(warehouse)
+
+    with stopped_at_publication(7, just_after=True):
+        catch_up(warehouse, read_snapshots(spark, snapshots), DEFAULT_CONFIG, afterwards=free_then_read)
+    catch_up(warehouse, read_snapshots(spark, snapshots), DEFAULT_CONFIG, afterwards=free_then_read)
+
+    read = queries.publish_catalog(spark, snapshots, target=store.folder.location, schemas=warehouse.schemas)
+    assert texts(read.groupBy("snapshot_date").count(), "count") == [(6,), (12,), (15,), (15,), (15,)]
+    months = read.selectExpr("relation_name", "month(snapshot_date)", "month(data_date)", "total_eur")
+    assert texts(months.where("relation_name = 'int_paid_invoices'").drop("relation_name")) == [
+        (1, 1, "0.00"), (2, 2, "29.00"), (4, 4, "58.00"), (5, 5, "58.00")
+    ]
+    assert texts(months.where("relation_name = 'dim_customer_ltv'").drop("relation_name")) == [
+        (2, 2, "29.00"), (3, 2, "29.00"), (4, 2, "29.00"), (5, 5, "58.00")
+    ]
+    assert texts(queries.free_replaced_copies(spark, snapshots, target=store.folder.location)) == [
+        ("2026-01-28", "raw", 2, "2026-02-28", 0),
+        ("2026-02-28", "published", 5, "2026-05-28", 0),
+        ("2026-02-28", "raw", 4, "2026-03-28", 0),
+        ("2026-03-28", "raw", 4, "2026-04-28", 0),
+        ("2026-04-28", "raw", 4, "2026-05-28", 0),
+        ("2026-04-28", "rejected", 9, None, 9),
+        ("2026-05-28", "published", 11, None, 11),
+        ("2026-05-28", "raw", 4, None, 4),
+    ]
+    assert store.read("check_history").count() == 3 * 101
+    assert [len(store.folder.matching(f"{name}/*")) for name in ("raw_invoices", "matched_invoices")] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("config", "rebuilt"),
+    [(queries.PROPOSED_CONFIG, 8), (BillingConfig(date(2026, 3, 15)), 7), (DEFAULT_CONFIG, 0)],
+    ids=["rates", "cutoff", "unchanged"],
+)
+def test_a_preview_equals_a_full_rebuild_and_leaves_the_warehouse_alone(spark, awkward_dir, built_dir, config, rebuilt):
+    store = Store(spark, built_dir)
+    impact = queries.preview_change_impact(spark, awkward_dir, config, built_dir).collect()
+    baseline, candidate = Warehouse(store).latest(), Ledger.open(spark, awkward_dir, config)
+    for name, _, *counts in impact:
+        before, after = Counter(baseline[name].collect()), Counter(candidate[name].collect())
+        assert counts == [rows.total() for rows in (before, after, after - before, before - after)], name
+    assert (len(impact), sum(row.rebuilt for row in impact)) == (12, rebuilt)
+    assert Store(spark, built_dir).version == store.version
+    assert ("check_results" in Warehouse(store).side_store("preview")) == bool(rebuilt)
+
+
+@pytest.fixture(scope="module")
+def built_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    target = str(tmp_path_factory.mktemp("built"))
+    queries.build_warehouse(spark, awkward_dir, target=target)
+    return target
 
 
 @pytest.mark.exhaustive
