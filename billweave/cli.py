@@ -188,7 +188,7 @@ def _session() -> SparkSession:
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(Store(_session(), arguments.warehouse))
+    return Warehouse(Store(_session(), arguments.warehouse), prefixed_schemas(arguments.schema_prefix))
 
 
 def _config(arguments: Namespace, default: BillingConfig = DEFAULT_CONFIG) -> BillingConfig:
