@@ -18,7 +18,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _ESCAPED = re.compile(r"\\(.)")
 
 
-def render_chats(chats: DataFrame, trained_roles: Collection[str] = ("assistant",), train_end: bool = False) -> DataFrame:
+def render_chats(
+    chats: DataFrame, trained_roles: Collection[str] = ("assistant",), train_end: bool = False
+) -> DataFrame:
     """Add or replace, for ``turns`` of role and text: the text ``formatted`` and its ``loss_spans``.
 
     A span has ``start`` and ``end`` in code points from 0. It covers a trained role's text, and its end

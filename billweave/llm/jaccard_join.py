@@ -172,7 +172,8 @@ class JaccardJoin:
         )
         late = self._verified(self._open_candidates(known), spanning=True)
         roots = connected_components(stack([early.toDF("node", "other"), late.select("node", "other")]))
-        grouped = self._suspects.join(roots, "node", "left").selectExpr("digest", "first", "coalesce(root, node) AS root")
+        rooted = self._suspects.join(roots, "node", "left")
+        grouped = rooted.selectExpr("digest", "first", "coalesce(root, node) AS root")
         keepers = splittable_join(grouped, grouped.groupBy("root").agg(*named(keeper="min(first)")), ["root"])
         sets = self._sets.select("digest", "first").join(keepers.select("digest", "keeper"), "digest", "left")
         return splittable_join(self._profiles, sets, ["digest"], "left").selectExpr(
@@ -217,7 +218,8 @@ class JaccardJoin:
             "int(pmod(xxhash64(node), if(probes, rows, columns))) AS block",
             "explode(sequence(0, if(probes, columns, rows) - 1)) AS opposite",
         )
-        tiled = dealt.select("*", *named(tile="struct(family, if(probes, block, opposite), if(probes, opposite, block))"))
+        tile = "struct(family, if(probes, block, opposite), if(probes, opposite, block))"
+        tiled = dealt.select("*", *named(tile=tile))
         tiles = tiled.repartition("tile").groupBy("tile").agg(*named(sets="collect_list(struct(node, text, probes))"))
         verify = partial(_verify_tiles, self._filter.threshold, self._width, spanning, arrow_schema(_LINKS))
         return tiles.select("sets").mapInArrow(verify, _LINKS)

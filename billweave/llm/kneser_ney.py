@@ -97,7 +97,8 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
     levels = continuations.unionByName(highest.withColumn("n", F.lit(ORDER)))
     levels = stored(levels.selectExpr("*", f"sum(count) OVER ({context}) AS context_total"))
     once, twice = "count_if(count = 1)", "count_if(count = 2)"
-    orders = levels.groupBy("lang", "n").agg(*named(total="sum(count)", discount=f"({once} + 1) / ({once} + 2 * {twice} + 2)"))
+    discount = f"({once} + 1) / ({once} + 2 * {twice} + 2)"
+    orders = levels.groupBy("lang", "n").agg(*named(total="sum(count)", discount=discount))
     ranked = levels.join(stored_lookup(orders), ["lang", "n"]).orderBy(F.expr("-count / total"), "lang", "n", "gram")
     listed = ranked.limit(max_ngrams).selectExpr("lang", "n", "gram", "(count - discount) / context_total AS share")
     table = listed.toArrow().to_pandas(strings_to_categorical=True)

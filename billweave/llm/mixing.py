@@ -74,7 +74,8 @@ class Mixture:
         names, sizes = _source_sizes(sized)
         given = weights(names) if callable(weights) else weights
         ceilings = [Fraction(max_epochs * source_size) for source_size in sizes]
-        targets = capped_shares(Fraction(scale) * sum(sizes), [Fraction(given.get(name, 0)) for name in names], ceilings)
+        shares = [Fraction(given.get(name, 0)) for name in names]
+        targets = capped_shares(Fraction(scale) * sum(sizes), shares, ceilings)
 
         self.block_tokens = block_tokens or _default_block_tokens(targets)
         self._votes = np.array(targets, np.float64)
@@ -105,7 +106,7 @@ class Mixture:
         return self._spans().select("shard", "source", "block", "block_offset", "key.doc_id", "first_token", "tokens")
 
     def taken(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, ``taken`` and ``source``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``source``."""
         return self._taken().select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
@@ -115,7 +116,7 @@ class Mixture:
         return repeat_rows(packed_once(self._docs, _row_key()).join(stored(copies), "key"), "copies").select("row.*")
 
     def _spans(self) -> DataFrame:
-        turns = self.quotas().selectExpr("shard", "source_no", "explode(sequence(earlier, earlier + quota - 1)) AS turn")
+        turns = self.quotas().selectExpr("*", "explode(sequence(earlier, earlier + quota - 1)) AS turn")
         selected = turns.join(self.sources, "source_no").selectExpr(
             "shard", "source_no", "(turn * stride + phase) % blocks AS block"
         )

@@ -48,7 +48,8 @@ class PerfectHash:
         levels = int(np.frombuffer(buffer, "<i8", 1)[0])
         level_words = np.frombuffer(buffer, "<i8", levels, 8)
         start, count = 8 * (levels + 1), int(level_words.sum())
-        words, ranks = np.frombuffer(buffer, "<u8", count, start), np.frombuffer(buffer, "<u4", count, start + 8 * count)
+        words = np.frombuffer(buffer, "<u8", count, start)
+        ranks = np.frombuffer(buffer, "<u4", count, start + 8 * count)
         return cls(level_words, words, ranks), start + 12 * count
 
     def to_bytes(self) -> bytes:

@@ -12,7 +12,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from billweave.llm.arrays import ASCII_LOWER, GOLDEN, Ragged, class_runs, offsets_of, ranges, scramble, span_hashes, utf8
+from billweave.llm.arrays import (
+    ASCII_LOWER,
+    GOLDEN,
+    Ragged,
+    class_runs,
+    offsets_of,
+    ranges,
+    scramble,
+    span_hashes,
+    utf8,
+)
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 

@@ -59,7 +59,9 @@ def _page_key() -> Column:
 def _style_tree(described: DataFrame) -> DataFrame:
     """The nodes that several pages share, with their number of ``styles`` and both importances."""
     nodes = described.selectExpr("site", "inline(nodes)")
-    features = nodes.selectExpr("site", "node", "inline(array_append(blocks, named_struct('feature', style, 'length', 0)))")
+    # A style is counted like a block of length 0, so that one aggregation serves both entropies.
+    style = "named_struct('feature', style, 'length', 0)"
+    features = nodes.selectExpr("site", "node", f"inline(array_append(blocks, {style}))")
     spread = features.groupBy("site", "node", "feature").agg(*named(pages="count(*)", length="sum(length)"))
     merged = spread.groupBy("site", "node").agg(
         *named(
@@ -113,7 +115,9 @@ def _main_text(threshold: float, markup_hints: bool, html: str | None, nodes: li
     return "\n\n".join(block for container, block in page.blocks if kept[container])
 
 
-def _important(containers: list[Container], nodes: dict[int, dict], excluded: list[bool], threshold: float) -> list[bool]:
+def _important(
+    containers: list[Container], nodes: dict[int, dict], excluded: list[bool], threshold: float
+) -> list[bool]:
     """Whose own text stays. A container that no other page has counts as new content, unless it is links."""
     count = len(containers)
     lengths = [0 if excluded[index] else sum(map(len, containers[index].blocks)) for index in range(count)]

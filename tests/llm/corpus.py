@@ -15,7 +15,8 @@ CLASHING = ("key", "row", "size", "seed", "node", "words", "count", "_lane", "po
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     layout = arrow_schema(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)).coalesce(2)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout)).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -19,7 +19,10 @@ def records(spark, values):
 def test_every_layout_gives_the_same_turns(spark):
     parts = [{"type": "text", "text": "Y"}, {"type": "text", "text": "o"}]
     by_layout = {
-        "messages": {"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": parts}], "prompt": "Hi"},
+        "messages": {
+            "messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": parts}],
+            "prompt": "Hi",
+        },
         "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]},
         "parts": {"contents": [{"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": parts}]},
         "instruction": {"instruction": "Hi", "input": "", "output": "Yo", "messages": None},

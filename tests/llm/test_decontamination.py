@@ -41,7 +41,12 @@ def test_several_passes_without_broadcasts_equal_brute_force(spark, configure, m
     found = find_overlaps(
         documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, *map(" ".join, items)), seeds_per_pass=60
     )
-    expected = [(d, i) for d, words in enumerate(texts) for i, item in enumerate(items) if overlaps_somewhere(words, item)]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, words in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if overlaps_somewhere(words, item)
+    ]
     assert 10 < len(expected) < 200
     assert in_order(found.select("key.doc_id", "item_id").collect()) == expected
 

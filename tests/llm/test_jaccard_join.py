@@ -85,7 +85,11 @@ def test_a_low_threshold_reaches_across_several_size_bands(spark):
     vocabulary = random_words(random, 40)
     sets = list({frozenset(random.sample(vocabulary, random.randint(1, 30))): None for _ in range(60)})
     join = JaccardJoin(documents(spark, enumerate(map(" ".join, sets))), threshold=0.3, width=1)
-    expected = [(a, b) for a, b in combinations(range(len(sets)), 2) if 10 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    expected = [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 10 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other])
+    ]
     assert in_order(join.pairs().drop("similarity").collect()) == expected
 
 

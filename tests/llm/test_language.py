@@ -45,7 +45,8 @@ def test_models_equal_the_textbook_and_stay_normalised_when_pruned(spark):
     counts = count_ngrams(table(spark, LABELLED, [("xx", text) for text in training]), ["lang"])
     texts = [training[0], "a", "edcba zebra"]
     entropies, _ = cross_entropies([estimate_models(counts, 10_000)["xx"]], pa.array([*texts, "  EDCBA,\n12 Zebra!"]))
-    assert entropies[:, 0] == pytest.approx([textbook_entropy(training, text) for text in [*texts, texts[-1]]], rel=1e-5)
+    expected = [textbook_entropy(training, text) for text in [*texts, texts[-1]]]
+    assert entropies[:, 0] == pytest.approx(expected, rel=1e-5)
 
     pruned = estimate_models(counts, 100)["xx"]
     assert sum(len(shares.hashes) for shares in pruned.shares) == 100
@@ -74,7 +75,8 @@ def test_foreign_text_is_rejected_and_odd_rows_are_undetermined(spark):
     )
     odd = [text("klmno"), None, "", "12 + 3", f"{text('abcde')} {text('vwx𐐨я', 50_000)}"]
     docs = documents(spark, [(None, words) for words in [*odd, *(text("abcde") for _ in range(200))]])
-    foreign, *letterless, mostly_second = (rows := identify_languages(docs.selectExpr("*", "1 AS score"), identifier).collect())[:5]
+    rows = identify_languages(docs.selectExpr("*", "1 AS score"), identifier).collect()
+    foreign, *letterless, mostly_second = rows[:5]
     assert foreign.rejected and foreign.lang_pred in ("aa", "bb")
     assert {(row.lang_pred, row.score, row.rejected) for row in letterless} == {("und", 0.0, True)}
     assert mostly_second.lang_pred == "bb"

@@ -30,11 +30,13 @@ def test_seats_go_to_the_highest_quotients(parties, seats):
     )
     expected = Counter(party for _, party in quotients[:seats])
     votes, most_seats = np.array(parties, np.int64).reshape(-1, 2).T
-    assert sainte_lague(votes.astype(float), seats, most_seats).tolist() == [expected[party] for party in range(len(parties))]
+    won = sainte_lague(votes.astype(float), seats, most_seats)
+    assert won.tolist() == [expected[party] for party in range(len(parties))]
 
 
 def test_excess_over_a_ceiling_is_shared_again():
-    assert capped_shares(Fraction(100), [5, 2, 1, 1, 0], list(map(Fraction, [10, 30, 99, 99, 99]))) == [10, 30, 30, 30, 0]
+    ceilings = list(map(Fraction, [10, 30, 99, 99, 99]))
+    assert capped_shares(Fraction(100), [5, 2, 1, 1, 0], ceilings) == [10, 30, 30, 30, 0]
     assert capped_shares(Fraction(100), [1, 1], [Fraction(0), Fraction(7)]) == [0, 7]
 
 
@@ -42,10 +44,12 @@ def test_every_shard_holds_whole_blocks_in_the_target_proportions(spark, configu
     configure(AS_IF_LARGE)
     random = Random(0)
     rows = [(number, "w " * random.randint(1, 60), "abcd"[number % 4]) for number in range(400)]
-    settings = {"weights": {"a": 5, "b": 2, "c": 1}, "scale": 0.6, "max_epochs": 2, "block_tokens": 50, "blocks_per_shard": 16}
+    settings = dict(weights={"a": 5, "b": 2, "c": 1}, scale=0.6, max_epochs=2, block_tokens=50, blocks_per_shard=16)
     spans = Mixture(sourced(spark, rows), **settings).spans().collect()
 
-    filled = Counter((span.source, span.block, span.block_offset + step) for span in spans for step in range(span.tokens))
+    filled = Counter(
+        (span.source, span.block, span.block_offset + step) for span in spans for step in range(span.tokens)
+    )
     blocks = {(span.shard, span.source, span.block) for span in spans}
     assert set(filled.values()) == {1} and len(filled) == 50 * len(blocks)
     for shard in range(len(blocks) // 16):
@@ -58,7 +62,8 @@ def test_every_shard_holds_whole_blocks_in_the_target_proportions(spark, configu
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "Z"), (None, "c\xa0d e", "Z"), (3, "", "a"), (4, "w " * 100_000, None)]
+    rows = [(1, "a b", "Z"), (1, "a b", "Z"), (2, None, "Z"), (None, "c\xa0d e", "Z")]
+    rows += [(3, "", "a"), (4, "w " * 100_000, None)]
     docs = sourced(spark, rows)
     mixture = queries.production_mixture(docs)
     assert in_order(mixture.taken().drop("source").collect()) == [

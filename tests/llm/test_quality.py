@@ -19,7 +19,7 @@ def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_root):
     ratings = labels.selectExpr("doc_id", "quality * (2 - toxic) AS grade")
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, at_least=queries.CLEAN)
-    means = graded.selectExpr("grade", "int(keep) AS kept", "expected_grade").groupBy("grade").avg("kept", "expected_grade")
+    means = graded.selectExpr("*", "int(keep) AS kept").groupBy("grade").avg("kept", "expected_grade")
     (_, junk_kept, junk), (_, abuse_kept, abuse), (_, clean_kept, clean) = sorted(means.collect())
     assert junk_kept < 0.01 and abuse_kept < 0.2 and clean_kept > 0.98
     assert junk < 0.2 and 0.8 < abuse < 1.3 and clean > 1.9
@@ -29,7 +29,8 @@ def test_the_fit_recovers_the_weight_and_thresholds_that_made_the_grades():
     random = np.random.default_rng(0)
     values = random.uniform(-2, 2, 20_000)
     grades = np.searchsorted([-1.0, 0.5, 2.0], 1.5 * values + random.logistic(size=len(values)))
-    model = fit_ordinal(Ragged(np.full(len(values), 7), np.arange(len(values) + 1)), values, 10.0 * grades, penalty=0.01)
+    one_feature_each = Ragged(np.full(len(values), 7), np.arange(len(values) + 1))
+    model = fit_ordinal(one_feature_each, values, 10.0 * grades, penalty=0.01)
     assert model.grades == [0, 10, 20, 30]
     assert [model.weights[7], *model.thresholds] == pytest.approx([1.5, -1.0, 0.5, 2.0], abs=0.08)
 

@@ -40,7 +40,8 @@ def test_the_style_tree_alone_removes_what_a_site_repeats(spark):
     for number in range(12):
         title, body = (" ".join(random_words(random, count)) for count in (4, 30))
         article = f"<div><h1>{title}</h1><p>{body}</p><p>Thanks for reading.</p></div>"
-        html = f"<div><div>{slogan}</div>{article}<div><p>{slogan}</p><div>{title}</div></div></div><p>Visit {number}</p>"
+        sidebar = f"<div><p>{slogan}</p><div>{title}</div></div>"
+        html = f"<div><div>{slogan}</div>{article}{sidebar}</div><p>Visit {number}</p>"
         pages.append((f"https://one.test/{number}", html))
         articles.append(f"{title}\n\n{body}\n\nThanks for reading.")
     pages.append(("https://two.test/", f"<div><div>{slogan}</div><div>More</div><ul><li><a href=/>Home</a></ul></div>"))

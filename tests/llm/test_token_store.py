@@ -57,13 +57,15 @@ def test_the_encoder_equals_the_tokenizer_on_whole_texts(tokenizer_file, monkeyp
         assert encoder.encode(pa.array(texts, pa.string())).to_arrow().to_pylist() == plain_ids(file, texts)
 
 
-def test_odd_rows_make_the_round_trip_through_several_shards_and_index_parts(spark, configure, tmp_path, tokenizer_file):
+def test_odd_rows_make_the_round_trip_through_several_shards_and_parts(spark, configure, tmp_path, tokenizer_file):
     configure(AS_IF_LARGE)
     random, location = Random(0), tmp_path / "token store"
     rows = [(random.randrange(-(2**62), 2**62), " ".join(random_words(random, 5))) for _ in range(200)]
-    rows += [(1, None), (2, ""), (3, "twice"), (3, "twice"), (3, "other"), (None, "a"), (None, "b"), (4, "long " * 500_000)]
+    rows += [(1, None), (2, ""), (3, "twice"), (3, "twice"), (3, "other")]
+    rows += [(None, "a"), (None, "b"), (4, "long " * 500_000)]
     store = write_token_store(documents(spark, rows), str(location), tokenizer_file, end_id=70_000, keys_per_part=30)
-    expected = [(key, [*ids, 70_000]) for (key, _), ids in zip(rows, plain_ids(tokenizer_file, [text for _, text in rows]))]
+    keys, texts = zip(*rows)
+    expected = [(key, [*ids, 70_000]) for key, ids in zip(keys, plain_ids(tokenizer_file, texts))]
     (location / "payload" / "000000-of-a-lost-task.ids").write_bytes(b"half")
 
     fetched = sorted(store.fetch(store.keys()).collect(), key=lambda row: row.start)

@@ -15,7 +15,8 @@ def test_templates_generalise_merge_and_reject_by_purity(spark):
     shop, examples = "https://shop.test", [("https://tiny.test/a", True), ("https://tiny.test/a", None), (None, False)]
     for number in range(30):
         examples += [(f"{shop}/{section}/{number}.html", number % 15 == 0) for section in ("news", "blog")]
-        examples += [(f"{shop}/{section}/{'x' * (number + 1)}/page/{number}", number > 0) for section in ("tag", "search")]
+        word = "x" * (number + 1)
+        examples += [(f"{shop}/{section}/{word}/page/{number}", number > 0) for section in ("tag", "search")]
         examples += [(f"https://spam.test/{'y' * (number + 1)}/0123456789abcdef{number:04x}", True)]
     expected = [
         (f"{shop}/tag/unseen/page/999", "/{search+1}/*/page/{n}", BLOCK),
@@ -27,7 +28,8 @@ def test_templates_generalise_merge_and_reject_by_purity(spark):
         ("https://tiny.test/a", "/*", ALLOW),
         ("https://unknown.test/tag", "/*", ALLOW),
     ]
-    judged = judge_urls(urls(spark, [url for url, *_ in expected]), fit_template_tree(table(spark, EXAMPLES, examples)), reject_purity=0.85)
+    tree = fit_template_tree(table(spark, EXAMPLES, examples))
+    judged = judge_urls(urls(spark, [url for url, *_ in expected]), tree, reject_purity=0.85)
     assert in_order(judged.select("url", "template", "verdict").collect()) == in_order(expected)
 
 
