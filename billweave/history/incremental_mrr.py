@@ -99,7 +99,8 @@ class IncrementalMrr:
     def _corrections(self, fresh: DataFrame) -> DataFrame:
         """The postings that take the changed invoices from their booked state to their new one."""
         changed_ids = fresh.selectExpr("invoice_key AS invoice_id")
-        booked = _net(possible_matches(self.store.read("postings"), changed_ids, ["invoice_id"]), ["invoice_id", *_CELL])
+        nearby = possible_matches(self.store.read("postings"), changed_ids, ["invoice_id"])
+        booked = _net(nearby, ["invoice_id", *_CELL])
         reversals = splittable_join(booked, changed_ids, ["invoice_id"], "left_semi").selectExpr(
             "invoice_id", *_CELL, "-invoices AS invoices", "-paid_invoices AS paid_invoices", "-paid_eur AS paid_eur"
         )

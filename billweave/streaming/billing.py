@@ -102,7 +102,8 @@ class ChurnByPlan(StreamJob):
 
     def update(self, batch: DataFrame) -> Update:
         exported = batch.selectExpr(*SUBSCRIPTION_COLUMNS, f"struct({', '.join(SUBSCRIPTION_COLUMNS)}) AS exported")
-        usable = usable_subscription_rows(exported).select("exported", "plan_name", "monthly_price", "status", "end_date")
+        remembered = ("exported", "plan_name", "monthly_price", "status", "end_date")
+        usable = usable_subscription_rows(exported).select(*remembered)
         churned = usable.where(f"{churn_date(self._cutoff)} IS NOT NULL")
         seen = PeriodLog(self.store, "churned", churned.schema.toDDL(), _quarter("end_date"))
         new = first_arrivals(churned, seen)

@@ -34,7 +34,9 @@ _WEEK = 7 * 24 * MICROS_PER_HOUR
 _STATUS = lowered("status")
 
 
-def timely_changes(store: Store, batch: DataFrame, condition: str, **columns: str) -> tuple[PeriodLog, dict[int, Written]]:
+def timely_changes(
+    store: Store, batch: DataFrame, condition: str, **columns: str
+) -> tuple[PeriodLog, dict[int, Written]]:
     """A job's log of changes by week, and what the batch adds: those that meet ``condition`` and arrived in time.
 
     Besides ``columns`` they have ``change_id``, and ``at`` for the microsecond in which they happened.
@@ -102,7 +104,8 @@ class DunningSessions(StreamJob):
         log, new = timely_changes(self.store, batch, is_failure, subscription_id="trim(subscription_id)")
         if not new:
             return Update()
-        failures = log.scan(new.values()).selectExpr("subscription_id", "at AS first_at", "at AS last_at", "1L AS failures")
+        spans = named(first_at="at", last_at="at", failures="1L")
+        failures = log.scan(new.values()).select("subscription_id", *spans)
         reach = failures.agg(F.min("first_at")).first()[0] - self._GAP
         is_final = F.col("last_at") < reach - ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
         recent, closed = self._episodes("open_episodes"), self._episodes("closed_episodes")

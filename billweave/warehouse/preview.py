@@ -36,7 +36,8 @@ def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> Dat
     relations = (*STAGING, *QUARANTINE, *MARTS)
     compared = [name for name in relations if name in rebuilt]
     findings = {f"{name}_changes": _differences(baseline[name], candidate[name]) for name in compared}
-    if reports := [report for layer in COLUMN_SEVERITY if (report := layer_report(candidate, layer, rebuilt)) is not None]:
+    by_layer = (layer_report(candidate, layer, reading=rebuilt) for layer in COLUMN_SEVERITY)
+    if reports := [report for report in by_layer if report is not None]:
         findings[CHECK_RESULTS] = stack(reports)
     store.publish({**tables, **findings}, dropping=list(store.tables))
 
@@ -47,7 +48,8 @@ def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> Dat
         moved = named(added_rows="greatest(surplus, 0)", removed_rows="greatest(-surplus, 0)")
         return stack([rows, store.read(f"{name}_changes").select(*moved)])
 
-    return add_up(["relation_name"], stack_labelled("relation_name", {name: counts(name) for name in relations})).select(
+    labelled = stack_labelled("relation_name", {name: counts(name) for name in relations})
+    return add_up(["relation_name"], labelled).select(
         "relation_name",
         *named(rebuilt=one_of("relation_name", compared)),
         "baseline_rows",

@@ -26,7 +26,8 @@ def take_readings(warehouse: Warehouse) -> None:
     relations = {relation: qualified(warehouse.schemas, relation) for relation in warehouse.readable_relations()}
     found = stack(_reading(reader, run.day, relation, name) for relation, name in relations.items())
     earlier = readings(warehouse).where(f"snapshot_date <> {literal(run.day)}")
-    store.publish({_TABLE: stack([earlier, store.scan(store.write(_TABLE, found))]).coalesce(1)}, read_after_run=run.number)
+    together = stack([earlier, store.scan(store.write(_TABLE, found))])
+    store.publish({_TABLE: together.hint("rebalance")}, read_after_run=run.number)
 
 
 def readings(warehouse: Warehouse) -> DataFrame:
@@ -37,7 +38,12 @@ def readings(warehouse: Warehouse) -> DataFrame:
 def _reading(reader: SparkSession, day: date, relation: str, name: str) -> DataFrame:
     rows = reader.table(name)
     totals = (money_sum(column) for column in _EURO_COLUMNS if column in rows.columns)
-    labels = {"snapshot_date": day, "layer": LAYER_OF[relation], "relation_name": relation, "data_date": cutoff_of(reader, name)}
+    labels = {
+        "snapshot_date": day,
+        "layer": LAYER_OF[relation],
+        "relation_name": relation,
+        "data_date": cutoff_of(reader, name),
+    }
     return rows.agg(
         *named(**{column: literal(value) for column, value in labels.items()}),
         *named(row_count="count(*)", total_eur=next(totals, money("NULL"))),

@@ -49,7 +49,8 @@ def test_random_cells_make_the_round_trip_through_many_splits(spark, tmp_path, c
 
 def test_odd_characters_and_stray_quotes_cost_no_record(spark, tmp_path):
     lines = [HEADER, "C1,a\uffffb,a@b.c,DE,2024-01-01", "C2,Bo", 'C3,Screens 27",a@b.c', 'C4,5" disk,"a@b.c"']
-    assert texts(read_exports(spark, deliver(tmp_path / "in", {"raw_customers.csv": "\n".join(lines)}))["raw_customers"]) == [
+    folder = deliver(tmp_path / "in", {"raw_customers.csv": "\n".join(lines)})
+    assert texts(read_exports(spark, folder)["raw_customers"]) == [
         ("C1", "a\uffffb", "a@b.c", "DE", "2024-01-01"),
         ("C2", "Bo", None, None, None),
         ("C3", 'Screens 27"', "a@b.c", None, None),

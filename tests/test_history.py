@@ -45,7 +45,8 @@ def test_merging_resumes_and_picks_up_a_month_that_has_grown(spark, tmp_path):
 
 def test_two_equally_large_deliveries_in_one_month_both_apply(spark, tmp_path):
     for number, amount in enumerate(("10", "20")):
-        source = write_tables(tmp_path / amount, raw_invoices=[invoice()], invoice_changes=[change(number, amount=amount)])
+        delivery = [change(number, amount=amount)]
+        source = write_tables(tmp_path / amount, raw_invoices=[invoice()], invoice_changes=delivery)
         assert texts(queries.merge_invoice_changes(spark, source, str(tmp_path / "target")), "amount") == [(amount,)]
 
 

@@ -50,7 +50,8 @@ def test_stops_and_rows_added_between_runs_lose_and_double_nothing(spark, awkwar
     """A table of one file is rewritten with more rows; the others gain a file. The new rows are of any age."""
     source, rows = tmp_path / "source", read_rows(awkward_dir, table)
     write_tables(source, raw_subscriptions=read_rows(awkward_dir, "raw_subscriptions"))
-    location, run = source / f"{table}.parquet", partial(getattr(queries, name), spark, str(source), target=str(tmp_path / "job"))
+    location = source / f"{table}.parquet"
+    run = partial(getattr(queries, name), spark, str(source), target=str(tmp_path / "job"))
     early, late = rows[::2], rows[1::2]
     if files == 1:
         pq.write_table(arrow_table(table, early), location)
@@ -62,7 +63,8 @@ def test_stops_and_rows_added_between_runs_lose_and_double_nothing(spark, awkwar
         run()
     with stopped_at_publication(1):
         run()
-    pq.write_table(arrow_table(table, rows if files == 1 else late), location if files == 1 else location / "late.parquet")
+    delivered, file = (rows, location) if files == 1 else (late, location / "late.parquet")
+    pq.write_table(arrow_table(table, delivered), file)
     assert_matches_sql(run(), plain_sql.statement(name), awkward_dir)
     assert_matches_sql(run(), plain_sql.statement(name), awkward_dir)
 
@@ -71,7 +73,7 @@ def test_batches_are_bounded_by_bytes_and_read_a_bounded_number_of_folders(spark
     configure({BATCH_BYTES_SETTING: "1"})
     monkeypatch.setattr("billweave.sources.store.MAX_FOLDERS", 3)
     scan, opened = Store.scan, []
-    monkeypatch.setattr(Store, "scan", lambda store, written: opened.append(len(written.folders)) or scan(store, written))
+    monkeypatch.setattr(Store, "scan", lambda store, rows: opened.append(len(rows.folders)) or scan(store, rows))
     invoices = [invoice(f"I{number}") for number in range(10)]
     source = write_tables(tmp_path / "in", raw_subscriptions=[subscription()], raw_invoices=invoices)
     result = queries.stream_mrr_by_plan(spark, source, target=str(tmp_path / "job"))

@@ -109,7 +109,8 @@ def test_scheduled_refresh_keeps_the_last_good_marts_and_resumes_after_a_kill(sp
 
 def test_a_snapshot_that_lands_late_is_run_and_the_newest_stands(spark, tmp_path):
     for months in ([3], [1, 3]):
-        log = queries.scheduled_refresh(spark, write_snapshots(tmp_path / "in", months), target=str(tmp_path / "warehouse"))
+        source = write_snapshots(tmp_path / "in", months)
+        log = queries.scheduled_refresh(spark, source, target=str(tmp_path / "warehouse"))
     assert texts(log, "snapshot_date", "outcome") == [("2026-01-28", "empty_source"), ("2026-03-28", "malformed_value")]
     assert spark.table("billweave_raw.raw_invoices").count() == 2
     with pytest.raises(PySparkException, match="malformed value"):
