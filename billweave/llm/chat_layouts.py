@@ -15,7 +15,6 @@ from typing import Any
 
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billweave.llm.batches import row_function
 

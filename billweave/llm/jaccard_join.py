@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billweave.functions.expressions import named
 from billweave.llm.arrays import Ragged
