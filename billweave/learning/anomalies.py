@@ -3,7 +3,8 @@
 The model counts how often each value of a trait occurs, for every subscription and overall. An
 invoice's surprise in a trait is minus the logarithm of the chance of its value, judged by its
 subscription's other invoices and, where those are few, by everyone's. So a customer who always pays
-in kronor or a reseller with ever-changing amounts is normal, while a one-off stands out.
+in kronor or a reseller with ever-changing amounts is normal, while a one-off stands out. An amount
+is also the more surprising the further it lies from the subscription's others, above all upwards.
 """
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,10 @@ TRAITS = {
 # Everyone's habits weigh as much as this many of a subscription's own invoices.
 PRIOR_INVOICES = 4
 
+# Surprise per band of distance from the usual amount. Proration explains small amounts, but nothing large ones.
+SURPRISE_PER_BAND_ABOVE = 1.0
+SURPRISE_PER_BAND_BELOW = 0.25
+
 
 def invoice_traits(ledger: Ledger) -> DataFrame:
     """The usable invoices with the value of each trait as ``<trait>_key``."""
@@ -56,7 +61,13 @@ def learn_habits(traits: DataFrame, store: Store) -> None:
         .groupBy("subscription_id", "key")
         .agg(*named(seen="count(*)"))
         .groupBy("subscription_id")
-        .agg(*named(habits="map_from_entries(collect_list((key, seen)))", invoices=f"sum(seen) DIV {len(TRAITS)}"))
+        .agg(
+            *named(
+                habits="map_from_entries(collect_list((key, seen)))",
+                invoices=f"sum(seen) DIV {len(TRAITS)}",
+                band_total=f"sum(if(startswith(key, 'amount:'), seen * {_band('key')}, 0))",
+            )
+        )
     )
     habits = store.write("subscription_habits", per_subscription)
     overall = store.scan(habits).selectExpr("explode(habits)").groupBy("key").agg(*named(count="sum(value)"))
@@ -78,7 +89,8 @@ def score_invoices(traits: DataFrame, store: Store, *, learned_from: bool = True
         prior = f"{PRIOR_INVOICES} * coalesce(common.shares[{trait}_key], common.rarest / 2)"
         # However long it has gone on, billing outside the term never becomes a normal habit.
         seen = f"if({trait}_key = 'timing:outside_term', 0, coalesce(habits[{trait}_key] - {own}, 0))"
-        return f"ln((coalesce(invoices - {own}, 0) + {PRIOR_INVOICES}) / ({seen} + {prior}))"
+        rarity = f"ln((coalesce(invoices - {own}, 0) + {PRIOR_INVOICES}) / ({seen} + {prior}))"
+        return f"{rarity} + {_distance_surprise(own)}" if trait == "amount" else rarity
 
     surprises = [f"{trait}_surprise" for trait in TRAITS]
     judged = (
@@ -91,3 +103,14 @@ def score_invoices(traits: DataFrame, store: Store, *, learned_from: bool = True
     )
     largest = {trait: f"{trait}_surprise = greatest({', '.join(surprises)})" for trait in TRAITS}
     return judged.select("*", *named(anomaly_score=" + ".join(surprises), main_reason=first_true(largest)))
+
+
+def _band(amount_key: str) -> str:
+    return f"int(substring_index({amount_key}, ':', -1))"
+
+
+def _distance_surprise(own: int) -> str:
+    """The usual band is the mean of the subscription's other invoices and of its price, which is band 0."""
+    band = _band("amount_key")
+    above = f"({band} - coalesce((band_total - {own} * {band}) / (invoices - {own} + 1), 0))"
+    return f"greatest({SURPRISE_PER_BAND_ABOVE}D * {above}, -{SURPRISE_PER_BAND_BELOW}D * {above})"

@@ -25,9 +25,6 @@ HORIZON_MONTHS = 6
 # All are euros per month, on subscriptions that are still running.
 FEATURES = ("monthly_price", "last_quarter_payments", "last_month_payments")
 
-# In training, revenue beyond this many times the usual is taken for a billing error and cut back.
-_PLAUSIBLE_GROWTH = 2
-
 
 def describe_customers(ledger: Ledger, days: Sequence[date], horizon: timedelta) -> DataFrame:
     """Per day ``as_of`` and customer who had paid by then: ``FEATURES``, ``past_eur`` and the next ``actual_eur``."""
@@ -61,7 +58,7 @@ def backtest_customer_value(ledger: Ledger, store: Store) -> DataFrame:
     size = f"greatest({', '.join(FEATURES)})"
     past = described.where(f"as_of < {literal(prediction_day)} AND {size} > 0").select(
         *named(
-            label=f"least(double(actual_eur) / {size}, {_PLAUSIBLE_GROWTH * HORIZON_MONTHS})",
+            label=f"double(actual_eur) / {size}",
             weight="1D",
             **{feature: f"{feature} / {size}" for feature in FEATURES},
         )

@@ -56,8 +56,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
 
 
 def fit_proportional(examples: DataFrame, features: Sequence[str]) -> LinearModel:
-    """Weighted least squares of ``label`` on the feature columns, through the origin."""
-    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal")
+    """Regression of ``label`` on the feature columns, through the origin. Huber's loss blunts billing errors."""
+    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-4, loss="huber", epsilon=2.5)
     fitted = estimator.fit(_training_set(examples, features))
     return LinearModel(0.0, dict(zip(features, fitted.coefficients.toArray().tolist())))
 

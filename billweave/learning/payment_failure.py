@@ -20,6 +20,8 @@ from billweave.sources.store import Store
 
 HELD_OUT_MONTHS = 3
 
+_CLAIM = ("invoice_id", "customer_id", "subscription_id", "invoice_date", "amount_eur")
+
 # Rates start from a few imaginary invoices that mostly get paid, so that short records count less.
 FEATURES = {
     "log_odds_of_failing": "ln((earlier_failures + 0.25) / (earlier_invoices - earlier_failures + 4))",
@@ -32,10 +34,10 @@ FEATURES = {
 def payer_invoices(ledger: Ledger) -> DataFrame:
     """The usable invoices with their ``payer``, and as ``staged_rows`` how often each is in staging."""
     payers = ledger.stg_subscriptions.groupBy("subscription_id").agg(
-        *named(payer="coalesce(min(customer_id), subscription_id)", staged_rows="count(*)")
+        *named(customer_id="min(customer_id)", staged_rows="count(*)")
     )
     usable = salted_join(ledger.typed_invoices, payers, ["subscription_id"]).where(IS_SOUND)
-    return usable.selectExpr("invoice_id", "payer", "invoice_date", "status", "staged_rows")
+    return usable.selectExpr(*_CLAIM, "coalesce(customer_id, subscription_id) AS payer", "status", "staged_rows")
 
 
 def describe_payer_days(invoices: DataFrame) -> DataFrame:
@@ -57,17 +59,16 @@ def describe_payer_days(invoices: DataFrame) -> DataFrame:
 
 
 def score_open_invoices(ledger: Ledger, model: LinearModel) -> DataFrame:
-    """The ``failure_risk`` of every usable invoice that is still open, from a stored model."""
+    """Every usable invoice that is still open, who owes it, and its ``failure_risk`` by a stored model."""
     invoices = materialize(payer_invoices(ledger))
-    return _with_risk(invoices.where("status = 'open'"), describe_payer_days(invoices), model).selectExpr(
-        "invoice_id", "invoice_date", "failure_risk"
-    )
+    still_open = invoices.where("status = 'open'")
+    return _with_risk(still_open, describe_payer_days(invoices), model).select(*_CLAIM, "failure_risk")
 
 
 def backtest_payment_failures(ledger: Ledger, store: Store) -> DataFrame:
     """Train on all but the last three months and score those; publish the model, scores and their quality."""
     held_out_from = shift_months(ledger.config.cutoff_month, 1 - HELD_OUT_MONTHS)
-    invoices = materialize(payer_invoices(ledger))
+    invoices = materialize(payer_invoices(ledger).drop("customer_id", "subscription_id", "amount_eur"))
     days = materialize(describe_payer_days(invoices))
     outcomes = f"{record(label='1D', weight='failures')}, {record(label='0D', weight='settled - failures')}"
     past = days.where(f"invoice_date < {literal(held_out_from)}").selectExpr("*", f"inline(array({outcomes}))")

@@ -112,7 +112,7 @@ def test_an_invoice_is_judged_by_earlier_days_only(spark, tmp_path):
     assert set(risks) == {"pays", "fails as usual", "fails for once"}
     assert risks["fails as usual"] > risks["fails for once"] == risks["pays"]
     still_open = queries.open_invoice_risk(spark, source, target=target)
-    assert texts(still_open, "invoice_id", "failure_risk") == [("open", risks["pays"])]
+    assert texts(still_open) == [("open", None, "S3", "2026-05-01", "29.00", risks["pays"])]
 
 
 def test_segments_are_tight_and_can_be_assigned_again(spark, history, tmp_path):
@@ -151,3 +151,13 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
     traits = anomalies.invoice_traits(ledger_of(spark, subscriptions=subscriptions, invoices=arrivals))
     later = anomalies.score_invoices(traits, Store(spark, target), learned_from=False)
     assert texts(later.where("anomaly_score > 2"), "invoice_id") == [("unheard of",)]
+
+
+def test_hundredfold_invoices_lead_the_review_list(spark, data_root):
+    source = str(data_root / "sf0.1")
+    subscriptions = Ledger.open(spark, source).stg_subscriptions
+    prices = subscriptions.groupBy("subscription_id").max("monthly_price").toDF("subscription_id", "price")
+    scored = queries.invoice_anomaly_scores(spark, source).join(prices, "subscription_id")
+    inflated = "amount_eur > 50 * price"
+    leading = scored.orderBy(scored.anomaly_score.desc()).limit(100)
+    assert leading.where(inflated).count() >= 0.9 * scored.where(inflated).count() > 0
