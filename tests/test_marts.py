@@ -1,9 +1,16 @@
 """The three marts and the report's readings of them, on rows whose outcome is worked out by hand."""
 
+import pytest
+
 from billweave.plans import queries
 from billweave.reports import customers, revenue
 from billweave.sources.store import Store
-from tests.rows import customer, invoice, ledger_of, subscription, texts, write_tables
+from tests.rows import AS_IF_LARGE, customer, invoice, ledger_of, subscription, texts, write_tables
+
+
+@pytest.fixture(autouse=True)
+def as_on_a_cluster(configure):
+    configure(AS_IF_LARGE)
 
 
 def test_revenue_is_zero_filled_for_every_month_and_plan_in_use(spark):

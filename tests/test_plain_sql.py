@@ -10,6 +10,19 @@ from tests.rows import AS_IF_LARGE
 QUERIES = catalog.jobs()
 STATED = [name for name in QUERIES if name in plain_sql.statement_files()]
 
+# The marts, the build and the row-level joins, whose plans differ most once nothing is broadcast.
+JOINING = (
+    "base_invoices",
+    "int_paid_invoices",
+    "fct_mrr_monthly_by_plan",
+    "fct_churn_monthly",
+    "dim_customer_ltv",
+    "build_warehouse",
+    "audit_raw_invoice_after_end",
+    "orphan_references",
+    "merge_invoice_changes",
+)
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -22,8 +35,9 @@ def test_query_matches_its_statement(spark, awkward_dir, name, capsys):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name", [name if name in JOINING else pytest.param(name, marks=pytest.mark.exhaustive) for name in STATED]
+)
 def test_result_does_not_depend_on_session_settings(spark, tmp_path, configure, name):
     configure({**AS_IF_LARGE, "spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"})
     folder = write_awkward_tables(tmp_path, seed=2)
