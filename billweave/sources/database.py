@@ -1,11 +1,12 @@
 """Whole-table transfers to and from a SQL database over JDBC."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from billweave.errors import ConcurrentRunError, SetupError
 from billweave.schemas import RAW_COLUMNS
@@ -69,36 +70,42 @@ class Database:
                 return expected
         raise ConcurrentRunError(f"{table} does not hold the {expected} rows written to it; is another job writing?")
 
-    def read_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        """All rows of a table, read in parallel over ranges of the text column ``key``."""
-        properties = {"fetchsize": "10000", **self.options}
-        return spark.read.jdbc(self.url, table, predicates=self._key_ranges(spark, table, key), properties=properties)
+    def read_table(self, spark: SparkSession, table: str, key: str, cuts: Sequence[str] | None = None) -> DataFrame:
+        """All rows of a table, read in parallel over the ranges of the text column ``key`` between ``cuts``.
 
-    def read_raw_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The three billing tables by name."""
-        return concurrently(spark, lambda table, columns: self.read_table(spark, table, columns[0]), RAW_COLUMNS)
+        Index that column, or each range costs a full scan. Without ``cuts``, two more scans find some.
+        """
+        cuts = self._sampled_cuts(spark, table, key) if cuts is None else cuts
+        ranges = _key_ranges(self._comparable(spark, key), cuts) if cuts else None
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties={"fetchsize": "10000", **self.options})
 
-    def _key_ranges(self, spark: SparkSession, table: str, key: str) -> list[str] | None:
-        """Conditions of about equal yield, of which each row meets exactly one; None if one scan will do.
+    def read_raw_tables(
+        self, spark: SparkSession, cuts: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, DataFrame]:
+        """The three billing tables by name, each cut at the ids given for it."""
 
-        The database picks a fixed number of keys to cut at. Each range excludes all before it, so
-        the ranges are sound even where its collation orders those keys differently than Python.
-        """
+        def read(table: str, columns: Sequence[str]) -> DataFrame:
+            return self.read_table(spark, table, columns[0], (cuts or {}).get(table))
+
+        return concurrently(spark, read, RAW_COLUMNS)
+
+    def cuts_like(self, copy: DataFrame, key: str) -> list[str]:
+        """Cuts for ``read_table`` from a copy of the table that Spark has, such as the last sync's."""
+        ranges = self._range_count(copy.count())
+        return _even_cuts(copy.select(key).orderBy(F.xxhash64(key)).limit(ranges * _KEY_SAMPLES_PER_RANGE), ranges)
+
+    def _sampled_cuts(self, spark: SparkSession, table: str, key: str) -> list[str]:
         row_count = self._count(spark, table)
-        ranges = min(self.connections, ceil(row_count / self.rows_per_connection))
+        ranges = self._range_count(row_count)
         if ranges < 2:
-            return None
-        key = self._comparable(spark, key)
-        numbered = f"SELECT {key} AS sample_key, ROW_NUMBER() OVER () AS row_no FROM {table}"
+            return []
+        numbered = f"SELECT {self._comparable(spark, key)} AS sample_key, ROW_NUMBER() OVER () AS row_no FROM {table}"
         step = ceil(row_count / (ranges * _KEY_SAMPLES_PER_RANGE))
         sample = self._reader(spark).load(query=f"SELECT sample_key FROM ({numbered}) k WHERE MOD(row_no, {step}) = 0")
-        keys = sorted(value for (value,) in sample.collect() if value and _PLAIN_KEY.fullmatch(value))
-        if not keys:
-            return None
-        cuts = sorted({keys[len(keys) * index // ranges] for index in range(1, ranges)})
-        beyond = [f"{key} >= '{cut}'" for cut in cuts]
-        first, *others = (" AND ".join([*beyond[:index], f"{key} < '{cut}'"]) for index, cut in enumerate(cuts))
-        return [f"{first} OR {key} IS NULL", *others, " AND ".join(beyond)]
+        return _even_cuts(sample, ranges)
+
+    def _range_count(self, row_count: int) -> int:
+        return min(self.connections, ceil(row_count / self.rows_per_connection))
 
     def _comparable(self, spark: SparkSession, column: str) -> str:
         """The column in the database's own SQL. Derby cannot compare its long text type without a cast."""
@@ -110,3 +117,17 @@ class Database:
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self.options).option("url", self.url)
+
+
+def _even_cuts(sample: DataFrame, ranges: int) -> list[str]:
+    keys = sorted(value for (value,) in sample.collect() if value and _PLAIN_KEY.fullmatch(value))
+    return sorted({keys[len(keys) * index // ranges] for index in range(1, ranges) if keys})
+
+
+def _key_ranges(key: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions of which each row meets exactly one. Each excludes all before it, so any collation will do."""
+    if not all(map(_PLAIN_KEY.fullmatch, cuts)):
+        raise ValueError("a cut may hold only letters, digits, underscores and hyphens")
+    beyond = [f"{key} >= '{cut}'" for cut in cuts]
+    first, *others = (" AND ".join([*beyond[:index], f"{key} < '{cut}'"]) for index, cut in enumerate(cuts))
+    return [f"{first} OR {key} IS NULL", *others, " AND ".join(beyond)]

@@ -15,9 +15,10 @@ def sync_database_tables(spark: SparkSession, data_dir: str, database: Database
     """
     database = database or Database.from_session(spark, DESTINATION_SETTINGS, or_in_memory=True)
 
-    def create_and_refill(table: str, rows: DataFrame) -> None:
+    def create_and_refill(table: str, rows: DataFrame) -> list[str]:
         database.replace_table(table, rows)
         database.replace_table(table, rows, truncate=True)
+        return database.cuts_like(rows, rows.columns[0])
 
-    concurrently(spark, create_and_refill, read_raw_tables(spark, data_dir))
-    return materialize(stack_raw_tables(database.read_raw_tables(spark)))
+    cuts = concurrently(spark, create_and_refill, read_raw_tables(spark, data_dir))
+    return materialize(stack_raw_tables(database.read_raw_tables(spark, cuts)))

@@ -32,6 +32,8 @@ def test_round_trip_over_key_ranges_keeps_every_row(spark, database):
     assert texts(extracted) == texts(written)
     per_connection = texts(extracted.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert len(per_connection) == 4 and max(per_connection)[0] < 40
+    precut = database.read_table(spark, "customers", "customer_id", database.cuts_like(written, "customer_id"))
+    assert texts(precut) == texts(written)
 
 
 def test_refilling_keeps_dependent_views(spark, database):
