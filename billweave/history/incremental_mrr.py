@@ -17,7 +17,7 @@ from billweave.operators.sieve import possible_matches
 from billweave.operators.skew import splittable_join
 from billweave.plans.invoices import IS_SOUND, is_revenue, type_invoices
 from billweave.plans.ledger import Ledger
-from billweave.plans.revenue import attribute, first_starts, revenue_weights
+from billweave.plans.revenue import attribute, first_starts, plan_weights
 from billweave.schemas import MONEY
 from billweave.sources.keyed_table import KeyedTable
 from billweave.sources.store import Store
@@ -51,7 +51,7 @@ class IncrementalMrr:
         written = self.store.write_all(
             {
                 "postings": _postings(ledger.typed_invoices, ledger.config),
-                "weights": revenue_weights(ledger.stg_subscriptions, ["plan_name"]),
+                "weights": plan_weights(ledger.stg_subscriptions),
             }
         )
         cells = _net(self.store.scan(written["postings"]), _CELL).selectExpr("*", "int(paid_invoices > 0) AS payers")

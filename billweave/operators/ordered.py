@@ -69,7 +69,10 @@ def _carries(sliced: DataFrame, totals: dict[str, str]) -> DataFrame:
     ``_before_*`` is the group's total in earlier slices. ``_tied_*`` is the total of the rows in
     later slices that tie with the first row of the next one, whose sort key is ``_next_order``.
     """
-    parts = sliced.groupBy("_slice", "_group").agg(
+    edges = sliced.groupBy("_slice").agg(*named(_edges="array(min(_group), max(_group))"))
+    edges = F.broadcast(edges.selectExpr("_slice", "explode(_edges) AS _group"))
+    at_edges = sliced.join(edges, ["_slice", "_group"], "left_semi")
+    parts = at_edges.groupBy("_slice", "_group").agg(
         *named(
             _head=f"min(struct(_order, {', '.join(totals)}))",
             **{f"_sum_{name}": f"sum({value})" for name, value in totals.items()},

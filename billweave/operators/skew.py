@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side's rows."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil, log2
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +18,54 @@ PORTION_SIZE = 0.125
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+class HotKeys:
+    """The keys that hold a large share of a table, null included. They are sampled once, when first needed.
+
+    Joins of the same rows, or of rows derived from them, can share one. It decides only where rows meet.
+    """
+
+    def __init__(self, rows: Callable[[], DataFrame], keys: Sequence[str]) -> None:
+        self._rows, self._keys, self._lock = rows, keys, Lock()
+        self._found: dict[int, dict[int, list[int]]] = {}
+
+    def hashes_by_salts(self, lanes: int) -> dict[int, list[int]]:
+        """The hashes of the hot keys, of which only so many fit into the table, by the salts that each needs."""
+        with self._lock:
+            if lanes not in self._found:
+                self._found[lanes] = self._sample(lanes)
+            return self._found[lanes]
+
+    def _sample(self, lanes: int) -> dict[int, list[int]]:
+        rows = self._rows()
+        sample = rows.select(*named(value=_key_hash(rows, rows, self._keys))).sample(SAMPLE_FRACTION, seed=0)
+        largest = sample.rollup("value").count().orderBy("count", ascending=False).take(ceil(lanes / HOT_KEY_SIZE) + 1)
+        hot = defaultdict(list)
+        for value, count in largest:
+            size = lanes * count / largest[0]["count"]
+            if value is not None and size >= HOT_KEY_SIZE:
+                hot[min(2 ** ceil(log2(size / PORTION_SIZE)), lanes)].append(value)
+        return hot
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    hot_keys: HotKeys | None = None,
+    keep_lanes: bool = False,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for foreign keys, where hot values are to be expected.
 
     If ``right`` is read from less than the broadcast threshold, Spark will broadcast it. Otherwise
-    a sample of the key columns finds the hot keys, null included. Each one's left rows are dealt
-    out over as many partitions as its size calls for, and its right rows are copied to those. The
-    sample only decides where rows meet, never which rows come out. Rows are dealt by their partition
-    and their columns ``spread_by``, which default to the first that is no key, usually a record's id.
+    each hot key's left rows are dealt out over as many partitions as its size calls for, and its right
+    rows are copied to those. Rows are dealt by their partition and their columns ``spread_by``, which
+    default to the first that is no key, usually a record's id.
+
+    With ``keep_lanes`` the result also has ``_lane``, by which and the keys it can be grouped without a
+    further shuffle, and ``_is_spread`` on the keys that lie in several lanes.
 
     Filter after this join rather than before it: Spark still filters ahead of the shuffle, and the
     sample then reads nothing but the keys.
@@ -34,15 +73,14 @@ def salted_join(
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a salted join must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
     lanes = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = _key_hash(left, right, keys)
-    hot = {} if _within_broadcast_threshold(right) else _hot_hashes_by_salts(left, key_hash, lanes)
-    if not hot:
-        return splittable_join(left, right, keys, how)
-
+    key_hash, hot_keys = _key_hash(left, right, keys), hot_keys or HotKeys(lambda: left, keys)
+    hot = {} if _within_broadcast_threshold(right) else hot_keys.hashes_by_salts(lanes)
     cases = " ".join(f"WHEN {one_of(key_hash, hashes)} THEN {count}" for count, hashes in hot.items())
-    salts = f"CASE {cases} ELSE 1 END"
+    salts = f"CASE {cases} ELSE 1 END" if hot else "1"
 
     def placed(rows: DataFrame, salt: str) -> DataFrame:
+        if not hot:
+            return rows.select("*", *named(_lane=key_hash))
         salted = rows.select("*", *named(_salt=salt))
         lane = f"int((pmod({key_hash}, {lanes}) + _salt) % {lanes})"
         return salted.select("*", *named(_lane=lane)).drop("_salt").repartitionById(lanes, "_lane")
@@ -51,8 +89,8 @@ def salted_join(
     # the rows of one partition, and the partition id separates identical rows.
     spread_by = spread_by or [*(column for column in left.columns if column not in keys), *keys][:1]
     dealt = placed(left, f"pmod(spark_partition_id() + bigint(hash({', '.join(spread_by)})), {salts})")
-    copied = placed(right, f"explode(sequence(0, {salts} - 1))")
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    joined = dealt.join(placed(right, f"explode(sequence(0, {salts} - 1))"), [*keys, "_lane"], how)
+    return joined.select("*", *named(_is_spread=f"{salts} > 1")) if keep_lanes else joined.drop("_lane")
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,18 +112,6 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hot_hashes_by_salts(rows: DataFrame, key_hash: str, lanes: int) -> dict[int, list[int]]:
-    """The hashes of the hot keys, of which only so many fit into the table, by the salts that each needs."""
-    sample = rows.select(*named(value=key_hash)).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("value").count().orderBy("count", ascending=False).take(ceil(lanes / HOT_KEY_SIZE) + 1)
-    hot = defaultdict(list)
-    for value, count in largest:
-        size = lanes * count / largest[0]["count"]
-        if value is not None and size >= HOT_KEY_SIZE:
-            hot[min(2 ** ceil(log2(size / PORTION_SIZE)), lanes)].append(value)
-    return hot
-
-
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is read from is that small. Unknown sizes count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

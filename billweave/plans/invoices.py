@@ -16,7 +16,7 @@ from billweave.functions.expressions import assigned, first_unmet, literal, name
 from billweave.functions.money import money, money_sum
 from billweave.functions.text import lowered, trimmed, uppered
 from billweave.operators.cleaning import cast_lenient, cast_strict, convert_currency, normalize_text
-from billweave.operators.skew import salted_join
+from billweave.operators.skew import HotKeys, salted_join
 from billweave.schemas import INVOICE_COLUMNS, RAW_TYPES
 
 # What a usable invoice needs, under the reject reason for lacking it, in order of precedence:
@@ -74,9 +74,9 @@ def is_revenue(cutoff: date) -> str:
     return f"({IS_SOUND} AND status = 'paid' AND invoice_date <= {literal(cutoff)})"
 
 
-def match_subscriptions(typed: DataFrame, known_ids: DataFrame) -> DataFrame:
+def match_subscriptions(typed: DataFrame, known_ids: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Add to each typed invoice its subscription's entry in ``known_ids``, the ``rows_per_id``, if any."""
-    return salted_join(typed, known_ids, ["subscription_id"], "left")
+    return salted_join(typed, known_ids, ["subscription_id"], "left", hot_keys=hot_keys)
 
 
 def classify_invoices(matched: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.config import DEFAULT_CONFIG, BillingConfig
-from billweave.operators.reshape import grand_totals
+from billweave.operators.reshape import grand_totals, stack
+from billweave.operators.skew import HotKeys
 from billweave.plans import customers, invoices, revenue, subscriptions
 from billweave.session import concurrently
 from billweave.sources.scratch import materialize
@@ -38,6 +39,7 @@ class Ledger:
         config: Cutoff and exchange rates.
         stored: Relations that are already computed. They replace their definitions below, also
             for the relations derived from them.
+        hot_subscriptions: The subscriptions with outsized shares of the invoices; sampled if not given.
     """
 
     def __init__(
@@ -45,8 +47,10 @@ class Ledger:
         read_raw: Callable[[str], DataFrame],
         config: BillingConfig = DEFAULT_CONFIG,
         stored: Mapping[str, DataFrame] | None = None,
+        hot_subscriptions: HotKeys | None = None,
     ) -> None:
         self.config = config
+        self.hot_subscriptions = hot_subscriptions or HotKeys(lambda: self.typed_invoices, ["subscription_id"])
         self._read_raw = read_raw
         self._stored = dict(stored or {})
         vars(self).update(self._stored)
@@ -74,7 +78,8 @@ class Ledger:
 
     def using(self, stored: Mapping[str, DataFrame]) -> "Ledger":
         """This ledger with more relations already computed."""
-        return Ledger(self._read_raw, self.config, {**self._stored, **stored})
+        hot_subscriptions = None if "raw_invoices" in stored else self.hot_subscriptions
+        return Ledger(self._read_raw, self.config, {**self._stored, **stored}, hot_subscriptions)
 
     def computing_once(self, *names: str) -> "Ledger":
         """This ledger with the named relations written to scratch, for jobs that read them often."""
@@ -130,7 +135,7 @@ class Ledger:
 
     @cached_property
     def matched_invoices(self) -> DataFrame:
-        return invoices.match_subscriptions(self.typed_invoices, self.subscription_ids)
+        return invoices.match_subscriptions(self.typed_invoices, self.subscription_ids, self.hot_subscriptions)
 
     @cached_property
     def base_invoices(self) -> DataFrame:
@@ -144,13 +149,22 @@ class Ledger:
     def rej_invoices(self) -> DataFrame:
         return invoices.quarantine(self.base_invoices)
 
+    @cached_property
+    def placed_invoices(self) -> DataFrame:
+        """Staging and quarantine together. Unless either is stored by itself, one pass gives both."""
+        if self._stored.keys().isdisjoint(["stg_invoices", "rej_invoices"]):
+            return self.base_invoices
+        return stack([self.stg_invoices, self.rej_invoices])
+
     @cached_property
     def stg_customers(self) -> DataFrame:
         return customers.stage_customers(self.raw_customers, self.base_subscriptions, self.config.cutoff)
 
     @cached_property
     def int_paid_invoices(self) -> DataFrame:
-        return revenue.paid_invoices(self.typed_invoices, self.stg_subscriptions, self.config.cutoff)
+        return revenue.paid_invoices(
+            self.typed_invoices, self.stg_subscriptions, self.config.cutoff, self.hot_subscriptions
+        )
 
     @cached_property
     def int_month_spine(self) -> DataFrame:
@@ -166,7 +180,9 @@ class Ledger:
 
     @cached_property
     def fct_mrr_monthly_by_plan(self) -> DataFrame:
-        return revenue.mrr_by_plan(self.typed_invoices, self.stg_subscriptions, self.config.cutoff)
+        return revenue.mrr_by_plan(
+            self.typed_invoices, self.stg_subscriptions, self.config.cutoff, self.hot_subscriptions
+        )
 
     @cached_property
     def dim_customer_ltv(self) -> DataFrame:

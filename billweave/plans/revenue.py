@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billweave.config import PLANS
 from billweave.functions.dates import month_of, month_offsets
-from billweave.functions.expressions import assigned, literal, named
+from billweave.functions.expressions import assigned, literal, named, record
 from billweave.functions.money import money, money_or_zero, money_sum
 from billweave.operators.reshape import fill_months, repeat_rows, stack
-from billweave.operators.skew import salted_join, splittable_join
+from billweave.operators.skew import HotKeys, salted_join, splittable_join
 from billweave.plans.invoices import IS_SOUND, is_revenue
 from billweave.plans.subscriptions import churn_date, conflicting_ids
 
@@ -29,6 +30,9 @@ PAID_INVOICE_COLUMNS = (
     "amount_eur",
 )
 
+# Columns that differ among one subscription's invoices and that every revenue figure reads anyway.
+_SPREAD_BY = ("invoice_date", "amount")
+
 
 def revenue_weights(subscriptions: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per subscription id and distinct ``attributes``, how often one invoice counts under them."""
@@ -39,16 +43,30 @@ def revenue_weights(subscriptions: DataFrame, attributes: Sequence[str]) -> Data
     )
 
 
-def weighted_invoices(invoices: DataFrame, subscriptions: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def plan_weights(subscriptions: DataFrame) -> DataFrame:
+    """``revenue_weights`` by ``plan_name``. The plans are few and known, so one aggregation does it."""
+    per_plan = (
+        record(plan_name=plan, weight=f"count_if(plan_name = {plan}) * count(*)") for plan in map(literal, PLANS)
+    )
+    by_id = subscriptions.where("subscription_id IS NOT NULL").groupBy("subscription_id")
+    plans = by_id.agg(*named(plans=f"array({', '.join(per_plan)})"))
+    return plans.selectExpr("subscription_id", "inline(plans)").where("weight > 0")
+
+
+def weighted_invoices(
+    invoices: DataFrame, subscriptions: DataFrame, attributes: Sequence[str], hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The invoices that have a usable subscription, with its ``attributes`` and their ``weight``."""
     weights = revenue_weights(subscriptions, attributes)
-    return salted_join(invoices, weights, ["subscription_id"], spread_by=["invoice_date", "amount"])
+    return salted_join(invoices, weights, ["subscription_id"], spread_by=_SPREAD_BY, hot_keys=hot_keys)
 
 
-def paid_invoices(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
+def paid_invoices(
+    invoices: DataFrame, subscriptions: DataFrame, cutoff: date, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The revenue base row by row: usable paid invoices up to the cutoff, with plan and customer."""
-    paid = weighted_invoices(invoices, subscriptions, ["customer_id", "plan_name"]).where(is_revenue(cutoff))
-    return repeat_rows(paid, "weight").selectExpr(*PAID_INVOICE_COLUMNS)
+    weighted = weighted_invoices(invoices, subscriptions, ["customer_id", "plan_name"], hot_keys)
+    return repeat_rows(weighted.where(is_revenue(cutoff)), "weight").selectExpr(*PAID_INVOICE_COLUMNS)
 
 
 def revenue_per_invoice(
@@ -109,15 +127,23 @@ def month_plan_grid(spine: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) -> DataFrame:
+def mrr_by_plan(
+    invoices: DataFrame, subscriptions: DataFrame, cutoff: date, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Billed revenue for every reporting month and plan in use, with zeros instead of gaps.
 
-    With one row per subscription, month and plan, counting rows counts distinct subscriptions.
-    Months with nothing but unpaid invoices are among them, so the same pass over the invoices also
-    yields the first reporting month.
+    The invoices are shuffled once, for the join and for the sums per subscription, month and plan. Counting
+    those counts distinct subscriptions, but for the few hot ones, whose lanes are brought together first.
+    Months with nothing but unpaid invoices are among them, which also yields the first reporting month.
     """
-    monthly = subscription_totals(invoices, cutoff, ["invoice_month"])
-    booked = attribute(monthly, revenue_weights(subscriptions, ["plan_name"]))
+    weights, cell = plan_weights(subscriptions), ["invoice_month", "plan_name"]
+    laned = salted_join(
+        invoices, weights, ["subscription_id"], spread_by=_SPREAD_BY, hot_keys=hot_keys, keep_lanes=True
+    )
+    monthly = _weigh(subscription_totals(laned, cutoff, [*cell, "weight", "_lane", "_is_spread"]))
+    booked = monthly.groupBy(*cell, *named(hot_id="if(_is_spread, subscription_id, NULL)")).agg(
+        *named(paid_eur=money_sum("paid_eur"), paid_invoices="sum(paid_invoices)", payers="count_if(paid_invoices > 0)")
+    )
     totals = (
         stack([booked, first_starts(subscriptions, ["plan_name"])])
         .groupBy(*named(revenue_month="invoice_month"), "plan_name")
@@ -125,7 +151,7 @@ def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame, cutoff: date) ->
             *named(
                 mrr_eur=money_sum("paid_eur"),
                 paid_invoices="coalesce(sum(paid_invoices), 0)",
-                paying_subscriptions="count_if(paid_invoices > 0)",
+                paying_subscriptions="coalesce(sum(if(hot_id IS NULL, payers, least(payers, 1))), 0)",
             )
         )
     )

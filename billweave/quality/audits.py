@@ -61,13 +61,14 @@ def raw_invoices_after_end(ledger: Ledger) -> DataFrame:
         .groupBy("subscription_id", "end_date", "ends")
         .agg(*named(occurrences="count(*)"))
     )
-    matched = salted_join(_with_dates(ledger.raw_invoices, billed="invoice_date"), ends, ["subscription_id"])
+    billed = _with_dates(ledger.raw_invoices, billed="invoice_date")
+    matched = salted_join(billed, ends, ["subscription_id"], hot_keys=ledger.hot_subscriptions)
     return matched.where("billed > ends").selectExpr(*_LATE_INVOICE, "occurrences")
 
 
 def invoices_after_trusted_end(ledger: Ledger) -> DataFrame:
     """Usable invoices dated after their subscription's trusted end."""
-    matched = weighted_invoices(ledger.typed_invoices, ledger.stg_subscriptions, ["end_date"])
+    matched = weighted_invoices(ledger.typed_invoices, ledger.stg_subscriptions, ["end_date"], ledger.hot_subscriptions)
     return matched.where(f"{IS_SOUND} AND invoice_date > end_date").selectExpr(*_LATE_INVOICE, "weight AS occurrences")
 
 

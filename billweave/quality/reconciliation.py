@@ -18,25 +18,27 @@ from billweave.schemas import RAW_TYPES, SUBSCRIPTION_COLUMNS
 
 def invoice_disposition(ledger: Ledger) -> DataFrame:
     """Invoice ids that did not end up in staging or quarantine exactly as often as they were exported."""
-    return disposition("invoice_id", ledger.raw_invoices, ledger.stg_invoices, ledger.rej_invoices)
+    return disposition("invoice_id", ledger.raw_invoices, ledger.placed_invoices)
 
 
 def subscription_disposition(ledger: Ledger) -> DataFrame:
     """The same for subscriptions, whose exact repeats count once."""
     exported = dedup_exact(ledger.raw_subscriptions, SUBSCRIPTION_COLUMNS)
-    return disposition("subscription_id", exported, ledger.stg_subscriptions, ledger.rej_subscriptions)
+    return disposition("subscription_id", exported, stack([ledger.stg_subscriptions, ledger.rej_subscriptions]))
 
 
-def disposition(key: str, exported: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
+def disposition(key: str, exported: DataFrame, placed: DataFrame) -> DataFrame:
     """Ids that are ``missing`` from, ``extra`` in, or in ``both`` of staging and quarantine.
 
-    One count per id and place answers all three questions, without set differences or a join.
+    ``placed`` holds the rows of both, told apart by ``reject_reason``. One count per id and place answers
+    all three questions, without set differences or a join.
     """
     sightings = stack(
         [
             exported.selectExpr(f"{trimmed(key)} AS record_id", "1 AS in_export"),
-            staged.selectExpr(f"{key} AS record_id", "1 AS in_staging"),
-            rejected.selectExpr(f"{key} AS record_id", "1 AS in_quarantine"),
+            placed.select(
+                *named(record_id=key, in_staging="nvl2(reject_reason, NULL, 1)", in_quarantine="reject_reason")
+            ),
         ]
     )
     unaccounted = "count(in_export) - count(in_staging) - count(in_quarantine)"

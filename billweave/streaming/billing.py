@@ -10,7 +10,7 @@ from billweave.operators.reshape import add_up, stack
 from billweave.operators.sieve import possible_matches
 from billweave.plans.invoices import classify_invoices, match_subscriptions, quarantine, stage_invoices, type_invoices
 from billweave.plans.ledger import Ledger
-from billweave.plans.revenue import attribute, churn_totals, revenue_weights, subscription_totals
+from billweave.plans.revenue import attribute, churn_totals, plan_weights, subscription_totals
 from billweave.plans.subscriptions import churn_date, usable_subscription_rows
 from billweave.schemas import MONEY, SUBSCRIPTION_COLUMNS
 from billweave.sources.period_log import PeriodLog
@@ -63,7 +63,7 @@ class MrrByPlan(StreamJob):
     def __init__(self, store: Store, ledger: Ledger) -> None:
         super().__init__(store)
         self._config = ledger.config
-        self._weights = materialize(revenue_weights(ledger.stg_subscriptions, ["plan_name"]))
+        self._weights = materialize(plan_weights(ledger.stg_subscriptions))
         self._payments = PeriodLog(store, "payments", self._PAYMENTS_SCHEMA, _quarter("invoice_month"))
 
     def update(self, batch: DataFrame) -> Update:
