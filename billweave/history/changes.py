@@ -9,10 +9,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from billweave.functions.dates import month_of
-from billweave.functions.expressions import named, one_of
+from billweave.functions.expressions import assigned, named, one_of
 from billweave.operators.reshape import stack
 from billweave.operators.sieve import certain_misses, possible_matches
-from billweave.operators.skew import salted_join
+from billweave.operators.skew import splittable_join
 from billweave.schemas import INVOICE_COLUMNS, SCHEMAS, text_schema
 from billweave.sources.keyed_table import KeyedTable, newest_per_key
 from billweave.sources.store import Store
@@ -21,6 +21,8 @@ IS_USABLE_CHANGE = f"({one_of('op', ('insert', 'update', 'delete'))} AND trim(in
 
 LATEST_CHANGE_SCHEMA = f"invoice_key string, change_id bigint, deleted boolean, {text_schema(INVOICE_COLUMNS)}"
 
+_BASE = "initial_invoices"
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The deciding usable change per ``invoice_key``, which is the trimmed invoice id."""
@@ -54,24 +56,30 @@ class InvoiceTable:
     """Raw invoices under a change feed.
 
     Changes touch invoices all over the table, so rewriting the affected files would rewrite all of
-    them. The initial load therefore stays as it is, and reading lays the latest changes over it.
-    Only the rows that a change may concern are shuffled for that.
+    them. They are therefore kept beside it, and reading lays them over the rows that they may concern.
+    Only once they have grown to a share of the table, ``fold_share``, are they folded into it.
     """
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, fold_share: float = 0.25) -> None:
         self.store = store
         self._changes = latest_change_table(store)
+        self._fold_share = fold_share
 
     def initialize(self, raw_invoices: DataFrame) -> None:
         """Store the initial load, unless there already is one."""
-        if "initial_invoices" not in self.store:
-            self.store.publish({"initial_invoices": raw_invoices.selectExpr(*INVOICE_COLUMNS)})
+        if _BASE not in self.store:
+            self.store.publish({_BASE: raw_invoices.selectExpr(*INVOICE_COLUMNS)})
 
     def merge(self, changes: DataFrame, **progress) -> None:
         """Apply one batch, quarantine its unusable changes and note ``progress``, all in one step."""
-        replacing, appending = self._changes.upsert(latest_changes(changes))
-        unusable = changes.where(f"NOT ({IS_USABLE_CHANGE})")
-        self.store.publish(replacing, {**appending, "quarantined_changes": unusable}, **progress)
+        latest, overlay = latest_changes(changes), self.store.tables.get(self._changes.name)
+        unusable = {"quarantined_changes": changes.where(f"NOT ({IS_USABLE_CHANGE})")}
+        if overlay and overlay.rows >= self._fold_share * self.store.tables[_BASE].rows:
+            folded = self._overlaid(stack([self._changes.all_versions(), latest]))
+            self.store.publish({_BASE: folded}, unusable, dropping=[self._changes.name], **progress)
+        else:
+            replacing, appending = self._changes.upsert(latest)
+            self.store.publish(replacing, {**appending, **unusable}, **progress)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Merge every month of the feed that is still outstanding."""
@@ -80,12 +88,18 @@ class InvoiceTable:
 
     def rows(self) -> DataFrame:
         """The current table; ``last_change_id`` is null on rows that no change has touched."""
-        changed, key = self._changes.read(), ["invoice_key"]
-        initial = self.store.read("initial_invoices").selectExpr("*", "trim(invoice_id) AS invoice_key")
-        near_misses = salted_join(possible_matches(initial, changed, key), changed.select(key), key, "left_anti")
-        current = stack([certain_misses(initial, changed, key), near_misses, changed.where("NOT deleted")])
+        current = self._overlaid(self._changes.all_versions()).where("deleted IS NOT TRUE")
         return current.selectExpr(*INVOICE_COLUMNS, "change_id AS last_change_id")
 
     def quarantined_changes(self) -> DataFrame:
         """The changes that were set aside for lacking an id or a known operation, each once."""
         return self.store.read_or_empty("quarantined_changes", SCHEMAS["invoice_changes"]).distinct()
+
+    def _overlaid(self, changes: DataFrame) -> DataFrame:
+        """The stored rows under ``changes``, deletes included. Rows from earlier folds compete by ``change_id``."""
+        key = ["invoice_key"]
+        base = stack([changes.limit(0), self.store.read(_BASE)]).withColumns(assigned(invoice_key="trim(invoice_id)"))
+        nearby = possible_matches(base, changes, key)
+        untouched = splittable_join(nearby.where("change_id IS NULL"), changes.select(key).distinct(), key, "left_anti")
+        decided = newest_per_key(stack([nearby.where("change_id IS NOT NULL"), changes]), key, "change_id")
+        return stack([certain_misses(base, changes, key), untouched, decided]).drop(*key)

@@ -15,12 +15,13 @@ from tests.rows import change, frame, invoice, ledger_of, subscription, texts, w
 from tests.stops import stopped_at_publication
 
 
-def test_late_and_repeated_changes_undo_nothing(spark, store):
-    table = InvoiceTable(store)
+@pytest.mark.parametrize("fold_share", [0, 100])
+def test_late_and_repeated_changes_undo_nothing(spark, store, fold_share):
+    table = InvoiceTable(store, fold_share)
     table.initialize(frame(spark, "raw_invoices", [invoice(" I1"), invoice("I1"), invoice("I2"), invoice(None)]))
     newer = [change(5, amount="50"), change(6, "delete", invoice_id="I2"), change(7, invoice_id=" "), change(8, "?")]
     older = [change(1, amount="10"), change(2, invoice_id="I2"), change(3, "insert", invoice_id="I3 ")]
-    for batch in (newer, older, newer):
+    for batch in (newer, older, newer, older, older):
         table.merge(frame(spark, "invoice_changes", batch))
     assert texts(table.rows(), "invoice_id", "amount", "last_change_id") == [
         (None, "29", None),
