@@ -34,11 +34,12 @@ from billweave.operators.skew import splittable_join
 
 _PROFILE = "n_shingles long, digest binary, placements array<struct<tag: long, tolerance: long>>"
 _ENTRIES = "node long, signature long, segment int, deleted boolean"
-_PROBES = "node long, pivot long, signature long, deleted boolean, cost long"
+_PROBES = "node long, pivot long, anchor long, signature long, deleted boolean, cost long"
 _LINKS = "node long, other long, similarity double"
 
 _GUEST = -1
 _SHORT_LIST = 4
+_LARGE_COMPONENT = 32
 
 
 class JaccardJoin:
@@ -79,7 +80,7 @@ class JaccardJoin:
 
         Many near copies of one text have quadratically many links. ``components`` never lists them.
         """
-        alone = self._suspects.selectExpr("node", "node AS component", "false AS linked")
+        alone = self._suspects.selectExpr("node", "node AS component", "false AS is_large")
         links = self._verified(self._open_candidates(alone), spanning=False).where("node <> other")
         firsts = self._suspects.select("node", "first")
         ends = splittable_join(splittable_join(links, firsts, ["node"]), firsts.toDF("other", "second"), ["other"])
@@ -142,7 +143,10 @@ class JaccardJoin:
 
     @cached_property
     def _probes(self) -> DataFrame:
-        """The lists that each set has to look at, and its ``pivot``: the set that heads most of them."""
+        """The lists that each set has to look at, and its ``pivot``: the set that heads most of them.
+
+        Its ``anchor`` heads most of the long lists that it is on at all, and so names the crowd around it.
+        """
         by_set = self._postings.where(f"segment <> {_GUEST}").repartition("node").groupBy("node")
         own = by_set.agg(*named(entries="collect_list(struct(signature, segment, deleted, wholes, deletions, head))"))
         sized = own.join(self._suspects.select("node", "n_shingles"), "node")
@@ -163,11 +167,9 @@ class JaccardJoin:
             ]
         )
         early = connected_components(self._verified(stars, spanning=True))
-        members = stack([early, early.selectExpr("root AS node", "root").distinct()])
-        known = (
-            self._suspects.select("node")
-            .join(members, "node", "left")
-            .selectExpr("node", "coalesce(root, node) AS component", "root IS NOT NULL AS linked")
+        members = self._suspects.join(early, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+        known = splittable_join(members, early.groupBy("root").count(), ["root"], "left").selectExpr(
+            "node", "root AS component", f"(count >= {_LARGE_COMPONENT}) IS TRUE AS is_large"
         )
         late = self._verified(self._open_candidates(known), spanning=True)
         roots = connected_components(stack([early.toDF("node", "other"), late.select("node", "other")]))
@@ -182,13 +184,13 @@ class JaccardJoin:
     def _open_candidates(self, known: DataFrame) -> DataFrame:
         """Families of probing sets, and the sets on their lists that are not ``known`` to be in their component.
 
-        A set reads its short lists by itself. Long lists are read once for a whole component, or for
-        all unlinked sets with one pivot, so that no crowd is ever expanded into pairs.
+        A set reads its short lists by itself. Long lists are read once for a whole large component, or for
+        all other sets with one anchor, so that no crowd is ever expanded into pairs.
         """
         known = stored_lookup(known)
         is_short = f"cost <= {_SHORT_LIST}"
-        family = f"CASE WHEN {is_short} THEN node WHEN linked THEN component ELSE pivot END"
-        settled = f"if({is_short} OR linked, component, -1)"
+        family = f"CASE WHEN {is_short} THEN node WHEN is_large THEN component ELSE anchor END"
+        settled = f"if({is_short} OR is_large, component, -1)"
         probes = self._probes.join(known, "node").select(
             "node", "signature", "deleted", *named(family=f"named_struct('head', {family}, 'settled', {settled})")
         )
@@ -281,21 +283,27 @@ def _choose_probes(
         # A segment looks up its equals with the first step. With the second it looks up other sets'
         # deletions, and its own deletions look up other sets' segments.
         first_costs, second_costs = np.where(deleted, 0, wholes - 1), np.where(deleted, wholes, deletions)
-        steps, pivots = np.zeros(len(signatures), np.int64), nodes.copy()
-        for index, size in enumerate(sizes):
+        is_crowded = np.maximum(first_costs, second_costs) > _SHORT_LIST
+        steps, pivots, anchors = np.zeros(len(signatures), np.int64), nodes.copy(), nodes.copy()
+        for index, (node, size) in enumerate(zip(nodes, sizes)):
             own = slice(bounds[index], bounds[index + 1])
             places = np.unique(segments[own], return_inverse=True)[1]
             costs = np.bincount(places, first_costs[own]), np.bincount(places, second_costs[own])
             steps[own] = partition.allocate(size, *costs)[places]
-            met = heads[own][(steps[own] > deleted[own]) & (heads[own] != nodes[index])]
-            if len(met):
-                candidates, votes = np.unique(met, return_counts=True)
-                pivots[index] = candidates[votes.argmax()]
+            pivots[index] = _commonest(heads[own][(steps[own] > deleted[own]) & (heads[own] != node)], node)
+            anchors[index] = _commonest(heads[own][is_crowded[own]], node)
         owners = np.repeat(np.arange(len(nodes)), np.diff(bounds))
         for step, costs, wants_deleted in ((1, first_costs, deleted), (2, second_costs, ~deleted)):
             taken = np.flatnonzero((steps >= step) & (costs > 0))
-            columns = nodes[owners[taken]], pivots[owners[taken]], signatures[taken], wants_deleted[taken], costs[taken]
-            yield pa.record_batch(list(columns), schema=layout)
+            per_set = [column[owners[taken]] for column in (nodes, pivots, anchors)]
+            yield pa.record_batch([*per_set, signatures[taken], wants_deleted[taken], costs[taken]], schema=layout)
+
+
+def _commonest(values: np.ndarray, default: int) -> int:
+    if not len(values):
+        return default
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts.argmax()]
 
 
 def _verify_tiles(
