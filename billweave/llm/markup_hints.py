@@ -51,6 +51,25 @@ def furniture(containers: Sequence[Container]) -> list[bool]:
     return [is_labelled or (is_marked and not inside) for is_labelled, inside in zip(labelled, marked)]
 
 
+def titled_article(containers: Sequence[Container], core: int, masses: Sequence[float]) -> list[bool]:
+    """Per container, whether it lies in the narrowest branch that has the ``core``, a title and most of the mass.
+
+    Siblings of the same name continue that branch, and all of an ``article`` element belongs to it.
+    """
+    titles = branch_totals(containers, [container.has_title for container in containers])
+    totals, root, ancestor = branch_totals(containers, masses), core, core
+    while root and not (titles[root] and 2 * totals[root] > totals[0]):
+        root = containers[root].parent
+    while ancestor:
+        root = min(root, ancestor) if containers[ancestor].tag == "article" else root
+        ancestor = containers[ancestor].parent
+    top, inside = containers[root], [root == 0]
+    for index, container in enumerate(containers[1:], start=1):
+        is_alike = (container.parent, container.tag, container.names) == (top.parent, top.tag, top.names)
+        inside.append(inside[container.parent] or index == root or (is_alike and (top.tag != "div" or top.names != "")))
+    return inside
+
+
 def branch_totals(containers: Sequence[Container], values: Sequence[float]) -> list[float]:
     """Per container, the sum of ``values`` over itself and all below it."""
     totals = list(values)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from billweave.functions.expressions import named
 from billweave.llm.batches import row_function
-from billweave.llm.markup_hints import branch_totals, furniture
+from billweave.llm.markup_hints import branch_totals, furniture, titled_article
 from billweave.llm.page_outline import Container, outline
 from billweave.llm.tables import packed, stored, unpacked
 from billweave.llm.urls import url_host
@@ -29,6 +29,7 @@ _NODES = "array<struct<node: long, style: long, blocks: array<struct<feature: lo
 
 # How much of a branch's importance comes from below rather than from its own variety, per arrangement.
 _ATTENUATION = 0.9
+_TEXT_STRUCTURES = frozenset("dl figure ol table td th ul".split())
 _NUMBER = re.compile("[0-9]+")
 
 
@@ -37,7 +38,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, markup_hints: bo
 
     Sites go by the host of ``url``. A branch is removed if its importance is below ``threshold`` times
     that of the page's core, the container with the most important text, so copies of a page keep their
-    article. With ``markup_hints``, containers that the page itself labels as furniture have no importance.
+    article. With ``markup_hints``, containers that the page itself labels as furniture have no importance,
+    and neither have those outside the branch that holds the core and its title.
     """
     host = url_host("url")
     described = pages.select(
@@ -110,34 +112,55 @@ def _describe(host: str, html: str | None) -> list[tuple]:
 
 def _main_text(threshold: float, markup_hints: bool, html: str | None, nodes: list[dict] | None) -> str:
     page = outline(html)
-    excluded = furniture(page.containers) if markup_hints else [False] * len(page.containers)
-    kept = _important(page.containers, {node["place"]: node for node in nodes or ()}, excluded, threshold)
-    return "\n\n".join(block for container, block in page.blocks if kept[container])
+    containers, shared = page.containers, {node["place"]: node for node in nodes or ()}
+    lengths = [sum(map(len, container.blocks)) for container in containers]
+    if markup_hints:
+        lengths = [0 if labelled else length for length, labelled in zip(lengths, furniture(containers))]
+    core = max(range(len(containers)), key=_masses(containers, lengths, shared).__getitem__)
+    # Cells and items recur across a site, numbers above all, but they are part of the text around them.
+    of_core = {core}
+    for index, container in enumerate(containers):
+        if container.parent in of_core and container.tag in _TEXT_STRUCTURES:
+            of_core.add(index)
+            shared.pop(index, None)
+    masses = _masses(containers, lengths, shared)
+    kept = _important(containers, lengths, masses, shared, core, threshold)
+    in_article = titled_article(containers, core, masses) if markup_hints else kept
+    return "\n\n".join(block for container, block in page.blocks if kept[container] and in_article[container])
+
+
+def _masses(containers: list[Container], lengths: list[int], shared: dict[int, dict]) -> list[float]:
+    """Each container's own text but for links, weighed by its content importance; 1 if no other page has it."""
+    return [
+        max(length - container.link_characters, 0) * (shared[index]["content"] if index in shared else 1.0)
+        for index, (container, length) in enumerate(zip(containers, lengths))
+    ]
 
 
 def _important(
-    containers: list[Container], nodes: dict[int, dict], excluded: list[bool], threshold: float
+    containers: list[Container],
+    lengths: list[int],
+    masses: list[float],
+    shared: dict[int, dict],
+    core: int,
+    threshold: float,
 ) -> list[bool]:
-    """Whose own text stays. A container that no other page has counts as new content, unless it is links."""
-    count = len(containers)
-    lengths = [0 if excluded[index] else sum(map(len, containers[index].blocks)) for index in range(count)]
-    contents = [nodes[index]["content"] if index in nodes else 1.0 for index in range(count)]
-    masses = [contents[index] * max(lengths[index] - containers[index].link_characters, 0) for index in range(count)]
-    own = [mass / max(length, 1) for mass, length in zip(masses, lengths)]
-    core = max(range(count), key=masses.__getitem__)
-    needed = threshold * own[core]
-
-    branch_lengths, composite = branch_totals(containers, lengths), [0.0] * count
+    """Whose own text stays: it is important enough, and so is every branch above it that does not hold the core."""
+    count, needed = len(containers), threshold * masses[core] / max(lengths[core], 1)
+    branch_lengths, branch_masses, composite = branch_totals(containers, lengths), list(masses), [0.0] * count
     for index in range(count - 1, 0, -1):
-        composite[index] = masses[index] / max(branch_lengths[index], 1)
-        if index in nodes:
-            variety = max(nodes[index]["presentation"] - composite[index], 0)
-            composite[index] += (1 - _ATTENUATION ** nodes[index]["styles"]) * variety
-        masses[containers[index].parent] += composite[index] * branch_lengths[index]
+        composite[index] = branch_masses[index] / max(branch_lengths[index], 1)
+        if index in shared:
+            variety = max(shared[index]["presentation"] - composite[index], 0)
+            composite[index] += (1 - _ATTENUATION ** shared[index]["styles"]) * variety
+        branch_masses[containers[index].parent] += composite[index] * branch_lengths[index]
 
     stands = [False] * count
     while core >= 0:
         stands[core], core = True, containers[core].parent
     for index in range(1, count):
         stands[index] |= stands[containers[index].parent] and composite[index] >= needed
-    return [stands[index] and not excluded[index] and own[index] >= needed for index in range(count)]
+    return [
+        is_standing and length > 0 and mass / length >= needed
+        for is_standing, length, mass in zip(stands, lengths, masses)
+    ]

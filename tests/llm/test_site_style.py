@@ -48,6 +48,17 @@ def test_the_style_tree_alone_removes_what_a_site_repeats(spark):
     assert extracted(spark, pages, markup_hints=False) == [*articles, f"{slogan}\n\nMore"]
 
 
+def test_unlabelled_comments_go_and_an_articles_recurring_cells_stay(spark):
+    random, pages, articles = Random(1), [], []
+    for number in range(6):
+        title, first, second, remark = (" ".join(random_words(random, count)) for count in (4, 60, 20, 30))
+        figures = f"<table><tr><th>Year<td>{2000 + number}</table>"
+        html = f"<div class=a><h1>{title}</h1>{first}{figures}</div><div class=a>{second}</div><div>{remark}</div>"
+        pages.append((f"https://one.test/{number}", html))
+        articles.append("\n\n".join([title, first, "Year", str(2000 + number), second]))
+    assert extracted(spark, pages) == articles
+
+
 def test_lone_copied_and_odd_pages(spark):
     labelled = """<body class=sidebar><form><header><h1>Site</h1></header><div id=cookieNotice>Cookies</div>
         <div class=with-sidebar><article><header><h1>Title</h1></header><p>Text</p><div class=ad>Buy</div>
