@@ -9,6 +9,7 @@ index points to the first, and the table of documents lists the others. Other co
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -31,6 +32,8 @@ from billweave.llm.tokenization import Encoder, splits_by_pattern
 from billweave.operators.skew import splittable_join
 from billweave.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _PLACE = "shard int, offset long, n_tokens long"
 _IDS_PER_BATCH = 1 << 21
 
@@ -107,6 +110,7 @@ def write_token_store(
         parts = indexed.groupBy("part").applyInArrow(lambda places: _write_part(files, places), "part int, file string")
         parts.write.parquet(folder.path("parts"))
     folder.create_text(MANIFEST, json.dumps({"id_type": id_type.str, "end_id": end_id, "parts": part_count}))
+    logger.info("Stored %d documents in %s", count, location)
     return TokenStore(spark, location)
 
 
