@@ -12,6 +12,8 @@ from billweave.llm.jaccard_join import JaccardJoin
 from billweave.llm.quality import select_documents
 from billweave.llm.tables import stored
 
+TOKEN_STORE_SETTING = "spark.billweave.tokenStore"
+
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model takes for junk or abuse."""
@@ -34,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store in the shared folder, and describe each document as it is read back."""
-    return queries.store_and_verify(docs)
+    """Write a token store, by default in the shared folder, and describe each document as it is read back."""
+    return queries.store_and_verify(docs, spark.conf.get(TOKEN_STORE_SETTING, None))
 
 
 STAGES = [
