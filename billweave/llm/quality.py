@@ -29,7 +29,7 @@ _PRESENCE = 0.2
 _SHORT_TEXT_TOKENS = 100
 
 _ITERATIONS = 60
-_REWEIGHTINGS = 2
+_CLEAR_ASSOCIATION = 20
 
 
 def _byte_class(byte: int) -> int:
@@ -70,7 +70,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 6_000, penalty: float = 0.003, seed: int = 0
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 6_000, penalty: float = 0.001, seed: int = 0
 ) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``ratings`` (``doc_id``, numeric ``grade``).
 
@@ -135,17 +135,17 @@ def text_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def fit_ordinal(buckets: Ragged, values: np.ndarray, grades: np.ndarray, penalty: float) -> QualityModel:
     """Penalised maximum likelihood for examples as ``text_features`` describes them.
 
-    After a ridge fit, each weight's penalty is divided by its size and the fit is repeated. That
-    approaches the lasso, so that a few telling words outweigh thousands of incidental ones.
+    A weight is penalised the less, the clearer its feature goes with the grades. A second fit divides
+    each penalty by the weight's size, so that a few telling words outweigh thousands of incidental ones.
     """
     levels, ranks = np.unique(grades, return_inverse=True)
     weights = np.zeros(_BUCKETS, np.float32)
     if len(levels) < 2:
         return QualityModel(levels.tolist(), [], weights)
     rows, columns = buckets.owners.astype(np.int32), buckets.values
-    frequencies = np.bincount(columns, minlength=_BUCKETS)
-    scales = np.where(frequencies > 2, (frequencies / len(grades)) ** 0.25, 0)
-    for _ in range(1 + _REWEIGHTINGS):
+    strengths = _strengths(buckets, ranks)
+    scales = np.where(strengths > 0.01, strengths, 0)
+    for _ in range(2):
         used = np.flatnonzero(scales)
         is_used = (scales > 0)[columns]
         rows, columns, values = rows[is_used], columns[is_used], values[is_used]
@@ -159,6 +159,21 @@ def fit_ordinal(buckets: Ragged, values: np.ndarray, grades: np.ndarray, penalty
     return QualityModel(levels.tolist(), _thresholds(fitted[len(used) :]).tolist(), weights)
 
 
+def _strengths(buckets: Ragged, ranks: np.ndarray) -> np.ndarray:
+    """Per bucket, from 0 to 1, how much it may say about the grade; 0 below three examples.
+
+    That is the log-likelihood ratio of its presence depending on the grade, or the share of examples that
+    have it if that is more, since a feature of all texts can still tell by its value.
+    """
+    totals, ratios = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS)
+    for rank in range(ranks.max() + 1):
+        found, counts = np.unique(buckets.values[np.repeat(ranks == rank, buckets.sizes)], return_counts=True)
+        totals[found] += counts
+        ratios[found] += counts * np.log(counts * len(buckets.values) / counts.sum())
+    ratios -= totals * np.log(np.maximum(totals, 1))
+    return np.clip(ratios / _CLEAR_ASSOCIATION, totals / len(ranks), 1) * (totals > 2)
+
+
 @dataclass(frozen=True)
 class _OrdinalLoss:
     """Negative log-likelihood and gradient, over the scaled weights followed by the thresholds' parameters."""
