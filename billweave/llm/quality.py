@@ -30,6 +30,7 @@ _SHORT_TEXT_TOKENS = 100
 
 _ITERATIONS = 60
 _CLEAR_ASSOCIATION = 20
+_BLOCK_ENTRIES = 1 << 18
 
 
 def _byte_class(byte: int) -> int:
@@ -142,21 +143,18 @@ def fit_ordinal(buckets: Ragged, values: np.ndarray, grades: np.ndarray, penalty
     weights = np.zeros(_BUCKETS, np.float32)
     if len(levels) < 2:
         return QualityModel(levels.tolist(), [], weights)
-    rows, columns = buckets.owners.astype(np.int32), buckets.values
     strengths = _strengths(buckets, ranks)
-    scales = np.where(strengths > 0.01, strengths, 0)
+    used = np.flatnonzero(strengths > 0.01)
+    scales = strengths[used]
     for _ in range(2):
-        used = np.flatnonzero(scales)
-        is_used = (scales > 0)[columns]
-        rows, columns, values = rows[is_used], columns[is_used], values[is_used]
-        places = (np.cumsum(scales > 0) - 1).astype(np.int32)
-        likelihood = _OrdinalLoss(rows, places[columns], values, scales[used], ranks, penalty)
+        likelihood = _OrdinalLoss(_SparseRows(buckets, values, used), scales, ranks, penalty)
         fitted = minimize(likelihood, np.zeros(len(used) + len(levels) - 1), _ITERATIONS)
+        scaled, spacing = np.split(fitted, [len(used)])
         weights[:] = 0
-        weights[used] = fitted[: len(used)] * scales[used]
-        shares = np.abs(weights) / max(np.abs(weights).max(), 1e-30)
-        scales = np.where(shares > 0.01, np.sqrt(shares), 0)
-    return QualityModel(levels.tolist(), _thresholds(fitted[len(used) :]).tolist(), weights)
+        weights[used] = scaled * scales
+        shares = np.abs(weights[used]) / max(np.abs(weights).max(), 1e-30)
+        used, scales = used[shares > 0.01], np.sqrt(shares[shares > 0.01])
+    return QualityModel(levels.tolist(), _thresholds(spacing).tolist(), weights)
 
 
 def _strengths(buckets: Ragged, ranks: np.ndarray) -> np.ndarray:
@@ -174,13 +172,30 @@ def _strengths(buckets: Ragged, ranks: np.ndarray) -> np.ndarray:
     return np.clip(ratios / _CLEAR_ASSOCIATION, totals / len(ranks), 1) * (totals > 2)
 
 
+class _SparseRows:
+    """The examples as a matrix over the ``used`` buckets, in blocks so that products need little memory."""
+
+    def __init__(self, buckets: Ragged, values: np.ndarray, used: np.ndarray) -> None:
+        self._height, self._width, self._blocks = len(buckets), len(used), []
+        columns = np.full(_BUCKETS, -1, np.int32)
+        columns[used] = np.arange(len(used))
+        for start in range(0, len(values) + 1, _BLOCK_ENTRIES):
+            entries = start + np.flatnonzero(columns[buckets.values[start : start + _BLOCK_ENTRIES]] >= 0)
+            rows = np.searchsorted(buckets.offsets, entries, side="right").astype(np.int32) - 1
+            self._blocks.append((rows, columns[buckets.values[entries]], values[entries]))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(rows, vector[columns] * values, self._height) for rows, columns, values in self._blocks)
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(columns, vector[rows] * values, self._width) for rows, columns, values in self._blocks)
+
+
 @dataclass(frozen=True)
 class _OrdinalLoss:
     """Negative log-likelihood and gradient, over the scaled weights followed by the thresholds' parameters."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    examples: _SparseRows
     scales: np.ndarray
     ranks: np.ndarray
     penalty: float
@@ -188,13 +203,13 @@ class _OrdinalLoss:
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, spacing = np.split(parameters, [len(self.scales)])
         cuts = np.concatenate(([-np.inf], _thresholds(spacing), [np.inf]))
-        scores = np.bincount(self.rows, (weights * self.scales)[self.columns] * self.values, len(self.ranks))
+        scores = self.examples.times(weights * self.scales)
         above, below = scores - cuts[self.ranks], cuts[self.ranks + 1] - scores
         # The grade's probability is logistic(above) * logistic(below) * inside, which cannot cancel to 0.
         inside = np.maximum(-np.expm1(-np.diff(cuts)), 1e-300)[self.ranks]
         loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(inside))
         up, down, apart = _logistic(-above), _logistic(-below), 1 / inside - 1
-        by_weight = np.bincount(self.columns, (down - up)[self.rows] * self.values, len(weights)) * self.scales
+        by_weight = self.examples.transposed_times(down - up) * self.scales
         by_cut = np.bincount(self.ranks, up + apart, len(cuts)) - np.bincount(self.ranks + 1, down + apart, len(cuts))
         by_spacing = np.cumsum(by_cut[-2:0:-1])[::-1] * np.concatenate(([1], _logistic(spacing[1:])))
         gradient = np.concatenate((by_weight + self.penalty * weights, by_spacing))
