@@ -11,11 +11,14 @@ from billweave.llm.page_outline import Container
 
 # Elements, and words in a class, id or role, that customarily label page furniture.
 _FURNITURE_TAGS = frozenset("aside footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup related replies reply respond search share sharing side sidebar signup social subscribe "
+    "toolbar topbar widget".split()
 )
 _HEADER_WORDS = frozenset("head header".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -25,6 +28,11 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+def labels_advert(names: str) -> bool:
+    """Whether a class, id or role marks an advert. Within a sentence, a label like ``comment`` proves nothing."""
+    return not _words(names).isdisjoint(_ADVERT_WORDS)
+
+
 def furniture(containers: Sequence[Container]) -> list[bool]:
     """Per container, whether it is labelled as furniture, lies within some, or lies outside the marked article."""
     lengths = [max(sum(map(len, container.blocks)) - container.link_characters, 0) for container in containers]
@@ -34,7 +42,7 @@ def furniture(containers: Sequence[Container]) -> list[bool]:
     articles = branch_totals(containers, [container.tag == "article" for container in containers])
     labelled, marked = [False], [False]
     for index, container in enumerate(containers[1:], start=1):
-        words = {word.lower() for word in _WORD.findall(container.names)}
+        words = _words(container.names)
         in_article = marked[container.parent] or not words.isdisjoint(_ARTICLE_WORDS)
         by_tag = container.tag in _FURNITURE_TAGS or (container.tag == "header" and not in_article)
         by_name = not words.isdisjoint(_FURNITURE_WORDS) or not (in_article or words.isdisjoint(_HEADER_WORDS))
@@ -76,3 +84,7 @@ def branch_totals(containers: Sequence[Container], values: Sequence[float]) -> l
     for index in range(len(containers) - 1, 0, -1):
         totals[containers[index].parent] += totals[index]
     return totals
+
+
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(names)}

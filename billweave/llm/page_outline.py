@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
 # HTML elements by what they mean for the text.
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_UNSEEN = frozenset("audio button canvas datalist dialog object select svg template video".split())
+_UNSEEN = frozenset("audio button canvas datalist dialog label object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE_FRAME = frozenset("body head html".split())
 _TEXT_BLOCKS = frozenset(
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -59,9 +61,13 @@ class Outline:
     blocks: list[tuple[int, str]]
 
 
-def outline(html: str | None) -> Outline:
-    """Character references are decoded and white space is collapsed. What a reader never sees is left out."""
-    html, builder, position = html or "", _Builder(), 0
+def outline(html: str | None, skips_inline: Callable[[str], bool] | None = None) -> Outline:
+    """Character references are decoded and white space is collapsed.
+
+    Controls and what a reader never sees are left out, and so are links and other inline elements for
+    whose class, id and role ``skips_inline`` is true.
+    """
+    html, builder, position = html or "", _Builder(skips_inline), 0
     while match := _MARKUP.search(html, position):
         if match.start() > position:
             builder.text(html[position : match.start()])
@@ -69,7 +75,7 @@ def outline(html: str | None) -> Outline:
         if tag := (match[2] or "").lower():
             if match[1]:
                 builder.close(tag)
-            elif tag in _RAW_TEXT and not match[3].endswith("/"):
+            elif tag in _RAW_TEXT and not _closes_itself(match[3]):
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
             else:
                 builder.open(tag, match[3])
@@ -78,11 +84,24 @@ def outline(html: str | None) -> Outline:
     return builder.outline
 
 
+def _closes_itself(source: str) -> bool:
+    """A last slash closes the tag, unless it is the end of an unquoted value, as in ``src=/js/``."""
+    return source.endswith("/") and all(match.end() < len(source) for match in _ATTRIBUTE.finditer(source))
+
+
+def _decoded(raw: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight significant ones already lie beyond Unicode."""
+    if "&#" in raw:
+        raw = _LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", raw)
+    return unescape(raw)
+
+
 class _Builder:
     """Follows the open blocks. Inline elements matter only as links or if they hide their content."""
 
-    def __init__(self) -> None:
+    def __init__(self, skips_inline: Callable[[str], bool] | None) -> None:
         self.outline = Outline([Container(-1, "body", "")], [])
+        self._skips_inline = skips_inline
         self._open: list[tuple[str, int, bool]] = [("body", 0, False)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -91,30 +110,32 @@ class _Builder:
     def text(self, raw: str) -> None:
         _, container, hidden = self._open[-1]
         if not hidden:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(_decoded(raw))
             if self._in_link:
                 self.outline.containers[container].link_characters += len(self._pieces[-1].strip())
 
     def open(self, tag: str, source: str) -> None:
-        if tag in _VOID or tag in _PAGE_FRAME or (source.endswith("/") and tag not in _BLOCKS and tag != "a"):
+        if tag in _VOID or tag in _PAGE_FRAME or (tag not in _BLOCKS and _closes_itself(source)):
             if tag == "br":
                 self.text(" ")
             elif tag == "hr":
                 self.end_block()
             return
-        if tag == "a":
-            self._in_link = "href" in source.lower()
-            return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
+        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        if tag == "a":
+            self.close(tag)
+            self._in_link = "href" in attributes
         if tag in _BLOCKS:
             self.end_block()
             while self._open[-1][0] in _ENDED_BY.get(tag, ("p",)):
                 self._pop()
+        elif names and self._skips_inline and self._skips_inline(names):
+            hides = True
         elif not hides and not self._open_counts[tag]:
             return
         _, container, hidden = self._open[-1]
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
         if not (hidden or hides) and (tag in _CONTAINERS or (names and tag in _TEXT_BLOCKS)):
             self.outline.containers.append(Container(container, tag, names))
             container = len(self.outline.containers) - 1
@@ -125,7 +146,7 @@ class _Builder:
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open_counts[tag]:
+        if self._open_counts[tag]:
             while self._pop() != tag:
                 pass
         elif tag == "p":

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from billweave.functions.expressions import named
 from billweave.llm.batches import row_function
-from billweave.llm.markup_hints import branch_totals, furniture, titled_article
-from billweave.llm.page_outline import Container, outline
+from billweave.llm.markup_hints import branch_totals, furniture, labels_advert, titled_article
+from billweave.llm.page_outline import Container, Outline, outline
 from billweave.llm.tables import packed, stored, unpacked
 from billweave.llm.urls import url_host
 from billweave.operators.skew import splittable_join
@@ -38,13 +38,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, markup_hints: bo
 
     Sites go by the host of ``url``. A branch is removed if its importance is below ``threshold`` times
     that of the page's core, the container with the most important text, so copies of a page keep their
-    article. With ``markup_hints``, containers that the page itself labels as furniture have no importance,
+    article. With ``markup_hints``, elements that the page itself labels as furniture have no importance,
     and neither have those outside the branch that holds the core and its title.
     """
-    host = url_host("url")
-    described = pages.select(
-        _page_key(), F.xxhash64(host).alias("site"), row_function(_describe, _NODES)(host, "html").alias("nodes")
-    )
+    host, describe = url_host("url"), row_function(partial(_describe, markup_hints), _NODES)
+    described = pages.select(_page_key(), F.xxhash64(host).alias("site"), describe(host, "html").alias("nodes"))
     described = stored(described.dropDuplicates(["key"]))
     placed = described.selectExpr("key", "posexplode(nodes.node) AS (place, node)")
     weighed = splittable_join(placed, stored(_style_tree(described)), ["node"]).groupBy("key")
@@ -88,12 +86,16 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _describe(host: str, html: str | None) -> list[tuple]:
+def _outline(html: str | None, markup_hints: bool) -> Outline:
+    return outline(html, labels_advert if markup_hints else None)
+
+
+def _describe(markup_hints: bool, host: str, html: str | None) -> list[tuple]:
     """Per container: its node in the site's tree, its children's arrangement, and its distinct blocks.
 
     Numbers are blanked, so that a date or a counter does not make a template look new.
     """
-    containers = outline(html).containers
+    containers = _outline(html, markup_hints).containers
     nodes, arrangements, siblings = [_hash(host)], [[] for _ in containers], Counter()
     for container in containers[1:]:
         label = f"{container.tag} {_NUMBER.sub('0', container.names)}"
@@ -111,7 +113,7 @@ def _describe(host: str, html: str | None) -> list[tuple]:
 
 
 def _main_text(threshold: float, markup_hints: bool, html: str | None, nodes: list[dict] | None) -> str:
-    page = outline(html)
+    page = _outline(html, markup_hints)
     containers, shared = page.containers, {node["place"]: node for node in nodes or ()}
     lengths = [sum(map(len, container.blocks)) for container in containers]
     if markup_hints:

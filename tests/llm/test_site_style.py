@@ -5,12 +5,22 @@ from html import unescape
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from billweave.llm import queries
+from billweave.llm.markup_hints import labels_advert
 from billweave.llm.page_outline import outline
 from billweave.llm.site_style import extract_main_text
 from tests.llm.corpus import random_words, table, with_clashing_columns
 
+TAGS = "a div h1 label li p script span svg td".split()
+SCRAPS = [
+    *(f"<{tag}{attributes}>" for tag in TAGS for attributes in ("", "/", " hidden", " class=ad", " href=/")),
+    *(f"</{tag}>" for tag in TAGS),
+    *("word", " ", "\n", "<", ">", '"', "<!--", "-->", "&#", "1234567", "&amp;"),
+]
+
 
 def extracted(spark, pages, **options) -> list[str]:
     rows = [(number, *page, 0) for number, page in enumerate(pages)]
@@ -27,13 +37,29 @@ def extracted(spark, pages, **options) -> list[str]:
         ('<p title="1 > 0">a<span hidden>b<span>c</span>d</span>e<button>f</button><svg/>g', ["aeg"]),
         ('<table><tr><td>a<td>b<tr><td style="display: none">c</table>d<p class="cut', ["a", "b", "d"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};", ["A � �"]),
+        ("a<a hidden href=/>b</a>c<a style='display:none'>d<a href=/>e</a><label>f</label>", ["ace"]),
+        ('a<script src=/js/>b = 1</script>c<script src="/js/"/>d<script async/>e', ["acde"]),
     ],
-    ids=["inline", "raw text", "unclosed", "hidden", "table", "deep"],
+    ids=["inline", "raw text", "unclosed", "hidden", "table", "deep", "long references", "hidden links", "slashes"],
 )
 def test_blocks(html, blocks):
     assert [block for _, block in outline(html).blocks] == blocks
 
 
+@given(st.lists(st.sampled_from(SCRAPS)))
+def test_any_soup_of_markup_gives_a_tree_and_trimmed_blocks(scraps):
+    page = outline("".join(scraps), labels_advert)
+    assert all(container.parent < index for index, container in enumerate(page.containers))
+    assert all(block and block == " ".join(block.split()) for _, block in page.blocks)
+
+
+def test_an_advert_within_a_sentence_goes_and_other_labelled_words_stay(spark):
+    html = "<p>One <span class=textAd>Buy <span>this</span> now</span> two <span class=comment>three</span></p>"
+    html += "<ins class=adsbygoogle><div>Buy</div></ins><div>Four</div>"
+    assert extracted(spark, [("https://lone.test/", html)]) == ["One two three\n\nFour"]
+
+
 def test_the_style_tree_alone_removes_what_a_site_repeats(spark):
     random = Random(0)
     slogan, pages, articles = " ".join(random_words(random, 80)), [], []
