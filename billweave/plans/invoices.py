@@ -16,7 +16,7 @@ from billweave.functions.expressions import assigned, first_unmet, literal, name
 from billweave.functions.money import money, money_sum
 from billweave.functions.text import lowered, trimmed, uppered
 from billweave.operators.cleaning import cast_lenient, cast_strict, convert_currency, normalize_text
-from billweave.operators.skew import HotKeys, salted_join
+from billweave.operators.skew import HotKeys, salted_join, splittable_join
 from billweave.schemas import INVOICE_COLUMNS, RAW_TYPES
 
 # What a usable invoice needs, under the reject reason for lacking it, in order of precedence:
@@ -49,12 +49,8 @@ IS_SOUND = "defect IS NULL"
 _MATCHES = "coalesce(usable_rows + rejected_rows, 1)"
 
 MATCH_NUMBERS = f"explode(sequence(1L, {_MATCHES})) AS match_no"
-CLASSIFIED_COLUMNS = (
-    *INVOICE_COLUMNS,
-    "fx_rate_to_eur",
-    f"coalesce(defect, {first_unmet(MATCH_REQUIREMENTS)}) AS reject_reason",
-    "amount_eur",
-)
+_REJECT_REASON = f"coalesce(defect, {first_unmet(MATCH_REQUIREMENTS)}) AS reject_reason"
+CLASSIFIED_COLUMNS = (*INVOICE_COLUMNS, "fx_rate_to_eur", _REJECT_REASON, "amount_eur")
 
 
 def type_invoices(raw: DataFrame, eur_rates: Mapping[str, Decimal], *, strict: bool = True) -> DataFrame:
@@ -84,6 +80,12 @@ def classify_invoices(matched: DataFrame) -> DataFrame:
     return matched.selectExpr("*", MATCH_NUMBERS).selectExpr(*CLASSIFIED_COLUMNS)
 
 
+def classify_totals(totals: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """``classify_invoices`` for sums per ``subscription_id`` and ``defect``. ``match_no`` numbers a sum's copies."""
+    matched = splittable_join(totals, known_ids, ["subscription_id"], "left")
+    return matched.selectExpr("*", MATCH_NUMBERS).selectExpr("*", _REJECT_REASON)
+
+
 def stage_invoices(classified: DataFrame) -> DataFrame:
     """The usable invoices of any status and date, with their month."""
     usable = classified.where("reject_reason IS NULL")

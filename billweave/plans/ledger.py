@@ -68,6 +68,10 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def stores_any(self, *names: str) -> bool:
+        """Whether one of these relations is already computed."""
+        return not self._stored.keys().isdisjoint(names)
+
     def at(self, cutoff: date) -> "Ledger":
         """The ledger of the same exports at another cutoff."""
         return Ledger(self._read_raw, replace(self.config, cutoff=cutoff))
@@ -152,9 +156,9 @@ class Ledger:
     @cached_property
     def placed_invoices(self) -> DataFrame:
         """Staging and quarantine together. Unless either is stored by itself, one pass gives both."""
-        if self._stored.keys().isdisjoint(["stg_invoices", "rej_invoices"]):
-            return self.base_invoices
-        return stack([self.stg_invoices, self.rej_invoices])
+        if self.stores_any("stg_invoices", "rej_invoices"):
+            return stack([self.stg_invoices, self.rej_invoices])
+        return self.base_invoices
 
     @cached_property
     def stg_customers(self) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from billweave.config import PLANS
 from billweave.functions.expressions import literal, named, one_of
 from billweave.functions.money import in_euros, money_sum
-from billweave.functions.text import lowered, trimmed, uppered
+from billweave.functions.text import lowered, parse_or_fail, trimmed, uppered
 from billweave.operators.cleaning import cast_strict, dedup_exact, normalize_text
 from billweave.operators.reshape import grand_totals, stack
+from billweave.plans.invoices import classify_totals, type_invoices
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import month_plan_grid
-from billweave.schemas import RAW_TYPES, SUBSCRIPTION_COLUMNS
+from billweave.schemas import INVOICE_COLUMNS, RAW_TYPES, SUBSCRIPTION_COLUMNS
 
 
 def invoice_disposition(ledger: Ledger) -> DataFrame:
@@ -58,18 +59,31 @@ def disposition(key: str, exported: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def paid_revenue(ledger: Ledger) -> DataFrame:
-    """One row that is ``balanced`` if every paid euro is in the mart, in quarantine or after the cutoff."""
-    exported = cast_strict(ledger.raw_invoices, RAW_TYPES["raw_invoices"])
-    exported_eur = in_euros("amount", uppered("currency"), ledger.config.eur_rates)
+    """One row that is ``balanced`` if every paid euro is in the mart, in quarantine or after the cutoff.
+
+    Stored invoices are checked as they stand. Without any, one pass sums the export per subscription for
+    both the source and what is held back, so only the mart needs a scan of its own.
+    """
+    rates, is_late = ledger.config.eur_rates, f"invoice_date > {literal(ledger.config.cutoff)}"
+    euros = in_euros(parse_or_fail("amount", RAW_TYPES["raw_invoices"]["amount"]), uppered("currency"), rates)
+    exported = ledger.raw_invoices.select(
+        *INVOICE_COLUMNS, *named(source_eur=f"if({lowered('status')} = 'paid', {euros}, NULL)")
+    )
     held_back = named(
         quarantined_eur="if(reject_reason IS NOT NULL, amount_eur, 0)",
-        after_cutoff_eur=f"if(reject_reason IS NULL AND invoice_date > {literal(ledger.config.cutoff)}, amount_eur, 0)",
+        after_cutoff_eur="if(reject_reason IS NULL AND is_late, amount_eur, 0)",
     )
-    return grand_totals(
-        exported.where(f"{lowered('status')} = 'paid'").selectExpr(f"{exported_eur} AS source_eur"),
-        ledger.fct_mrr_monthly_by_plan.selectExpr("mrr_eur AS mart_eur"),
-        ledger.base_invoices.where("status = 'paid'").select(*held_back),
-    ).selectExpr("*", "source_eur = mart_eur + quarantined_eur + after_cutoff_eur AS balanced")
+    if ledger.stores_any("typed_invoices", "matched_invoices", "base_invoices"):
+        paid = ledger.base_invoices.where("status = 'paid'").select("*", *named(is_late=is_late))
+        accounted = stack([exported.select("source_eur"), paid.select(*held_back)])
+    else:
+        alike = type_invoices(exported, rates).groupBy("subscription_id", "defect", *named(is_late=is_late))
+        sums = named(source_eur=money_sum("source_eur"), amount_eur=money_sum("amount_eur", "status = 'paid'"))
+        classified = classify_totals(alike.agg(*sums), ledger.subscription_ids)
+        accounted = classified.select(*named(source_eur="if(match_no = 1, source_eur, 0)"), *held_back)
+    parts = ("mart_eur", "quarantined_eur", "after_cutoff_eur")
+    totals = grand_totals(accounted, ledger.fct_mrr_monthly_by_plan.selectExpr("mrr_eur AS mart_eur"))
+    return totals.selectExpr("source_eur", *parts, f"source_eur = {' + '.join(parts)} AS balanced")
 
 
 def ltv_to_mrr(ledger: Ledger) -> DataFrame:
