@@ -29,12 +29,16 @@ def stack_labelled(label: str, frames: Mapping[str | date, DataFrame]) -> DataFr
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, which is at least 1 and is dropped.
 
-    Copies are made in blocks, so that no count needs an array of its own size.
+    Copies are made in blocks. A row's first block is made where the row lies, so ordinary rows are not
+    shuffled. Further blocks are dealt out over the cluster, from a second reading of the rows that have any.
     """
-    blocks = f"if({times} <= {_COPIES_PER_BLOCK}, array(0L), sequence(0L, {times} - 1, {_COPIES_PER_BLOCK}L))"
+    starts = f"sequence({_COPIES_PER_BLOCK}L, {times} - 1, {_COPIES_PER_BLOCK}L)"
+    further = rows.where(f"{times} > {_COPIES_PER_BLOCK}").selectExpr("*", f"explode({starts}) AS _made")
+    # With a stated number of partitions, Spark does not merge them again for being small before the copying.
+    dealt = further.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = rows.selectExpr("*", "0L AS _made").union(dealt)
     copies = f"array_repeat(true, int(least({times} - _made, {_COPIES_PER_BLOCK})))"
-    repeated = rows.selectExpr("*", f"explode({blocks}) AS _made").selectExpr("*", f"explode({copies}) AS _copy")
-    return repeated.drop("_made", "_copy", times)
+    return blocks.selectExpr("*", f"explode({copies}) AS _copy").drop("_made", "_copy", times)
 
 
 def each_day(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

@@ -45,3 +45,23 @@ def test_the_revenue_mart_shuffles_the_invoices_once_and_counts_a_hot_payer_once
 def test_the_disposition_audit_scans_the_invoices_twice(ledger, capsys):
     plan = plan_of(reconciliation.invoice_disposition(ledger), capsys)
     assert plan.count("FileScan parquet [invoice_id") == 2
+
+
+def test_the_revenue_reconciliation_scans_the_invoices_twice(ledger, capsys):
+    plan = plan_of(reconciliation.paid_revenue(ledger), capsys)
+    assert len(re.findall(r"FileScan parquet \[[^]]*amount", plan)) == 2
+
+
+def test_the_revenue_reconciliation_is_the_same_over_stored_invoices(spark, awkward_dir):
+    ledger = Ledger.open(spark, awkward_dir)
+    stored = ledger.computing_once("matched_invoices")
+    assert texts(reconciliation.paid_revenue(ledger)) == texts(reconciliation.paid_revenue(stored))
+
+
+def test_the_revenue_base_reads_the_invoices_once_however_many_copies_they_have(spark, configure, tmp_path, capsys):
+    configure(AS_IF_LARGE)
+    conflicting = [subscription("S1", monthly_price=str(price)) for price in range(1, 401)]
+    folder = write_tables(tmp_path, raw_subscriptions=conflicting, raw_invoices=[invoice("I1", subscription_id="S1")])
+    copies = Ledger.open(spark, folder).int_paid_invoices.groupBy("invoice_id").count()
+    assert copies.collect() == [("I1", 400 * 400)]
+    assert plan_of(copies, capsys).partition("Initial Plan")[0].count("FileScan parquet [invoice_id") == 1
