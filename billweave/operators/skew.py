@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side's rows."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from math import ceil, log2
@@ -16,6 +17,8 @@ HOT_KEY_SIZE = 0.5
 PORTION_SIZE = 0.125
 
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
+_SOURCE_SIZE = re.compile(r"^[ :+-]*(?:\w*Relation\w*|\w*RDD|Range)\b.*sizeInBytes=([^,)]+)", re.MULTILINE)
+_SIZE = re.compile(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)i?b?")
 
 
 class HotKeys:
@@ -114,6 +117,17 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
 
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is read from is that small. Unknown sizes count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = rows.sparkSession
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
+        return False
+    # Spark uncaches a frame that it has lent to a statement, so the statement gets a derived one.
+    [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.selectExpr("struct(*) AS row")).collect()
+    sizes = [_bytes(size) for size in _SOURCE_SIZE.findall(plan)]
+    return bool(sizes) and sum(sizes) <= threshold
+
+
+def _bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as ``10m`` or ``451.0 KiB``."""
+    number, unit = _SIZE.fullmatch(size.strip().lower()).groups()
+    return float(number) * 1024 ** "bkmgtpe".index(unit or "b")

@@ -9,7 +9,7 @@ from billweave.operators.graphs import connected_components, follow_to_roots
 from billweave.operators.ordered import number_rows, running_totals
 from billweave.operators.reshape import fill_months, repeat_rows, small_table
 from billweave.operators.sieve import certain_misses, possible_matches
-from billweave.operators.skew import salted_join, splittable_join
+from billweave.operators.skew import HotKeys, salted_join, splittable_join
 from tests.rows import AS_IF_LARGE, texts
 
 
@@ -44,6 +44,24 @@ def test_salted_join_spreads_a_hot_key_that_comes_from_one_partition(spark, conf
     assert max(loads)[0] < 1.1 * 24_000 / 8
 
 
+@pytest.mark.parametrize(
+    ("threshold", "keys", "samples"),
+    [("10m", 1000, 0), ("8KB", 1000, 0), ("7k", 1000, 1), ("7000", 1000, 1), ("1g", 2**62, 1), ("-1", 1, 1)],
+)
+def test_hot_keys_are_sampled_only_beyond_the_broadcast_threshold(spark, configure, facts, threshold, keys, samples):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    sampled = []
+    salted_join(facts, spark.range(keys).toDF("k"), ["k"], hot_keys=HotKeys(lambda: sampled.append(1) or facts, ["k"]))
+    assert len(sampled) == samples
+
+
+def test_salted_join_leaves_a_cached_side_cached(spark, facts):
+    dimension = spark.range(5).toDF("k").cache()
+    salted_join(facts, dimension, ["k"])
+    assert dimension.storageLevel.useMemory
+    dimension.unpersist()
+
+
 def test_a_sieve_finds_a_batchs_rows_without_shuffling_the_table(spark, configure, facts, capsys):
     configure(AS_IF_LARGE)
     batch = small_table(spark, "k bigint", [[2], [None], [-1]])
@@ -129,6 +147,12 @@ def test_rows_are_repeated_across_blocks(spark):
     assert texts(repeated.groupBy("key").count()) == counts
 
 
+def test_the_many_copies_of_one_row_are_made_by_many_tasks(spark):
+    repeated = repeat_rows(small_table(spark, "key int, times bigint", [(1, 1_700_000)]), "times")
+    loads = texts(repeated.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(loads) == (200_000,)
+
+
 def test_months_are_filled_from_the_earliest_of_any_group(spark):
     totals = [("2025-12-01", "a", 5), ("2026-02-01", "a", 6), ("2026-09-01", "a", 7), ("2026-04-01", "b", 8)]
     rows = small_table(spark, "month date, kind string, n int", totals)
