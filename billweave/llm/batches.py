@@ -36,12 +36,19 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
 
 
 def row_function(function: Callable, returns: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` on each row's values; structs are dictionaries."""
+    """A column function that calls ``function`` on each row's values; structs are dictionaries.
+
+    Only a slice of a batch, of ``SLICE_BYTES`` on average, exists as Python objects at a time.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def apply(arguments: pa.Array) -> pa.Array:
+    def convert(arguments: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *(column.to_pylist() for column in arguments.flatten()))), arrow_type)
 
+    def apply(arguments: pa.Array) -> pa.Array:
+        step = max(len(arguments) * SLICE_BYTES // max(arguments.nbytes, 1), 1)
+        return pa.concat_arrays([convert(arguments.slice(start, step)) for start in range(0, len(arguments), step)])
+
     def call(*columns: Column | str) -> Column:
         arguments = [F.col(column) if isinstance(column, str) else column for column in columns]
         packed = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(arguments)))
