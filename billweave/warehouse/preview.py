@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 
 from billweave.config import BillingConfig
-from billweave.functions.expressions import named, one_of
+from billweave.functions.expressions import literal, named, one_of
 from billweave.operators.reshape import add_up, stack, stack_labelled
+from billweave.plans.invoices import price_invoices
 from billweave.plans.ledger import MARTS, QUARANTINE, STAGING, Ledger
 from billweave.quality.suites import COLUMN_SEVERITY, layer_report
 from billweave.sources.store import Store, Written
-from billweave.warehouse.builds import BUILD_STEPS, CHECK_RESULTS
+from billweave.warehouse.builds import BUILD_STEPS, CHECK_RESULTS, VIEW_ROWS
 
 # The relations that each setting reaches, directly or through others.
-_REVENUE = ("int_paid_invoices", "int_month_spine", *MARTS)
+_REVENUE = ("int_paid_invoices", "int_month_spine", "subscription_billing", *MARTS)
 _DEPENDANTS = {
     "cutoff": ("stg_customers", "stg_subscriptions", *_REVENUE),
     "eur_rates": ("matched_invoices", "base_invoices", "stg_invoices", "rej_invoices", *_REVENUE),
 }
 
+# The relations to which each invoice adds its rows whatever the other invoices are.
+_PER_INVOICE = ("base_invoices", "stg_invoices", "rej_invoices", "int_paid_invoices")
+
 
 def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> DataFrame:
     """Rebuild what depends on the changed settings, and count per relation the rows that would come and go.
@@ -27,6 +31,9 @@ def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> Dat
     changed = [setting for setting in _DEPENDANTS if getattr(config, setting) != getattr(baseline.config, setting)]
     rebuilt = {name for setting in changed for name in _DEPENDANTS[setting]}
     candidate = baseline.under(config, outdated={*rebuilt, "layer_counts"})
+    if "matched_invoices" in rebuilt:
+        # Parsing and matching depend on no setting, so the baseline's invoices only need their new prices.
+        candidate = candidate.using({"matched_invoices": price_invoices(baseline.matched_invoices, config.eur_rates)})
     tables: dict[str, Written] = {}
     for relations, _ in BUILD_STEPS:
         written = store.write_all({name: candidate[name] for name in relations if name in rebuilt})
@@ -35,14 +42,20 @@ def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> Dat
 
     relations = (*STAGING, *QUARANTINE, *MARTS)
     compared = [name for name in relations if name in rebuilt]
-    findings = {f"{name}_changes": _differences(baseline[name], candidate[name]) for name in compared}
+    whole, is_affected = (baseline, candidate), _is_affected(baseline.config, config)
+    affected = [side.using({"matched_invoices": side.matched_invoices.where(is_affected)}) for side in whole]
+    findings = {
+        f"{name}_changes": _differences(*(side[name] for side in (affected if name in _PER_INVOICE else whole)))
+        for name in compared
+    }
     by_layer = (layer_report(candidate, layer, reading=rebuilt) for layer in COLUMN_SEVERITY)
     if reports := [report for report in by_layer if report is not None]:
         findings[CHECK_RESULTS] = stack(reports)
     store.publish({**tables, **findings}, dropping=list(store.tables))
 
     def counts(name: str) -> DataFrame:
-        rows = baseline[name].selectExpr("1 AS baseline_rows", "0L AS added_rows", "0L AS removed_rows")
+        counted = baseline.layer_counts if name in VIEW_ROWS else baseline[name]
+        rows = counted.select(*named(baseline_rows=VIEW_ROWS.get(name, "1"), added_rows="0L", removed_rows="0L"))
         if name not in compared:
             return rows
         moved = named(added_rows="greatest(surplus, 0)", removed_rows="greatest(-surplus, 0)")
@@ -59,6 +72,13 @@ def preview_change(baseline: Ledger, config: BillingConfig, store: Store) -> Dat
     )
 
 
+def _is_affected(before: BillingConfig, after: BillingConfig) -> str:
+    """Condition for the invoices whose rate changes or that the cutoff moves past. All others give the same rows."""
+    currencies = sorted({code for code, _ in before.eur_rates.items() ^ after.eur_rates.items()})
+    earlier, later = map(literal, sorted([before.cutoff, after.cutoff]))
+    return f"{one_of('currency', currencies)} OR (invoice_date > {earlier} AND invoice_date <= {later})"
+
+
 def _differences(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     signed = stack([baseline.selectExpr("*", "-1 AS sign"), candidate.selectExpr("*", "1 AS sign")])
     return signed.groupBy(*baseline.columns).agg(*named(surplus="sum(sign)")).where("surplus <> 0")

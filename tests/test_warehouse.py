@@ -3,6 +3,7 @@
 import time
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from billweave.plans.ledger import LAYERS, Ledger
 from billweave.schemas import SNAPSHOT_TABLES
 from billweave.sources.store import Store
 from billweave.sources.tables import read_snapshots
-from billweave.warehouse import queries
+from billweave.warehouse import preview, queries
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.lease import as_only_run
 from billweave.warehouse.names import prefixed_schemas
@@ -186,6 +187,30 @@ def test_a_preview_equals_a_full_rebuild_and_leaves_the_warehouse_alone(spark, a
     assert ("check_results" in Warehouse(store).side_store("preview")) == bool(rebuilt)
 
 
+def test_a_preview_shuffles_only_the_invoices_that_the_change_affects(spark, store, monkeypatch):
+    invoices = [invoice(f"I{number}") for number in range(20)]
+    invoices += [invoice("lost", currency="SEK"), invoice("won", currency=" nok"), invoice("none", currency=None)]
+    invoices += [invoice("on the day", invoice_date="2026-06-30"), invoice("now late", invoice_date="2026-07-28")]
+    warehouse = Warehouse(store)
+    build = warehouse.prepare(ledger_of(spark, subscriptions=[subscription()], invoices=invoices))
+    differences, compared = preview._differences, set()
+
+    def noting_ids(*sides):
+        compared.update(row.invoice_id for side in sides if "invoice_id" in side.columns for row in side.collect())
+        return differences(*sides)
+
+    monkeypatch.setattr(preview, "_differences", noting_ids)
+    config = BillingConfig(date(2026, 6, 30), {"EUR": Decimal("1.0"), "NOK": Decimal("0.085")})
+    impact = preview.preview_change(build.ledger, config, warehouse.side_store("preview"))
+    assert texts(impact.where("relation_name LIKE '%invoices'").drop("rebuilt")) == [
+        ("base_invoices", 25, 25, 2, 2),
+        ("int_paid_invoices", 23, 22, 1, 2),
+        ("rej_invoices", 2, 2, 1, 1),
+        ("stg_invoices", 23, 23, 1, 1),
+    ]
+    assert compared == {"lost", "won", "now late"}
+
+
 @pytest.fixture(scope="module")
 def built_dir(spark, awkward_dir, tmp_path_factory) -> str:
     target = str(tmp_path_factory.mktemp("built"))
