@@ -1,12 +1,13 @@
 """How often the invoices are sampled, scanned and shuffled once nothing can be broadcast."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from billweave.operators.skew import HotKeys
 from billweave.plans.ledger import Ledger
-from billweave.quality import reconciliation
+from billweave.quality import audits, reconciliation
 from billweave.warehouse.builds import Warehouse
 from tests.rows import AS_IF_LARGE, customer, invoice, subscription, texts, write_tables
 
@@ -42,6 +43,15 @@ def test_the_revenue_mart_shuffles_the_invoices_once_and_counts_a_hot_payer_once
     assert texts(mart)[0] == ("2026-05-01", "starter", "2003000.00", 4000, 2000)
 
 
+def test_tables_that_are_small_only_when_compressed_are_not_broadcast(ledger, configure, tmp_path, capsys):
+    stored_bytes = sum(path.stat().st_size for path in Path(tmp_path, "in").iterdir())
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(stored_bytes)})
+    built = [ledger[name] for name in ("matched_invoices", "fct_mrr_monthly_by_plan", "dim_customer_ltv")]
+    audited = [audits.raw_invoices_after_end(ledger), audits.created_after_first_subscription(ledger)]
+    for rows in (*built, ledger.int_month_spine, *audited):
+        assert "BroadcastExchange" not in plan_of(rows, capsys)
+
+
 def test_the_disposition_audit_scans_the_invoices_twice(ledger, capsys):
     plan = plan_of(reconciliation.invoice_disposition(ledger), capsys)
     assert plan.count("FileScan parquet [invoice_id") == 2
