@@ -136,6 +136,13 @@ def test_lasting_names_show_another_session_the_rows_of_the_model(spark, awkward
     assert not reader.catalog.databaseExists("awkward_marts")
 
 
+def test_reading_the_paid_invoices_by_name_broadcasts_no_table(spark, built_dir, capsys):
+    Warehouse(Store(spark, built_dir), prefixed_schemas("awkward_")).expose()
+    spark.newSession().table("awkward_staging.int_paid_invoices").explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_names_follow_each_run_while_replaced_copies_are_freed(spark, snapshots, store):
     warehouse = Warehouse(store, prefixed_schemas("followed_"))
 
