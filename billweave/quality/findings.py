@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from billweave.functions.expressions import literal, named, record
 from billweave.functions.text import is_malformed
+from billweave.operators.portions import in_portions
 from billweave.operators.reshape import stack
 from billweave.quality.checks import Check, DomainCheck, RelationshipCheck, RowCheck, Suite
 from billweave.schemas import RAW_COLUMNS, RAW_TYPES
@@ -58,10 +59,12 @@ def orphans(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """Ids in the first column that repeat, with their ``occurrences`` and distinct ``variants``."""
     key = rows.columns[0]
-    variants = rows.where(f"{key} IS NOT NULL").groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    identified = in_portions(rows.where(f"{key} IS NOT NULL"), [key])
+    variants = identified.groupBy(*rows.columns, "_salt").agg(*named(copies="count(*)"))
+    of_hot_ids = variants.where("_salt IS NOT NULL").groupBy(*rows.columns).agg(*named(copies="sum(copies)"))
+    by_id = (variants.where("_salt IS NULL").groupBy(key, "_salt"), of_hot_ids.groupBy(key))
     return (
-        variants.groupBy(key)
-        .agg(*named(occurrences="sum(copies)", variants="count(*)"))
+        stack(groups.agg(*named(occurrences="sum(copies)", variants="count(*)")) for groups in by_id)
         .where("occurrences > 1")
         .selectExpr(f"{key} AS key_value", "occurrences", "variants")
     )

@@ -6,6 +6,8 @@ import pytest
 
 from billweave import plain_sql
 from billweave.operators.portions import PORTION_SETTING, in_portions
+from billweave.quality.findings import repeated_ids
+from billweave.quality.queries import repeated_keys
 from billweave.sources.tables import read_table
 from billweave.warehouse.queries import sync_raw_full_refresh
 from tests.compare import assert_matches_sql
@@ -48,3 +50,14 @@ def test_a_synced_copy_is_described_in_portions(spark, source, configure, capsys
     described = sync_raw_full_refresh(spark, source)
     assert not groups_invoices_as_read(described, capsys)
     assert_matches_sql(described, plain_sql.statement("sync_raw_full_refresh"), source)
+
+
+def test_repeated_ids_are_found_in_portions(spark, source, capsys):
+    repeated = repeated_keys(spark, source)
+    assert not groups_invoices_as_read(repeated, capsys)
+    assert_matches_sql(repeated, plain_sql.statement("repeated_keys"), source)
+
+
+def test_copies_that_lie_in_several_portions_are_one_variant(spark, source):
+    repeated = repeated_ids(read_table(spark, source, "raw_invoices").repartition(5))
+    assert texts(repeated) == [("I1", 2, 1), ("I2", 2, 2), ("copied", 2000, 1), ("shared", 2000, 700)]
