@@ -6,8 +6,9 @@ import pytest
 
 from billweave import plain_sql
 from billweave.operators.portions import PORTION_SETTING, in_portions
+from billweave.quality.checks import count_failures, unique
 from billweave.quality.findings import repeated_ids
-from billweave.quality.queries import repeated_keys
+from billweave.quality.queries import repeated_keys, source_checks
 from billweave.sources.tables import read_table
 from billweave.warehouse.queries import sync_raw_full_refresh
 from tests.compare import assert_matches_sql
@@ -61,3 +62,11 @@ def test_repeated_ids_are_found_in_portions(spark, source, capsys):
 def test_copies_that_lie_in_several_portions_are_one_variant(spark, source):
     repeated = repeated_ids(read_table(spark, source, "raw_invoices").repartition(5))
     assert texts(repeated) == [("I1", 2, 1), ("I2", 2, 2), ("copied", 2000, 1), ("shared", 2000, 700)]
+
+
+def test_checks_are_counted_in_portions(spark, source, capsys):
+    invoices, suite = read_table(spark, source, "raw_invoices"), {"invoices": [unique("invoice_id")]}
+    assert not groups_invoices_as_read(count_failures({"invoices": invoices}, suite), capsys)
+    scattered = count_failures({"invoices": invoices.repartition(5)}, suite)
+    assert texts(scattered, "rows_checked", "failures") == [(12_002, 4)]
+    assert_matches_sql(source_checks(spark, source), plain_sql.statement("source_checks"), source)
