@@ -177,6 +177,22 @@ def test_names_follow_each_run_while_replaced_copies_are_freed(spark, snapshots,
     assert [len(store.folder.matching(f"{name}/*")) for name in ("raw_invoices", "matched_invoices")] == [1, 1]
 
 
+def test_refreshes_that_free_their_copies_broadcast_no_records(spark, configure, store, tmp_path, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    write, plans = Store.write, {}
+
+    def noting_plans(self, name, rows, *options):
+        plans[name] = rows
+        return write(self, name, rows, *options)
+
+    monkeypatch.setattr(Store, "write", noting_plans)
+    queries.free_replaced_copies(spark, write_snapshots(tmp_path / "in", [2, 5]), target=store.folder.location)
+    for name in ("matched_invoices", "stg_customers", "subscription_billing", "dim_customer_ltv"):
+        plans[name].explain()
+        assert "BroadcastExchange" not in capsys.readouterr().out, name
+        assert len(store.folder.matching(f"{name}/*")) == 1, name
+
+
 @pytest.mark.parametrize(
     ("config", "rebuilt"),
     [(queries.PROPOSED_CONFIG, 8), (BillingConfig(date(2026, 3, 15)), 7), (DEFAULT_CONFIG, 0)],
