@@ -52,6 +52,20 @@ def test_tables_that_are_small_only_when_compressed_are_not_broadcast(ledger, co
         assert "BroadcastExchange" not in plan_of(rows, capsys)
 
 
+def test_the_conflicting_ids_of_a_broken_export_are_not_broadcast(spark, configure, tmp_path, capsys):
+    subscriptions = [
+        subscription(f"S{number}", monthly_price=price, start_date="2026-01-01", end_date="2026-01-31")
+        for number in range(2000)
+        for price in ("1", "2")
+    ]
+    invoices = [invoice(f"I{number}", subscription_id=f"S{number}", invoice_date="2026-02-01") for number in range(3)]
+    folder = write_tables(tmp_path / "in", raw_subscriptions=subscriptions, raw_invoices=invoices)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    late = audits.invoices_after_trusted_end(Ledger.open(spark, folder))
+    assert sorted((row.invoice_id, row.occurrences) for row in late.collect()) == [("I0", 4), ("I1", 4), ("I2", 4)]
+    assert "BroadcastExchange" not in plan_of(late, capsys)
+
+
 def test_the_disposition_audit_scans_the_invoices_twice(ledger, capsys):
     plan = plan_of(reconciliation.invoice_disposition(ledger), capsys)
     assert plan.count("FileScan parquet [invoice_id") == 2
