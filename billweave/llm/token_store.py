@@ -28,7 +28,7 @@ from billweave.llm.arrays import offsets_of, utf8
 from billweave.llm.batches import arrow_schema, runs, slices
 from billweave.llm.tables import freeing_shuffles, stored_counting
 from billweave.llm.token_files import MANIFEST, IndexPart, StoreFiles, digest_words, read_ids
-from billweave.llm.tokenization import Encoder, splits_by_pattern
+from billweave.llm.tokenization import encoder_per_worker
 from billweave.operators.skew import splittable_join
 from billweave.sources.files import Folder
 
@@ -91,7 +91,7 @@ def write_token_store(
     # The source partition comes last in the order, so that even identical rows can span several shards.
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("origin")
     ranged = docs.select("doc_id", "text", F.spark_partition_id().alias("origin")).repartitionByRange(*order)
-    encoder = partial(Encoder, definition, splits_by_pattern(definition))
+    encoder = encoder_per_worker(spark, definition)
     schema = f"{docs.select('doc_id').schema.toNullable().toDDL()}, {_PLACE}, file string"
     write = partial(_write_shard, files, encoder, end_id, id_type, arrow_schema(schema))
     written, count = stored_counting(ranged.sortWithinPartitions(*order).mapInArrow(write, schema))
@@ -126,12 +126,12 @@ def _with_digest(keys: DataFrame, part_count: int) -> DataFrame:
 
 
 def _write_shard(
-    files: StoreFiles, new_encoder, end_id: int, id_type: np.dtype, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+    files: StoreFiles, get_encoder, end_id: int, id_type: np.dtype, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_batch = next(batches, None)
     if first_batch is None:
         return
-    shard, encoder, written = TaskContext.get().partitionId(), new_encoder(), 0
+    shard, encoder, written = TaskContext.get().partitionId(), get_encoder(), 0
     name, file = files.create("payload", shard, "ids")
     with file:
         for batch in chain([first_batch], batches):

@@ -6,10 +6,13 @@ those of the whole text. With any other kind of tokenizer, texts are encoded who
 """
 
 import json
-from itertools import pairwise, repeat
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from billweave.llm.arrays import Ragged, offsets_of, utf8
@@ -44,7 +47,8 @@ class Encoder:
             vocabulary = self._tokenizer.get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._pieces = pa.array([], pa.large_binary())
+        self._known = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null is empty."""
@@ -52,37 +56,65 @@ class Encoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         text = utf8(texts)
         cuts = _sure_splits(text)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text.values)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        numbers = self._numbers_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        pieces = _cut(text.values, cuts).dictionary_encode()
+        numbers = self._numbers_of(pieces.dictionary)
         encoded = self._known.take(numbers[pieces.indices.to_numpy()])
         return Ragged(encoded.values, encoded.offsets[np.searchsorted(cuts, text.offsets)])
 
-    def _numbers_of(self, pieces: np.ndarray) -> np.ndarray:
+    def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of distinct pieces are remembered, after encoding those that are new."""
         if len(self._known) > _REMEMBERED_PIECES or len(self._known.values) > _REMEMBERED_IDS:
             self._forget()
-        numbers = np.fromiter(map(self._numbers.get, pieces, repeat(-1)), np.int64, len(pieces))
-        fresh = pieces[numbers < 0].tolist()
-        fresh_numbers = range(len(self._known), len(self._known) + len(fresh))
-        numbers[numbers < 0] = fresh_numbers
-        self._numbers.update(zip(fresh, fresh_numbers))
-        words = [piece.decode() for piece in fresh]
-        groups = [words[start:end] for start, end in pairwise([*range(0, len(words), _PIECES_PER_CALL), len(words)])]
-        ids = self._encode_each(groups, is_pretokenized=True).values
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, fresh)))[1:])
-        known = self._known
-        self._known = Ragged(np.append(known.values, ids), np.append(known.offsets, known.offsets[-1] + ends))
+        known, numbers = self._known, np.full(len(pieces), -1)
+        # Arrow hashes the value set anew on each call, so that is the smaller side.
+        places = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        met_again = np.flatnonzero(places >= 0)
+        numbers[places[met_again]] = met_again
+        fresh = pieces.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(fresh))
+        ids = self._encode_joined(utf8(fresh))
+        ends = known.offsets[-1] + ids.offsets[1:]
+        self._pieces = pa.concat_arrays([self._pieces, fresh])
+        self._known = Ragged(np.append(known.values, ids.values), np.append(known.offsets, ends))
         return numbers
 
-    def _encode_each(self, inputs: list, is_pretokenized: bool = False) -> Ragged:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(one, None, is_pretokenized, add_special_tokens=False).ids, np.uint32) for one in inputs]
-        return Ragged(np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids))))
+    def _encode_joined(self, pieces: Ragged) -> Ragged:
+        """The ids of each piece. Every input has a fixed cost, so neighbours that are sure to split again share one."""
+        is_edge = np.ones(len(pieces.values) + 1, bool)
+        is_edge[_sure_splits(Ragged(pieces.values, pieces.offsets[[0, -1]]))[1:-1]] = False
+        is_edge[pieces.offsets[::_PIECES_PER_CALL]] = True
+        inputs = _cut(pieces.values, pieces.offsets[is_edge[pieces.offsets]])
+        ids = self._encode_each(inputs.cast(pa.large_string()).to_pylist()).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
+
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        ids, ends = array("I"), [0]
+        for text in texts:
+            # This form tracks no character offsets, and a batch of one keeps to the task's own core.
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            ends.append(len(ids))
+        return Ragged(np.array(ids, np.uint32), np.array(ends))
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._known = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        """Free half of the room. The pieces that were met first stay, since the frequent ones are among them."""
+        ids, offsets = self._known.values, self._known.offsets
+        kept = min(_REMEMBERED_PIECES // 2, int(np.searchsorted(offsets, _REMEMBERED_IDS // 2, "right")) - 1)
+        self._pieces, self._known = self._pieces[:kept], Ragged(ids[: offsets[kept]], offsets[: kept + 1])
+
+
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function that gives a task its encoder. Tasks that follow each other in one Python worker get the same."""
+    by_pattern = splits_by_pattern(definition)
+    # Each worker has its own copy of a broadcast value, and drops it at the first task that does not use it.
+    held = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["definition"], by_pattern)
+        return held.value["encoder"]
+
+    return encoder
 
 
 def splits_by_pattern(definition: str) -> bool:
@@ -101,12 +133,22 @@ def splits_by_pattern(definition: str) -> bool:
     )
 
 
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each two neighbouring cuts, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def _places_of(members: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Where the bytes of a byte set are. Translating is faster than indexing the set by every byte."""
+    return np.flatnonzero(np.frombuffer(data.tobytes().translate(members.tobytes()), bool))
+
+
 def _sure_splits(text: Ragged) -> np.ndarray:
     """Between texts, before a space or line end that follows no white space, and between a letter and punctuation."""
     data = text.values
-    breaks = np.flatnonzero(_IS_BREAK[data[2:]]) + 2
+    breaks = _places_of(_IS_BREAK, data[2:]) + 2
     before = data[breaks - 1]
-    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    marks = _places_of(_IS_PUNCTUATION, data[1:]) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[breaks] = _IS_VISIBLE[before] | ((before >= 0x80) & ~_MAY_BEGIN_SPACE[data[breaks - 2]])
     is_cut[marks] = _IS_LETTER[data[marks - 1]]

@@ -1,8 +1,10 @@
 """Token stores must give back exactly what the tokenizer makes of each whole text."""
 
 import os
+from itertools import product
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +16,7 @@ from billweave.llm import queries, tokenization
 from billweave.llm.perfect_hash import PerfectHash
 from billweave.llm.token_files import TokenReader
 from billweave.llm.token_store import write_token_store
-from billweave.llm.tokenization import Encoder, splits_by_pattern
+from billweave.llm.tokenization import Encoder, encoder_per_worker, splits_by_pattern
 from tests.llm.corpus import documents, in_order, random_words, table
 from tests.rows import AS_IF_LARGE
 
@@ -57,6 +59,32 @@ def test_the_encoder_equals_the_tokenizer_on_whole_texts(tokenizer_file, monkeyp
         assert encoder.encode(pa.array(texts, pa.string())).to_arrow().to_pylist() == plain_ids(file, texts)
 
 
+def test_new_words_reach_the_tokenizer_once_and_many_to_an_input(tokenizer_file):
+    # Made-up words, all different.
+    words = [" " + "".join(letters) for letters in product("aeéstn中", repeat=4)]
+    texts = ["".join(words), "".join(reversed(words))]
+    encoder = Encoder(tokenizer_file.read_text(encoding="utf-8"), True)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    for text, expected in zip(texts, plain_ids(tokenizer_file, texts)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+    inputs = [one for call in watched.method_calls for one in call.args[0]]
+    assert "".join(inputs) == texts[0]
+    assert len(inputs) < len(words) / 20
+
+
+def test_the_tasks_of_one_worker_share_an_encoder(spark, tokenizer_file):
+    get_encoder = encoder_per_worker(spark, tokenizer_file.read_text(encoding="utf-8"))
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.record_batch({"worker": [os.getpid()], "pieces": [len(get_encoder()._known)]})
+            get_encoder().encode(pa.array(["word"]))
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    seen = spark.range(tasks, numPartitions=tasks).mapInArrow(remembered, "worker long, pieces long").collect()
+    assert sum(row.pieces == 0 for row in seen) == len({row.worker for row in seen}) < tasks
+
+
 def test_odd_rows_make_the_round_trip_through_several_shards_and_parts(spark, configure, tmp_path, tokenizer_file):
     configure(AS_IF_LARGE)
     random, location = Random(0), tmp_path / "token store"
