@@ -6,10 +6,11 @@ from billweave import plain_sql
 from billweave.operators.portions import PORTION_SETTING
 from billweave.operators.skew import HotKeys
 from billweave.plans.ledger import Ledger
+from billweave.quality.audits import empty_sources
 from billweave.warehouse.builds import Warehouse
 from billweave.warehouse.samples import BuildSamples
 from tests.compare import assert_matches_sql
-from tests.rows import AS_IF_LARGE, customer, invoice, subscription, write_tables
+from tests.rows import AS_IF_LARGE, customer, invoice, ledger_of, subscription, texts, write_tables
 
 
 @pytest.fixture
@@ -59,3 +60,16 @@ def test_shared_samples_show_hot_subscriptions_and_invoices_that_conflicts_multi
     paid = samples.of(ledger, "int_paid_invoices")
     assert paid.dtypes == ledger.int_paid_invoices.dtypes
     assert paid.where("invoice_id = 'multiplied'").count() > 0.9 * paid.count()
+
+
+def test_exposing_a_build_does_not_sample_its_invoices_again(spark, source, store, searched):
+    Warehouse(store).build(Ledger.open(spark, source))
+    assert searched and not [files for files in searched if "matched_invoices" in files]
+    assert_matches_sql(spark.table("int_paid_invoices"), plain_sql.statement("int_paid_invoices"), source)
+
+
+def test_a_first_row_of_any_content_shows_that_a_source_is_not_empty(spark):
+    # Made-up invoices that raise an error if they are read to their end.
+    invoices = spark.range(100_000, numPartitions=1).where("assert_true(id < 99999) IS NULL")
+    ledger = ledger_of(spark, customers=[dict.fromkeys(customer())] * 2).using({"raw_invoices": invoices})
+    assert texts(empty_sources(ledger)) == [("raw_subscriptions",)]
