Let the outstanding months of the revenue mart share their scans

Symptom: incremental_mrr_update read all stored postings twice, and the whole change feed up to twice, for every month it applied.
Evidence: With 3.4 million invoices and four months, eight scans of the postings and seven of the feed made up 33.8 of 46.8 million rows read.
Fix: The corrections of all outstanding months are worked out together, then booked and published month by month as before. The sieve lists neighbouring slots in one row, so its broadcast shrinks although it covers more keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 988 s, shuffle 4.25 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 1.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 453 MB; at 6 GB of input CPU 5862 -> 4070 s, shuffle 41.02 -> 27.55 GB, spill 7.91 -> 3.94 GB, read 27.61 -> 11.95 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1673 -> 1309 MB; with hot keys, at 1 GB of input CPU 979 -> 825 s, shuffle 3.45 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 260 -> 311 MB.

@@ -4,7 +4,9 @@ Per invoice, the change with the highest ``change_id`` decides. Deletes are reme
 change, so neither a late nor a repeated delivery can undo anything.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +23,25 @@ IS_USABLE_CHANGE = f"({one_of('op', ('insert', 'update', 'delete'))} AND trim(in
 
 LATEST_CHANGE_SCHEMA = f"invoice_key string, change_id bigint, deleted boolean, {text_schema(INVOICE_COLUMNS)}"
 
+ARRIVAL_MONTH = month_of("date(received_at)")
+
 _BASE = "initial_invoices"
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding usable change per ``invoice_key``, which is the trimmed invoice id."""
+class PendingMonth(NamedTuple):
+    """The changes that arrived in one month, and the notes to publish once they are applied."""
+
+    month: date
+    changes: DataFrame
+    progress: dict
+
+
+def latest_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The deciding usable change per group and ``invoice_key``, which is the trimmed invoice id."""
     usable = changes.where(IS_USABLE_CHANGE).selectExpr(
-        "trim(invoice_id) AS invoice_key", "change_id", "op = 'delete' AS deleted", *INVOICE_COLUMNS
+        *by, "trim(invoice_id) AS invoice_key", "change_id", "op = 'delete' AS deleted", *INVOICE_COLUMNS
     )
-    return newest_per_key(usable, ["invoice_key"], "change_id")
+    return newest_per_key(usable, [*by, "invoice_key"], "change_id")
 
 
 def latest_change_table(store: Store) -> KeyedTable:
@@ -37,19 +49,20 @@ def latest_change_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "latest_changes", LATEST_CHANGE_SCHEMA, ["invoice_key"], "change_id")
 
 
-def pending_months(changes: DataFrame, store: Store) -> Iterator[tuple[DataFrame, dict]]:
-    """The feed by month of arrival, in order, each with the notes to publish once it is applied.
+def pending_months(changes: DataFrame, store: Store) -> Iterator[PendingMonth]:
+    """The feed by month of arrival, in the order in which it must be applied.
 
     A month is skipped if its rows, by their number and the sum of their hashes, are those last applied.
     """
     fingerprint = f"count(*) || ' ' || sum(CAST(xxhash64({', '.join(changes.columns)}) AS decimal(28, 0)))"
-    months = changes.groupBy(*named(month=month_of("date(received_at)"))).agg(*named(fingerprint=fingerprint))
+    months = changes.groupBy(*named(month=ARRIVAL_MONTH)).agg(*named(fingerprint=fingerprint))
+    applied = store.notes.get("applied_months", {})
     for month, delivered in sorted(months.collect()):
-        applied = store.notes.get("applied_months", {})
         if applied.get(month.isoformat()) != delivered:
             start = f"TIMESTAMP_NTZ'{month}'"
             within = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-            yield changes.where(within), {"applied_months": {**applied, month.isoformat(): delivered}}
+            applied = {**applied, month.isoformat(): delivered}
+            yield PendingMonth(month, changes.where(within), {"applied_months": applied})
 
 
 class InvoiceTable:
@@ -83,7 +96,7 @@ class InvoiceTable:
 
     def catch_up(self, feed: DataFrame) -> None:
         """Merge every month of the feed that is still outstanding."""
-        for batch, progress in pending_months(feed, self.store):
+        for _, batch, progress in pending_months(feed, self.store):
             self.merge(batch, **progress)
 
     def rows(self) -> DataFrame:

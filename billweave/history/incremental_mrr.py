@@ -3,24 +3,29 @@
 It works like bookkeeping. Every sound invoice is a posting. A change reverses whatever its invoice
 has posted so far and posts the new state, and only the months and plans of these postings are
 written again. Earlier postings are sifted down to the batch's invoices and subscriptions before
-anything is shuffled, and are never rewritten.
+anything is shuffled, and are never rewritten. Several outstanding batches share those readings, and
+are then booked and published one by one.
 """
 
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from billweave.config import BillingConfig
-from billweave.functions.expressions import named
+from billweave.functions.expressions import EARLIER_ROWS, assigned, literal, named, one_of, over
 from billweave.functions.money import money, money_sum
-from billweave.history.changes import LATEST_CHANGE_SCHEMA, latest_changes, pending_months
+from billweave.history.changes import ARRIVAL_MONTH, LATEST_CHANGE_SCHEMA, PendingMonth, latest_changes, pending_months
 from billweave.operators.reshape import fill_months, stack
 from billweave.operators.sieve import possible_matches
-from billweave.operators.skew import splittable_join
+from billweave.operators.skew import shuffled, splittable_join
 from billweave.plans.invoices import IS_SOUND, is_revenue, type_invoices
 from billweave.plans.ledger import Ledger
 from billweave.plans.revenue import attribute, first_starts, plan_weights
 from billweave.schemas import MONEY
 from billweave.sources.keyed_table import KeyedTable
-from billweave.sources.store import Store
+from billweave.sources.scratch import materialize
+from billweave.sources.store import Store, Written
 
 _CELL = ["subscription_id", "invoice_month"]
 _MART_KEYS = ["revenue_month", "plan_name"]
@@ -67,16 +72,19 @@ class IncrementalMrr:
         if not fresh.rows:
             store.publish(**progress)
             return
-        postings = store.write("postings", self._corrections(store.scan(fresh)))
-        deltas = _as_mart_rows(attribute(self._cell_changes(store.scan(postings)), store.read("weights")))
-        revised = self._summed(stack([self._mart.read(), deltas]))
-        replacing, appending = self._mart.upsert(revised)
-        store.publish(replacing, {**appending, "applied_changes": fresh, "postings": postings}, **progress)
+        only_batch = store.scan(fresh).select("*", *named(batch="0", next_batch="int(NULL)", is_first="true"))
+        postings = store.write("postings", self._corrections(only_batch).drop("batch"))
+        self._book(fresh, postings, self._deltas(store.scan(postings).selectExpr("*", "0 AS batch")), progress)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Apply every month of the feed that is still outstanding."""
-        for batch, progress in pending_months(feed, self.store):
-            self.apply(batch, **progress)
+        pending = list(pending_months(feed, self.store))
+        backlog = self._backlog(feed, pending) if len(pending) > 1 else None
+        for month, changes, progress in pending:
+            if backlog:
+                self._book(*(rows.where(f"batch = {literal(month)}").drop("batch") for rows in backlog), progress)
+            else:
+                self.apply(changes, **progress)
 
     def mart(self) -> DataFrame:
         """The mart as a full rebuild would give it, with ``change_eur`` since the start."""
@@ -89,6 +97,29 @@ class IncrementalMrr:
             .selectExpr(*current.columns, f"{money('mrr_eur - coalesce(starting_eur, 0)')} AS change_eur")
         )
 
+    def _backlog(self, feed: DataFrame, pending: Sequence[PendingMonth]) -> tuple[DataFrame, ...] | None:
+        """The fresh changes, postings and deltas of several months, each row with its month as ``batch``.
+
+        None if a value is malformed: applied singly, the months before it are still published.
+        """
+        months = one_of("batch", [each.month for each in pending])
+        outstanding = feed.select("*", *named(batch=ARRIVAL_MONTH)).where(months)
+        fresh = materialize(_in_turn(self._not_yet_overtaken(latest_changes(outstanding, ["batch"]))), "batch")
+        try:
+            postings = materialize(self._corrections(fresh), "batch")
+        except PySparkException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            return None
+        return fresh.drop("is_first", "next_batch"), postings, materialize(self._deltas(postings))
+
+    def _book(
+        self, fresh: DataFrame | Written, postings: DataFrame | Written, deltas: DataFrame, progress: dict
+    ) -> None:
+        revised = self._summed(stack([self._mart.read(), _as_mart_rows(deltas)]))
+        replacing, appending = self._mart.upsert(revised)
+        self.store.publish(replacing, {**appending, "applied_changes": fresh, "postings": postings}, **progress)
+
     def _not_yet_overtaken(self, latest: DataFrame) -> DataFrame:
         applied = self.store.read_or_empty("applied_changes", LATEST_CHANGE_SCHEMA)
         of_same_invoices = possible_matches(applied, latest, ["invoice_key"])
@@ -97,28 +128,40 @@ class IncrementalMrr:
         return compared.where("applied_id IS NULL OR change_id > applied_id").drop("applied_id")
 
     def _corrections(self, fresh: DataFrame) -> DataFrame:
-        """The postings that take the changed invoices from their booked state to their new one."""
-        changed_ids = fresh.selectExpr("invoice_key AS invoice_id")
+        """Per ``batch``, the postings that take the changed invoices from their booked state to their new one.
+
+        An invoice's first change reverses its stored postings, and each later one the change before it.
+        """
+
+        def states(changes: DataFrame) -> DataFrame:
+            return _postings(type_invoices(changes.where("NOT deleted"), self.config.eur_rates), self.config, "batch")
+
+        changed_ids = fresh.where("is_first").selectExpr("invoice_key AS invoice_id", "batch")
         nearby = possible_matches(self.store.read("postings"), changed_ids, ["invoice_id"])
-        booked = _net(nearby, ["invoice_id", *_CELL])
-        reversals = splittable_join(booked, changed_ids, ["invoice_id"], "left_semi").selectExpr(
-            "invoice_id", *_CELL, "-invoices AS invoices", "-paid_invoices AS paid_invoices", "-paid_eur AS paid_eur"
+        booked = splittable_join(_net(nearby, ["invoice_id", *_CELL]), shuffled(changed_ids), ["invoice_id"])
+        replaced = states(fresh.where("next_batch IS NOT NULL").withColumns(assigned(batch="next_batch")))
+        reversals = stack([booked, replaced]).withColumns(
+            assigned(invoices="-invoices", paid_invoices="-paid_invoices", paid_eur="-paid_eur")
         )
-        new_states = _postings(type_invoices(fresh.where("NOT deleted"), self.config.eur_rates), self.config)
-        net = _net(stack([reversals, new_states]), ["invoice_id", *_CELL])
+        net = _net(stack([reversals, states(fresh)]), ["batch", "invoice_id", *_CELL])
         return net.where("invoices <> 0 OR paid_invoices <> 0 OR paid_eur <> 0")
 
+    def _deltas(self, corrections: DataFrame) -> DataFrame:
+        """What the corrections of each ``batch`` add to each month and plan."""
+        by_plan = attribute(self._cell_changes(corrections), self.store.read("weights"))
+        return _net(by_plan, ["batch", "invoice_month", "plan_name"], payers="sum(payers)")
+
     def _cell_changes(self, corrections: DataFrame) -> DataFrame:
-        """Corrections per subscription and month; ``payers`` is 1 or -1 where paying begins or ends."""
-        touched = corrections.select(*_CELL).distinct()
-        nearby = possible_matches(self.store.read("postings"), touched, _CELL)
-        booked = _net(nearby, _CELL).join(touched, _CELL, "left_semi")
-        cells = _net(
-            stack([corrections, booked.selectExpr(*_CELL, "paid_invoices AS paid_before")]),
-            _CELL,
-            paid_before="coalesce(sum(paid_before), 0)",
+        """Corrections per ``batch``, subscription and month; ``payers`` is 1 or -1 where paying begins or ends."""
+        nearby = possible_matches(self.store.read("postings"), corrections, _CELL)
+        booked = _net(nearby, _CELL).selectExpr(*_CELL, "paid_invoices AS paid_as_stored")
+        in_earlier_batches = f"sum(paid_invoices) {over(_CELL, ['batch'], EARLIER_ROWS)}"
+        return (
+            _net(corrections, [*_CELL, "batch"])
+            .join(shuffled(booked), _CELL, "left")
+            .select("*", *named(paid_before=f"coalesce(paid_as_stored, 0) + coalesce({in_earlier_batches}, 0)"))
+            .selectExpr("*", "int(paid_before + paid_invoices > 0) - int(paid_before > 0) AS payers")
         )
-        return cells.selectExpr("*", "int(paid_before + paid_invoices > 0) - int(paid_before > 0) AS payers")
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         """A new revision of each month and plan that has unbooked rows among ``rows``."""
@@ -129,10 +172,18 @@ class IncrementalMrr:
         return totals.where("affected").drop("affected").selectExpr("*", f"{self.store.version + 1}L AS revision")
 
 
-def _postings(typed_invoices: DataFrame, config: BillingConfig) -> DataFrame:
+def _in_turn(latest: DataFrame) -> DataFrame:
+    """The changes that no earlier ``batch`` overtakes, with ``is_first`` and ``next_batch`` among their invoice's."""
+    in_order, earlier = over(["invoice_key"], ["batch"]), over(["invoice_key"], ["batch"], EARLIER_ROWS)
+    compared = latest.select("*", *named(earlier_id=f"max(change_id) {earlier}"))
+    fresh = compared.where("earlier_id IS NULL OR change_id > earlier_id").drop("earlier_id")
+    return fresh.select("*", *named(is_first=f"lag(batch) {in_order} IS NULL", next_batch=f"lead(batch) {in_order}"))
+
+
+def _postings(typed_invoices: DataFrame, config: BillingConfig, *labels: str) -> DataFrame:
     paid = is_revenue(config.cutoff)
     amounts = named(invoices="1L", paid_invoices=f"bigint({paid})", paid_eur=f"if({paid}, amount_eur, 0)")
-    return typed_invoices.where(IS_SOUND).select("invoice_id", *_CELL, *amounts)
+    return typed_invoices.where(IS_SOUND).select(*labels, "invoice_id", *_CELL, *amounts)
 
 
 def _net(postings: DataFrame, keys: list[str], **more: str) -> DataFrame:

@@ -9,6 +9,9 @@ from billweave.functions.expressions import named
 
 SLOTS = 1 << 22
 
+# A broadcast row takes many times the memory of the slot in it, so neighbouring slots share one.
+_SLOTS_PER_ROW = 64
+
 
 def possible_matches(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys, of the same types and with nulls being equal, are in ``batch``, and a few others.
@@ -25,5 +28,7 @@ def certain_misses(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _sift(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    slot = named(_slot=f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))")
-    return rows.select("*", *slot).join(F.broadcast(batch.select(*slot).distinct()), "_slot", how).drop("_slot")
+    slot = f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))"
+    taken = batch.groupBy(*named(_row=f"{slot} DIV {_SLOTS_PER_ROW}")).agg(*named(_slots=f"collect_set({slot})"))
+    is_taken = F.expr(f"_slot DIV {_SLOTS_PER_ROW} = _row AND array_contains(_slots, _slot)")
+    return rows.select("*", *named(_slot=slot)).join(F.broadcast(taken), is_taken, how).drop("_slot")

@@ -1,12 +1,13 @@
 """Incremental jobs must equal a computation from scratch, however they are batched, repeated or stopped."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from billweave.errors import LateSnapshotError
-from billweave.history import queries, snapshots
-from billweave.history.changes import InvoiceTable
+from billweave.history import incremental_mrr, queries, snapshots
+from billweave.history.changes import InvoiceTable, pending_months
 from billweave.history.incremental_mrr import IncrementalMrr
 from billweave.history.subscription_versions import SubscriptionHistory
 from billweave.plans.ledger import Ledger
@@ -82,6 +83,50 @@ def test_incremental_mart_rewrites_only_affected_months_and_moves_its_first_mont
     ]
 
 
+def test_a_backlog_sifts_the_postings_twice_and_stores_what_single_batches_would(spark, tmp_path, monkeypatch):
+    subscriptions = [subscription(), subscription("S2"), subscription("S2", plan_name="scale"), subscription(None)]
+    invoices = [invoice(), invoice(" I1"), invoice("I2"), invoice("I3", subscription_id=None)]
+    invoices += [invoice(None, subscription_id="S2"), invoice("I4", subscription_id="S2")]
+    months = [
+        [change(10, invoice_date="2026-06-01"), change(11, "delete", invoice_id="I4"), change(12, invoice_id=None)],
+        [change(5, amount="777"), change(20, invoice_id="I2", status="open"), change(21, invoice_id="I5", amount=None)],
+        [change(6, amount="overtaken"), change(22, "?")],
+        [change(30, subscription_id="S2"), change(31, invoice_id="I4 "), change(32, invoice_id="I3")] * 2,
+        [change(40, "delete"), change(41, invoice_id="I5"), change(42, invoice_id="I4", subscription_id=None)],
+    ]
+    late = [row | {"received_at": datetime(2026, month, 1)} for month, rows in enumerate(months, 5) for row in rows]
+    feed = frame(spark, "invoice_changes", late)
+    singly, together = (IncrementalMrr(Store(spark, str(tmp_path / name))) for name in ("singly", "together"))
+    for mart in (singly, together):
+        mart.initialize(ledger_of(spark, subscriptions=subscriptions, invoices=invoices))
+    for *_, changes, progress in pending_months(feed, singly.store):
+        singly.apply(changes, **progress)
+
+    sift, sifted = incremental_mrr.possible_matches, []
+    monkeypatch.setattr(incremental_mrr, "possible_matches", lambda rows, *by: sifted.append(rows) or sift(rows, *by))
+    for changes in (feed.limit(0), feed, feed):
+        together.catch_up(changes)
+    assert len([rows for rows in sifted if "paid_eur" in rows.columns]) == 2
+    assert (together.store.version, together.store.notes) == (6, singly.store.notes)
+    for name in singly.store.tables:
+        assert together.store.read(name).dtypes == singly.store.read(name).dtypes, name
+        assert texts(together.store.read(name)) == texts(singly.store.read(name)), name
+    assert texts(together.mart().where("paid_invoices > 0")) == [
+        ("2026-05-01", "scale", "58.00", 2, 1, "-58.00"),
+        ("2026-05-01", "starter", "116.00", 4, 2, "-87.00"),
+    ]
+
+
+def test_the_months_before_a_malformed_change_are_published(spark, store):
+    mart = IncrementalMrr(store)
+    mart.initialize(ledger_of(spark, subscriptions=[subscription()], invoices=[invoice()]))
+    # The unreadable amount is made up for the test.
+    feed = frame(spark, "invoice_changes", [change(1, amount="10"), change(2, hour=800, amount="1O")])
+    with pytest.raises(PySparkException, match="Malformed amount"):
+        mart.catch_up(feed)
+    assert texts(mart.mart().where("paid_invoices > 0"), "mrr_eur") == [("10.00",)]
+
+
 def test_history_closes_and_reopens_versions_and_ignores_snapshots_it_has_seen(spark, store):
     states = [
         subscription(),
